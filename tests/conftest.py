@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.variants import write_empty, write_rough
 from tidemark import build_session
 
 pytest.register_assert_rewrite("tests.support")
@@ -37,6 +38,17 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def fleet_data(data_root: str, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
+    """The folders of the fleet tables as given, roughened and emptied."""
+    smallest = f"{data_root}/sf0.001"
+    return {
+        "given": f"{data_root}/sf0.01",
+        "rough": write_rough(smallest, tmp_path_factory.mktemp("rough")),
+        "empty": write_empty(smallest, tmp_path_factory.mktemp("empty")),
+    }
+
+
 @pytest.fixture
 def path(tmp_path) -> str:
     """The path of a table that does not exist yet."""

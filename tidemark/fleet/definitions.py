@@ -1,17 +1,42 @@
-"""The plain-SQL definitions that the fleet's models are tested against.
+"""Finding the fleet's models, and the plain-SQL definitions that they are tested against.
 
 A model's definition is DuckDB SQL over the source tables, in a file named after the model and
 kept beside it. It says what the rows are in the most direct way, with no regard for scale.
+Surrogate keys are written with ``xxh64``, ``le64`` and ``le32``, which the tests provide.
 """
 
 from __future__ import annotations
 
+import importlib
 import inspect
+import pkgutil
 from collections.abc import Callable
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
+_LAYERS = ("silver", "gold", "quality", "monitoring", "analytics")
+
+
+def all_models() -> dict[str, Callable[..., DataFrame]]:
+    """By name, every public function that needs only a session and the source folder."""
+    models = {}
+    for layer in _LAYERS:
+        package = importlib.import_module(f"{__package__}.{layer}")
+        for listed in pkgutil.iter_modules(package.__path__):
+            module = importlib.import_module(f"{package.__name__}.{listed.name}")
+            models.update(inspect.getmembers(module, _is_model))
+    return models
+
 
 def sql_definition(model: Callable) -> str | None:
     """The SQL that defines the result of ``model``; None if it is an estimate or left open."""
     path = Path(inspect.getfile(model)).with_name(f"{model.__name__}.sql")
     return path.read_text(encoding="utf-8") if path.exists() else None
+
+
+def _is_model(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    parameters = inspect.signature(member).parameters.values()
+    return [p.name for p in parameters if p.default is p.empty] == ["spark", "data_dir"]

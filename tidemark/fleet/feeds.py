@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.fleet.tables import LINE_ID, LOAD_TS
 from tidemark.functions.metadata import IS_CURRENT, VALID_FROM, VALID_TO, with_text_bounds
 from tidemark.operators.rows import all_present, latest_per
+from tidemark.operators.skew import thin_hot_keys
 from tidemark.operators.spec import LoadSpec
 
 KEYLESS = LoadSpec(time_column=LOAD_TS, line_id=LINE_ID)
@@ -71,7 +72,14 @@ def latest_snapshot(rows: DataFrame, spec: LoadSpec) -> DataFrame:
 
 def reading_distances(odometer: DataFrame) -> DataFrame:
     """Per vehicle and reading date, the ``distance_km`` since the vehicle's previous reading."""
-    readings = last_rows(odometer, READINGS).where(F.col("odometer_km").isNotNull())
-    previous = F.lag("odometer_km").over(Window.partitionBy("vehicle_code").orderBy("reading_date"))
-    distance = F.col("odometer_km") - previous
+    order = [LOAD_TS, LINE_ID]
+    keyed = odometer.where(all_present(READINGS.key_columns))
+    by_date = Window.partitionBy("vehicle_code").orderBy("reading_date", *order)
+    is_final = ~F.lead("reading_date").over(by_date).eqNullSafe(F.col("reading_date"))
+    readings = (
+        thin_hot_keys(keyed, ["vehicle_code"], "reading_date", order)
+        .withColumn("is_final", is_final)
+        .where(F.col("is_final") & F.col("odometer_km").isNotNull())
+    )
+    distance = F.col("odometer_km") - F.lag("odometer_km").over(by_date)
     return readings.select("vehicle_code", "reading_date", distance.alias("distance_km"))

@@ -24,8 +24,7 @@ from tidemark.functions.metadata import VALID_FROM, VALID_TO, first_valid_day, i
 from tidemark.functions.times import moment
 from tidemark.operators.rows import latest_per, union_all
 from tidemark.operators.temporal import as_of_join
-from tidemark.plans.backfill import STAGE
-from tidemark.plans.run_log import RunLog
+from tidemark.plans.run_log import GOLD_STAGE, RunLog
 from tidemark.session import concurrently
 from tidemark.sources.scratch import materialize, scratch_folder
 from tidemark.sources.target import Target, Write
@@ -55,7 +54,7 @@ def refresh_star_schema(spark: SparkSession, data_dir: str, warehouse: str, log:
     table is behind its feed.
     """
     star = Target(spark, f"{warehouse}/{STAR}")
-    with log.stage(STAGE, STAR):
+    with log.stage(GOLD_STAGE, STAR):
         targets = {name: Target(spark, f"{warehouse}/{name}") for name in SILVER_TABLES}
         _require_caught_up(spark, data_dir, targets)
         silver = {name: target.read() for name, target in targets.items()}

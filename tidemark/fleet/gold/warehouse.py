@@ -19,12 +19,12 @@ from tidemark.plans.backfill import rebuild
 from tidemark.plans.catch_up import catch_up
 from tidemark.plans.gate import Check, run_checks
 from tidemark.plans.loads import Load, Type2
-from tidemark.plans.run_log import RunLog
+from tidemark.plans.run_log import GOLD_STAGE, SILVER_STAGE, RunLog
 from tidemark.session import concurrently
 from tidemark.sources.scratch import scratch_folder
 from tidemark.sources.target import Target
 
-LAYERS = ("silver", "gold")
+LAYERS = (SILVER_STAGE, GOLD_STAGE)
 MART = "contract_mart"
 
 
@@ -49,7 +49,8 @@ def catch_up_silver(
     def load(name: str, table: SilverTable) -> None:
         catch_up(read_table(spark, data_dir, table.feed), f"{warehouse}/{name}", table.load, log=log)
 
-    concurrently(spark, [partial(load, name, table) for name, table in tables.items()])
+    with log.stage(SILVER_STAGE, "all_silver_tables"):
+        concurrently(spark, [partial(load, name, table) for name, table in tables.items()])
 
 
 def build_contract_mart(contracts: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -91,9 +92,9 @@ def run_warehouse(
     for layer in layers:
         require_choice("layer", layer, *LAYERS)
     log = RunLog(spark, f"{warehouse}/run_log", "fleet_warehouse")
-    if "silver" in layers:
+    if SILVER_STAGE in layers:
         catch_up_silver(spark, data_dir, warehouse, _SILVER_TABLES, log)
-    if "gold" in layers:
+    if GOLD_STAGE in layers:
 
         def build() -> DataFrame:
             return build_contract_mart(

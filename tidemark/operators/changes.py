@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.keys import comparable
 from tidemark.operators.batches import BATCH, calendar_of, with_neighbours
 from tidemark.operators.rows import union_all
-from tidemark.operators.screening import accepted_rows
+from tidemark.operators.screening import in_time_order, sightings
 from tidemark.operators.skew import broadcast_if_small
 from tidemark.operators.spec import TIME, LoadSpec
+from tidemark.operators.versions import MISSED, with_absences
 
 
 def change_feed(
@@ -24,13 +26,12 @@ def change_feed(
     columns come from the newer row, or from the last one seen for a delete.
     """
     calendar = broadcast_if_small(with_neighbours(calendar_of(snapshots, spec.time_column)))
-    rows = _counted(snapshots, spec).join(calendar.withColumnRenamed(BATCH, TIME), TIME)
-    by_key = _in_order(spec)
+    spec = replace(spec, tracked=compared)
+    rows, by_key = with_absences(_counted(snapshots, spec), spec, calendar), in_time_order(spec)
     differing = [F.when(~F.col(c).eqNullSafe(F.lag(c).over(by_key)), c) for c in compared]
     rows = rows.withColumns(
         {
-            "_stayed": F.lag(TIME).over(by_key) == F.col("previous_batch"),
-            "_leaves": ~F.lead(TIME).over(by_key).eqNullSafe(F.col("next_batch")),
+            "_stayed": F.lag(F.col(MISSED).isNull()).over(by_key),
             "_changed": F.concat_ws(",", *differing),
         }
     )
@@ -44,7 +45,7 @@ def change_feed(
 
     update = F.when(F.col("_changed") != "", event(TIME, "update", F.col("_changed")))
     arrival = F.when(F.col("_stayed"), update).otherwise(event(TIME, "insert"))
-    departure = F.when(F.col("_leaves"), event("next_batch", "delete"))
+    departure = F.when(F.col(MISSED).isNotNull(), event(MISSED, "delete"))
     events = rows.withColumn("_event", F.explode(F.array(arrival, departure)))
     return events.where(F.col("_event").isNotNull()).select(
         f"_event.{spec.time_column}",
@@ -57,7 +58,7 @@ def change_feed(
 
 def column_changes(source: DataFrame, spec: LoadSpec, compared: Sequence[str]) -> DataFrame:
     """One row per key, batch and changed column, with the old and the new value as text."""
-    by_key = _in_order(spec)
+    by_key = in_time_order(spec)
     fields = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -66,7 +67,7 @@ def column_changes(source: DataFrame, spec: LoadSpec, compared: Sequence[str]) -
         )
         for name in compared
     ]
-    steps = _counted(source, spec).withColumns(
+    steps = _counted(source, replace(spec, tracked=compared)).withColumns(
         {"previous_load_ts": F.lag(TIME).over(by_key), "_fields": F.array(*fields)}
     )
     batch_time = F.col(TIME).alias(spec.time_column)
@@ -79,8 +80,8 @@ def column_changes(source: DataFrame, spec: LoadSpec, compared: Sequence[str]) -
 
 def hash_disagreements(source: DataFrame, spec: LoadSpec, compared: Sequence[str]) -> DataFrame:
     """Rows whose hash hides a change of ``compared`` values, or claims one that did not happen."""
-    rows = accepted_rows(spec.prepare(source), spec)
-    by_key = _in_order(spec)
+    rows = sightings(spec.prepare(source), spec)
+    by_key = in_time_order(spec)
     marker, values = spec.change_marker(rows), comparable(rows, compared)
     hash_changed = marker != F.lag(marker).over(by_key)
     values_changed = values != F.lag(values).over(by_key)
@@ -102,7 +103,7 @@ def audit_snapshots(snapshots: DataFrame, spec: LoadSpec) -> DataFrame:
     calendar. Deletions follow from the sizes of consecutive snapshots.
     """
     rows = _counted(snapshots, spec)
-    by_key, marker = _in_order(spec), spec.change_marker(rows)
+    by_key, marker = in_time_order(spec), spec.change_marker(rows)
     sightings = rows.select(
         F.col(TIME).alias(BATCH),
         F.lag(TIME).over(by_key).alias("last_seen"),
@@ -180,8 +181,4 @@ def side_by_side(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def _counted(source: DataFrame, spec: LoadSpec) -> DataFrame:
-    return accepted_rows(spec.prepare(source), spec, keep_unhashed=True)
-
-
-def _in_order(spec: LoadSpec) -> WindowSpec:
-    return Window.partitionBy(*spec.key_columns).orderBy(TIME)
+    return sightings(spec.prepare(source), spec, keep_unhashed=True)

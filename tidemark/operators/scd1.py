@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.keys import business_key
@@ -19,7 +19,7 @@ from tidemark.functions.metadata import (
 from tidemark.functions.times import LOCAL_TIME, Moment, moment, now
 from tidemark.operators.matching import match_batch
 from tidemark.operators.rows import all_present, union_all
-from tidemark.operators.screening import accepted_rows, one_per_key
+from tidemark.operators.screening import in_time_order, one_per_key, sightings
 from tidemark.operators.spec import LINE, TIME, LoadSpec
 from tidemark.operators.versions import changes_only
 from tidemark.sources.target import require_same_columns
@@ -38,14 +38,14 @@ def catch_up(
     Each key ends up with its last change, not its last sighting: a row that repeats the stored
     hash leaves the stored row whole.
     """
-    events = _stamped(accepted_rows(spec.prepare(source), spec), spec, written_at).drop(LINE)
-    keyed = all_present(spec.key_columns)
+    rows, keyed = _stamped(spec.prepare(source), spec, written_at), all_present(spec.key_columns)
+    shape = rows.drop(TIME, LINE).schema
     if stored is not None:
-        require_same_columns(stored.schema, events.drop(TIME).schema)
-        events = union_all([events, stored.where(keyed)])
-    next_change = F.lead(TIME).over(Window.partitionBy(*spec.key_columns).orderBy(TIME))
-    changes = changes_only(events, spec).withColumn("_is_last", next_change.isNull())
-    latest = changes.where("_is_last").drop("_is_last", TIME)
+        require_same_columns(stored.schema, shape)
+    seen = sightings(rows, spec, stored=None if stored is None else stored.where(keyed))
+    is_last = F.lead(TIME).over(in_time_order(spec)).isNull()
+    changes = changes_only(seen, spec).withColumn("_is_last", is_last)
+    latest = changes.where("_is_last").select(*shape.names)
     return latest if stored is None else latest.unionByName(stored.where(~keyed))
 
 

@@ -22,8 +22,8 @@ from tidemark.functions.times import OPEN_END, Moment, moment, now
 from tidemark.operators.batches import BATCH
 from tidemark.operators.matching import match_batch
 from tidemark.operators.rows import all_present, latest_per, union_all
-from tidemark.operators.screening import accepted_rows, one_per_key
-from tidemark.operators.spec import LINE, TIME, LoadSpec, Names, Versioning, as_names
+from tidemark.operators.screening import in_time_order, one_per_key, sightings
+from tidemark.operators.spec import LINE, TIME, LoadSpec, Names, Versioning
 from tidemark.operators.versions import WriteTime, find_versions, write_time
 from tidemark.sources.scratch import materialize
 from tidemark.sources.target import require_same_columns
@@ -52,16 +52,14 @@ def build_history(
         overwritten: Type 1 columns, which hold the key's latest value in all its versions.
     """
     prepared = spec.prepare(source)
-    accepted = accepted_rows(prepared, spec, keep_unhashed=versioning.deletes is not None)
-    if names := spec.projection.renamed(as_names(overwritten)):
-        whole_key = (
-            Window.partitionBy(*spec.key_columns)
-            .orderBy(TIME)
-            .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    seen = sightings(prepared, spec, keep_unhashed=versioning.deletes is not None)
+    if names := spec.projection.renamed(overwritten):
+        whole_key = in_time_order(spec).rowsBetween(
+            Window.unboundedPreceding, Window.unboundedFollowing
         )
-        accepted = accepted.withColumns({name: F.last(name).over(whole_key) for name in names})
+        seen = seen.withColumns({name: F.last(name).over(whole_key) for name in names})
     calendar = _calendar(source, spec) if calendar is None else calendar
-    versions = find_versions(accepted, spec, versioning, written_at or now(), calendar=calendar)
+    versions = find_versions(seen, spec, versioning, written_at or now(), calendar)
     return versions.select(*_history_columns(prepared, spec))
 
 
@@ -83,15 +81,15 @@ def catch_up(
     prepared = spec.prepare(source)
     keys, metadata = spec.key_columns, _metadata_columns(spec)
     deciding = list(dict.fromkeys([*keys, *spec.change_columns]))
-    narrow = prepared.select(*deciding, TIME, LINE)
-    accepted = accepted_rows(narrow, spec, keep_unhashed=versioning.deletes is not None)
 
-    current, in_play = None, is_current() & all_present(keys)
+    current, in_play = None, _can_change(spec)
     if stored is not None:
         require_same_columns(stored.schema, open_versions(source, spec, versioning).schema)
         current = stored.where(in_play).select(*deciding, *metadata)
     calendar = _calendar(source, spec) if calendar is None else calendar
-    versions = find_versions(accepted, spec, versioning, written_at or now(), current, calendar)
+    narrow = prepared.select(*deciding, TIME, LINE)
+    seen = sightings(narrow, spec, versioning.deletes is not None, current)
+    versions = find_versions(seen, spec, versioning, written_at or now(), calendar, current)
     is_new = F.col(TIME).isNotNull()
     changes = materialize(versions.where(is_new | ~is_live()).select(*keys, TIME, LINE, *metadata))
 
@@ -127,8 +125,8 @@ def merge_batch(
     if stored is None:
         return incoming
 
-    marker = spec.change_marker(incoming)
-    pairs = match_batch(stored.where(is_current()), incoming, spec.key_columns, marker)
+    marker, in_play = spec.change_marker(incoming), _can_change(spec)
+    pairs = match_batch(stored.where(in_play), incoming, spec.key_columns, marker)
     old, new = F.col("old"), F.col("new")
     is_open = old[VALID_TO] == OPEN_END
     retired = old.withField(IS_CURRENT, F.lit(0))
@@ -152,7 +150,12 @@ def merge_batch(
         if deletes.on_return == "reopen":
             outcome = outcome.when(~is_open & new.isNotNull(), F.array(retired, new))
     merged = pairs.select(F.inline(outcome.otherwise(F.array(old))))
-    return merged.unionByName(stored.where(~is_current()))
+    return merged.unionByName(stored.where(~in_play))
+
+
+def _can_change(spec: LoadSpec) -> Column:
+    """Superseded versions are final, and no batch can name, or lack, a null key."""
+    return is_current() & all_present(spec.key_columns)
 
 
 def _calendar(source: DataFrame, spec: LoadSpec) -> DataFrame:

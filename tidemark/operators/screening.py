@@ -8,25 +8,54 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidemark.operators.rows import all_present, latest_per
+from tidemark.operators.rows import all_present, latest_per, union_all
+from tidemark.operators.skew import thin_hot_keys
 from tidemark.operators.spec import LINE, TIME, LoadSpec
 from tidemark.sources.scratch import materialize
 
+SEEN_AGAIN = "_seen_again"
+REPEATS = "_repeats"
+
 
 class RepeatedKeyError(ValueError):
     """A batch holds several rows for one key, and nothing says which of them counts."""
 
 
 def accepted_rows(rows: DataFrame, spec: LoadSpec, keep_unhashed: bool = False) -> DataFrame:
-    """At most one row per key and batch: the highest line among those with a key and a hash.
+    """At most one row per key and batch: the highest line among those with a key and a hash."""
+    usable = rows.where(_is_usable(rows, spec, keep_unhashed))
+    return latest_per(usable, [*spec.key_columns, spec.batch()], [spec.rank()])
+
+
+def sightings(
+    rows: DataFrame, spec: LoadSpec, keep_unhashed: bool = False, stored: DataFrame | None = None
+) -> DataFrame:
+    """The accepted rows, laid out so that windows :func:`in_time_order` need no further shuffle.
 
-    This is what bounds every later window over a key by the number of batches.
+    ``SEEN_AGAIN`` is the next batch that has the key. ``REPEATS`` is the previous one, if the row
+    is known to bring no change; most rows of a snapshot feed can be dropped on that alone.
+    ``stored`` rows, one per key, are placed first and have a null time.
     """
+    keys, batch, marker = spec.key_columns, spec.batch(), spec.change_marker(rows)
     usable = rows.where(_is_usable(rows, spec, keep_unhashed))
-    return latest_per(usable, [*spec.key_columns, spec.batch()], [spec.rank()])
+    events = thin_hot_keys(usable, keys, batch, [TIME, LINE])
+    if stored is not None:
+        events = union_all([events, stored])
+    by_line = Window.partitionBy(*keys).orderBy(TIME, LINE)
+    previous = F.lag(batch).over(by_line)
+    is_repeat = (previous < batch) & marker.eqNullSafe(F.lag(marker).over(by_line))
+    placed = events.withColumns(
+        {SEEN_AGAIN: F.lead(batch).over(by_line), REPEATS: F.when(is_repeat, previous)}
+    )
+    return placed.where(F.coalesce(F.col(SEEN_AGAIN) > batch, F.lit(True)))
+
+
+def in_time_order(spec: LoadSpec) -> WindowSpec:
+    """The window over the sightings of one key, of which there is at most one per batch."""
+    return Window.partitionBy(*spec.key_columns).orderBy(TIME)
 
 
 def one_per_key(rows: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins that hold up when one key has a large share of all rows."""
+"""Joins and windows that hold up when one key has a large share of all rows."""
 
 from __future__ import annotations
 
@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.rows import latest_per
 from tidemark.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 100_000
-HOT_KEY_ROWS = 50_000
-MAX_HOT_KEYS = 10_000
+HOT_KEY_ROWS = 5_000
+KEY_BUCKETS = 16_384
 
 
 def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -50,12 +51,29 @@ def spread_join(
 def find_hot_keys(
     rows: DataFrame, keys: Sequence[str], threshold: int = HOT_KEY_ROWS
 ) -> Column | None:
-    """A predicate for the keys that have more than ``threshold`` rows, or None if none has.
+    """A predicate that holds for every key with an outsized share of ``rows``; None if none has.
 
-    It names the heaviest ``MAX_HOT_KEYS`` at most, so any other key has no more than that
-    fraction of the rows. Callers use it to choose a route, never to leave rows out.
+    Rows are counted in a fixed number of hash buckets, which reads only the key columns and
+    shuffles next to nothing. A key outside the predicate has at most ``threshold`` rows or twice
+    an average bucket's. Callers use the predicate to choose a route, never to leave rows out.
     """
-    digest = F.xxhash64(*[F.col(key).cast("string") for key in keys])
-    sizes = rows.groupBy(digest.alias("digest")).count().where(F.col("count") > threshold)
-    heaviest = sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-    return digest.isin([row.digest for row in heaviest]) if heaviest else None
+    typed = [F.col(key).cast(rows.schema[key].dataType) for key in keys]
+    bucket = F.pmod(F.hash(*typed), F.lit(KEY_BUCKETS))
+    sizes = rows.groupBy(bucket.alias("bucket")).count().toArrow().to_pydict()
+    limit = max(threshold, 2 * sum(sizes["count"]) / KEY_BUCKETS)
+    hot = [number for number, size in zip(sizes["bucket"], sizes["count"]) if size > limit]
+    return bucket.isin(hot) if hot else None
+
+
+def thin_hot_keys(
+    rows: DataFrame, keys: Sequence[str], step: str | Column, order: Sequence[str | Column]
+) -> DataFrame:
+    """Make ``rows`` safe for a window by ``keys`` that only wants the latest row of each ``step``.
+
+    Hot keys are reduced to those rows beforehand, across many tasks. All other keys are left for
+    the window itself to reduce, which saves them a shuffle.
+    """
+    is_hot = find_hot_keys(rows, keys)
+    if is_hot is None:
+        return rows
+    return rows.where(~is_hot).unionByName(latest_per(rows.where(is_hot), [*keys, step], order))

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.times import date_rounded_up
 from tidemark.operators.rows import all_present, union_all
-from tidemark.operators.skew import HOT_KEY_ROWS, find_hot_keys, spread_join
+from tidemark.operators.skew import find_hot_keys, spread_join
+
+# Slicing takes several more shuffles, so it is kept for keys that would really hold up a task.
+SLICED_KEY_ROWS = 50_000
 
 
 def as_of_join(
@@ -22,7 +25,7 @@ def as_of_join(
     *,
     tiebreak: Sequence[str] = (),
     key_sources: Sequence[DataFrame] = (),
-    hot_key_rows: int = HOT_KEY_ROWS,
+    hot_key_rows: int = SLICED_KEY_ROWS,
 ) -> DataFrame:
     """Add to each event the columns of its key's latest version starting at or before it.
 

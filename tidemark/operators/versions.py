@@ -1,25 +1,28 @@
 """Finding where versions start and end, over any number of batches at once.
 
-Loading batch after batch would read and rewrite the history once per batch. Instead, the accepted
-rows of each key are put in time order behind its stored current version, and window functions
-find the changes and absences. All windows share one partitioning and order, so the whole catch-up
-is one shuffle and one sort, and a key contributes at most one row per batch to it.
+Loading batch after batch would read and rewrite the history once per batch. Instead, the
+sightings of each key are put in time order behind its stored current version, and window
+functions find the changes and absences. All windows share one partitioning and order, so the
+whole catch-up is one shuffle and one sort.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.metadata import IS_CURRENT, VALID_FROM, VALID_TO, WRITTEN_AT
 from tidemark.functions.times import OPEN_END, Moment, moment, timestamp_type
 from tidemark.operators.batches import BATCH, with_neighbours
 from tidemark.operators.rows import union_all
+from tidemark.operators.screening import REPEATS, SEEN_AGAIN, in_time_order
 from tidemark.operators.skew import broadcast_if_small
 from tidemark.operators.spec import TIME, LoadSpec, Versioning
 
+MISSED = "_missed"
+
 # When rows count as written: a fixed time, or a function of the batch time.
 WriteTime = Moment | Callable[[Column], Column]
 
@@ -29,36 +32,48 @@ def write_time(written_at: WriteTime, batch_time: Column, dtype: str) -> Column:
     return written_at(batch_time).cast(dtype) if callable(written_at) else moment(written_at, dtype)
 
 
-def changes_only(events: DataFrame, spec: LoadSpec) -> DataFrame:
-    """Keep each key's stored row (null time), and the rows that differ from the one before."""
-    marker = spec.change_marker(events)
-    starts = _is_stored() | ~marker.eqNullSafe(F.lag(marker).over(_in_order(spec)))
-    return events.withColumn("_starts", starts).where("_starts").drop("_starts")
+def changes_only(seen: DataFrame, spec: LoadSpec) -> DataFrame:
+    """Of a key's sightings, keep the stored row and those that differ from the one before."""
+    marker = spec.change_marker(seen)
+    starts = _starts_version(marker, F.lag(marker).over(in_time_order(spec)))
+    candidates = seen.where(F.col(REPEATS).isNull())
+    return candidates.withColumn("_starts", starts).where("_starts").drop("_starts")
+
+
+def with_absences(seen: DataFrame, spec: LoadSpec, calendar: DataFrame) -> DataFrame:
+    """Add ``MISSED``: the snapshot after a sighting, if that snapshot lacks the key.
+
+    It follows from when the key is seen again, so keys are never paired with all snapshots.
+    Sightings that repeat the snapshot before and are not missed in the next one are dropped.
+    ``calendar`` needs its neighbours; a stored row is followed by its first snapshot.
+    """
+    snapshots = calendar.select(F.col(BATCH).alias("_batch"), "previous_batch", "next_batch")
+    before_all = calendar.where(F.col("batch_no") == 1).select(F.col(BATCH).alias("next_batch"))
+    steps = union_all([snapshots, before_all]).toDF("_batch", "_previous", "_next")
+    placed = seen.join(steps, spec.batch().eqNullSafe(F.col("_batch")), "left")
+    marked = placed.withColumn(MISSED, _if_absent_from(F.col("_next")))
+    is_uneventful = (F.col(REPEATS) == F.col("_previous")) & F.col(MISSED).isNull()
+    return marked.where(~is_uneventful.eqNullSafe(True)).drop("_batch", "_previous", "_next")
 
 
 def find_versions(
-    accepted: DataFrame,
+    seen: DataFrame,
     spec: LoadSpec,
     versioning: Versioning,
     written_at: WriteTime,
+    calendar: DataFrame,
     current: DataFrame | None = None,
-    calendar: DataFrame | None = None,
 ) -> DataFrame:
-    """The accepted rows that start a version, with write time, bounds and current flag.
+    """The sightings that start a version, with write time, bounds and current flag.
 
     Args:
-        accepted: Prepared rows, at most one per key and batch.
-        current: The stored current version of each key. These rows come back, with a null time
-            and their metadata brought up to date.
-        calendar: All the snapshots being applied; needed for deletions only.
+        calendar: All the snapshots being applied; it is read for deletions only.
+        current: The stored versions among ``seen``. They come back with their metadata brought
+            up to date.
     """
-    dtype = timestamp_type(accepted, TIME)
-    events = accepted.withColumns(
-        dict.fromkeys([WRITTEN_AT, VALID_FROM, VALID_TO], moment(None, dtype))
-    )
-    columns = [name for name in events.columns if name != IS_CURRENT]
-    if current is not None:
-        events = union_all([events, current])
+    dtype = timestamp_type(seen, TIME)
+    unknown = [name for name in (WRITTEN_AT, VALID_FROM, VALID_TO) if name not in seen.columns]
+    events = seen.select("*", *[moment(None, dtype).alias(name) for name in unknown])
     written = F.when(_is_stored(), F.col(WRITTEN_AT)).otherwise(
         write_time(written_at, F.col(TIME), dtype)
     )
@@ -68,17 +83,19 @@ def find_versions(
         versions = changes_only(events, spec)
     else:
         calendar = broadcast_if_small(with_neighbours(calendar))
-        if deletes.guard == "write_time":
-            spec.require("stamp")
-            events = _with_first_snapshot_after(events.withColumn(WRITTEN_AT, written), calendar)
-        events = _with_absences(events, spec, calendar)
+        events = with_absences(events, spec, calendar)
         if deletes.on_return == "reopen":
             events = _every_absence_deletes(events, spec)
+        elif deletes.guard == "none":
+            events = _first_deletion_is_final(events, spec)
         else:
-            events = _first_deletion_is_final(events, spec, deletes.guard == "write_time")
+            spec.require("stamp")
+            lookup = _first_snapshot_after_writes(calendar, written_at, current, dtype)
+            events = events.withColumn(WRITTEN_AT, written).join(lookup, WRITTEN_AT, "left")
+            events = _first_deletion_is_final(events, spec, F.col("_deletable_from"))
         versions = _attach_deletions(events, spec)
 
-    successor = F.lead(TIME).over(_in_order(spec))
+    successor = F.lead(TIME).over(in_time_order(spec))
     valid_to = F.when(_was_deleted(), F.col(VALID_TO))
     if deletes is not None:
         deleted_at = F.col("_deleted_at").cast(dtype)
@@ -88,20 +105,16 @@ def find_versions(
     superseded_at = versioning.end(versioning.start(successor, dtype))
     metadata = {
         WRITTEN_AT: written,
-        VALID_FROM: F.coalesce(VALID_FROM, versioning.start(F.col(TIME), dtype)),
+        VALID_FROM: F.coalesce(versioning.start(F.col(TIME), dtype), VALID_FROM),
         VALID_TO: F.coalesce(valid_to, superseded_at, moment(OPEN_END, dtype)),
         IS_CURRENT: successor.isNull().cast("int"),
     }
-    return versions.withColumns(metadata).select(*columns, IS_CURRENT)
-
-
-def _in_order(spec: LoadSpec) -> WindowSpec:
-    return Window.partitionBy(*spec.key_columns).orderBy(TIME)
+    return versions.withColumns(metadata)
 
 
 def _last_known(value: Column, spec: LoadSpec, through: int) -> Column:
     """A key's last non-null ``value`` up to the row at offset ``through``."""
-    frame = _in_order(spec).rowsBetween(Window.unboundedPreceding, through)
+    frame = in_time_order(spec).rowsBetween(Window.unboundedPreceding, through)
     return F.last(value, ignorenulls=True).over(frame)
 
 
@@ -120,57 +133,55 @@ def _starts_version(marker: Column, open_marker: Column) -> Column:
 
 def _if_absent_from(snapshot: Column) -> Column:
     """``snapshot``, if it comes before the key is seen again."""
-    return F.when(F.col("_seen_again").isNull() | (snapshot < F.col("_seen_again")), snapshot)
-
-
-def _with_absences(events: DataFrame, spec: LoadSpec, calendar: DataFrame) -> DataFrame:
-    """Add the snapshot that follows each row, and the one in which its key is next seen.
-
-    Where they differ the key was absent, so keys are never paired with all snapshots. A stored
-    row has no batch and is followed by the first snapshot.
-    """
-    steps = calendar.select(F.col("previous_batch").alias("_after"), F.col(BATCH).alias("_next"))
-    followed = events.join(steps, spec.batch().eqNullSafe(F.col("_after")), "left")
-    return followed.withColumn("_seen_again", F.lead(spec.batch()).over(_in_order(spec)))
+    return F.when(F.col(SEEN_AGAIN).isNull() | (snapshot < F.col(SEEN_AGAIN)), snapshot)
 
 
-def _with_first_snapshot_after(events: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Add ``_deletable_from``: the first snapshot taken after the row was written."""
-    dtype = events.schema[WRITTEN_AT].dataType
-    writes = events.select(F.col(WRITTEN_AT).alias("at")).distinct()
-    snapshots = calendar.select(F.col(BATCH).cast(dtype).alias("at"), BATCH)
-    backwards = Window.orderBy(F.desc("at"), F.asc_nulls_first(BATCH))
+def _first_snapshot_after_writes(
+    calendar: DataFrame, written_at: WriteTime, current: DataFrame | None, dtype: str
+) -> DataFrame:
+    """For each write time in use, of which a load has one, the first snapshot taken after it."""
+    taken_at = F.col(BATCH).cast(dtype)
+    writes = calendar.select(write_time(written_at, taken_at, dtype).alias(WRITTEN_AT))
+    if current is not None:
+        writes = writes.union(current.select(WRITTEN_AT))
+    backwards = Window.orderBy(F.desc(WRITTEN_AT), F.asc_nulls_first(BATCH))
     first_after = (
-        union_all([writes, snapshots])
+        union_all([writes.distinct(), calendar.select(taken_at.alias(WRITTEN_AT), BATCH)])
         .withColumn("_deletable_from", F.min(BATCH).over(backwards))
         .where(F.col(BATCH).isNull())
-        .select(F.col("at").alias(WRITTEN_AT), "_deletable_from")
     )
-    return events.join(broadcast_if_small(first_after), WRITTEN_AT, "left")
+    return broadcast_if_small(first_after.drop(BATCH))
 
 
 def _every_absence_deletes(events: DataFrame, spec: LoadSpec) -> DataFrame:
     """Mark starts and deletions when a key may return: an absence forgets the open version."""
     marker = spec.change_marker(events)
-    events = events.withColumn("_deleted_at", _if_absent_from(F.col("_next")))
-    gone = F.col("_deleted_at").isNotNull() | _was_deleted()
+    gone = F.col(MISSED).isNotNull() | _was_deleted()
     # The struct tells "nothing is open" (a null inside) from "this row says nothing" (null).
     leaves_open = F.when(gone | marker.isNotNull(), F.struct(F.when(~gone, marker).alias("marker")))
-    open_marker = _last_known(leaves_open, spec, through=-1)["marker"]
-    return events.withColumn("_starts", _starts_version(marker, open_marker))
+    starts = _starts_version(marker, _last_known(leaves_open, spec, through=-1)["marker"])
+    return events.withColumns({"_starts": starts, "_deleted_at": F.col(MISSED)})
+
 
+def _first_deletion_is_final(
+    events: DataFrame, spec: LoadSpec, deletable_from: Column | None = None
+) -> DataFrame:
+    """Mark starts and deletions when a deleted key stays deleted, and drop its later rows.
 
-def _first_deletion_is_final(events: DataFrame, spec: LoadSpec, guarded: bool) -> DataFrame:
-    """Mark starts and deletions when a deleted key stays deleted, and drop its later rows."""
+    ``deletable_from`` is the first snapshot that may delete a version, null meaning none.
+    """
     marker = spec.change_marker(events)
     starts = _starts_version(marker, _last_known(marker, spec, through=-1))
     events = events.withColumn("_starts", starts)
 
-    earliest = F.col("_deletable_from" if guarded else "_next")
-    version = _last_known(F.when(F.col("_starts"), F.struct(earliest.alias("at"))), spec, through=0)
-    deleting = F.when(version["at"].isNotNull(), F.greatest(version["at"], F.col("_next")))
-    has_next = F.col("_next").isNotNull()
-    events = events.withColumn("_deleted_at", F.when(has_next, _if_absent_from(deleting)))
+    opened = F.when(F.col("_starts"), F.struct(F.lit(deletable_from).alias("earliest")))
+    version = _last_known(opened, spec, through=0)
+    if deletable_from is None:
+        deleted_at = F.when(version.isNotNull(), F.col(MISSED))
+    else:
+        may_delete = F.col(MISSED).isNotNull() & version["earliest"].isNotNull()
+        deleted_at = F.when(may_delete, _if_absent_from(F.greatest(MISSED, version["earliest"])))
+    events = events.withColumn("_deleted_at", deleted_at)
 
     gone = F.when(F.col("_deleted_at").isNotNull() | _was_deleted(), True)
     events = events.withColumn("_gone", _last_known(gone, spec, through=-1))
@@ -180,6 +191,6 @@ def _first_deletion_is_final(events: DataFrame, spec: LoadSpec, guarded: bool) -
 def _attach_deletions(events: DataFrame, spec: LoadSpec) -> DataFrame:
     """Move each deletion from the key's last sighting to the row that started that version."""
     marked = events.where(F.col("_starts") | F.col("_deleted_at").isNotNull())
-    later = F.lead(F.when(~F.col("_starts"), F.col("_deleted_at"))).over(_in_order(spec))
+    later = F.lead(F.when(~F.col("_starts"), F.col("_deleted_at"))).over(in_time_order(spec))
     deleted_at = F.when(~_was_deleted(), F.coalesce("_deleted_at", later))
     return marked.withColumn("_deleted_at", deleted_at).where("_starts")

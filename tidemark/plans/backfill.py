@@ -14,14 +14,13 @@ from pyspark.sql.types import StructType
 
 from tidemark.functions.times import execution_date, on_days
 from tidemark.operators.changes import side_by_side
-from tidemark.plans.run_log import RunLog, table_name
+from tidemark.plans.run_log import GOLD_STAGE, RunLog, table_name
 from tidemark.sources.readers import is_missing_table
 from tidemark.sources.scratch import materialize
 from tidemark.sources.target import Target, Write
 
 logger = logging.getLogger(__name__)
 
-STAGE = "gold"
 DAYS_PER_PASS = 366
 
 
@@ -93,7 +92,7 @@ def backfill(
     try:
         for offset in range(0, len(missing), days_per_pass):
             dates = missing[offset : offset + days_per_pass]
-            with log.stage(STAGE, model.name, dates):
+            with log.stage(GOLD_STAGE, model.name, dates):
                 rows = _rows_for(model, dates[0], dates[-1])
                 target.commit(rows=Write(rows, model.date_column, replaces=dates))
                 checkpoint.advance(dates[-1])
@@ -134,7 +133,7 @@ def rebuild(
 ) -> Target:
     """Replace the whole table at ``path``. A failure is logged and leaves the old table."""
     target = Target(spark, path)
-    with (log or RunLog.beside(spark, target.path)).stage(STAGE, table_name(path), [exec_date]):
+    with (log or RunLog.beside(spark, target.path)).stage(GOLD_STAGE, table_name(path), [exec_date]):
         target.commit(rows=Write(build()))
     return target
 

@@ -6,6 +6,7 @@ import logging
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
@@ -25,15 +26,14 @@ from tidemark.operators.screening import (
     rejected_lines,
 )
 from tidemark.operators.spec import LINE, TIME, LoadSpec, Names, as_names
-from tidemark.plans.loads import AppendOnly, Delivery, Load, Type2
-from tidemark.plans.run_log import RUNNING, RunLog, table_name
+from tidemark.plans.loads import Delivery, Load, Type2
+from tidemark.plans.run_log import RUNNING, SILVER_STAGE, RunLog, table_name
 from tidemark.session import concurrently
 from tidemark.sources.scratch import materialize_measured
 from tidemark.sources.target import Target, Write, append
 
 logger = logging.getLogger(__name__)
 
-STAGE = "silver"
 QUARANTINE = "quarantine"
 BATCHES_PER_PASS = 1000
 
@@ -75,20 +75,21 @@ def catch_up(
         calendar = calendar.union(expected.select(F.col(BATCH).cast(load.spec.batch_type(source))))
 
     while batches := _next_batches(calendar, target.progress, through, batches_per_pass):
-        log.record(STAGE, RUNNING, batches[:1])
+        log.record(SILVER_STAGE, RUNNING, batches[:1])
         run.load_until_failure(batches)
         if len(batches) < batches_per_pass:
             break
     return target
 
 
-def load_in_full(
-    source: DataFrame, path: str, load: AppendOnly, *, written_at: Moment | None = None
-) -> Target:
-    """Fill a new ledger with the whole source. Later runs must use :func:`catch_up`."""
+def load_in_full(source: DataFrame, path: str, load: Load, **options: Any) -> Target:
+    """Fill a new table with the whole source. Later runs must use :func:`catch_up`.
+
+    ``options`` are those of :func:`catch_up`.
+    """
     if Target(source.sparkSession, path).progress is not None:
         raise ValueError(f"{path} is already loaded; a full load would store its rows twice")
-    return catch_up(source, path, load, written_at=written_at)
+    return catch_up(source, path, load, **options)
 
 
 def load_batch(
@@ -108,7 +109,7 @@ def load_batch(
     wanted = moment(batch, spec.batch_type(source))
     batches = _next_batches(spark.range(1).select(wanted.alias(BATCH)), None, None, 1)
     rows = source.where(spec.source_batch(source) == wanted)
-    with (log or RunLog.beside(spark, target.path)).stage(STAGE, table_name(path), batches):
+    with (log or RunLog.beside(spark, target.path)).stage(SILVER_STAGE, table_name(path), batches):
         target.create(load.shape(source).schema, load.layout)
         if load.keyed and spec.line_id is None:
             refuse_repeated_keys(spec.prepare(rows), spec.key_columns)
@@ -200,11 +201,11 @@ class _CatchUp:
             self._commit(batches)
         except Exception as error:
             if len(batches) == 1 or not _may_be_bad_data(error):
-                self.log.failure(STAGE, node, batches[0], started, error)
+                self.log.failure(SILVER_STAGE, node, batches[0], started, error)
                 raise
             logger.warning("%s: %d batches failed together; splitting them", node, len(batches))
         else:
-            self.log.success(STAGE, node, batches, started)
+            self.log.success(SILVER_STAGE, node, batches, started)
             return
         half = len(batches) // 2
         self.load_until_failure(batches[:half])

@@ -18,7 +18,7 @@ from tidemark.sources.files import Folder
 logger = logging.getLogger(__name__)
 
 RUNNING, SUCCESSFUL, FAILED = "RUNNING", "SUCCESSFUL", "FAILED"
-CHECK_STAGE = "test"
+SILVER_STAGE, GOLD_STAGE, CHECK_STAGE = "silver", "gold", "test"
 
 RUN_LOG_SCHEMA = """
     log_id bigint, run_id bigint, job_name string, stage string, exec_date string, status string,
