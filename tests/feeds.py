@@ -17,6 +17,7 @@ FEED_SCHEMA = "line bigint, code string, meta_row_hash string, loaded timestamp_
 SPEC = LoadSpec(keys="code", time_column="loaded", line_id="line")
 HISTORY = ("code", "meta_row_hash", "meta_valid_from", "meta_valid_to", "meta_is_current")
 
+FOUR_MORNINGS = (at(1), at(2), at(3), at(4))
 ABSENT, UNHASHED = "-", "?"
 DAY, MILLISECOND = timedelta(days=1), timedelta(milliseconds=1)
 
@@ -32,7 +33,7 @@ def stories(letters: str, length: int) -> list[str]:
 
 
 def story_feed(
-    spark: SparkSession, told: Iterable[str], times: Sequence[datetime] = (at(1), at(2), at(3), at(4))
+    spark: SparkSession, told: Iterable[str], times: Sequence[datetime] = FOUR_MORNINGS
 ) -> DataFrame:
     """A feed with one key per story, named after it."""
     listed = [

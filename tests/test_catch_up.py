@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from tests.feeds import HISTORY, MILLISECOND, SPEC, feed, stories, story_feed
+from tests.feeds import FEED_SCHEMA, HISTORY, MILLISECOND, SPEC, feed, stories, story_feed
 from tests.support import at, rows_of
 from tidemark import Deletes, Projection, Target, Type2, Versioning, catch_up, read_run_log
 from tidemark.operators.batches import pending_batches
@@ -61,6 +61,15 @@ def test_passes_and_restarts_give_the_same_history(spark, path):
     assert outcomes(spark, path) == [(str(at(day)), "SUCCESSFUL") for day in (1, 2, 3, 4)]
 
 
+def test_a_load_by_day_waits_until_the_day_is_over(spark, path, monkeypatch):
+    source = story_feed(spark, ["ABC"], [at(1), at(2), at(2, 18)])
+    load = Type2(replace(SPEC, by_day=True))
+    monkeypatch.setattr("tidemark.functions.times.now", lambda: at(2, 12))
+    assert catch_up(source.where("hour(loaded) < 12"), path, load).progress == "2024-01-01"
+    monkeypatch.setattr("tidemark.functions.times.now", lambda: at(3))
+    assert rows_of(catch_up(source, path, load).read(), "meta_row_hash") == [("A",), ("C",)]
+
+
 def test_superseded_versions_are_never_rewritten(spark, path):
     source = story_feed(spark, ["ABA"])
     retired = catch_up(source, path, SNAPSHOTS, through=at(2)).read(partitions=[0]).inputFiles()
@@ -94,8 +103,9 @@ def test_a_crash_before_publishing_changes_nothing(spark, path, monkeypatch):
 def test_the_job_stops_at_the_batch_that_fails(spark, path):
     numeric = Projection(expressions={"meta_row_hash": "cast(meta_row_hash as int)"})
     story_feed(spark, ["12x4"]).write.parquet(f"{path}-source")
+    source = spark.read.parquet(f"{path}-source")
     with pytest.raises(PySparkException):
-        catch_up(spark.read.parquet(f"{path}-source"), path, Type2(replace(SPEC, projection=numeric)))
+        catch_up(source, path, Type2(replace(SPEC, projection=numeric)))
     assert rows_of(Target(spark, path).read(), "meta_row_hash") == [(1,), (2,)]
     assert [status for _, status in outcomes(spark, path)] == ["SUCCESSFUL", "SUCCESSFUL", "FAILED"]
 
@@ -115,6 +125,13 @@ def test_rejected_rows_are_quarantined_with_a_reason(spark, path):
     ]
 
 
+def test_accepted_and_rejected_rows_add_up(spark, path):
+    target = screen_batches(feed(spark, [*DIRTY, (6, "k", "A", None)]), path, SPEC)
+    rejected = dict(rows_of(target.read("quarantine"), "reason", "rejected_rows"))
+    assert rejected["null_time"] == 1
+    assert target.read().count() + sum(rejected.values()) == len(DIRTY) + 1
+
+
 def test_strict_loads_refuse_a_repeated_key(spark, path):
     source = feed(spark, DIRTY)
     with pytest.raises(RepeatedKeyError):
@@ -133,7 +150,7 @@ def test_a_source_needs_no_line_id(spark, path):
 def test_zoned_batch_times_survive_the_repeated_hour(spark, path):
     times = [datetime(2024, 11, 3, hour, 30, tzinfo=timezone.utc) for hour in (5, 6)]
     rows = [(1, "k", "A", times[0]), (2, "other", "A", times[1])]
-    source = small_table(spark, rows, "line int, code string, meta_row_hash string, loaded timestamp")
+    source = small_table(spark, rows, FEED_SCHEMA.replace("timestamp_ntz", "timestamp"))
     catch_up(source, path, SNAPSHOTS, through=times[0])
     history = catch_up(source, path, SNAPSHOTS).read().where("code = 'k'")
     assert rows_of(history, *HISTORY[2:4]) == [(times[0], times[1] - MILLISECOND)]
@@ -155,7 +172,8 @@ def test_pending_batches_for_filled_empty_and_missing_targets(spark):
 
 
 def test_late_rows_are_spliced_in_once(spark, path):
-    source, load = story_feed(spark, ["ABA", "ABB", "A-C"]), Type2(SPEC, Versioning(grain="instant"))
+    source = story_feed(spark, ["ABA", "ABB", "A-C"])
+    load = Type2(SPEC, Versioning(grain="instant"))
     is_late = F.day("loaded") == 2
     catch_up(source.where(~is_late), path, load, written_at=at(10))
     revisions = repair_history(source, source.where(is_late), path, load, written_at=at(11))

@@ -47,7 +47,8 @@ def test_outliers_are_measured_from_zero_or_from_the_mean(spark):
 
 
 def test_peeling_finds_the_outliers_that_worse_ones_hide(spark):
-    rows = measurements(spark, masked=[1.0, 1.1] * 10 + [10.0, 1000.0], calm=[1.0, 2.0], alone=[9.0])
+    masked = [1.0, 1.1] * 10 + [10.0, 1000.0]
+    rows = measurements(spark, masked=masked, calm=[1.0, 2.0], alone=[9.0])
     removed = peel_outliers(rows, "group", "value")
     assert rows_of(removed, "pass_no", "value") == [(1, 1000.0), (2, 10.0)]
 

@@ -21,7 +21,8 @@ def test_load_status_and_publish(spark, tmp_path, path, capsys):
     options = "--rename code=asset --grain instant --deletes day_before"
     assert run(f"{load} {options} --batch 2024-01-01T06:00:00") == run(f"{load} {options}") == 0
     assert run(f"publish --target {path} --name assets --describe asset=Code") == 0
-    assert rows_of(spark.table("assets").where("asset = 'AA-'"), *HISTORY[2:]) == [(at(1), at(2), 1)]
+    deleted = spark.table("assets").where("asset = 'AA-'")
+    assert rows_of(deleted, *HISTORY[2:]) == [(at(1), at(2), 1)]
     assert run(f"status --target {path}") == 0
     assert "loaded through 2024-01-03 06:00:00" in capsys.readouterr().out
 

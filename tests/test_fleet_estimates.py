@@ -73,7 +73,8 @@ def test_dominant_keys_are_all_found(spark, data_dir):
         data_dir,
         """
         SELECT 'vehicle_code', vehicle_code, count(*) FROM bronze_expenses GROUP BY ALL
-        UNION ALL SELECT 'supplier_id', supplier_id::TEXT, count(*) FROM bronze_expenses GROUP BY ALL
+        UNION ALL
+        SELECT 'supplier_id', supplier_id::TEXT, count(*) FROM bronze_expenses GROUP BY ALL
         """,
     )
     total = sum(rows for _, _, rows in truth) // 2
@@ -114,7 +115,7 @@ def test_sketches_stay_close_when_they_overflow(spark):
     [(_, value, estimate, _)] = rows_of(frequent_values(values, ["value"], 0.01))
     assert value == "-1" and is_about(estimate, 3000)
 
-    weighted = spark.range(50_000).selectExpr("1 AS g", "double(id) AS value", "id div 5000 + 1 AS w")
+    weighted = spark.range(50_000).selectExpr("1 g", "double(id) value", "id div 5000 + 1 w")
     ordered = [value for value in range(50_000) for _ in range(value // 5000 + 1)]
     [(_, total, median)] = rows_of(weighted_quantiles(weighted, ["g"], "value", "w", {"p": 0.5}))
     assert total == len(ordered) and is_quantile(median, ordered, 0.5)

@@ -58,7 +58,8 @@ def test_a_snapshot_log_requires_a_surrogate_key(source, path):
 
 def test_ledger_appends_without_touching_stored_files(source, path):
     load = AppendOnly(SPEC)
-    opened = load_in_full(source.where("day(meta_loaded) = 2"), path, load, written_at=at(10)).read()
+    first_batch = source.where("day(meta_loaded) = 2")
+    opened = load_in_full(first_batch, path, load, written_at=at(10)).read()
     with pytest.raises(ValueError, match="already loaded"):
         load_in_full(source, path, load)
     catch_up(source, path, load, written_at=at(11))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import at, rows_of, settings, xxh64
 from tidemark.functions import times
@@ -56,7 +55,8 @@ def test_row_hashes_ignore_the_session_zone_and_map_order(spark):
 
 def test_times_in_the_daylight_saving_gap_stay_as_they_are(spark):
     skipped = times.moment("2024-03-10 02:30:00.05")
-    shown = times.millisecond_text(skipped), times.seconds_between(times.day_before(skipped), skipped)
+    one_day = times.seconds_between(times.day_before(skipped), skipped)
+    shown = times.millisecond_text(skipped), one_day
     assert rows_of(spark.range(1).select(*shown)) == [("2024-03-10 02:30:00.050", 86400)]
 
 

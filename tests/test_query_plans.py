@@ -58,7 +58,8 @@ def test_unused_columns_are_not_read(spark, plan, data_root):
 def test_time_filters_reach_the_scan(spark, plan, data_root):
     expenses = read_table(spark, f"{data_root}/sf0.001", "bronze_expenses")
     assert "GreaterThan(meta_load_ts" in plan(pending_batches(expenses, "meta_load_ts", expenses))
-    assert "LessThan(expense_ts,2024-02-01" in plan(build_spend_to_date(expenses, date(2024, 1, 31)))
+    january = build_spend_to_date(expenses, date(2024, 1, 31))
+    assert "LessThan(expense_ts,2024-02-01" in plan(january)
 
 
 def test_latest_rows_are_chosen_before_the_shuffle(plan, skewed):

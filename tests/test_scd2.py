@@ -71,7 +71,9 @@ def test_resuming_equals_replay(spark, mode):
     source, history = materialize(story_feed(spark, told, TIMES)), None
     for times in (TIMES[:2], TIMES[2:3], TIMES[3:]):
         batches = source.where(F.col("loaded").between(str(times[0]), str(times[-1])))
-        history = materialize(scd2.catch_up(history, batches, SPEC, MODES[mode], written_at=delayed))
+        history = materialize(
+            scd2.catch_up(history, batches, SPEC, MODES[mode], written_at=delayed)
+        )
     assert_equals_replay(history, told, MODES[mode])
 
 

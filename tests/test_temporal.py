@@ -48,7 +48,8 @@ def test_gaps_are_found_across_a_long_period(spark):
     history = [("always", 99, at(1, 0) - timedelta(days=9), OPEN)]
     for key in range(30):
         start = at(1, 0) + timedelta(days=chance.randrange(-20, 210))
-        history.append((f"m{key % 12}", key, start, start + timedelta(days=chance.randrange(-5, 90))))
+        end = start + timedelta(days=chance.randrange(-5, 90))
+        history.append((f"m{key % 12}", key, start, end))
     facts = {(key, day) for key in range(28) for day in days if chance.random() < 0.7}
 
     expected = []

@@ -11,7 +11,6 @@ from pyspark.sql import SparkSession
 
 from tidemark.fleet.commands import add_fleet_commands
 from tidemark.functions.metadata import ROW_HASH
-from tidemark.functions.times import execution_date
 from tidemark.operators.spec import Deletes, LoadSpec, Projection
 from tidemark.plans import loads
 from tidemark.plans.catch_up import catch_up, load_batch, load_in_full, merge_latest
@@ -159,12 +158,11 @@ def _declared_load(arguments: Namespace) -> loads.Load:
 def _load(spark: SparkSession, arguments: Namespace) -> None:
     """Bring a table up to date with the batches of its source."""
     load, source = _declared_load(arguments), read_source(spark, arguments.source)
-    through = execution_date(arguments.through) if arguments.by_day else arguments.through
     if arguments.batch:
         load_batch(source, arguments.target, load, arguments.batch)
     else:
         job = load_in_full if arguments.full else catch_up
-        job(source, arguments.target, load, through=through, strict=arguments.strict)
+        job(source, arguments.target, load, through=arguments.through, strict=arguments.strict)
 
 
 def _merge_latest(spark: SparkSession, arguments: Namespace) -> None:

@@ -23,7 +23,8 @@ _HASHED_TERMS = 1 << 15
 
 def train_category_model(labelled: DataFrame) -> PipelineModel:
     """Fit a naive Bayes model of ``category`` to lines that have one. It takes a single pass."""
-    labels = StringIndexer(inputCol="category", outputCol="label").fit(labelled)
+    indexer = StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc")
+    labels = indexer.fit(labelled.select("category").distinct())
     stages = [
         HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True),
         NaiveBayes(smoothing=0.1, probabilityCol="", rawPredictionCol=""),

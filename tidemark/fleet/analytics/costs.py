@@ -65,8 +65,9 @@ def cost_per_km(spark: SparkSession, data_dir: str) -> DataFrame:
         "amount",
     )
     driven = reading_distances(read_table(spark, data_dir, "bronze_odometer"))
+    driven = driven.withColumn("month_start", month_start("reading_date"))
     months = (
-        union_all([spent.drop(LINE_ID), driven.withColumn("month_start", month_start("reading_date"))])
+        union_all([spent.drop(LINE_ID), driven])
         .dropna(subset=["vehicle_code", "month_start"])
         .groupBy("vehicle_code", "month_start")
         .agg(F.sum("amount").alias("total_amount"), F.sum("distance_km").alias("distance_km"))

@@ -1,6 +1,7 @@
 WITH RECURSIVE departments AS (
     SELECT DISTINCT ON (department_id) department_id, parent_department_id FROM bronze_departments
-    WHERE department_id IS NOT NULL AND meta_load_ts = (SELECT max(meta_load_ts) FROM bronze_departments)
+    WHERE department_id IS NOT NULL
+        AND meta_load_ts = (SELECT max(meta_load_ts) FROM bronze_departments)
     ORDER BY meta_line_id DESC
 ), vehicles AS (
     SELECT DISTINCT ON (vehicle_code) vehicle_code, department_id FROM bronze_vehicles

@@ -78,8 +78,10 @@ def time_in_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def contract_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which neither a contract nor its vehicle changed."""
     versioning = Versioning(grain="instant", bounds="half_open")
-    contracts = build_history(read_table(spark, data_dir, "bronze_contracts"), CONTRACTS, versioning)
-    vehicles = build_history(read_table(spark, data_dir, "bronze_vehicles"), VEHICLES, versioning)
+    contracts, vehicles = (
+        build_history(read_table(spark, data_dir, feed), spec, versioning)
+        for feed, spec in (("bronze_contracts", CONTRACTS), ("bronze_vehicles", VEHICLES))
+    )
     terms, state = ["contract_status", "monthly_rent"], ["vehicle_status", "department_id"]
     periods = overlap_join(
         contracts.select("contract_code", "vehicle_code", *terms, VALID_FROM, VALID_TO),

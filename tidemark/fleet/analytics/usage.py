@@ -11,8 +11,9 @@ from tidemark.fleet.tables import ACTIVE, VEHICLE_KEY, read_table
 from tidemark.functions.metadata import VALID_TO, is_current
 from tidemark.functions.times import month_start
 from tidemark.operators.intervals import key_owners
-from tidemark.operators.rows import first_per
+from tidemark.operators.rows import first_per, union_all
 from tidemark.operators.skew import spread_join
+from tidemark.sources.readers import small_table
 
 VEHICLE = "buk_vehicle_code"
 
@@ -33,13 +34,12 @@ def usage_with_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     preference = [F.desc(VALID_TO), *[F.asc_nulls_last(name) for name in levels[1:]]]
     described = first_per(read_table(spark, data_dir, "dim_vehicle"), [VEHICLE_KEY], preference)
-    depth = len(levels) - F.bit_count(F.grouping_id())
-    return (
-        monthly.join(described, VEHICLE_KEY, "left")
-        .rollup(*levels)
-        .agg(depth.alias("depth"), *[F.sum(name).alias(name) for name in measures])
-        .select("depth", *levels, *measures)
-    )
+    depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
+    sums = [F.sum(name).alias(name) for name in measures]
+    subtotals = monthly.join(described, VEHICLE_KEY, "left").rollup(*levels).agg(depth, *sums)
+    # Spark's rollup leaves out the grand total if there are no facts.
+    nothing = small_table(spark, [(0, 0, 0)], "depth int, vehicle_days bigint, active_days bigint")
+    return union_all([subtotals, nothing]).groupBy("depth", *levels).agg(*sums)
 
 
 def projected_contract_distances(spark: SparkSession, data_dir: str) -> DataFrame:

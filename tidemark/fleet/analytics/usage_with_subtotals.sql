@@ -12,4 +12,3 @@ SELECT
     sum(nm_actual_km) AS total_km, sum(nm_fuel_l) AS total_fuel_l
 FROM days
 GROUP BY ROLLUP (month_start, buk_segment_key, fuel_type)
-HAVING count(*) > 0

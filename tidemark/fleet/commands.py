@@ -55,7 +55,7 @@ def add_fleet_commands(parser: ArgumentParser) -> None:
     check.add_argument("--gate", action="store_true", help="fail if a blocking check does")
 
     for dated in (fact, spend, check):
-        dated.add_argument("--exec-date", type=execution_date, default="", help="default: yesterday")
+        dated.add_argument("--exec-date", type=execution_date, default="", help="else yesterday")
 
     stream = command("stream", _stream, "landing", "warehouse")
     stream.add_argument("name", choices=[*STREAMS, *STREAMS_WITH_LOOKUP])

@@ -62,7 +62,8 @@ def lines_once(rows: DataFrame, *columns: str) -> DataFrame:
 
 def last_rows(rows: DataFrame, spec: LoadSpec) -> DataFrame:
     """The most recently delivered row of each complete key."""
-    return latest_per(rows.where(all_present(spec.key_columns)), spec.key_columns, [LOAD_TS, LINE_ID])
+    keys = spec.key_columns
+    return latest_per(rows.where(all_present(keys)), keys, [LOAD_TS, LINE_ID])
 
 
 def latest_snapshot(rows: DataFrame, spec: LoadSpec) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.fleet.feeds import lines_once
-from tidemark.fleet.tables import ARRIVAL_TS, read_table, table_path
+from tidemark.fleet.tables import ARRIVAL_TS, read_table
 from tidemark.functions.times import Moment, execution_date, moment, on_days
 from tidemark.plans.backfill import Checkpoint, DatedModel, backfill, rebuild, restate
 from tidemark.sources.scratch import scratch_folder
@@ -117,7 +117,7 @@ def rebuild_spend_to_date(
     def build() -> DataFrame:
         return build_spend_to_date(read_table(spark, data_dir, "bronze_expenses"), day)
 
-    return rebuild(spark, table_path(spark, warehouse, "spend_to_date"), build, exec_date=day).read()
+    return rebuild(spark, f"{warehouse}/spend_to_date", build, exec_date=day).read()
 
 
 def spend_to_date(

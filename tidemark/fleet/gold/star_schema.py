@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,7 +113,9 @@ def _segment_dimension(rows: DataFrame) -> DataFrame:
 def _vehicle_days(history: DataFrame, dim_vehicle: DataFrame, newest: str | None) -> DataFrame:
     """One keyed row for each day that a vehicle ended in the fleet, up to the newest snapshot."""
     starts = dim_vehicle.select(
-        F.col("buk_vehicle_code").alias("vehicle_code"), VEHICLE_KEY, F.col(VALID_FROM).alias("since")
+        F.col("buk_vehicle_code").alias("vehicle_code"),
+        VEHICLE_KEY,
+        F.col(VALID_FROM).alias("since"),
     )
     ended_on = (F.col(VALID_TO) + F.expr("INTERVAL 1 MILLISECOND")).cast("date")
     last_day = F.least(F.date_sub(ended_on, 1), moment(newest).cast("date"))

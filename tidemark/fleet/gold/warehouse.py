@@ -42,12 +42,17 @@ _SILVER_TABLES = {
 
 
 def catch_up_silver(
-    spark: SparkSession, data_dir: str, warehouse: str, tables: Mapping[str, SilverTable], log: RunLog
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str,
+    tables: Mapping[str, SilverTable],
+    log: RunLog,
 ) -> None:
     """Load the pending batches of several silver tables side by side."""
 
     def load(name: str, table: SilverTable) -> None:
-        catch_up(read_table(spark, data_dir, table.feed), f"{warehouse}/{name}", table.load, log=log)
+        source = read_table(spark, data_dir, table.feed)
+        catch_up(source, f"{warehouse}/{name}", table.load, log=log)
 
     with log.stage(SILVER_STAGE, "all_silver_tables"):
         concurrently(spark, [partial(load, name, table) for name, table in tables.items()])

@@ -73,7 +73,7 @@ def readings_lost_to_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = READINGS.key_columns
     rows = with_lateness(read_table(spark, data_dir, "bronze_odometer"), LOAD_TS, ARRIVAL_TS)
     affected = materialize(rows.where("is_late").select(*keys).distinct())
-    rows = rows.join(affected, keys, "left_semi")
+    rows = materialize(rows.join(affected, keys, "left_semi"))
     loaded, rebuilt = (
         scd1.catch_up(None, source, READINGS).select(*keys, "odometer_km", "reading_source")
         for source in (rows.where(~F.col("is_late")), rows)

@@ -2,16 +2,35 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.fleet.feeds import READINGS, VEHICLE_VALUES, VEHICLES
+from tidemark.fleet.feeds import (
+    CONTRACTS,
+    DEPARTMENTS,
+    READINGS,
+    VEHICLE_VALUES,
+    VEHICLES,
+    reading_distances,
+)
 from tidemark.fleet.tables import LINE_ID, LOAD_TS, read_feeds, read_table, table_path
 from tidemark.functions.keys import business_key, key_text, text_digest
-from tidemark.operators.changes import hash_disagreements, shrunken_snapshots
+from tidemark.operators.changes import hash_disagreements, snapshot_sizes
+from tidemark.operators.rows import union_all
+from tidemark.operators.screening import rejected_lines
+from tidemark.operators.spec import LoadSpec
 from tidemark.plans.catch_up import screen_batches
+from tidemark.session import concurrently
 
 SNAPSHOT_FEEDS = ("bronze_vehicles", "bronze_pool", "bronze_departments")
+KEYED_FEEDS = {
+    "bronze_vehicles": VEHICLES,
+    "bronze_contracts": CONTRACTS,
+    "bronze_odometer": READINGS,
+    "bronze_departments": DEPARTMENTS,
+}
 
 
 def rejected_odometer_lines(
@@ -27,7 +46,8 @@ def rejected_odometer_lines(
 
 def unreliable_vehicle_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicle rows whose hash would make a load miss a change or invent one."""
-    source = read_table(spark, data_dir, "bronze_vehicles").withColumn("notes", text_digest("notes"))
+    source = read_table(spark, data_dir, "bronze_vehicles")
+    source = source.withColumn("notes", text_digest("notes"))
     return hash_disagreements(source, VEHICLES, VEHICLE_VALUES)
 
 
@@ -46,6 +66,26 @@ def colliding_reading_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every full snapshot, flagged if it is small enough to cause a mass deletion."""
-    snapshots = read_feeds(spark, data_dir, SNAPSHOT_FEEDS).groupBy("feed", LOAD_TS)
-    sizes = snapshots.agg(F.count_distinct(LINE_ID).alias("line_count"))
-    return shrunken_snapshots(sizes, "feed", LOAD_TS, "line_count")
+    return snapshot_sizes(read_feeds(spark, data_dir, SNAPSHOT_FEEDS), LOAD_TS, LINE_ID, ["feed"])
+
+
+def odometer_rollbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that are still below the vehicle's previous one after all corrections."""
+    distances = reading_distances(read_table(spark, data_dir, "bronze_odometer"))
+    return distances.where(F.col("distance_km") < 0)
+
+
+def rejections_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per keyed feed, batch and reason, the lines and rows that a load sets aside."""
+
+    def rejections(feed: str, spec: LoadSpec) -> DataFrame:
+        rows = spec.prepare(read_table(spark, data_dir, feed))
+        rejected = rejected_lines(rows, spec, keep_unhashed=feed in SNAPSHOT_FEEDS)
+        return rejected.select(F.lit(feed).alias("feed"), f"line.{LOAD_TS}", "*").drop("line")
+
+    feeds = concurrently(spark, [partial(rejections, *entry) for entry in KEYED_FEEDS.items()])
+    return (
+        union_all(feeds)
+        .groupBy("feed", LOAD_TS, "reason")
+        .agg(F.count("*").alias("line_count"), F.sum("rejected_rows").alias("rejected_rows"))
+    )

@@ -90,26 +90,31 @@ def fuel_baselines(
         )
         .where(F.col("distances_vary") & (F.col("train_rows") >= MIN_TRAINING_DAYS))
     )
-    slope = "(train_xy - train_x * train_y / train_rows) / (train_xx - pow(train_x, 2) / train_rows)"
-    squared_errors = """
-        test_yy - 2 * (base_litres * test_y + litres_per_km * test_xy)
-        + pow(base_litres, 2) * test_rows + 2 * base_litres * litres_per_km * test_x
-        + pow(litres_per_km, 2) * test_xx
-    """
-    return (
-        groups.withColumn("litres_per_km", F.expr(slope))
-        .withColumn("base_litres", F.expr("(train_y - litres_per_km * train_x) / train_rows"))
-        .withColumn("test_rmse", F.expr(f"sqrt(try_divide(greatest({squared_errors}, 0), test_rows))"))
-        .select(
-            SEGMENT,
-            "fuel_type",
-            "train_rows",
-            "test_rows",
-            "base_litres",
-            "litres_per_km",
-            "test_rmse",
-        )
+    slope = _covariance("train", "x", "y") / _covariance("train", "x", "x")
+    intercept = _mean("train", "y") - slope * _mean("train", "x")
+    bias = _mean("test", "y") - intercept - slope * _mean("test", "x")
+    scatter = (
+        _covariance("test", "y", "y")
+        - 2 * slope * _covariance("test", "x", "y")
+        + slope**2 * _covariance("test", "x", "x")
     )
+    return groups.select(
+        SEGMENT,
+        "fuel_type",
+        "train_rows",
+        "test_rows",
+        intercept.alias("base_litres"),
+        slope.alias("litres_per_km"),
+        F.sqrt(bias**2 + F.greatest(scatter, F.lit(0.0))).alias("test_rmse"),
+    )
+
+
+def _mean(split: str, term: str) -> Column:
+    return F.try_divide(f"{split}_{term}", f"{split}_rows")
+
+
+def _covariance(split: str, one: str, other: str) -> Column:
+    return _mean(split, one + other) - _mean(split, one) * _mean(split, other)
 
 
 def _active_days(spark: SparkSession, data_dir: str) -> DataFrame:

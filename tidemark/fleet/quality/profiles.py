@@ -17,7 +17,7 @@ VEHICLE_FEEDS = ("bronze_contracts", "bronze_expenses", "bronze_odometer", "bron
 
 
 def expense_batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per expense batch: exact row counts, and estimated vehicles, suppliers and vehicles so far."""
+    """Per expense batch: exact row counts; estimated vehicles, suppliers and vehicles so far."""
     batches = (
         read_table(spark, data_dir, "bronze_expenses")
         .groupBy(LOAD_TS)

@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.fleet.feeds import BOOKING_VALUES, KEYLESS, history_view, lines_once
-from tidemark.fleet.tables import ARRIVAL_TS, LINE_ID, LOAD_TS, RUN_TIME, read_table, table_path
+from tidemark.fleet.tables import (
+    ARRIVAL_TS,
+    LINE_ID,
+    LOAD_TS,
+    RUN_TIME,
+    last_day_to_load,
+    read_table,
+    table_path,
+)
 from tidemark.functions.keys import row_hash
 from tidemark.functions.metadata import ROW_HASH
 from tidemark.operators.batches import calendar_of
@@ -44,7 +52,8 @@ def booking_sightings(
 ) -> DataFrame:
     """Load all pending days into a history with one version per booking and day it was listed."""
     source = read_table(spark, data_dir, "bronze_pool")
-    target = catch_up(source, table_path(spark, warehouse, "booking_sightings"), BOOKING_SIGHTINGS)
+    path = table_path(spark, warehouse, "booking_sightings")
+    target = catch_up(source, path, BOOKING_SIGHTINGS, through=last_day_to_load(warehouse))
     return history_view(target.read(), BOOKING_KEY, *BOOKING_VALUES)
 
 

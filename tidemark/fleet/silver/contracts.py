@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.fleet.feeds import CONTRACT_VALUES, CONTRACTS, history_view
-from tidemark.fleet.tables import LOAD_TS, read_table, table_path
+from tidemark.fleet.tables import LOAD_TS, last_day_to_load, read_table, table_path
 from tidemark.functions.metadata import ROW_HASH
 from tidemark.operators.changes import column_changes
 from tidemark.operators.scd2 import build_history
@@ -36,7 +36,7 @@ def daily_contract_history(
     """Load each day's closing state of the contracts into a history without gaps or overlaps."""
     source = read_table(spark, data_dir, "bronze_contracts")
     path = table_path(spark, warehouse, "daily_contract_history")
-    target = catch_up(source, path, DAILY_CONTRACT_HISTORY)
+    target = catch_up(source, path, DAILY_CONTRACT_HISTORY, through=last_day_to_load(warehouse))
     return history_view(target.read(), *CONTRACT_SUMMARY, ROW_HASH, LOAD_TS)
 
 

@@ -26,6 +26,7 @@ EXPENSE_LEDGER = AppendOnly(
     )
 )
 
+# Exclusions are matched exactly and need not exist, so only the description goes.
 IN_CENTS = Projection(
     columns=(LINE_ID, "vehicle_code", "category", "description", "amount", LOAD_TS),
     exclude=("description", "CATEGORY", "no_such_column"),

@@ -13,11 +13,12 @@ from tidemark.fleet.tables import LINE_ID, LOAD_TS, RUN_TIME, VEHICLE_KEY, read_
 from tidemark.functions.keys import text_digest
 from tidemark.functions.metadata import ROW_HASH, WRITTEN_AT
 from tidemark.operators.batches import calendar_of, expect_daily
-from tidemark.operators.changes import change_feed
+from tidemark.operators.changes import change_feed, snapshot_sizes
 from tidemark.operators.scd2 import build_history
+from tidemark.operators.skew import broadcast_if_small
 from tidemark.operators.spec import Deletes, Versioning
 from tidemark.plans.catch_up import catch_up, load_batch
-from tidemark.plans.loads import Type1, Type2
+from tidemark.plans.loads import Load, Type1, Type2
 from tidemark.sources.target import Target
 
 VEHICLE_HISTORY = Type2(
@@ -26,6 +27,7 @@ VEHICLE_HISTORY = Type2(
 )
 VEHICLE_HISTORY_WITH_RETURNS = Type2(VEHICLES, Versioning(grain="instant", deletes=Deletes()))
 
+OPENING_RUN_TIME = datetime(2024, 1, 2)
 SNAPSHOT_TIME_OF_DAY = timedelta(hours=6)
 VEHICLE_SUMMARY = ("vehicle_code", "license_plate", "vehicle_status", "department_id")
 
@@ -75,6 +77,15 @@ def vehicle_history_expected_daily(spark: SparkSession, data_dir: str) -> DataFr
     return history_view(history, *VEHICLE_SUMMARY, ROW_HASH, LOAD_TS)
 
 
+def vehicle_history_of_whole_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history without snapshots that broke off, which would delete much of the fleet."""
+    source = read_table(spark, data_dir, "bronze_vehicles")
+    broken = snapshot_sizes(source, LOAD_TS, LINE_ID).where("suspect").select(LOAD_TS)
+    whole = source.join(broadcast_if_small(broken), LOAD_TS, "left_anti")
+    history = build_history(whole, VEHICLES, VEHICLE_HISTORY_WITH_RETURNS.versioning)
+    return history_view(history, *VEHICLE_SUMMARY, ROW_HASH, LOAD_TS)
+
+
 def vehicle_department_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One version per change of department, each showing the latest plate and chassis."""
     identifiers = ("license_plate", "chassis_no")
@@ -93,23 +104,34 @@ def vehicle_department_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes that lead from each snapshot to the next."""
-    source = read_table(spark, data_dir, "bronze_vehicles").withColumn("notes", text_digest("notes"))
+    source = read_table(spark, data_dir, "bronze_vehicles")
+    source = source.withColumn("notes", text_digest("notes"))
     return change_feed(source, VEHICLES, compared=VEHICLE_VALUES, carried=VEHICLE_SUMMARY[1:])
 
 
-def vehicle_register(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: str | None = None,
-    run_times: tuple[datetime, datetime] = (datetime(2024, 1, 2), RUN_TIME),
-) -> DataFrame:
+def vehicle_register(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """A type 1 table that opens with the first snapshot and is updated from the latest one."""
     source = read_table(spark, data_dir, "bronze_vehicles")
-    load = Type1(VEHICLES)
-    target = Target(spark, table_path(spark, warehouse, "vehicle_register"))
-    target.create(load.shape(source).schema)
-    for snapshot, run_time in zip(source.agg(F.min(LOAD_TS), F.max(LOAD_TS)).first(), run_times):
-        if snapshot is not None:
-            target = load_batch(source, target.path, load, snapshot, written_at=run_time)
+    path = table_path(spark, warehouse, "vehicle_register")
     described = ["license_plate", "fuel_type", "vehicle_status", "department_id"]
-    return target.read().select(LINE_ID, "vehicle_code", *described, ROW_HASH, LOAD_TS, WRITTEN_AT)
+    register = _merge_first_and_latest(source, path, Type1(VEHICLES))
+    return register.select(LINE_ID, "vehicle_code", *described, ROW_HASH, LOAD_TS, WRITTEN_AT)
+
+
+def vehicle_turnover(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """A history of the first and the latest snapshot alone: who stayed, changed, joined or left."""
+    source = read_table(spark, data_dir, "bronze_vehicles")
+    path = table_path(spark, warehouse, "vehicle_turnover")
+    history = _merge_first_and_latest(source, path, VEHICLE_HISTORY_WITH_RETURNS)
+    return history_view(history, LINE_ID, *VEHICLE_SUMMARY, ROW_HASH, WRITTEN_AT)
+
+
+def _merge_first_and_latest(source: DataFrame, path: str, load: Load) -> DataFrame:
+    target = Target(source.sparkSession, path)
+    target.create(load.shape(source).schema, load.layout)
+    first, latest = source.agg(F.min(LOAD_TS), F.max(LOAD_TS)).first()
+    if first is None:
+        return target.read()
+    if target.progress is None:
+        load_batch(source, path, load, first, written_at=OPENING_RUN_TIME)
+    return load_batch(source, path, load, latest, written_at=RUN_TIME).read()

@@ -94,20 +94,15 @@ def stream_fuel_alerts(
     spark: SparkSession, landing: str, warehouse: str, dim_vehicle: DataFrame
 ) -> DataFrame:
     """Keep one running alert for each current electric vehicle whose facts show fuel."""
-    facts = _arrivals(spark, landing, "fact_vehicle_daily_snapshot")
-    rule = electric_fuel_rule(facts, dim_vehicle)
-    alerts = (
-        rule.suspects.join(rule.members.select(VEHICLE_KEY).distinct(), VEHICLE_KEY)
-        .groupBy(VEHICLE_KEY)
-        .agg(
-            F.count("*").alias("violations"),
-            F.sum("nm_fuel_l").alias("total_fuel_l"),
-            F.min("snapshot_date").alias("first_date"),
-            F.max("snapshot_date").alias("last_date"),
-        )
+    rule = electric_fuel_rule(_arrivals(spark, landing, "fact_vehicle_daily_snapshot"), dim_vehicle)
+    alerts = rule.suspects.groupBy(VEHICLE_KEY).agg(
+        F.count("*").alias("violations"),
+        F.sum("nm_fuel_l").alias("total_fuel_l"),
+        F.min("snapshot_date").alias("first_date"),
+        F.max("snapshot_date").alias("last_date"),
     )
     locations = _locations(warehouse, "streamed_fuel_alerts")
-    return keep_aggregates(alerts, *locations, keys=[VEHICLE_KEY]).read()
+    return keep_aggregates(alerts, *locations, keys=[VEHICLE_KEY], only=rule.members).read()
 
 
 def stream_stage_states(spark: SparkSession, landing: str, warehouse: str) -> DataFrame:
@@ -130,8 +125,8 @@ def stream_stage_states(spark: SparkSession, landing: str, warehouse: str) -> Da
         partition_by=key_buckets("run_id", 8),
     ).read()
     last = F.col("last_entry")
-    outcome = {"ended_at": F.when(last.status != RUNNING, last.logged_at), "last_status": last.status}
-    return stages.withColumns(outcome).drop("last_entry")
+    ended_at = F.when(last.status != RUNNING, last.logged_at)
+    return stages.withColumns({"ended_at": ended_at, "last_status": last.status}).drop("last_entry")
 
 
 def _arrivals(spark: SparkSession, landing: str, table: str) -> DataFrame:

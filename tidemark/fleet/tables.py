@@ -8,6 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.times import execution_date
 from tidemark.operators.rows import union_all
 from tidemark.plans.run_log import RUN_LOG_SCHEMA
 from tidemark.sources.scratch import scratch_folder
@@ -92,6 +93,11 @@ def read_feeds(spark: SparkSession, data_dir: str, feeds: Sequence[str]) -> Data
     )
 
 
+def last_day_to_load(warehouse: str | None) -> date:
+    """A kept table takes finished days only; a trial run is never continued and takes them all."""
+    return execution_date(None) if warehouse else date.max
+
+
 def table_path(spark: SparkSession, warehouse: str | None, name: str) -> str:
     """Where the warehouse keeps a table; a new scratch path if there is no warehouse."""
     return f"{warehouse or scratch_folder(spark, 'warehouse')}/{name}"

@@ -12,7 +12,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import moment
+from tidemark.functions.times import Moment, moment
 from tidemark.operators.skew import broadcast_if_small
 
 BATCH = "batch"
@@ -48,6 +48,11 @@ def expect_daily(calendar: DataFrame, time_of_day: timedelta) -> DataFrame:
     return with_neighbours(calendar).select(F.explode(batches).alias(BATCH))
 
 
+def high_water_mark(rows: DataFrame, time_column: str) -> Moment | None:
+    """The greatest time in a table; None if it is empty."""
+    return rows.agg(F.max(time_column)).toArrow()[0][0].as_py()
+
+
 def pending_batches(
     source: DataFrame, time_column: str, target: DataFrame | None, target_time: str | None = None
 ) -> DataFrame:
@@ -59,7 +64,7 @@ def pending_batches(
     pending = source.where(time.isNotNull())
     if target is not None:
         # As a literal, the mark reaches the scan and spares it the batches already loaded.
-        newest = target.agg(F.max(target_time or time_column)).toArrow()[0][0].as_py()
+        newest = high_water_mark(target, target_time or time_column)
         mark = moment(newest or EMPTY_TARGET_MARK, source.schema[time_column].dataType)
         pending = source.where(time > mark)
     sizes = pending.groupBy(time.alias(BATCH)).agg(F.count("*").alias("row_count"))

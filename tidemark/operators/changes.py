@@ -157,13 +157,23 @@ def snapshot_runs(
     )
 
 
-def shrunken_snapshots(
-    sizes: DataFrame, feed: str, time_column: str, size: str, lookback: int = 7, percent: int = 80
+def snapshot_sizes(
+    rows: DataFrame,
+    time_column: str,
+    line_id: str,
+    feeds: Sequence[str] = (),
+    lookback: int = 7,
+    percent: int = 80,
 ) -> DataFrame:
-    """Flag the snapshots below ``percent`` of the median size of the ``lookback`` before them."""
-    recent = Window.partitionBy(feed).orderBy(time_column).rowsBetween(-lookback, -1)
-    usual = sizes.withColumn("usual_lines", F.percentile(size, 0.5).over(recent))
-    is_small = F.col(size) * 100 < F.col("usual_lines") * percent
+    """Each snapshot's ``line_count``, and the median of the ``lookback`` snapshots before it.
+
+    A snapshot is ``suspect`` if it has less than ``percent`` of those ``usual_lines``. ``feeds``
+    names columns that tell separate feeds apart.
+    """
+    sizes = rows.groupBy(*feeds, time_column).agg(F.count_distinct(line_id).alias("line_count"))
+    recent = Window.partitionBy(*feeds).orderBy(time_column).rowsBetween(-lookback, -1)
+    usual = sizes.withColumn("usual_lines", F.percentile("line_count", 0.5).over(recent))
+    is_small = F.col("line_count") * 100 < F.col("usual_lines") * percent
     return usual.withColumn("suspect", F.coalesce(is_small, F.lit(False)))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.skew import spread_join
-from tidemark.sources.scratch import materialize, materialize_measured
+from tidemark.sources.scratch import materialize
 
 # Each pass makes the stretch of ancestors that a node knows this many times longer.
 _GROWTH = 4
@@ -23,12 +23,12 @@ def trace_to_roots(
     path_weight: str | None = None,
     subtree_weight: str | None = None,
 ) -> DataFrame:
-    """Follow ``parent`` from each of the distinct ``nodes`` to one whose parent is null or unlisted.
+    """Follow ``parent`` from each of the distinct ``nodes`` up to a null or unlisted parent.
 
-    Returns the node, ``root`` (a struct of that node and its ``root_columns``), ``depth``,
-    ``path_total`` (``path_weight`` summed from the node to its root) and ``subtree_total``
-    (``subtree_weight`` summed over the node and all below it). Weights are integers, null counting
-    as 0. Everything is null for a node on or under a cycle.
+    Returns the node, ``root`` (a struct of the last node reached and its ``root_columns``),
+    ``depth``, ``path_total`` (``path_weight`` summed from the node to its root) and
+    ``subtree_total`` (``subtree_weight`` summed over the node and all below it). Weights are
+    integers, null counting as 0. Everything is null for a node on or under a cycle.
 
     This is pointer jumping: a node holds a summary of a stretch of its ancestors, and extends it
     with the summaries of the nodes that follow. Passes grow with the logarithm of the depth, and
@@ -48,13 +48,9 @@ def trace_to_roots(
     stretch = 1
     while True:
         stretch *= _GROWTH
-        state, seen = materialize_measured(
-            _extend(state, gather=subtree_weight is not None),
-            unrooted=F.count_if(~is_rooted),
-            deepest=F.coalesce(F.max(F.when(is_rooted, F.col("depth"))), F.lit(0)),
-        )
-        # Depths have no holes: if none comes near the stretch, what is left hangs off cycles.
-        if not seen["unrooted"] or seen["deepest"] < stretch - 2:
+        state = materialize(_extend(state, gather=subtree_weight is not None))
+        # Depths have no holes: unless one comes near the stretch, what is left hangs off cycles.
+        if state.where(is_rooted & (F.col("depth") >= stretch - 2)).isEmpty():
             break
     results = ["root", "depth", "path_total", "subtree_total"]
     return state.select(
@@ -108,25 +104,23 @@ def linked_groups(memberships: DataFrame, node: str, link: str) -> DataFrame:
         .agg(F.min(node).alias("low"), F.count("*").alias("size"))
         .where(F.col("size") > 1)
     )
-    edges, remaining = _distinct_edges(spread_join(members, hubs, [link]), node, "low")
+    edges = _distinct_edges(spread_join(members, hubs, [link]), node, "low")
     groups = members.select(node, F.col(node).alias("group")).distinct()
-    while remaining:
+    while not edges.isEmpty():
         hooks = edges.groupBy("high").agg(F.min("low").alias("low"))
         trees = trace_to_roots(hooks, "high", "low", root_columns=["low"])
         moves = trees.select(F.col("high").alias("_from"), F.col("root.low").alias("_to"))
         groups = _relabel(groups, "group", moves)
         collapsed = _relabel(_relabel(edges, "high", moves), "low", moves)
-        edges, remaining = _distinct_edges(collapsed, "high", "low")
+        edges = _distinct_edges(collapsed, "high", "low")
     groups = materialize(groups)
     sizes = groups.groupBy("group").agg(F.count("*").alias("group_size"))
     return spread_join(groups, sizes, ["group"])
 
 
-def _distinct_edges(pairs: DataFrame, one: str, other: str) -> tuple[DataFrame, int]:
+def _distinct_edges(pairs: DataFrame, one: str, other: str) -> DataFrame:
     ends = F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
-    distinct = pairs.where(F.col(one) != F.col(other)).select(*ends).distinct()
-    edges, seen = materialize_measured(distinct, edges=F.count("*"))
-    return edges, seen["edges"]
+    return materialize(pairs.where(F.col(one) != F.col(other)).select(*ends).distinct())
 
 
 def _relabel(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:

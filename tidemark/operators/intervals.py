@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemark.functions.metadata import VALID_FROM, first_valid_day, is_current, last_valid_day
+from tidemark.functions.times import on_days
 from tidemark.operators.rows import union_all
 from tidemark.operators.skew import spread_join
 
+# Sets of days travel as bits, one number per block of days. That shrinks the facts before their
+# only shuffle, and only the days that are wrong are ever expanded again.
 _BLOCK_DAYS = 62
 
 
@@ -99,40 +102,16 @@ def days_without_facts(
     first: date,
     last: date,
 ) -> DataFrame:
-    """The runs of days on which a member is valid but none of its version keys has a fact.
-
-    Days travel as bits, one number per block of about two months. That shrinks the facts before
-    their only shuffle, and expands no member that has all its days.
-    """
-    offset = F.datediff(date_column, F.lit(first))
-    recorded = (
-        facts.where(F.col(date_column).between(first, last))
-        .groupBy(key, _block_of(offset).alias("block"))
-        .agg(F.bit_or(_bit(offset % _BLOCK_DAYS)).alias("present"))
-    )
+    """The runs of days on which a member is valid but none of its version keys has a fact."""
+    recorded = _days_used(facts.where(on_days(date_column, first, last)), key, date_column)
     members = history.where(F.col(member).isNotNull())
-    present = spread_join(members.select(member, key).dropna(), recorded, [key]).drop(key)
-
-    start, end = (F.datediff(bound, F.lit(first)) for bound in ("start", "end"))
-    block_start = F.col("block") * _BLOCK_DAYS
-    low = F.greatest(start - block_start, F.lit(0))
-    high = F.least(end - block_start, F.lit(_BLOCK_DAYS - 1))
+    present = spread_join(members.select(member, key), recorded, [key]).drop(key)
     expected = (
         _clipped(members, first, last)
-        .withColumn("block", F.explode(F.sequence(_block_of(start), _block_of(end))))
-        .select(member, "block", (_bit(high + 1) - _bit(low)).alias("expected"))
-    )
-
-    unrecorded = F.bitwise_not(F.coalesce(F.bit_or("present"), F.lit(0)))
-    missing_days = (
-        union_all([expected, present])
-        .groupBy(member, "block")
-        .agg(F.bit_or("expected").bitwiseAND(unrecorded).alias("missing"))
-        .where(F.col("missing") != 0)
-        .withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_DAYS - 1))))
-        .where(F.bit_get("missing", "position") == 1)
-        .select(member, F.date_add(F.lit(first), block_start + F.col("position")).alias("day"))
+        .withColumn("block", F.explode(F.sequence(_block_of("start"), _block_of("end"))))
+        .select(member, "block", _days_covered().alias("covered"))
     )
+    missing_days = _days_only_in(union_all([expected, present]), member, "covered", "used")
     run = F.date_sub("day", F.row_number().over(Window.partitionBy(member).orderBy("day")))
     return (
         missing_days.withColumn("run", run)
@@ -157,28 +136,24 @@ def outdated_keys(
     """The distinct keys and dates of ``facts`` whose key is known but not valid on that date.
 
     ``new_key`` is the member's version that is: the one that started last, then the greatest
-    key; null if there is none. A history row is checked against distinct dates, never facts.
+    key; null if there is none.
     """
-    bounds = [first_valid_day().alias("start"), last_valid_day().alias("end")]
-    covers = F.col(date_column).between(F.col("start"), F.col("end"))
-    used = facts.select(key, date_column).dropna().distinct()
-    valid = spread_join(history.select(key, *bounds), used, [key], where=covers)
-    outdated = (
-        union_all([used, valid.select(key, date_column, F.lit(True).alias("is_valid"))])
-        .groupBy(key, date_column)
-        .agg(F.max("is_valid").alias("is_valid"))
-        .where(F.col("is_valid").isNull())
-        .join(key_owners(history, member, key), key)
-        .select(member, date_column, key)
-    )
-    versions = history.select(member, F.struct(VALID_FROM, key).alias("version"), *bounds)
-    wanted = outdated.select(member, date_column).distinct()
+    history = history.withColumns({"start": first_valid_day(), "end": last_valid_day()})
+    blocks = spread_join(history, _days_used(facts, key, date_column), [key])
+    blocks = blocks.withColumn("covered", _days_covered())
+    stray_days = _days_only_in(blocks, key, "used", "covered")
+    outdated = stray_days.join(key_owners(history, member, key), key)
+
+    versions = history.select(member, F.struct(VALID_FROM, key).alias("version"), "start", "end")
+    wanted = outdated.select(member, "day").distinct()
+    covers = F.col("day").between(F.col("start"), F.col("end"))
     replacements = (
         spread_join(versions, wanted, [member], where=covers)
-        .groupBy(member, date_column)
+        .groupBy(member, "day")
         .agg(F.max("version")[key].alias("new_key"))
     )
-    return spread_join(outdated, replacements, [member, date_column], "left")
+    found = spread_join(outdated, replacements, [member, "day"], "left")
+    return found.withColumnRenamed("day", date_column)
 
 
 def _earlier(keys: Sequence[str]) -> WindowSpec:
@@ -194,8 +169,40 @@ def _clipped(history: DataFrame, first: date, last: date) -> DataFrame:
     return history.withColumns(bounds).where(F.col("start") <= F.col("end"))
 
 
-def _block_of(offset: Column) -> Column:
-    return F.floor(offset / _BLOCK_DAYS).cast("int")
+def _block_of(day: str) -> Column:
+    return F.floor(F.unix_date(day) / _BLOCK_DAYS).cast("int")
+
+
+def _position_in_block(day: str) -> Column:
+    return F.unix_date(day) - F.col("block") * _BLOCK_DAYS
+
+
+def _days_used(facts: DataFrame, key: str, date_column: str) -> DataFrame:
+    """Per non-null key and block, the days that have a fact, as the bits of ``used``."""
+    blocks = facts.dropna(subset=key).withColumn("block", _block_of(date_column))
+    day = _bit(_position_in_block(date_column))
+    return blocks.groupBy(key, "block").agg(F.bit_or(day).alias("used"))
+
+
+def _days_covered() -> Column:
+    """The days of a row's block that lie from its ``start`` to its ``end``, as bits."""
+    low = F.greatest(_position_in_block("start"), F.lit(0))
+    high = F.least(_position_in_block("end"), F.lit(_BLOCK_DAYS - 1))
+    return F.when(low <= high, _bit(high + 1) - _bit(low))
+
+
+def _days_only_in(blocks: DataFrame, owner: str, these: str, not_those: str) -> DataFrame:
+    """Per owner, each ``day`` that is set in some value of ``these`` and none of ``not_those``."""
+    allowed = F.bitwise_not(F.coalesce(F.bit_or(not_those), F.lit(0)))
+    day = F.date_from_unix_date(F.col("block") * _BLOCK_DAYS + F.col("position"))
+    return (
+        blocks.groupBy(owner, "block")
+        .agg(F.bit_or(these).bitwiseAND(allowed).alias("days"))
+        .where(F.col("days") != 0)
+        .withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_DAYS - 1))))
+        .where(F.bit_get("days", "position") == 1)
+        .select(owner, day.alias("day"))
+    )
 
 
 def _bit(position: Column) -> Column:

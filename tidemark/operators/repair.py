@@ -36,12 +36,8 @@ def find_revisions(
         raise ValueError("repairs need keys that the projection leaves as they are")
     source_keys = list(as_names(spec.keys))
     affected = materialize(late.select(*source_keys).dropna().distinct())
-    rebuilt = build_history(
-        source.join(affected, source_keys, "left_semi").select(*source.columns),
-        spec,
-        versioning,
-        written_at=written_at,
-    )
+    their_rows = source.join(affected, source_keys, "left_semi").select(*source.columns)
+    rebuilt = build_history(materialize(their_rows), spec, versioning, written_at=written_at)
     require_same_columns(stored.schema, rebuilt.schema)
     outdated = stored.join(affected.toDF(*spec.key_columns), spec.key_columns, "left_semi")
 

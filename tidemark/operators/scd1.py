@@ -18,7 +18,7 @@ from tidemark.functions.metadata import (
 )
 from tidemark.functions.times import LOCAL_TIME, Moment, moment, now
 from tidemark.operators.matching import match_batch
-from tidemark.operators.rows import all_present, union_all
+from tidemark.operators.rows import all_present
 from tidemark.operators.screening import in_time_order, one_per_key, sightings
 from tidemark.operators.spec import LINE, TIME, LoadSpec
 from tidemark.operators.versions import changes_only

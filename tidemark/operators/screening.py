@@ -66,14 +66,16 @@ def one_per_key(rows: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame
 def rejected_lines(rows: DataFrame, spec: LoadSpec, keep_unhashed: bool = False) -> DataFrame:
     """One row for each line that :func:`accepted_rows` drops or thins out.
 
-    ``reason`` is the first that applies of ``null_key``, ``null_hash``, ``outranked`` and
-    ``copy``. ``rejected_rows`` counts the dropped rows, so that accepted and rejected rows add up
-    to the input. Only the keys that repeat within a batch are joined back to the full rows.
+    The struct ``line`` holds its columns. ``reason`` is the first that applies of ``null_key``,
+    ``null_time``, ``null_hash``, ``outranked`` and ``copy``. ``rejected_rows`` counts the dropped
+    rows, so that accepted and rejected rows add up to the input. Only the keys that repeat within
+    a batch are joined back to the full rows.
     """
     usable = _is_usable(rows, spec, keep_unhashed)
     contested = materialize(_repeated_keys(rows.where(usable), spec))
     reason = (
         F.when(~all_present(spec.key_columns), "null_key")
+        .when(F.col(TIME).isNull(), "null_time")
         .when(~usable, "null_hash")
         .when(spec.rank() < F.col("_best"), "outranked")
         .when(F.col("_best").isNotNull(), "copy")
@@ -102,8 +104,8 @@ def refuse_repeated_keys(rows: DataFrame, keys: Sequence[str]) -> None:
 
 
 def _is_usable(rows: DataFrame, spec: LoadSpec, keep_unhashed: bool) -> Column:
-    has_key = all_present(spec.key_columns)
-    return has_key if keep_unhashed else has_key & spec.change_marker(rows).isNotNull()
+    is_placed = all_present([*spec.key_columns, TIME])
+    return is_placed if keep_unhashed else is_placed & spec.change_marker(rows).isNotNull()
 
 
 def _repeated_keys(rows: DataFrame, spec: LoadSpec) -> DataFrame:

@@ -13,7 +13,8 @@ from tidemark.operators.rows import union_all
 
 # Sketches of 2^14 entries have a standard error of about 0.8%.
 _LOG_SIZE = 14
-_QUANTILE_STEPS = 1000
+_QUANTILE_STEPS = 500
+_MERGE_FAN_IN = 1000
 
 
 def distinct_sketch(column: str) -> Column:
@@ -28,12 +29,10 @@ def merged_sketch(column: str) -> Column:
 
 def estimate_overlaps(tables: Mapping[str, DataFrame], column: str) -> DataFrame:
     """For every two tables, the estimated distinct values of ``column`` in each and in both."""
-    sketches = union_all(
-        [
-            table.agg(F.theta_sketch_agg(_digest(column), _LOG_SIZE).alias(name))
-            for name, table in tables.items()
-        ]
-    ).agg(*[F.first(name, ignorenulls=True).alias(name) for name in tables])
+    sketch = F.theta_sketch_agg(_digest(column), _LOG_SIZE)
+    partial = [tables[name].groupBy(_merge_group()).agg(sketch.alias(name)) for name in tables]
+    merged = [F.theta_union_agg(name, _LOG_SIZE).alias(name) for name in tables]
+    sketches = union_all(partial).agg(*merged)
     pairs = [
         F.struct(
             F.lit(left).alias("left_table"),
@@ -53,19 +52,23 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     Counts are estimates within a fiftieth of that share, so the cut is made at three quarters of
     it: no frequent value is missed, and none below half the share is returned.
     """
-    candidates, tracked = math.ceil(2 / share), math.ceil(200 / share)
-    summaries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.call_function("approx_top_k", F.col(name), F.lit(candidates), F.lit(tracked))
-            .cast("array<struct<key_value:string,estimated_rows:bigint>>")
-            .alias("top"),
-        )
-        for name in columns
-    ]
+    candidates, tracked = F.lit(math.ceil(2 / share)), F.lit(math.ceil(200 / share))
+    partial = rows.groupBy(_merge_group()).agg(
+        F.count("*").alias("total_rows"),
+        *[F.call_function("approx_top_k_accumulate", F.col(c), tracked).alias(c) for c in columns],
+    )
+
+    def summary(name: str) -> Column:
+        merged = F.call_function("approx_top_k_combine", F.col(name), tracked)
+        top = F.call_function("approx_top_k_estimate", merged, candidates)
+        as_text = top.cast("array<struct<key_value: string, estimated_rows: bigint>>")
+        return F.struct(F.lit(name).alias("column_name"), as_text.alias("top"))
+
+    summaries = F.array(*map(summary, columns)).alias("summaries")
     is_frequent = F.col("estimated_rows") >= 0.75 * share * F.col("total_rows")
     return (
-        rows.agg(F.array(*summaries).alias("summaries"), F.count("*").alias("total_rows"))
+        partial.groupBy(F.lit("all"))
+        .agg(summaries, F.sum("total_rows").alias("total_rows"))
         .select(F.inline("summaries"), "total_rows")
         .select("column_name", F.inline("top"), "total_rows")
         .where(F.col("key_value").isNotNull() & is_frequent)
@@ -75,7 +78,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
 def weighted_quantiles(
     rows: DataFrame, groups: Sequence[str], value: str, weight: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """Quantiles of ``value`` per group, within 0.1% in rank, each row counting ``weight`` times.
+    """Quantiles of ``value`` per group, within 0.2% in rank, each row counting ``weight`` times.
 
     Spark's quantile sketch takes no weights. Rather than repeat rows, each weight is split into
     powers of two; every power gets a sketch, and evenly spaced points of those are merged.
@@ -86,10 +89,10 @@ def weighted_quantiles(
     midpoints = ", ".join(f"{(step + 0.5) / _QUANTILE_STEPS}D" for step in range(_QUANTILE_STEPS))
     points = (
         shares.where(F.bit_get(weight, "bit") == 1)
-        .groupBy(*groups, "bit")
+        .groupBy(*groups, "bit", _merge_group())
         .agg(
             F.call_function("shiftleft", F.count(value), F.col("bit")).alias("mass"),
-            F.percentile_approx(value, F.expr(f"array({midpoints})"), 4000).alias("points"),
+            F.percentile_approx(value, F.expr(f"array({midpoints})"), 2000).alias("points"),
         )
         .select(*groups, "mass", F.posexplode("points").alias("step", "point"))
     )
@@ -103,6 +106,11 @@ def weighted_quantiles(
     return points.withColumn("rank", rank).groupBy(*groups).agg(observations, *estimates)
 
 
+def _merge_group() -> Column:
+    """Sketches merge in two levels, so that no task receives one from every input partition."""
+    return F.floor(F.spark_partition_id() / _MERGE_FAN_IN).alias("_merge_group")
+
+
 def _digest(column: str) -> Column:
     """Sketches skip empty text, so they are given hashes instead."""
     return F.when(F.col(column).isNotNull(), F.xxhash64(column))

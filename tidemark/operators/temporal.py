@@ -47,9 +47,9 @@ def as_of_join(
     if is_hot is None:
         found = _resolve_by_key(events, marks, keys, event_time)
     else:
-        found = _resolve_by_key(
-            events.where(~is_hot), marks.where(~is_hot), keys, event_time
-        ).unionByName(_resolve_by_slice(events.where(is_hot), marks.where(is_hot), keys, event_time))
+        ordinary = _resolve_by_key(events.where(~is_hot), marks.where(~is_hot), keys, event_time)
+        hot = _resolve_by_slice(events.where(is_hot), marks.where(is_hot), keys, event_time)
+        found = ordinary.unionByName(hot)
     return found.select(*events.columns, "_version.*")
 
 

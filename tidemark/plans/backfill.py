@@ -133,7 +133,8 @@ def rebuild(
 ) -> Target:
     """Replace the whole table at ``path``. A failure is logged and leaves the old table."""
     target = Target(spark, path)
-    with (log or RunLog.beside(spark, target.path)).stage(GOLD_STAGE, table_name(path), [exec_date]):
+    log = log or RunLog.beside(spark, target.path)
+    with log.stage(GOLD_STAGE, table_name(path), [exec_date]):
         target.commit(rows=Write(build()))
     return target
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.metadata import ROW_HASH, is_last_move
-from tidemark.functions.times import LOCAL_TIME, Moment, moment, now
+from tidemark.functions.times import LOCAL_TIME, Moment, execution_date, moment, now
 from tidemark.operators import scd1
 from tidemark.operators.batches import BATCH
 from tidemark.operators.checks import several_last_moves
@@ -29,7 +29,7 @@ from tidemark.operators.spec import LINE, TIME, LoadSpec, Names, as_names
 from tidemark.plans.loads import Delivery, Load, Type2
 from tidemark.plans.run_log import RUNNING, SILVER_STAGE, RunLog, table_name
 from tidemark.session import concurrently
-from tidemark.sources.scratch import materialize_measured
+from tidemark.sources.scratch import materialize
 from tidemark.sources.target import Target, Write, append
 
 logger = logging.getLogger(__name__)
@@ -58,7 +58,8 @@ def catch_up(
     are loaded, it is logged as failed, and its error is raised.
 
     Args:
-        through: The last batch to load. Loads by day should pass the last finished day.
+        through: The last batch to load. A day is loaded only once, so loads by day stop at
+            yesterday unless told otherwise.
         expected: A calendar of batches that count even if they have no rows.
         written_at: The write time of new rows; by default the clock.
         strict: Fail at a batch in which a key repeats. Keyed loads without a line id always do.
@@ -66,6 +67,8 @@ def catch_up(
     """
     if batches_per_pass < 1:
         raise ValueError("batches_per_pass must be at least 1")
+    if load.spec.by_day:
+        through = execution_date(through)
     target = Target(source.sparkSession, path)
     target.create(load.shape(source).schema, load.layout)
     log = log or RunLog.beside(target.spark, target.path)
@@ -109,7 +112,8 @@ def load_batch(
     wanted = moment(batch, spec.batch_type(source))
     batches = _next_batches(spark.range(1).select(wanted.alias(BATCH)), None, None, 1)
     rows = source.where(spec.source_batch(source) == wanted)
-    with (log or RunLog.beside(spark, target.path)).stage(SILVER_STAGE, table_name(path), batches):
+    log = log or RunLog.beside(spark, target.path)
+    with log.stage(SILVER_STAGE, table_name(path), batches):
         target.create(load.shape(source).schema, load.layout)
         if load.keyed and spec.line_id is None:
             refuse_repeated_keys(spec.prepare(rows), spec.key_columns)
@@ -179,8 +183,8 @@ def repair_history(
     found = find_revisions(
         target.read(), source.where(is_loaded), late, spec, load.versioning, written_at
     )
-    revisions, seen = materialize_measured(found, revisions=F.count("*"))
-    if seen["revisions"]:
+    revisions = materialize(found)
+    if not revisions.isEmpty():
         repaired = apply_revisions(target.read(), revisions, spec)
         target.commit(rows=Write(repaired, load.layout, rebalance=False))
     return revisions

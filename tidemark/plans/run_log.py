@@ -72,7 +72,9 @@ class RunLog:
         logger.info("%s %s: %s", self._run["job_name"], stage, status)
 
     @contextmanager
-    def stage(self, stage: str, node: str, exec_dates: Sequence[object] = (None,)) -> Iterator[None]:
+    def stage(
+        self, stage: str, node: str, exec_dates: Sequence[object] = (None,)
+    ) -> Iterator[None]:
         """Record the start of the enclosed work, and its outcome and elapsed time."""
         self.record(stage, RUNNING, exec_dates[:1])
         started = time.monotonic()

@@ -33,9 +33,18 @@ def drain(
     """
     if not checkpoint:
         raise ValueError("a checkpoint location is required")
+
+    def apply_cached(rows: DataFrame, _batch_id: int) -> None:
+        # Every use of a micro-batch would otherwise decode all its columns again.
+        rows.persist()
+        try:
+            apply(rows)
+        finally:
+            rows.unpersist()
+
     query = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda rows, _: apply(rows))
+        .foreachBatch(apply_cached)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import moment
-from tidemark.operators.batches import BATCH
+from tidemark.functions.times import Moment, moment
+from tidemark.operators.batches import BATCH, high_water_mark
 from tidemark.operators.repair import apply_revisions, find_revisions
 from tidemark.operators.rows import union_all
 from tidemark.operators.scd2 import build_history
-from tidemark.operators.skew import broadcast_if_small
 from tidemark.operators.spec import LoadSpec, Names, as_names
 from tidemark.plans.catch_up import catch_up
 from tidemark.plans.loads import Type2
@@ -82,12 +81,15 @@ def keep_snapshot_history(
     def apply(arrived: DataFrame) -> None:
         target = Target(spark, path)
         waiting = unapplied(target.read(_WAITING).unionByName(arrived), target)
-        whole = _whole_snapshots(waiting, unapplied(control_totals, target), spec)
-        ready = waiting.join(whole, spec.source_batch(waiting) == F.col(BATCH), "left_semi")
-        target = catch_up(ready, path, load, expected=whole)
+        announced = unapplied(control_totals, target).select(
+            spec.source_batch(control_totals).alias(BATCH), "line_count"
+        )
+        if through := _last_whole_snapshot(waiting, announced, spec):
+            target = catch_up(waiting, path, load, through=through, expected=announced)
         target.commit(waiting=Write(unapplied(waiting, target)))
 
     before = Target(spark, path)
+    before.create(load.shape(lines).schema, load.layout)
     before.create(lines.schema, name=_WAITING)
     drain(lines, checkpoint, apply)
     if Target(spark, path).version == before.version:
@@ -96,14 +98,13 @@ def keep_snapshot_history(
     return Target(spark, path)
 
 
-def _whole_snapshots(waiting: DataFrame, control_totals: DataFrame, spec: LoadSpec) -> DataFrame:
-    """The calendar of the snapshots before the first one that is unannounced or incomplete."""
+def _last_whole_snapshot(waiting: DataFrame, announced: DataFrame, spec: LoadSpec) -> Moment | None:
+    """The snapshot before the first one that is unannounced or incomplete."""
     arrived = waiting.groupBy(spec.source_batch(waiting).alias(BATCH)).agg(
         F.count_distinct(spec.line_id).alias("arrived")
     )
-    announced = control_totals.select(spec.source_batch(control_totals).alias(BATCH), "line_count")
     is_whole = F.coalesce(F.max("arrived"), F.lit(0)) >= F.max("line_count")
     snapshots = union_all([arrived, announced]).groupBy(BATCH)
     checked = snapshots.agg(F.coalesce(is_whole, F.lit(False)).alias("is_whole"))
     in_turn = checked.withColumn("is_due", F.min("is_whole").over(Window.orderBy(BATCH)))
-    return broadcast_if_small(in_turn.where("is_due").select(BATCH))
+    return high_water_mark(in_turn.where("is_due"), BATCH)

@@ -104,15 +104,20 @@ def keep_aggregates(
     checkpoint: str,
     *,
     keys: Sequence[str],
+    only: DataFrame | None = None,
     partition_by: str | None = None,
 ) -> Target:
-    """Store a streaming aggregation by ``keys``, for groups few enough for Spark's state store."""
+    """Store a streaming aggregation by ``keys``, for groups few enough for Spark's state store.
+
+    ``only`` is a table of the keys to store. It is joined to the aggregates, not to the stream,
+    because Spark does not split the hot keys of a join in a stateful query.
+    """
     target = Target(aggregates.sparkSession, path)
     target.create(aggregates.schema, partition_by)
 
     def apply(changed: DataFrame) -> None:
-        # Each evaluation of a stateful micro-batch would load and commit its state again.
-        changed = materialize(changed)
+        if only is not None:
+            changed = changed.join(only.select(*keys).distinct(), list(keys))
 
         def merge(stored: DataFrame | None) -> DataFrame:
             if stored is None:
