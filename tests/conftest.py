@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.variants import write_empty, write_rough
+from tests.variants import write_empty, write_rough, write_rows
 from tidemark import build_session
 
 pytest.register_assert_rewrite("tests.support")
 
+# Thousands of tiny jobs finish sooner without the optimising compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -21,6 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -49,6 +53,12 @@ def fleet_data(data_root: str, tmp_path_factory: pytest.TempPathFactory) -> dict
     }
 
 
+@pytest.fixture
+def fleet_of(data_root: str, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
+    """Writes fleet tables with the given rows, by table name, and returns their folder."""
+    return lambda **rows: write_rows(f"{data_root}/sf0.001", tmp_path_factory.mktemp("few"), rows)
+
+
 @pytest.fixture
 def path(tmp_path) -> str:
     """The path of a table that does not exist yet."""

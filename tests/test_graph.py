@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of, settings
 from tidemark.operators.graph import linked_groups, trace_to_roots
 from tidemark.sources.readers import small_table
 
@@ -55,3 +55,13 @@ def test_groups_follow_long_chains_and_common_values(spark):
     groups = linked_groups(small_table(spark, rows, "id int, value string"), "id", "value")
     expected = [chain, star, *[[node] for node in alone]]
     assert_same_rows(groups, [(n, min(group), len(group)) for group in expected for n in group])
+
+
+def test_a_third_of_the_nodes_may_hang_off_one(spark):
+    is_hot = "id % 3 = 1"
+    nodes = spark.range(0, 18_000, 1, 4).selectExpr("id", f"if({is_hot}, 0, NULL) AS parent", "1 w")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        traced = trace_to_roots(nodes, "id", "parent", subtree_weight="w")
+        assert rows_of(traced.where("subtree_total > 1"), "id", "subtree_total") == [(0, 6001)]
+        groups = linked_groups(nodes, "id", "parent").where("group_size > 1")
+        assert rows_of(groups.groupBy("group", "group_size").count()) == [(1, 6000, 6000)]

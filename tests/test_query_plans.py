@@ -16,7 +16,7 @@ from tidemark.fleet.tables import read_table
 from tidemark.operators.batches import pending_batches
 from tidemark.operators.rows import latest_per
 from tidemark.operators.scd2 import build_history
-from tidemark.operators.skew import broadcast_if_small, spread_join, thin_hot_keys
+from tidemark.operators.skew import broadcast_if_small, salted_join, spread_join, thin_hot_keys
 from tidemark.sources.scratch import materialize
 
 AS_IF_LARGE = {
@@ -72,6 +72,22 @@ def test_a_hot_key_reaches_a_window_with_one_row_per_step(skewed):
     assert thinned.where("key != 0").count() == 60_000
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, skewed, how):
+    rows = skewed.selectExpr("if(id % 3 = 1, NULL, key) AS key", "step")
+    lookup = spark.range(200).selectExpr("nullif(id div 2, 7) AS key", "id AS found")
+    plain = rows.join(lookup, "key", how)
+    with settings(spark, AS_IF_LARGE):
+        assert rows_of(salted_join(rows, lookup, ["key"], how)) == rows_of(plain)
+
+
+def test_a_salted_join_spreads_equal_rows_without_adaptive_execution(spark, skewed):
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        joined = salted_join(skewed.select("key"), skewed.groupBy("key").count(), ["key"])
+        rows_per_task = rows_of(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(rows_per_task) < (15_000,)
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, plan, skewed):
     with settings(spark, AS_IF_LARGE):
         joined = spread_join(skewed, skewed.groupBy("key").agg(F.min("id").alias("first")), ["key"])

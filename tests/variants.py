@@ -30,14 +30,19 @@ _NEVER_NULL = {
 _KEYS = {"vehicle_code", "contract_code", "suk_vehicle_key", "buk_vehicle_code", "department_id"}
 
 
-def write_empty(source: str, folder: Path) -> str:
-    """The tables of ``source`` without any rows."""
+def write_rows(source: str, folder: Path, rows: dict[str, list[dict]]) -> str:
+    """The tables of ``source`` with ``rows`` instead of their own; what a row omits is null."""
     for name in SCHEMAS:
         schema = pq.read_schema(f"{source}/{name}.parquet")
-        pq.write_table(schema.empty_table(), folder / f"{name}.parquet")
+        pq.write_table(pa.Table.from_pylist(rows.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
 
 
+def write_empty(source: str, folder: Path) -> str:
+    """The tables of ``source`` without any rows."""
+    return write_rows(source, folder, {})
+
+
 def write_rough(source: str, folder: Path, seed: int = 1) -> str:
     """The tables of ``source`` shuffled, with more nulls and copies, hot keys and edge times."""
     for name in SCHEMAS:

@@ -11,7 +11,7 @@ from tidemark.functions.metadata import VALID_FROM
 from tidemark.functions.times import month_start
 from tidemark.operators.rows import union_all
 from tidemark.operators.scd2 import build_history
-from tidemark.operators.skew import spread_join
+from tidemark.operators.skew import salted_join
 from tidemark.operators.spec import Versioning
 from tidemark.operators.temporal import as_of_join
 from tidemark.sources.target import Target, Write
@@ -90,7 +90,7 @@ def placeholder_vehicles(
     expenses = read_table(spark, data_dir, "bronze_expenses")
     charges = expenses.dropna(subset=["vehicle_code", "expense_ts"])
     is_unlisted = F.col("listed_at").isNull()
-    early = spread_join(charges, listings, ["vehicle_code"], "left").where(
+    early = salted_join(charges, listings, ["vehicle_code"], "left").where(
         is_unlisted | (F.col("expense_ts") < F.col("listed_at"))
     )
     members = (

@@ -24,7 +24,7 @@ from tidemark.operators.batches import calendar_of
 from tidemark.operators.changes import snapshot_runs
 from tidemark.operators.intervals import as_of_dates, daily_headcounts
 from tidemark.operators.scd2 import build_history
-from tidemark.operators.screening import sightings
+from tidemark.operators.screening import candidates, sightings
 from tidemark.operators.spec import Versioning
 from tidemark.operators.temporal import known_versus_true, overlap_join
 
@@ -63,7 +63,8 @@ def fleet_size_by_day(
 def time_in_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and for how long each vehicle had each status, and whether it still has."""
     source = read_table(spark, data_dir, "bronze_vehicles")
-    listed = sightings(VEHICLES.prepare(source), VEHICLES, keep_unhashed=True)
+    rows = candidates(VEHICLES.prepare(source), VEHICLES, keep_unhashed=True)
+    listed = sightings(rows, VEHICLES)
     state = ["vehicle_code", "vehicle_status"]
     spells = snapshot_runs(listed, state, LOAD_TS, calendar_of(source, LOAD_TS))
     seconds = seconds_between(F.col("first_batch"), F.coalesce("next_batch", "last_batch"))
@@ -89,6 +90,7 @@ def contract_periods(spark: SparkSession, data_dir: str) -> DataFrame:
         ["vehicle_code"],
         VALID_FROM,
         VALID_TO,
+        key_source=read_table(spark, data_dir, "bronze_contracts"),
     )
     return periods.select(
         "contract_code",

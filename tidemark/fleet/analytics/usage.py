@@ -12,7 +12,7 @@ from tidemark.functions.metadata import VALID_TO, is_current
 from tidemark.functions.times import month_start
 from tidemark.operators.intervals import key_owners
 from tidemark.operators.rows import first_per, union_all
-from tidemark.operators.skew import spread_join
+from tidemark.operators.skew import salted_join, spread_join
 from tidemark.sources.readers import small_table
 
 VEHICLE = "buk_vehicle_code"
@@ -57,7 +57,7 @@ def projected_contract_distances(spark: SparkSession, data_dir: str) -> DataFram
         .distinct()
     )
     months = (
-        spread_join(_facts(spark, data_dir).dropna(subset="nm_actual_km"), owners, [VEHICLE_KEY])
+        salted_join(_facts(spark, data_dir).dropna(subset="nm_actual_km"), owners, [VEHICLE_KEY])
         .groupBy(VEHICLE, "snapshot_date")
         .agg(F.sum("nm_actual_km").alias("km"))
         .groupBy(VEHICLE, month_start("snapshot_date").alias("month"))
@@ -92,7 +92,7 @@ def distance_forecast(
     plausible = _facts(spark, data_dir).where((F.col("nm_actual_km") >= 0) & (day <= last))
     past_km = F.when((day < first) & (km < float("inf")), km)
     profiles = (
-        spread_join(plausible, _owners(spark, data_dir), [VEHICLE_KEY])
+        salted_join(plausible, _owners(spark, data_dir), [VEHICLE_KEY])
         .groupBy(VEHICLE, "snapshot_date")
         .agg(F.max("nm_actual_km").alias("km"))
         .groupBy(VEHICLE)

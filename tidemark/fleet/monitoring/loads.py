@@ -21,6 +21,7 @@ from tidemark.operators import scd1
 from tidemark.operators.batches import pending_batches, with_lateness
 from tidemark.operators.changes import audit_snapshots, side_by_side
 from tidemark.operators.rows import union_all
+from tidemark.operators.skew import salted_join
 from tidemark.session import concurrently
 from tidemark.sources.scratch import materialize
 from tidemark.sources.target import Target, Write
@@ -73,7 +74,7 @@ def readings_lost_to_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = READINGS.key_columns
     rows = with_lateness(read_table(spark, data_dir, "bronze_odometer"), LOAD_TS, ARRIVAL_TS)
     affected = materialize(rows.where("is_late").select(*keys).distinct())
-    rows = materialize(rows.join(affected, keys, "left_semi"))
+    rows = materialize(salted_join(rows, affected, keys, "left_semi"))
     loaded, rebuilt = (
         scd1.catch_up(None, source, READINGS).select(*keys, "odometer_km", "reading_source")
         for source in (rows.where(~F.col("is_late")), rows)

@@ -11,7 +11,7 @@ from tidemark.fleet.tables import VEHICLE_KEY, read_table
 from tidemark.functions.metadata import is_current
 from tidemark.operators.outliers import group_outliers, peel_outliers
 from tidemark.operators.sketches import weighted_quantiles
-from tidemark.operators.skew import spread_join
+from tidemark.operators.skew import salted_join, spread_join
 
 SEGMENT = "buk_segment_key"
 CONSUMPTION = "av_consumption_lit_km"
@@ -50,7 +50,7 @@ def consumption_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper quantiles of daily litres per km in each segment."""
     days = _active_days(spark, data_dir).where(_drove_on_fuel())
     ratios = days.select(VEHICLE_KEY, _litres_per_km().alias("ratio"))
-    weighted = spread_join(ratios, _rows_per_key(spark, data_dir, SEGMENT), [VEHICLE_KEY])
+    weighted = salted_join(ratios, _rows_per_key(spark, data_dir, SEGMENT), [VEHICLE_KEY])
     quantiles = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
     return weighted_quantiles(weighted, [SEGMENT], "ratio", "weight", quantiles)
 

@@ -12,6 +12,7 @@ from tidemark.functions.metadata import first_valid_day
 from tidemark.operators.checks import grain_violations, orphan_keys
 from tidemark.operators.intervals import days_without_facts, interval_defects, outdated_keys
 from tidemark.operators.rows import union_all
+from tidemark.operators.skew import salted_join
 from tidemark.sources.scratch import materialize
 from tidemark.sources.target import Target, Write
 
@@ -72,7 +73,7 @@ def repaired_fact_keys(
     repairs = materialize(
         outdated_keys(dimension, facts, "buk_vehicle_code", VEHICLE_KEY, "snapshot_date")
     )
-    marked = facts.join(repairs, [VEHICLE_KEY, "snapshot_date"], "left")
+    marked = salted_join(facts, repairs, [VEHICLE_KEY, "snapshot_date"], "left")
     repaired = marked.withColumn(VEHICLE_KEY, F.coalesce("new_key", VEHICLE_KEY))
     target = Target(spark, table_path(spark, warehouse, f"{FACT}_repaired"))
     target.commit(rows=Write(repaired.select(*facts.columns)))

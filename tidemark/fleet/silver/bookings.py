@@ -22,10 +22,11 @@ from tidemark.functions.keys import row_hash
 from tidemark.functions.metadata import ROW_HASH
 from tidemark.operators.batches import calendar_of
 from tidemark.operators.changes import snapshot_runs
-from tidemark.operators.skew import spread_join
+from tidemark.operators.skew import salted_join
 from tidemark.operators.spec import Projection
 from tidemark.plans.catch_up import catch_up, load_batch
 from tidemark.plans.loads import ContentHistory, LoadHistory, SnapshotLog
+from tidemark.sources.scratch import materialize
 
 BOOKING_KEY = "suk_booking_key"
 _BOOKINGS = replace(KEYLESS, surrogate_key=BOOKING_KEY, projection=Projection(exclude=ARRIVAL_TS))
@@ -69,9 +70,10 @@ def booking_loads(spark: SparkSession, data_dir: str, warehouse: str | None = No
 def booking_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A change hash for every booking line, and the first line that had the same content."""
     source = read_table(spark, data_dir, "bronze_pool")
-    lines = lines_once(source.withColumn(ROW_HASH, row_hash(source, BOOKING_VALUES)), ROW_HASH)
+    hashed = source.withColumn(ROW_HASH, row_hash(source, BOOKING_VALUES))
+    lines = materialize(lines_once(hashed, ROW_HASH))
     first_lines = lines.groupBy(ROW_HASH).agg(F.min(LINE_ID).alias("first_line_id"))
-    return spread_join(lines, first_lines, [ROW_HASH])
+    return salted_join(lines, first_lines, [ROW_HASH])
 
 
 def booking_spans(spark: SparkSession, data_dir: str) -> DataFrame:

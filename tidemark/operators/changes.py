@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.keys import comparable
 from tidemark.operators.batches import BATCH, calendar_of, with_neighbours
 from tidemark.operators.rows import union_all
-from tidemark.operators.screening import in_time_order, sightings
+from tidemark.operators.screening import candidates, in_time_order, sightings
 from tidemark.operators.skew import broadcast_if_small
 from tidemark.operators.spec import TIME, LoadSpec
 from tidemark.operators.versions import MISSED, with_absences
@@ -80,7 +80,7 @@ def column_changes(source: DataFrame, spec: LoadSpec, compared: Sequence[str]) -
 
 def hash_disagreements(source: DataFrame, spec: LoadSpec, compared: Sequence[str]) -> DataFrame:
     """Rows whose hash hides a change of ``compared`` values, or claims one that did not happen."""
-    rows = sightings(spec.prepare(source), spec)
+    rows = sightings(candidates(spec.prepare(source), spec), spec)
     by_key = in_time_order(spec)
     marker, values = spec.change_marker(rows), comparable(rows, compared)
     hash_changed = marker != F.lag(marker).over(by_key)
@@ -191,4 +191,4 @@ def side_by_side(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def _counted(source: DataFrame, spec: LoadSpec) -> DataFrame:
-    return sightings(spec.prepare(source), spec, keep_unhashed=True)
+    return sightings(candidates(spec.prepare(source), spec, keep_unhashed=True), spec)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.metadata import is_last_move
 from tidemark.operators.rows import union_all
+from tidemark.operators.skew import salted_join
 from tidemark.operators.spec import Names, as_names
 
 
@@ -54,7 +55,7 @@ class JoinedRule:
 
     def violations(self) -> DataFrame:
         """Each suspect row, once for every member row that it refers to."""
-        return self.suspects.join(self.members.select(self.key), self.key)
+        return salted_join(self.suspects, self.members.select(self.key), [self.key])
 
     def count(self) -> int:
         """The number of violations, from the two sides' counts per key and without listing them."""

@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.skew import spread_join
+from tidemark.operators.skew import salted_join
 from tidemark.sources.scratch import materialize
 
-# Each pass makes the stretch of ancestors that a node knows this many times longer.
-_GROWTH = 4
-
 
 def trace_to_roots(
     nodes: DataFrame,
@@ -30,9 +28,9 @@ def trace_to_roots(
     ``subtree_total`` (``subtree_weight`` summed over the node and all below it). Weights are
     integers, null counting as 0. Everything is null for a node on or under a cycle.
 
-    This is pointer jumping: a node holds a summary of a stretch of its ancestors, and extends it
-    with the summaries of the nodes that follow. Passes grow with the logarithm of the depth, and
-    there is always one row per node, never one per ancestor.
+    This is pointer jumping: a node holds a summary of a stretch of its ancestors, and each pass
+    doubles that stretch. Passes grow with the logarithm of the depth, and there is always one row
+    per node, never one per ancestor.
     """
     state = materialize(
         nodes.select(
@@ -45,12 +43,12 @@ def trace_to_roots(
         )
     )
     is_rooted = F.col("beyond").isNull()
-    stretch = 1
-    while True:
-        stretch *= _GROWTH
-        state = materialize(_extend(state, gather=subtree_weight is not None))
+    for doublings in count(1):
+        state = materialize(_double(state, gather=subtree_weight is not None))
+        deepest = F.coalesce(F.max(F.when(is_rooted, F.col("depth"))), F.lit(-1))
         # Depths have no holes: unless one comes near the stretch, what is left hangs off cycles.
-        if state.where(is_rooted & (F.col("depth") >= stretch - 2)).isEmpty():
+        may_go_on = F.bool_or(~is_rooted) & (deepest >= 2**doublings - 2)
+        if not state.agg(may_go_on).first()[0]:
             break
     results = ["root", "depth", "path_total", "subtree_total"]
     return state.select(
@@ -58,35 +56,27 @@ def trace_to_roots(
     )
 
 
-def _extend(state: DataFrame, gather: bool) -> DataFrame:
+def _double(state: DataFrame, gather: bool) -> DataFrame:
+    """Follow each node's stretch with that of the node just ``beyond`` it."""
     summary = F.struct("beyond", "root", "depth", "path_total")
-    stretches = state.select(F.col("node").alias("at"), summary.alias("next"))
-    reach = state.withColumn("passed", F.array("node"))
-    for _ in range(_GROWTH - 1):
-        # A rooted node looks itself up, because null keys would all meet in one task.
-        joined = reach.withColumn("at", F.coalesce("beyond", "node")).join(stretches, "at", "left")
-        step = F.when(F.col("beyond").isNotNull(), F.col("next"))
-        reach = joined.select(
-            "node",
-            step["beyond"].alias("beyond"),
-            F.coalesce(step["root"], "root").alias("root"),
-            F.coalesce(F.col("depth") + 1 + step["depth"], "depth").alias("depth"),
-            F.try_add("path_total", F.when(step.isNull(), 0).otherwise(step["path_total"])).alias(
-                "path_total"
-            ),
-            "subtree_total",
-            F.array_append("passed", F.when(step.isNotNull(), F.col("at"))).alias("passed"),
-        )
-    if not gather:
-        return reach.drop("passed")
-    # What lies up to one stretch below a node also lies below each node that it jumped to.
-    visits = reach.select(
-        summary.alias("own"), "subtree_total", F.posexplode("passed").alias("hop", "node")
+    stretches = state.select(F.col("node").alias("beyond"), summary.alias("rest"))
+    unrooted, rest = state.where(F.col("beyond").isNotNull()), F.col("rest")
+    further = F.when(rest.isNull(), 0).otherwise(rest["path_total"])
+    extended = salted_join(unrooted, stretches, ["beyond"], "left").select(
+        "node",
+        rest["beyond"].alias("beyond"),
+        F.coalesce(rest["root"], "root").alias("root"),
+        F.coalesce(F.col("depth") + 1 + rest["depth"], "depth").alias("depth"),
+        F.try_add("path_total", further).alias("path_total"),
+        "subtree_total",
     )
-    own = F.first(F.when(F.col("hop") == 0, F.col("own")), ignorenulls=True)
-    gathered = visits.where(F.col("node").isNotNull()).groupBy("node")
-    totals = gathered.agg(own.alias("own"), F.try_sum("subtree_total").alias("subtree_total"))
-    return totals.select("node", "own.*", "subtree_total")
+    doubled = extended.unionByName(state.where(F.col("beyond").isNull()))
+    if not gather:
+        return doubled
+    # A node's total so far covers one stretch below it; those who point at it hold the next.
+    below = unrooted.groupBy("beyond").sum("subtree_total").toDF("node", "more")
+    total = F.col("subtree_total") + F.coalesce("more", F.lit(0))
+    return doubled.join(below, "node", "left").withColumn("subtree_total", total).drop("more")
 
 
 def linked_groups(memberships: DataFrame, node: str, link: str) -> DataFrame:
@@ -104,18 +94,24 @@ def linked_groups(memberships: DataFrame, node: str, link: str) -> DataFrame:
         .agg(F.min(node).alias("low"), F.count("*").alias("size"))
         .where(F.col("size") > 1)
     )
-    edges = _distinct_edges(spread_join(members, hubs, [link]), node, "low")
-    groups = members.select(node, F.col(node).alias("group")).distinct()
+    edges = _distinct_edges(salted_join(members, hubs, [link]), node, "low")
+    collapses = []
     while not edges.isEmpty():
         hooks = edges.groupBy("high").agg(F.min("low").alias("low"))
         trees = trace_to_roots(hooks, "high", "low", root_columns=["low"])
-        moves = trees.select(F.col("high").alias("_from"), F.col("root.low").alias("_to"))
-        groups = _relabel(groups, "group", moves)
-        collapsed = _relabel(_relabel(edges, "high", moves), "low", moves)
+        moves = trees.select(F.col("high").alias(node), F.col("root.low").alias("group"))
+        collapses.append(moves)
+        collapsed = _relabel(_relabel(edges, "high", moves), "low", moves, key_source=edges)
         edges = _distinct_edges(collapsed, "high", "low")
-    groups = materialize(groups)
-    sizes = groups.groupBy("group").agg(F.count("*").alias("group_size"))
-    return spread_join(groups, sizes, ["group"])
+
+    # A node ends up wherever the root that it moved to ends up, so work back from the last pass.
+    final = members.select(node, F.col(node).alias("group")).limit(0)
+    for moves in reversed(collapses):
+        final = materialize(_relabel(moves, "group", final).unionByName(final))
+    nodes = members.select(node).distinct().withColumn("group", F.col(node))
+    groups = _relabel(nodes, "group", final)
+    sizes = final.groupBy("group").agg((F.count("*") + 1).alias("group_size"))
+    return salted_join(groups, sizes, ["group"], "left", final).fillna({"group_size": 1})
 
 
 def _distinct_edges(pairs: DataFrame, one: str, other: str) -> DataFrame:
@@ -123,6 +119,9 @@ def _distinct_edges(pairs: DataFrame, one: str, other: str) -> DataFrame:
     return materialize(pairs.where(F.col(one) != F.col(other)).select(*ends).distinct())
 
 
-def _relabel(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    moved = rows.join(moves, F.col(column) == F.col("_from"), "left")
-    return moved.withColumn(column, F.coalesce("_to", column)).select(*rows.columns)
+def _relabel(
+    rows: DataFrame, column: str, moves: DataFrame, key_source: DataFrame | None = None
+) -> DataFrame:
+    """Replace the values of ``column`` that the first column of ``moves`` has with its second."""
+    moved = salted_join(rows, moves.toDF(column, "_to"), [column], "left", key_source)
+    return moved.withColumn(column, F.coalesce("_to", column)).drop("_to")

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.metadata import VALID_FROM, first_valid_day, is_current, last_valid_day
 from tidemark.functions.times import on_days
 from tidemark.operators.rows import union_all
-from tidemark.operators.skew import spread_join
+from tidemark.operators.skew import salted_join, spread_join
+from tidemark.sources.scratch import materialize
 
 # Sets of days travel as bits, one number per block of days. That shrinks the facts before their
 # only shuffle, and only the days that are wrong are ever expanded again.
@@ -105,7 +106,7 @@ def days_without_facts(
     """The runs of days on which a member is valid but none of its version keys has a fact."""
     recorded = _days_used(facts.where(on_days(date_column, first, last)), key, date_column)
     members = history.where(F.col(member).isNotNull())
-    present = spread_join(members.select(member, key), recorded, [key]).drop(key)
+    present = salted_join(members.select(member, key), recorded, [key]).drop(key)
     expected = (
         _clipped(members, first, last)
         .withColumn("block", F.explode(F.sequence(_block_of("start"), _block_of("end"))))
@@ -139,16 +140,17 @@ def outdated_keys(
     key; null if there is none.
     """
     history = history.withColumns({"start": first_valid_day(), "end": last_valid_day()})
-    blocks = spread_join(history, _days_used(facts, key, date_column), [key])
+    blocks = salted_join(history, _days_used(facts, key, date_column), [key])
     blocks = blocks.withColumn("covered", _days_covered())
     stray_days = _days_only_in(blocks, key, "used", "covered")
-    outdated = stray_days.join(key_owners(history, member, key), key)
+    outdated = materialize(stray_days.join(key_owners(history, member, key), key))
 
     versions = history.select(member, F.struct(VALID_FROM, key).alias("version"), "start", "end")
     wanted = outdated.select(member, "day").distinct()
     covers = F.col("day").between(F.col("start"), F.col("end"))
     replacements = (
-        spread_join(versions, wanted, [member], where=covers)
+        salted_join(versions, wanted, [member])
+        .where(covers)
         .groupBy(member, "day")
         .agg(F.max("version")[key].alias("new_key"))
     )

@@ -10,6 +10,7 @@ from tidemark.functions.metadata import WRITTEN_AT
 from tidemark.functions.times import Moment
 from tidemark.operators.changes import side_by_side
 from tidemark.operators.scd2 import build_history
+from tidemark.operators.skew import salted_join
 from tidemark.operators.spec import LoadSpec, Versioning, as_names
 from tidemark.sources.scratch import materialize
 from tidemark.sources.target import require_same_columns
@@ -36,7 +37,7 @@ def find_revisions(
         raise ValueError("repairs need keys that the projection leaves as they are")
     source_keys = list(as_names(spec.keys))
     affected = materialize(late.select(*source_keys).dropna().distinct())
-    their_rows = source.join(affected, source_keys, "left_semi").select(*source.columns)
+    their_rows = salted_join(source, affected, source_keys, "left_semi")
     rebuilt = build_history(materialize(their_rows), spec, versioning, written_at=written_at)
     require_same_columns(stored.schema, rebuilt.schema)
     outdated = stored.join(affected.toDF(*spec.key_columns), spec.key_columns, "left_semi")

@@ -19,7 +19,7 @@ from tidemark.functions.metadata import (
 from tidemark.functions.times import LOCAL_TIME, Moment, moment, now
 from tidemark.operators.matching import match_batch
 from tidemark.operators.rows import all_present
-from tidemark.operators.screening import in_time_order, one_per_key, sightings
+from tidemark.operators.screening import candidates, in_time_order, one_per_key, sightings
 from tidemark.operators.spec import LINE, TIME, LoadSpec
 from tidemark.operators.versions import changes_only
 from tidemark.sources.target import require_same_columns
@@ -42,7 +42,7 @@ def catch_up(
     shape = rows.drop(TIME, LINE).schema
     if stored is not None:
         require_same_columns(stored.schema, shape)
-    seen = sightings(rows, spec, stored=None if stored is None else stored.where(keyed))
+    seen = sightings(candidates(rows, spec), spec, None if stored is None else stored.where(keyed))
     is_last = F.lead(TIME).over(in_time_order(spec)).isNull()
     changes = changes_only(seen, spec).withColumn("_is_last", is_last)
     latest = changes.where("_is_last").select(*shape.names)

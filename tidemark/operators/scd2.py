@@ -21,8 +21,8 @@ from tidemark.functions.metadata import (
 from tidemark.functions.times import OPEN_END, Moment, moment, now
 from tidemark.operators.batches import BATCH
 from tidemark.operators.matching import match_batch
-from tidemark.operators.rows import all_present, latest_per, union_all
-from tidemark.operators.screening import in_time_order, one_per_key, sightings
+from tidemark.operators.rows import all_present, union_all
+from tidemark.operators.screening import candidates, in_time_order, one_per_key, sightings
 from tidemark.operators.spec import LINE, TIME, LoadSpec, Names, Versioning
 from tidemark.operators.versions import WriteTime, find_versions, write_time
 from tidemark.sources.scratch import materialize
@@ -52,7 +52,7 @@ def build_history(
         overwritten: Type 1 columns, which hold the key's latest value in all its versions.
     """
     prepared = spec.prepare(source)
-    seen = sightings(prepared, spec, keep_unhashed=versioning.deletes is not None)
+    seen = sightings(candidates(prepared, spec, keep_unhashed=versioning.deletes is not None), spec)
     if names := spec.projection.renamed(overwritten):
         whole_key = in_time_order(spec).rowsBetween(
             Window.unboundedPreceding, Window.unboundedFollowing
@@ -87,15 +87,14 @@ def catch_up(
         require_same_columns(stored.schema, open_versions(source, spec, versioning).schema)
         current = stored.where(in_play).select(*deciding, *metadata)
     calendar = _calendar(source, spec) if calendar is None else calendar
-    narrow = prepared.select(*deciding, TIME, LINE)
-    seen = sightings(narrow, spec, versioning.deletes is not None, current)
+    rows = candidates(prepared, spec, keep_unhashed=versioning.deletes is not None)
+    seen = sightings(rows.select(*deciding, TIME, LINE), spec, current)
     versions = find_versions(seen, spec, versioning, written_at or now(), calendar, current)
     is_new = F.col(TIME).isNotNull()
     changes = materialize(versions.where(is_new | ~is_live()).select(*keys, TIME, LINE, *metadata))
 
-    starting_rows = prepared.drop(*metadata).join(changes.select(LINE, *metadata), LINE)
-    added = latest_per(starting_rows, [*keys, TIME], [LINE])
-    added = added.select(*_history_columns(prepared, spec))
+    starting_rows = rows.drop(*metadata).join(changes.drop(*keys), [TIME, LINE])
+    added = starting_rows.dropDuplicates([TIME, LINE]).select(*_history_columns(prepared, spec))
     if stored is None:
         return added
     endings = changes.where(~is_new).select(*keys, F.struct(*metadata).alias("_ending"))

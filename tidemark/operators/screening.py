@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemark.operators.rows import all_present, latest_per, union_all
-from tidemark.operators.skew import thin_hot_keys
+from tidemark.operators.skew import salted_join, thin_hot_keys
 from tidemark.operators.spec import LINE, TIME, LoadSpec
 from tidemark.sources.scratch import materialize
 
@@ -30,20 +30,21 @@ def accepted_rows(rows: DataFrame, spec: LoadSpec, keep_unhashed: bool = False)
     return latest_per(usable, [*spec.key_columns, spec.batch()], [spec.rank()])
 
 
-def sightings(
-    rows: DataFrame, spec: LoadSpec, keep_unhashed: bool = False, stored: DataFrame | None = None
-) -> DataFrame:
-    """The accepted rows, laid out so that windows :func:`in_time_order` need no further shuffle.
+def candidates(rows: DataFrame, spec: LoadSpec, keep_unhashed: bool = False) -> DataFrame:
+    """The rows that may count. Hot keys are already down to the one per batch that does."""
+    usable = rows.where(_is_usable(rows, spec, keep_unhashed))
+    return thin_hot_keys(usable, spec.key_columns, spec.batch(), [TIME, LINE])
+
+
+def sightings(rows: DataFrame, spec: LoadSpec, stored: DataFrame | None = None) -> DataFrame:
+    """The :func:`candidates` that count, laid out so that :func:`in_time_order` needs no shuffle.
 
     ``SEEN_AGAIN`` is the next batch that has the key. ``REPEATS`` is the previous one, if the row
     is known to bring no change; most rows of a snapshot feed can be dropped on that alone.
     ``stored`` rows, one per key, are placed first and have a null time.
     """
     keys, batch, marker = spec.key_columns, spec.batch(), spec.change_marker(rows)
-    usable = rows.where(_is_usable(rows, spec, keep_unhashed))
-    events = thin_hot_keys(usable, keys, batch, [TIME, LINE])
-    if stored is not None:
-        events = union_all([events, stored])
+    events = rows if stored is None else union_all([rows, stored])
     by_line = Window.partitionBy(*keys).orderBy(TIME, LINE)
     previous = F.lag(batch).over(by_line)
     is_repeat = (previous < batch) & marker.eqNullSafe(F.lag(marker).over(by_line))
@@ -80,16 +81,16 @@ def rejected_lines(rows: DataFrame, spec: LoadSpec, keep_unhashed: bool = False)
         .when(spec.rank() < F.col("_best"), "outranked")
         .when(F.col("_best").isNotNull(), "copy")
     )
+    batched = rows.withColumn("_batch", spec.batch())
     suspects = (
-        rows.withColumn("_batch", spec.batch())
-        .join(contested, [*spec.key_columns, "_batch"], "left")
+        salted_join(batched, contested, [*spec.key_columns, "_batch"], "left")
         .withColumn("_reason", reason)
         .where(F.col("_reason").isNotNull())
     )
     line = F.struct(*rows.drop(TIME, LINE).columns)
     dropped = F.count("*") - (F.col("_reason") == "copy").cast("int")
     return (
-        suspects.groupBy(LINE, "_reason")
+        suspects.groupBy(TIME, LINE, "_reason")
         .agg(F.first(line).alias("line"), dropped.alias("rejected_rows"))
         .where(F.col("rejected_rows") > 0)
         .select("line", F.col("_reason").alias("reason"), "rejected_rows")

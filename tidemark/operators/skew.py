@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,54 +17,44 @@ HOT_KEY_ROWS = 5_000
 KEY_BUCKETS = 16_384
 
 
-def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a narrow summary now, and mark it for broadcast if it has at most ``max_rows``.
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys with an outsized share of a table. They change a row's route, never the result.
 
-    The other side of the join is then never shuffled. A larger summary is written to a scratch
-    table instead and joins like any other table.
+    Attributes:
+        bucket: The hash bucket of a row's key.
+        tasks: For each overfull bucket, over how many tasks its rows should be spread.
     """
-    head = summary.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return materialize(summary)
-    return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
 
+    bucket: Column
+    tasks: Mapping[int, int]
 
-def spread_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    where: Column | None = None,
-) -> DataFrame:
-    """Join on ``keys``, null matching null, in a way that lets Spark split hot keys of ``left``.
+    def include_row(self) -> Column:
+        """The row's key is hot, or shares its bucket with a hot one."""
+        return self.bucket.isin(*self.tasks)
 
-    Adaptive execution splits a skewed partition only if both sides are shuffled for the join
-    itself. A side that was just grouped by the same keys is not, so a plain join would send a hot
-    key through one task. Null-safe keys are partitioned differently, which gives each side a
-    shuffle of its own; Spark still broadcasts a side that turns out to be small.
-    """
-    theirs = {key: f"_right_{key}" for key in keys}
-    conditions = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
-    if where is not None:
-        conditions.append(where)
-    return left.join(right.withColumnsRenamed(theirs), conditions, how).drop(*theirs.values())
+    def tasks_for_row(self) -> Column:
+        """Over how many tasks the row's key should be spread."""
+        entries = ", ".join(f"{bucket}, {tasks}" for bucket, tasks in self.tasks.items())
+        return F.when(self.include_row(), F.expr(f"map({entries})")[self.bucket]).otherwise(1)
 
 
 def find_hot_keys(
     rows: DataFrame, keys: Sequence[str], threshold: int = HOT_KEY_ROWS
-) -> Column | None:
-    """A predicate that holds for every key with an outsized share of ``rows``; None if none has.
+) -> HotKeys | None:
+    """The hot keys of ``rows``; None if there are none.
 
     Rows are counted in a fixed number of hash buckets, which reads only the key columns and
-    shuffles next to nothing. A key outside the predicate has at most ``threshold`` rows or twice
-    an average bucket's. Callers use the predicate to choose a route, never to leave rows out.
+    shuffles next to nothing. A key that is not hot has at most ``threshold`` rows, or twice an
+    average bucket's.
     """
     typed = [F.col(key).cast(rows.schema[key].dataType) for key in keys]
     bucket = F.pmod(F.hash(*typed), F.lit(KEY_BUCKETS))
-    sizes = rows.groupBy(bucket.alias("bucket")).count().toArrow().to_pydict()
-    limit = max(threshold, 2 * sum(sizes["count"]) / KEY_BUCKETS)
-    hot = [number for number, size in zip(sizes["bucket"], sizes["count"]) if size > limit]
-    return bucket.isin(hot) if hot else None
+    counts = rows.groupBy(bucket).count().toArrow()
+    sizes = dict(zip(*[column.to_pylist() for column in counts.columns]))
+    limit = max(threshold, 2 * sum(sizes.values()) / KEY_BUCKETS)
+    tasks = {number: math.ceil(size / limit) for number, size in sizes.items() if size > limit}
+    return HotKeys(bucket, tasks) if tasks else None
 
 
 def thin_hot_keys(
@@ -73,7 +65,74 @@ def thin_hot_keys(
     Hot keys are reduced to those rows beforehand, across many tasks. All other keys are left for
     the window itself to reduce, which saves them a shuffle.
     """
-    is_hot = find_hot_keys(rows, keys)
-    if is_hot is None:
+    hot = find_hot_keys(rows, keys)
+    if hot is None:
         return rows
+    is_hot = hot.include_row()
     return rows.where(~is_hot).unionByName(latest_per(rows.where(is_hot), [*keys, step], order))
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    key_source: DataFrame | None = None,
+) -> DataFrame:
+    """``rows.join(lookup, keys, how)`` with the hot keys of ``rows`` spread over many tasks.
+
+    This is for inner and left joins on keys of the same types. Adaptive execution judges skew by
+    compressed bytes, and so overlooks a mass of copies. The salt is the row's input partition,
+    which splits even equal rows and is the same when a task is retried. Hot keys are looked for in
+    ``key_source``, if ``rows`` would be costly to compute twice.
+    """
+    counted = rows if key_source is None else key_source
+    hot = None if _will_be_broadcast(lookup) else find_hot_keys(counted, keys)
+    if hot is None:
+        joined = rows.join(lookup, list(keys), how)
+    else:
+        tasks = hot.tasks_for_row()
+        salted = rows.withColumn("_salt", F.spark_partition_id() % tasks)
+        repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
+        joined = salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return joined.select(*rows.columns, *[c for c in joined.columns if c not in rows.columns])
+
+
+def spread_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    where: Column | None = None,
+) -> DataFrame:
+    """Join on ``keys``, null matching null, in a way that lets Spark split hot keys of ``left``.
+
+    This is for computed rows, which :func:`salted_join` would have to compute twice. Adaptive
+    execution splits a skewed partition only if both sides are shuffled for the join itself, and a
+    side that was just grouped by the same keys is not. Null-safe keys are partitioned differently,
+    which gives each side a shuffle of its own; Spark still broadcasts one that turns out small.
+    """
+    theirs = {key: f"_right_{key}" for key in keys}
+    conditions = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
+    if where is not None:
+        conditions.append(where)
+    return left.join(right.withColumnsRenamed(theirs), conditions, how).drop(*theirs.values())
+
+
+def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Compute a narrow summary now, and mark it for broadcast if it has at most ``max_rows``.
+
+    The other side of the join is then never shuffled. A larger summary is written to a scratch
+    table instead and joins like any other table.
+    """
+    head = summary.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows:
+        return materialize(summary)
+    return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
+
+
+def _will_be_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's own size check lets it join ``table`` without shuffling the other side."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return int(str(size)) <= settings.autoBroadcastJoinThreshold()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.times import date_rounded_up
 from tidemark.operators.rows import all_present, union_all
-from tidemark.operators.skew import find_hot_keys, spread_join
+from tidemark.operators.skew import find_hot_keys, salted_join, spread_join
 
 # Slicing takes several more shuffles, so it is kept for keys that would really hold up a task.
 SLICED_KEY_ROWS = 50_000
@@ -43,10 +43,11 @@ def as_of_join(
         *keys, F.col(version_time).alias(event_time), F.struct(*added).alias("_version")
     )
     counted = union_all([table.select(*keys) for table in key_sources or (events, versions)])
-    is_hot = find_hot_keys(counted, keys, hot_key_rows)
-    if is_hot is None:
+    hot_keys = find_hot_keys(counted, keys, hot_key_rows)
+    if hot_keys is None:
         found = _resolve_by_key(events, marks, keys, event_time)
     else:
+        is_hot = hot_keys.include_row()
         ordinary = _resolve_by_key(events.where(~is_hot), marks.where(~is_hot), keys, event_time)
         hot = _resolve_by_slice(events.where(is_hot), marks.where(is_hot), keys, event_time)
         found = ordinary.unionByName(hot)
@@ -93,17 +94,23 @@ def _resolve_by_slice(
 
 
 def overlap_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], start: str, end: str
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    start: str,
+    end: str,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Pair the versions of two histories that share a key and some time.
 
     Both sides have half-open bounds in ``start`` and ``end``, and so has the result, for the
     shared period. ``right`` should be the history that ``keys`` identify: it then has at most one
-    version per batch for a left row to be checked against.
+    version per batch for a left row to be checked against. ``key_source`` is a table in which to
+    look for the hot keys of ``left``.
     """
-    other = right.withColumnsRenamed({start: "_start", end: "_end"}).where(all_present(keys))
+    other = right.withColumnsRenamed({start: "_start", end: "_end"})
     shared = {start: F.greatest(start, "_start"), end: F.least(end, "_end")}
-    pairs = spread_join(left, other, keys, where=shared[start] < shared[end])
+    pairs = salted_join(left, other, keys, key_source=key_source).where(shared[start] < shared[end])
     return pairs.withColumns(shared).drop("_start", "_end")
 
 

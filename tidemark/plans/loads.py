@@ -8,14 +8,15 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tidemark.functions.metadata import IS_CURRENT
+from tidemark.functions.metadata import IS_CURRENT, VALID_FROM
 from tidemark.functions.times import Moment
 from tidemark.operators import keyless, scd1, scd2
 from tidemark.operators.batches import BATCH
-from tidemark.operators.spec import LoadSpec, Versioning
+from tidemark.operators.spec import TIME, LoadSpec, Versioning
 from tidemark.sources.readers import small_table
-from tidemark.sources.target import Target, Write, append
+from tidemark.sources.target import Target, Write, append, partitions_of
 
 _CURRENT_ROWS = (1,)
 
@@ -229,15 +230,18 @@ class LoadHistory(Load):
         return keyless.track_loads(None, source, self.spec, self.versioning)
 
     def catch_up(self, target: Target, delivery: Delivery) -> Write:
-        return append(self._track(None, delivery), self.partition_by)
+        touched = partitions_of(self._starts(delivery), self.partition_by)
+        return append(self._track(None, delivery), self.partition_by, touched)
 
     def merge(self, target: Target, delivery: Delivery) -> Write:
         return target.rewrite(
-            lambda stored: self._track(stored, delivery),
-            self.shape(delivery.rows),
-            self.partition_by,
+            lambda stored: self._track(stored, delivery), self._starts(delivery), self.partition_by
         )
 
+    def _starts(self, delivery: Delivery) -> DataFrame:
+        start = self.versioning.start(F.col(TIME), self.spec.time_type(delivery.rows))
+        return self.spec.prepare(delivery.rows).select(start.alias(VALID_FROM))
+
     def _track(self, stored: DataFrame | None, delivery: Delivery) -> DataFrame:
         return keyless.track_loads(
             stored, delivery.rows, self.spec, self.versioning, written_at=delivery.written_at

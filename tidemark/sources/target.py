@@ -31,9 +31,13 @@ from tidemark.sources.readers import empty_table
 
 ROWS = "rows"
 
+# Some values of a table's partition expression, or None for all of them.
+Partitions = Collection[object] | None
+
 _DERIVED_PARTITION = "_partition"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _MAX_NAMED_PARTITIONS = 10_000
+_FEW_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
@@ -47,13 +51,27 @@ class Write:
 
     rows: DataFrame
     partition_by: str | None = None
-    replaces: Collection[object] | None = None
+    replaces: Partitions = None
     rebalance: bool = True
 
 
-def append(rows: DataFrame, partition_by: str | None = None) -> Write:
-    """A write that leaves every stored row in place."""
-    return Write(rows, partition_by, replaces=())
+def append(rows: DataFrame, partition_by: str | None = None, touched: Partitions = None) -> Write:
+    """A write that leaves every stored row in place. Pass the ``touched`` partitions if known."""
+    return Write(rows, partition_by, replaces=(), rebalance=_are_many(touched))
+
+
+def partitions_of(rows: DataFrame, partition_by: str | None) -> Partitions:
+    """The partitions that ``rows`` fall into; None, meaning all, if they are too many to name."""
+    if partition_by is None:
+        return None
+    values = rows.select(F.expr(partition_by).cast("string")).distinct()
+    found = values.limit(_MAX_NAMED_PARTITIONS + 1).collect()
+    return [row[0] for row in found] if len(found) <= _MAX_NAMED_PARTITIONS else None
+
+
+def _are_many(partitions: Partitions) -> bool:
+    """Whether a file per task and partition would be worse than one more shuffle."""
+    return partitions is None or len(partitions) > _FEW_PARTITIONS
 
 
 def require_same_columns(stored: StructType, incoming: StructType) -> None:
@@ -77,7 +95,7 @@ class _Table:
         if partition_by != self.partition_by:
             raise ValueError(f"the target is stored by {self.partition_by}, not {partition_by}")
 
-    def folders_of(self, partitions: Collection[object] | None) -> list[str]:
+    def folders_of(self, partitions: Partitions) -> list[str]:
         if partitions is None:
             return self.folders
         wanted = {_NULL_PARTITION if value in (None, "") else str(value) for value in partitions}
@@ -115,7 +133,7 @@ class Target:
         else:
             self._publish({name: _Table(schema.jsonValue(), partition_by)}, None)
 
-    def read(self, name: str = ROWS, partitions: Collection[object] | None = None) -> DataFrame:
+    def read(self, name: str = ROWS, partitions: Partitions = None) -> DataFrame:
         """The rows of a table, or of some of its partitions."""
         if not self.has(name):
             raise FileNotFoundError(f"{self.path} has no table {name!r}")
@@ -127,22 +145,11 @@ class Target:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{name}")
         return reader.parquet(*folders).select(*schema.names)
 
-    def stored(
-        self, name: str = ROWS, partitions: Collection[object] | None = None
-    ) -> DataFrame | None:
+    def stored(self, name: str = ROWS, partitions: Partitions = None) -> DataFrame | None:
         """Like :meth:`read`, but None where nothing has been written yet."""
         written = self.has(name) and self._tables[name].folders_of(partitions)
         return self.read(name, partitions) if written else None
 
-    def touched(self, rows: DataFrame, name: str = ROWS) -> list[str | None] | None:
-        """The partitions of a table that ``rows`` fall into; None stands for the whole table."""
-        table = self._tables.get(name)
-        if table is None or table.partition_by is None or not table.folders:
-            return None
-        values = rows.select(F.expr(table.partition_by).cast("string")).distinct()
-        found = values.limit(_MAX_NAMED_PARTITIONS + 1).collect()
-        return [row[0] for row in found] if len(found) <= _MAX_NAMED_PARTITIONS else None
-
     def rewrite(
         self,
         change: Callable[[DataFrame | None], DataFrame],
@@ -150,8 +157,8 @@ class Target:
         partition_by: str | None,
     ) -> Write:
         """A write that passes the partitions touched by ``incoming`` through ``change``."""
-        touched = self.touched(incoming)
-        return Write(change(self.stored(ROWS, touched)), partition_by, touched)
+        touched = partitions_of(incoming, partition_by)
+        return Write(change(self.stored(ROWS, touched)), partition_by, touched, _are_many(touched))
 
     def commit(self, progress: object = None, **writes: Write) -> None:
         """Write the named tables, then publish them together with ``progress``.

@@ -14,7 +14,7 @@ from tidemark.operators.spec import LoadSpec, Names, as_names
 from tidemark.plans.catch_up import catch_up
 from tidemark.plans.loads import Type2
 from tidemark.sources.readers import empty_table
-from tidemark.sources.target import Target, Write, append
+from tidemark.sources.target import Target, Write, append, partitions_of
 from tidemark.streaming.arrivals import drain
 
 _RECEIVED = "received"
@@ -43,16 +43,18 @@ def keep_history(
     target.create(load.shape(changes).schema, by_key)
 
     def apply(arrived: DataFrame) -> None:
+        touched = partitions_of(arrived, by_source_key)
+
         def revise(stored: DataFrame | None) -> DataFrame:
             if stored is None:
                 return build_history(arrived, spec, versioning)
-            earlier = target.read(_RECEIVED, target.touched(arrived, _RECEIVED))
+            earlier = target.read(_RECEIVED, touched)
             source = earlier.unionByName(arrived)
             revisions = find_revisions(stored, source, arrived, spec, versioning)
             return apply_revisions(stored, revisions, spec)
 
         history = target.rewrite(revise, spec.prepare(arrived), by_key)
-        target.commit(rows=history, received=append(arrived, by_source_key))
+        target.commit(rows=history, received=append(arrived, by_source_key, touched))
 
     drain(changes, checkpoint, apply)
     return target

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from tidemark.operators.rows import all_present, latest_per
 from tidemark.operators.skew import spread_join
 from tidemark.sources.scratch import materialize
-from tidemark.sources.target import ROWS, Target, append
+from tidemark.sources.target import ROWS, Target, append, partitions_of
 from tidemark.streaming.arrivals import drain
 
 _SEEN = "seen"
@@ -28,7 +28,9 @@ def append_once(
     target.create(lines.schema, partition_by)
 
     def apply(arrived: DataFrame) -> None:
-        target.commit(rows=append(_unseen(arrived, target, ROWS, line_id), partition_by))
+        touched = partitions_of(arrived, partition_by)
+        new = _unseen(arrived, target.stored(ROWS, touched), line_id)
+        target.commit(rows=append(new, partition_by, touched))
 
     drain(lines, checkpoint, apply)
     return target
@@ -86,12 +88,13 @@ def keep_totals(
     target.create(total(lines).schema, partition_by)
 
     def apply(arrived: DataFrame) -> None:
-        new = materialize(_unseen(arrived, target, _SEEN, line_id))
+        touched = partitions_of(arrived, partition_by)
+        new = materialize(_unseen(arrived, target.stored(_SEEN, touched), line_id))
 
         def merge(stored: DataFrame | None) -> DataFrame:
             return total(_together(stored, new.select(*keys, *measures)))
 
-        seen = append(new.select(line_id, *keys), partition_by)
+        seen = append(new.select(line_id, *keys), partition_by, touched)
         target.commit(rows=target.rewrite(merge, new, partition_by), seen=seen)
 
     drain(lines.select(line_id, *keys, *measures), checkpoint, apply)
@@ -134,10 +137,9 @@ def _together(stored: DataFrame | None, arrived: DataFrame) -> DataFrame:
     return arrived if stored is None else stored.unionByName(arrived)
 
 
-def _unseen(arrived: DataFrame, target: Target, table: str, line_id: str) -> DataFrame:
-    """One copy of each line that ``table`` does not hold yet."""
+def _unseen(arrived: DataFrame, stored: DataFrame | None, line_id: str) -> DataFrame:
+    """One copy of each line that ``stored`` does not hold yet."""
     lines = arrived.dropDuplicates([line_id])
-    stored = target.stored(table, target.touched(arrived, table))
     if stored is None:
         return lines
     return lines.join(stored.select(line_id), line_id, "left_anti").select(*arrived.columns)
