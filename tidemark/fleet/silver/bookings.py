@@ -34,8 +34,7 @@ _BOOKINGS = replace(KEYLESS, surrogate_key=BOOKING_KEY, projection=Projection(ex
 BOOKING_SNAPSHOTS = SnapshotLog(_BOOKINGS)
 BOOKING_SIGHTINGS = ContentHistory(replace(_BOOKINGS, by_day=True))
 BOOKING_LOADS = LoadHistory(
-    replace(_BOOKINGS, projection=Projection(exclude=(LINE_ID, ARRIVAL_TS)), stamp=False),
-    partition_by="trunc(to_date(meta_valid_from), 'month')",
+    replace(_BOOKINGS, projection=Projection(exclude=(LINE_ID, ARRIVAL_TS)), stamp=False)
 )
 
 

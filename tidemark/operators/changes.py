@@ -14,7 +14,7 @@ from tidemark.operators.rows import union_all
 from tidemark.operators.screening import candidates, in_time_order, sightings
 from tidemark.operators.skew import broadcast_if_small
 from tidemark.operators.spec import TIME, LoadSpec
-from tidemark.operators.versions import MISSED, with_absences
+from tidemark.operators.versions import MISSED, snapshot_steps, with_absences
 
 
 def change_feed(
@@ -25,9 +25,9 @@ def change_feed(
     ``changed_columns`` names those of ``compared`` that an update changed. The ``carried``
     columns come from the newer row, or from the last one seen for a delete.
     """
-    calendar = broadcast_if_small(with_neighbours(calendar_of(snapshots, spec.time_column)))
+    steps = snapshot_steps(calendar_of(snapshots, spec.time_column))
     spec = replace(spec, tracked=compared)
-    rows, by_key = with_absences(_counted(snapshots, spec), spec, calendar), in_time_order(spec)
+    rows, by_key = with_absences(_counted(snapshots, spec), spec, steps), in_time_order(spec)
     differing = [F.when(~F.col(c).eqNullSafe(F.lag(c).over(by_key)), c) for c in compared]
     rows = rows.withColumns(
         {

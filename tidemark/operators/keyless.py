@@ -15,7 +15,8 @@ from tidemark.functions.metadata import (
     is_current,
 )
 from tidemark.functions.times import OPEN_END, Moment, moment, now, second_text
-from tidemark.operators.rows import latest_per, union_all
+from tidemark.operators.rows import union_all
+from tidemark.operators.skew import thin_hot_keys
 from tidemark.operators.spec import LINE, TIME, LoadSpec, Versioning
 from tidemark.sources.target import require_same_columns
 
@@ -66,42 +67,56 @@ def log_snapshots(
     return added.unionByName(stored.withColumn(IS_CURRENT, F.lit(0)))
 
 
-def track_content(
-    stored: DataFrame | None,
+def keyed_by_content(
     source: DataFrame,
     spec: LoadSpec,
     versioning: Versioning,
-    *,
     written_at: Moment | None = None,
     meta_prefix: str = META_PREFIX,
 ) -> DataFrame:
-    """A history in which content is identity, and each batch that shows it starts a version.
+    """Input for :func:`supersede` in which a row's content is its identity.
 
-    An edited row is a new identity, so its predecessor stays open.
+    Each batch that shows a content then starts a version. An edited row is a new identity, so its
+    predecessor stays open.
     """
     rows = _opened(source, spec, versioning, written_at)
-    sightings = _keyed(rows, spec, _content(source, rows, spec, meta_prefix))
-    return _supersede(stored, sightings, spec, versioning)
+    return _keyed(rows, spec, _content(source, rows, spec, meta_prefix))
 
 
-def track_loads(
-    stored: DataFrame | None,
-    source: DataFrame,
-    spec: LoadSpec,
-    versioning: Versioning,
-    *,
-    written_at: Moment | None = None,
+def keyed_by_load(
+    source: DataFrame, spec: LoadSpec, versioning: Versioning, written_at: Moment | None = None
 ) -> DataFrame:
-    """A history whose identity is the whole incoming row, load metadata included.
+    """Input for :func:`supersede` in which identity is the whole row, load metadata included.
 
-    New batches therefore append, and a replayed batch supersedes its own earlier rows. With
+    New batches then append, and a replayed batch supersedes its own earlier rows. With
     ``spec.stamp`` the write time is part of the identity too, and a replay appends as well.
     """
     rows = _opened(source, spec, versioning, written_at)
     carried = rows.drop(TIME, LINE, VALID_FROM, VALID_TO, IS_CURRENT).columns
     bounds = [second_text(F.col(bound)) for bound in (VALID_FROM, VALID_TO)]
-    identity = content_key(rows, carried, *bounds, F.col(IS_CURRENT))
-    return _supersede(stored, _keyed(rows, spec, identity), spec, versioning)
+    return _keyed(rows, spec, content_key(rows, carried, *bounds, F.col(IS_CURRENT)))
+
+
+def supersede(
+    stored: DataFrame | None, sightings: DataFrame, spec: LoadSpec, versioning: Versioning
+) -> DataFrame:
+    """Add one version per identity and batch to a history, each closing the one before it."""
+    events = thin_hot_keys(sightings, [spec.surrogate_key], spec.batch(), [LINE])
+    if stored is not None:
+        require_same_columns(stored.schema, events.drop(TIME, LINE).schema)
+        events = union_all([events, stored.where(is_current())])
+    in_order = Window.partitionBy(spec.surrogate_key).orderBy("_batch", LINE)
+    is_outranked = F.lead("_batch").over(in_order) == F.col("_batch")
+    ranked = events.withColumn("_batch", spec.batch()).withColumn("_outranked", is_outranked)
+    counted = ranked.where(~F.col("_outranked").eqNullSafe(True))
+
+    successor = F.lead(VALID_FROM).over(in_order)
+    closing = {
+        VALID_TO: F.coalesce(versioning.end(successor), VALID_TO),
+        IS_CURRENT: successor.isNull().cast("int"),
+    }
+    versions = counted.withColumns(closing).drop(TIME, LINE, "_batch", "_outranked")
+    return versions if stored is None else versions.unionByName(stored.where(~is_current()))
 
 
 def _stamped(source: DataFrame, spec: LoadSpec, written_at: Moment | None) -> DataFrame:
@@ -134,20 +149,3 @@ def _content(source: DataFrame, rows: DataFrame, spec: LoadSpec, meta_prefix: st
 def _keyed(rows: DataFrame, spec: LoadSpec, key: Column) -> DataFrame:
     spec.require("surrogate_key")
     return rows.select(key.alias(spec.surrogate_key), "*")
-
-
-def _supersede(
-    stored: DataFrame | None, sightings: DataFrame, spec: LoadSpec, versioning: Versioning
-) -> DataFrame:
-    """Keep one sighting per identity and batch, and let each close the version before it."""
-    events = latest_per(sightings, [spec.surrogate_key, spec.batch()], [LINE]).drop(LINE)
-    if stored is not None:
-        require_same_columns(stored.schema, events.drop(TIME).schema)
-        events = union_all([events, stored.where(is_current())])
-    successor = F.lead(VALID_FROM).over(Window.partitionBy(spec.surrogate_key).orderBy(TIME))
-    closing = {
-        VALID_TO: F.coalesce(versioning.end(successor), VALID_TO),
-        IS_CURRENT: successor.isNull().cast("int"),
-    }
-    versions = events.withColumns(closing).drop(TIME)
-    return versions if stored is None else versions.unionByName(stored.where(~is_current()))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.rows import union_all
-from tidemark.operators.skew import broadcast_if_small, spread_join
+from tidemark.operators.skew import broadcast_if_small, salted_join, spread_join
 from tidemark.operators.spec import require_choice
 from tidemark.sources.scratch import materialize
 
@@ -46,10 +46,10 @@ def peel_outliers(rows: DataFrame, group: str, value: str, deviations: float = 3
         passes.append(limits.withColumn("pass_no", F.lit(pass_no)))
         if limits.isEmpty():
             break
-        within = measured.join(limits, group).where(F.col(value) <= F.col("upper_limit"))
+        within = salted_join(measured, limits, [group]).where(F.col(value) <= F.col("upper_limit"))
         remaining = within.select(group, value)
     removed = (F.col(value) > F.col("upper_limit")) & (F.col(value) <= F.col("_highest"))
-    return measured.join(union_all(passes), group).where(removed).drop("_highest")
+    return salted_join(measured, union_all(passes), [group]).where(removed).drop("_highest")
 
 
 def _limits(rows: DataFrame, group: str, value: str, deviations: float, center: str) -> DataFrame:

@@ -75,8 +75,8 @@ def catch_up(
     """Apply every batch of ``source``, all of them later than those loaded, to a history.
 
     Changes are found on keys and hashes alone and written to a scratch table. Only then are they
-    joined to the full rows, so a wide snapshot in which little changes is never shuffled.
-    Superseded versions pass through untouched, and may be left out of ``stored``.
+    joined to the full rows, which therefore pass through no window, and through no shuffle if the
+    changes are few. Superseded versions stay as they are, and may be left out of ``stored``.
     """
     prepared = spec.prepare(source)
     keys, metadata = spec.key_columns, _metadata_columns(spec)

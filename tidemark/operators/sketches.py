@@ -66,6 +66,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
 
     summaries = F.array(*map(summary, columns)).alias("summaries")
     is_frequent = F.col("estimated_rows") >= 0.75 * share * F.col("total_rows")
+    # Grouping by a constant, unlike a plain aggregate, merges nothing if the table is empty.
     return (
         partial.groupBy(F.lit("all"))
         .agg(summaries, F.sum("total_rows").alias("total_rows"))

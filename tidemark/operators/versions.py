@@ -36,24 +36,28 @@ def changes_only(seen: DataFrame, spec: LoadSpec) -> DataFrame:
     """Of a key's sightings, keep the stored row and those that differ from the one before."""
     marker = spec.change_marker(seen)
     starts = _starts_version(marker, F.lag(marker).over(in_time_order(spec)))
-    candidates = seen.where(F.col(REPEATS).isNull())
-    return candidates.withColumn("_starts", starts).where("_starts").drop("_starts")
+    undecided = seen.where(F.col(REPEATS).isNull())
+    return undecided.withColumn("_starts", starts).where("_starts").drop("_starts")
 
 
-def with_absences(seen: DataFrame, spec: LoadSpec, calendar: DataFrame) -> DataFrame:
+def snapshot_steps(calendar: DataFrame) -> DataFrame:
+    """Each snapshot with its neighbours, and a null one before the first for stored rows."""
+    before_all = calendar.sparkSession.range(0, 1, 1, 1).select(F.lit(None))
+    ordered = with_neighbours(calendar.select(BATCH).union(before_all))
+    steps = ordered.select(BATCH, "previous_batch", "next_batch")
+    return broadcast_if_small(steps.toDF("_snapshot", "_previous", "_next"))
+
+
+def with_absences(seen: DataFrame, spec: LoadSpec, steps: DataFrame) -> DataFrame:
     """Add ``MISSED``: the snapshot after a sighting, if that snapshot lacks the key.
 
     It follows from when the key is seen again, so keys are never paired with all snapshots.
     Sightings that repeat the snapshot before and are not missed in the next one are dropped.
-    ``calendar`` needs its neighbours; a stored row is followed by its first snapshot.
     """
-    snapshots = calendar.select(F.col(BATCH).alias("_batch"), "previous_batch", "next_batch")
-    before_all = calendar.where(F.col("batch_no") == 1).select(F.col(BATCH).alias("next_batch"))
-    steps = union_all([snapshots, before_all]).toDF("_batch", "_previous", "_next")
-    placed = seen.join(steps, spec.batch().eqNullSafe(F.col("_batch")), "left")
+    placed = seen.join(steps, spec.batch().eqNullSafe(F.col("_snapshot")), "left")
     marked = placed.withColumn(MISSED, _if_absent_from(F.col("_next")))
     is_uneventful = (F.col(REPEATS) == F.col("_previous")) & F.col(MISSED).isNull()
-    return marked.where(~is_uneventful.eqNullSafe(True)).drop("_batch", "_previous", "_next")
+    return marked.where(~is_uneventful.eqNullSafe(True)).drop(*steps.columns)
 
 
 def find_versions(
@@ -82,15 +86,15 @@ def find_versions(
     if deletes is None:
         versions = changes_only(events, spec)
     else:
-        calendar = broadcast_if_small(with_neighbours(calendar))
-        events = with_absences(events, spec, calendar)
+        steps = snapshot_steps(calendar)
+        events = with_absences(events, spec, steps)
         if deletes.on_return == "reopen":
             events = _every_absence_deletes(events, spec)
         elif deletes.guard == "none":
             events = _first_deletion_is_final(events, spec)
         else:
             spec.require("stamp")
-            lookup = _first_snapshot_after_writes(calendar, written_at, current, dtype)
+            lookup = _first_snapshot_after_writes(steps, written_at, current, dtype)
             events = events.withColumn(WRITTEN_AT, written).join(lookup, WRITTEN_AT, "left")
             events = _first_deletion_is_final(events, spec, F.col("_deletable_from"))
         versions = _attach_deletions(events, spec)
@@ -137,20 +141,20 @@ def _if_absent_from(snapshot: Column) -> Column:
 
 
 def _first_snapshot_after_writes(
-    calendar: DataFrame, written_at: WriteTime, current: DataFrame | None, dtype: str
+    steps: DataFrame, written_at: WriteTime, current: DataFrame | None, dtype: str
 ) -> DataFrame:
     """For each write time in use, of which a load has one, the first snapshot taken after it."""
-    taken_at = F.col(BATCH).cast(dtype)
-    writes = calendar.select(write_time(written_at, taken_at, dtype).alias(WRITTEN_AT))
+    snapshots, taken_at = steps.dropna(subset="_snapshot"), F.col("_snapshot").cast(dtype)
+    writes = snapshots.select(write_time(written_at, taken_at, dtype).alias(WRITTEN_AT))
     if current is not None:
         writes = writes.union(current.select(WRITTEN_AT))
-    backwards = Window.orderBy(F.desc(WRITTEN_AT), F.asc_nulls_first(BATCH))
+    backwards = Window.orderBy(F.desc(WRITTEN_AT), F.asc_nulls_first("_snapshot"))
     first_after = (
-        union_all([writes.distinct(), calendar.select(taken_at.alias(WRITTEN_AT), BATCH)])
-        .withColumn("_deletable_from", F.min(BATCH).over(backwards))
-        .where(F.col(BATCH).isNull())
+        union_all([writes.distinct(), snapshots.select(taken_at.alias(WRITTEN_AT), "_snapshot")])
+        .withColumn("_deletable_from", F.min("_snapshot").over(backwards))
+        .where(F.col("_snapshot").isNull())
     )
-    return broadcast_if_small(first_after.drop(BATCH))
+    return broadcast_if_small(first_after.drop("_snapshot"))
 
 
 def _every_absence_deletes(events: DataFrame, spec: LoadSpec) -> DataFrame:

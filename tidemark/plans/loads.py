@@ -8,15 +8,14 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tidemark.functions.metadata import IS_CURRENT, VALID_FROM
+from tidemark.functions.metadata import IS_CURRENT
 from tidemark.functions.times import Moment
 from tidemark.operators import keyless, scd1, scd2
 from tidemark.operators.batches import BATCH
-from tidemark.operators.spec import TIME, LoadSpec, Versioning
+from tidemark.operators.spec import LINE, TIME, LoadSpec, Versioning
 from tidemark.sources.readers import small_table
-from tidemark.sources.target import Target, Write, append, partitions_of
+from tidemark.sources.target import Target, Write, append
 
 _CURRENT_ROWS = (1,)
 
@@ -195,21 +194,18 @@ class ContentHistory(Load):
     meta_prefix: str = keyless.META_PREFIX
 
     def shape(self, source: DataFrame) -> DataFrame:
-        return keyless.track_content(
-            None, source, self.spec, self.versioning, meta_prefix=self.meta_prefix
-        )
+        return self._sightings(source).drop(TIME, LINE)
 
     def catch_up(self, target: Target, delivery: Delivery) -> Write:
-        history = keyless.track_content(
-            _current(target),
-            delivery.rows,
-            self.spec,
-            self.versioning,
-            written_at=delivery.written_at,
-            meta_prefix=self.meta_prefix,
-        )
+        sightings = self._sightings(delivery.rows, delivery.written_at)
+        history = keyless.supersede(_current(target), sightings, self.spec, self.versioning)
         return _replace_current(history)
 
+    def _sightings(self, rows: DataFrame, written_at: Moment | None = None) -> DataFrame:
+        return keyless.keyed_by_content(
+            rows, self.spec, self.versioning, written_at, self.meta_prefix
+        )
+
 
 @dataclass(frozen=True)
 class LoadHistory(Load):
@@ -227,22 +223,13 @@ class LoadHistory(Load):
         return self.partition_by
 
     def shape(self, source: DataFrame) -> DataFrame:
-        return keyless.track_loads(None, source, self.spec, self.versioning)
+        return keyless.keyed_by_load(source, self.spec, self.versioning).drop(TIME, LINE)
 
     def catch_up(self, target: Target, delivery: Delivery) -> Write:
-        touched = partitions_of(self._starts(delivery), self.partition_by)
-        return append(self._track(None, delivery), self.partition_by, touched)
-
-    def merge(self, target: Target, delivery: Delivery) -> Write:
+        spec, versioning = self.spec, self.versioning
+        sightings = keyless.keyed_by_load(delivery.rows, spec, versioning, delivery.written_at)
         return target.rewrite(
-            lambda stored: self._track(stored, delivery), self._starts(delivery), self.partition_by
-        )
-
-    def _starts(self, delivery: Delivery) -> DataFrame:
-        start = self.versioning.start(F.col(TIME), self.spec.time_type(delivery.rows))
-        return self.spec.prepare(delivery.rows).select(start.alias(VALID_FROM))
-
-    def _track(self, stored: DataFrame | None, delivery: Delivery) -> DataFrame:
-        return keyless.track_loads(
-            stored, delivery.rows, self.spec, self.versioning, written_at=delivery.written_at
+            lambda stored: keyless.supersede(stored, sightings, spec, versioning),
+            sightings,
+            self.partition_by,
         )
