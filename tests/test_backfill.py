@@ -21,7 +21,7 @@ def day(number):
 
 def model_of(spark, amounts):
     rows = small_table(spark, [(day(number), amount) for number, amount in amounts.items()], SCHEMA)
-    return DatedModel("mart", SCHEMA, "day", [], lambda first, last: rows)
+    return DatedModel("mart", SCHEMA, "day", lambda first, last: rows)
 
 
 def amounts_in(spark, path):
@@ -79,12 +79,12 @@ def test_restating_replaces_only_published_dates_that_changed(spark, path, check
     before = backfill(spark, model_of(spark, {2: 20, 3: 30}), path, checkpoint, exec_date=day(4))
     model = model_of(spark, {2: 20, 3: 31, 4: 40, 5: 50})
     suspects = model.build(day(1), day(5))
-    changes = restate(model, path, checkpoint, suspects)
+    changes = restate(model, path, checkpoint, suspects, keys=[])
     assert rows_of(changes, "day", "old.amount") == [(day(3), 30), (day(4), None)]
     assert amounts_in(spark, path) == {2: 20, 3: 31, 4: 40}
     after = Target(spark, path)
     assert set(before.read(partitions=[day(2)]).inputFiles()) < set(after.read().inputFiles())
-    assert restate(model, path, checkpoint, suspects).isEmpty()
+    assert restate(model, path, checkpoint, suspects, keys=[]).isEmpty()
     assert (Target(spark, path).version, checkpoint.last_date) == (after.version, day(4))
 
 

@@ -15,7 +15,7 @@ from tidemark import Deletes, Projection, Target, Type2, Versioning, catch_up, r
 from tidemark.operators.batches import pending_batches
 from tidemark.operators.scd2 import build_history
 from tidemark.operators.screening import RepeatedKeyError
-from tidemark.plans.catch_up import repair_history, screen_batches
+from tidemark.plans.catch_up import adopt, repair_history, screen_batches
 from tidemark.plans.run_reports import model_metrics, outstanding_dates
 from tidemark.sources.files import Folder
 from tidemark.sources.readers import small_table
@@ -191,3 +191,25 @@ def test_late_rows_are_spliced_in_once(spark, path):
     assert rows_of(target.read().where("code = 'A-C'"), "meta_exec_date") == [(at(10),)] * 2
     assert repair_history(source, source.where(is_late), path, load).isEmpty()
     assert Target(spark, path).version == target.version
+
+
+@pytest.mark.parametrize("late", ["line % 3 = 1", "day(loaded) = 2"], ids=["lines", "snapshot"])
+def test_repairs_undo_and_add_deletions(spark, path, late):
+    source = story_feed(spark, stories("AB-", 3))
+    catch_up(source.where(f"NOT ({late})"), path, SNAPSHOTS)
+    repair_history(source, source.where(late), path, SNAPSHOTS)
+    expected = build_history(source, SPEC, SNAPSHOTS.versioning)
+    assert rows_of(Target(spark, path).read(), *HISTORY) == rows_of(expected, *HISTORY)
+
+
+def test_an_adopted_history_is_continued(spark, path):
+    source = story_feed(spark, ["ABA", "A-B"])
+    existing = build_history(source.where("day(loaded) < 3"), SPEC, Versioning())
+    with pytest.raises(ValueError, match="requires loaded_through"):
+        adopt(existing, path, SNAPSHOTS)
+    assert adopt(existing, path, Type2(SPEC)).progress == str(at(2))
+    history = catch_up(source, path, Type2(SPEC)).read()
+    expected = build_history(source, SPEC, Versioning())
+    assert rows_of(history, *HISTORY) == rows_of(expected, *HISTORY)
+    with pytest.raises(ValueError, match="already loaded"):
+        adopt(existing, path, Type2(SPEC))

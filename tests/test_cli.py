@@ -41,6 +41,30 @@ def test_missing_and_unknown_arguments_are_refused(command):
         run(command)
 
 
+def test_sql_files_run_as_models_and_checks(spark, tmp_path, path):
+    queries = {
+        "days": "SELECT explode(sequence(:first, :last)) AS day",
+        "today": "SELECT day(:exec_date) AS number",
+        "nothing": "SELECT 1 WHERE false",
+    }
+    for name, query in queries.items():
+        (tmp_path / f"{name}.sql").write_text(query)
+
+    assert run(f"rebuild --sql {tmp_path}/today.sql --target {path}/a --exec-date 2024-01-09") == 0
+    assert rows_of(Target(spark, f"{path}/a").read()) == [(9,)]
+
+    dated = f"backfill --sql {tmp_path}/days.sql --target {path}/b --checkpoints {path} --job j"
+    for exec_date in ("2024-01-02", "2024-01-04"):
+        options = ["--schema", "day date", "--date-column", "day", "--exec-date", exec_date]
+        assert main(dated.split() + options) == 0
+    assert [day.day for (day,) in rows_of(Target(spark, f"{path}/b").read())] == [2, 3, 4]
+
+    check = f"check --sql {tmp_path}/today.sql {tmp_path}/nothing.sql --target {path}/c"
+    assert (run(f"{check} --blocking nothing"), run(f"{check} --blocking today")) == (0, 1)
+    with pytest.raises(ValueError, match="no checks named typo"):
+        run(f"{check} --blocking typo")
+
+
 def test_only_the_gate_fails_on_violations(spark, fleet_data, path):
     check = f"fleet check --data {fleet_data['given']} --warehouse {path} --exec-date 2024-02-29"
     assert run(check) == 0

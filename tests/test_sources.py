@@ -48,6 +48,13 @@ def test_partitions_are_appended_replaced_and_emptied(spark, path):
     assert all(Path(folder).exists() for folder in target.unused_folders())
 
 
+def test_the_remains_of_an_aborted_write_count_as_unused(spark, path):
+    target = Target(spark, path)
+    target.commit(rows=Write(numbers(spark, ("a", 1)), "part"), other=Write(spark.range(1)))
+    Path(f"{path}/rows/_write=v2-aborted/_temporary").mkdir(parents=True)
+    assert target.unused_folders() == [f"{path}/rows/_write=v2-aborted"]
+
+
 def test_a_reader_keeps_the_state_that_it_opened(spark, path):
     Target(spark, path).commit(rows=Write(numbers(spark, ("a", 1))))
     before = Target(spark, path).read()

@@ -3,6 +3,7 @@
 from tidemark.operators.spec import Deletes, LoadSpec, Projection, Versioning
 from tidemark.plans.backfill import Checkpoint, DatedModel, backfill, rebuild, restate
 from tidemark.plans.catch_up import (
+    adopt,
     catch_up,
     load_batch,
     load_in_full,
@@ -36,6 +37,7 @@ __all__ = [
     "Type1",
     "Type2",
     "Versioning",
+    "adopt",
     "backfill",
     "build_session",
     "catch_up",

@@ -6,20 +6,24 @@ import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from tidemark.fleet.commands import add_fleet_commands
 from tidemark.functions.metadata import ROW_HASH
+from tidemark.functions.times import execution_date
 from tidemark.operators.spec import Deletes, LoadSpec, Projection
 from tidemark.plans import loads
-from tidemark.plans.catch_up import catch_up, load_batch, load_in_full, merge_latest
-from tidemark.plans.gate import BlockingCheckError
+from tidemark.plans.backfill import Checkpoint, backfill, rebuild
+from tidemark.plans.catch_up import adopt, catch_up, load_batch, load_in_full, merge_latest
+from tidemark.plans.gate import BlockingCheckError, enforce, run_checks
+from tidemark.plans.sql_files import run_sql, sql_checks, sql_model
 from tidemark.session import build_session
 from tidemark.sources.catalog import Descriptions, publish_table
 from tidemark.sources.readers import read_source
 from tidemark.sources.seeds import load_seed, read_lines
-from tidemark.sources.target import ROWS, Target
+from tidemark.sources.target import ROWS, Target, require_same_columns
 
 logger = logging.getLogger("tidemark")
 
@@ -72,6 +76,9 @@ def _parser() -> ArgumentParser:
     publish.add_argument("--description")
     publish.add_argument("--describe", nargs="+", type=_pair, default=[], metavar="COLUMN=TEXT")
 
+    _add_sql_options(
+        command("rebuild", _rebuild), command("backfill", _backfill), command("check", _check)
+    )
     command("status", _status)
     add_fleet_commands(commands.add_parser("fleet", help="Run a job of the fleet warehouse."))
     return parser
@@ -93,6 +100,7 @@ def _add_load_options(parser: ArgumentParser) -> None:
     parser.add_argument("--by-day", action="store_true", help="load whole calendar days")
     parser.add_argument("--no-stamp", action="store_true", help="leave out the write time")
     parser.add_argument("--partition-by", help="a column or SQL expression to store rows by")
+    parser.add_argument("--adopt", metavar="TABLE", help="only take over this existing table")
     parser.add_argument("--strict", action="store_true", help="fail if a key repeats in a batch")
 
     columns = parser.add_argument_group("columns")
@@ -114,6 +122,23 @@ def _add_load_options(parser: ArgumentParser) -> None:
     extent.add_argument("--full", action="store_true", help="a first load, refused if repeated")
 
 
+def _add_sql_options(whole: ArgumentParser, dated: ArgumentParser, check: ArgumentParser) -> None:
+    for parser in (whole, dated, check):
+        parser.add_argument("--exec-date", type=execution_date, default="", help="else yesterday")
+    whole.add_argument("--sql", required=True, help="a query, which may use :exec_date")
+
+    dated.add_argument("--sql", required=True, help="a query for the dates :first to :last")
+    dated.add_argument("--schema", required=True, help='its columns, as in "day date, n bigint"')
+    dated.add_argument("--date-column", required=True)
+    dated.add_argument("--checkpoints", required=True, metavar="FOLDER")
+    dated.add_argument("--job", required=True, help="each job keeps a checkpoint per query")
+    dated.add_argument("--initialise", action="store_true", help="tolerate a missing source")
+
+    check.add_argument("--sql", nargs="+", required=True, help="queries that select violations")
+    check.add_argument("--blocking", nargs="+", default=(), metavar="NAME")
+    check.add_argument("--warning", nargs="+", default=(), metavar="NAME")
+
+
 def _pair(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -158,7 +183,11 @@ def _declared_load(arguments: Namespace) -> loads.Load:
 def _load(spark: SparkSession, arguments: Namespace) -> None:
     """Bring a table up to date with the batches of its source."""
     load, source = _declared_load(arguments), read_source(spark, arguments.source)
-    if arguments.batch:
+    if arguments.adopt:
+        existing = read_source(spark, arguments.adopt)
+        require_same_columns(existing.schema, load.shape(source).schema)
+        adopt(existing, arguments.target, load, arguments.through)
+    elif arguments.batch:
         load_batch(source, arguments.target, load, arguments.batch)
     else:
         job = load_in_full if arguments.full else catch_up
@@ -191,6 +220,32 @@ def _publish(spark: SparkSession, arguments: Namespace) -> None:
     publish_table(rows, arguments.name, location, descriptions if is_described else None)
 
 
+def _rebuild(spark: SparkSession, arguments: Namespace) -> None:
+    """Replace a table with the result of a SQL file."""
+    query = partial(run_sql, spark, arguments.sql, exec_date=arguments.exec_date)
+    rebuild(spark, arguments.target, query, exec_date=arguments.exec_date)
+
+
+def _backfill(spark: SparkSession, arguments: Namespace) -> None:
+    """Build the dates that a dated table lacks, from a SQL file."""
+    model = sql_model(spark, arguments.sql, arguments.schema, arguments.date_column)
+    backfill(
+        spark,
+        model,
+        arguments.target,
+        Checkpoint(spark, arguments.checkpoints, arguments.job, model.name),
+        exec_date=arguments.exec_date,
+        initialise=arguments.initialise,
+    )
+
+
+def _check(spark: SparkSession, arguments: Namespace) -> None:
+    """Run SQL files as checks, store their report, and fail if a blocking one does."""
+    exec_date = arguments.exec_date
+    checks = sql_checks(spark, arguments.sql, exec_date, arguments.blocking, arguments.warning)
+    enforce(run_checks(spark, checks, arguments.target, exec_date=exec_date))
+
+
 def _status(spark: SparkSession, arguments: Namespace) -> None:
     """Print a table's progress, and the data folders that it no longer uses."""
     target = Target(spark, arguments.target)

@@ -77,7 +77,7 @@ def catch_up_daily_fact(
     log = RunLog(spark, f"{warehouse}/run_log", JOB)
     fact = backfill(
         spark,
-        DatedModel(MODEL, SCHEMA, "snapshot_date", ["vehicle_code"], build),
+        DatedModel(MODEL, SCHEMA, "snapshot_date", build),
         f"{warehouse}/{MODEL}",
         Checkpoint(spark, checkpoints, JOB, MODEL),
         exec_date=exec_date,

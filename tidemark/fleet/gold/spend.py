@@ -33,7 +33,7 @@ def spend_model(name: str, read_expenses: Callable[[], DataFrame]) -> DatedModel
 
     columns = ", ".join(f"{group} string" for group in groups)
     schema = f"expense_date date, {columns}, line_count bigint, total_amount decimal(22,2)"
-    return DatedModel(name, schema, "expense_date", groups, build)
+    return DatedModel(name, schema, "expense_date", build)
 
 
 def catch_up_spend(
@@ -78,14 +78,14 @@ def restate_spend(expenses: DataFrame, name: str, warehouse: str, since: Moment)
     model = spend_model(name, lambda: expenses)
     late = expenses.where(F.col(ARRIVAL_TS) >= moment(since))
     checkpoint = spend_checkpoint(expenses.sparkSession, warehouse, model)
-    changes = restate(model, f"{warehouse}/{name}", checkpoint, _dated(late))
+    changes = restate(model, f"{warehouse}/{name}", checkpoint, _dated(late), _GROUPS[name])
     measures = {"lines": "line_count", "amount": "total_amount"}
     before_and_after = [
         F.coalesce(F.col(side)[measure], F.lit(0)).alias(f"{side}_{label}")
         for label, measure in measures.items()
         for side in ("old", "new")
     ]
-    return changes.select("expense_date", *model.keys, *before_and_after)
+    return changes.select("expense_date", *_GROUPS[name], *before_and_after)
 
 
 def build_spend_to_date(expenses: DataFrame, exec_date: date) -> DataFrame:

@@ -11,7 +11,7 @@ from tidemark.functions.times import Moment
 from tidemark.operators.changes import side_by_side
 from tidemark.operators.scd2 import build_history
 from tidemark.operators.skew import salted_join
-from tidemark.operators.spec import LoadSpec, Versioning, as_names
+from tidemark.operators.spec import LINE, LoadSpec, Versioning, as_names
 from tidemark.sources.scratch import materialize
 from tidemark.sources.target import require_same_columns
 
@@ -22,23 +22,31 @@ def find_revisions(
     late: DataFrame,
     spec: LoadSpec,
     versioning: Versioning,
+    *,
     written_at: Moment | None = None,
+    calendar: DataFrame | None = None,
 ) -> DataFrame:
     """How ``stored`` must change to equal the history of ``source``, which includes ``late``.
 
     A late row can split a version, and so make a row count that used to be a mere repeat.
-    The keys of ``late``, and only those, are therefore rebuilt from all their source rows.
+    The keys of ``late`` are therefore rebuilt from all their source rows. Others are left alone,
+    unless a whole snapshot was late: it may delete any key. Deletions need the ``calendar``.
+
     Returns the key, the time column, ``action`` (insert, update or delete) and the structs
     ``old`` and ``new``, for the versions that differ in anything but their write time.
     """
-    if versioning.deletes is not None:
-        raise ValueError("a late snapshot affects every key; rebuild the history instead")
+    if deletes := versioning.deletes:
+        if calendar is None or deletes.guard != "none":
+            raise ValueError("repairing deletions needs a calendar, and no write-time guard")
+        late = source if _has_whole_batch(late, source, spec) else late
     if set(as_names(spec.keys)) & set(spec.projection.expressions):
         raise ValueError("repairs need keys that the projection leaves as they are")
     source_keys = list(as_names(spec.keys))
     affected = materialize(late.select(*source_keys).dropna().distinct())
     their_rows = salted_join(source, affected, source_keys, "left_semi")
-    rebuilt = build_history(materialize(their_rows), spec, versioning, written_at=written_at)
+    rebuilt = build_history(
+        materialize(their_rows), spec, versioning, written_at=written_at, calendar=calendar
+    )
     require_same_columns(stored.schema, rebuilt.schema)
     outdated = stored.join(affected.toDF(*spec.key_columns), spec.key_columns, "left_semi")
 
@@ -62,5 +70,13 @@ def apply_revisions(stored: DataFrame | None, revisions: DataFrame, spec: LoadSp
     return written.unionByName(stored.join(revisions.select(*identity), identity, "left_anti"))
 
 
+def _has_whole_batch(late: DataFrame, source: DataFrame, spec: LoadSpec) -> bool:
+    def sizes(rows: DataFrame) -> DataFrame:
+        lines = spec.prepare(rows.select(*source.columns))
+        return lines.groupBy(spec.batch()).agg(F.count_distinct(LINE))
+
+    return not sizes(late).intersect(sizes(source)).isEmpty()
+
+
 def _version_id(spec: LoadSpec) -> list[str]:
     return [*spec.key_columns, *spec.projection.renamed(spec.time_column)]

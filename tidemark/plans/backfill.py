@@ -8,11 +8,11 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.functions.times import execution_date, on_days
+from tidemark.functions.times import execution_date, moment, on_days
 from tidemark.operators.changes import side_by_side
 from tidemark.plans.run_log import GOLD_STAGE, RunLog, table_name
 from tidemark.sources.readers import is_missing_table
@@ -28,15 +28,12 @@ DAYS_PER_PASS = 366
 class DatedModel:
     """A mart that is stored by date, and in which each date can be computed on its own.
 
-    Attributes:
-        keys: The columns that, with the date, identify a row.
-        build: Gives the rows for all dates from a first to a last one, both included.
+    ``build`` gives the rows for all dates from a first to a last one, both included.
     """
 
     name: str
     schema: str
     date_column: str
-    keys: Sequence[str]
     build: Callable[[date, date], DataFrame]
 
 
@@ -104,21 +101,26 @@ def backfill(
 
 
 def restate(
-    model: DatedModel, path: str, checkpoint: Checkpoint, suspect_dates: DataFrame
+    model: DatedModel,
+    path: str,
+    checkpoint: Checkpoint,
+    suspect_dates: DataFrame,
+    keys: Sequence[str],
 ) -> DataFrame:
     """Recompute the published ones among ``suspect_dates``, and replace those that changed.
 
-    Returns the rows that differ, with the structs ``old`` and ``new``. The checkpoint stays.
+    ``keys`` identify a row within its date. Returns the rows that differ, with the structs ``old``
+    and ``new``. The checkpoint stays where it is.
     """
     target = Target(suspect_dates.sparkSession, path)
-    day, identity = F.col(model.date_column), [model.date_column, *model.keys]
+    day, identity = F.col(model.date_column), [model.date_column, *keys]
     dates = _distinct_dates(suspect_dates.where(day <= F.lit(checkpoint.last_date)), model)
     published = target.read(partitions=dates)
-    rebuilt = _rows_for(model, dates[0], dates[-1]).where(day.isin(dates)) if dates else published
-    pairs = materialize(side_by_side(published, rebuilt, identity))
+    rebuilt = _rows_for(model, dates[0], dates[-1]) if dates else published
+    pairs = materialize(side_by_side(published, rebuilt.where(_is_one_of(day, dates)), identity))
     differences = pairs.where(~F.col("old").eqNullSafe(F.col("new")))
     if changed := _distinct_dates(differences, model):
-        rows = pairs.where(day.isin(changed) & F.col("new").isNotNull()).select("new.*")
+        rows = pairs.where(_is_one_of(day, changed) & F.col("new").isNotNull()).select("new.*")
         target.commit(rows=Write(rows, model.date_column, replaces=changed))
     return differences
 
@@ -143,6 +145,10 @@ def _rows_for(model: DatedModel, first: date, last: date) -> DataFrame:
     return model.build(first, last).where(on_days(model.date_column, first, last))
 
 
+def _is_one_of(day: Column, dates: Sequence[date]) -> Column:
+    return day.isin([moment(value, "date") for value in dates])
+
+
 def _distinct_dates(rows: DataFrame, model: DatedModel) -> list[date]:
     """At most one value per calendar day, however many rows there are."""
     days = rows.select(F.col(model.date_column).cast("date")).distinct()

@@ -5,18 +5,18 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.metadata import ROW_HASH, is_last_move
 from tidemark.functions.times import LOCAL_TIME, Moment, execution_date, moment, now
 from tidemark.operators import scd1
-from tidemark.operators.batches import BATCH
+from tidemark.operators.batches import BATCH, high_water_mark
 from tidemark.operators.checks import several_last_moves
 from tidemark.operators.repair import apply_revisions, find_revisions
 from tidemark.operators.screening import (
@@ -73,9 +73,7 @@ def catch_up(
     target.create(load.shape(source).schema, load.layout)
     log = log or RunLog.beside(target.spark, target.path)
     run = _CatchUp(source, target, load, written_at or now(), strict, log)
-    calendar = source.select(load.spec.source_batch(source).alias(BATCH))
-    if expected is not None:
-        calendar = calendar.union(expected.select(F.col(BATCH).cast(load.spec.batch_type(source))))
+    calendar = _all_batches(source, load.spec, expected)
 
     while batches := _next_batches(calendar, target.progress, through, batches_per_pass):
         log.record(SILVER_STAGE, RUNNING, batches[:1])
@@ -95,6 +93,25 @@ def load_in_full(source: DataFrame, path: str, load: Load, **options: Any) -> Ta
     return catch_up(source, path, load, **options)
 
 
+def adopt(table: DataFrame, path: str, load: Load, loaded_through: Moment | None = None) -> Target:
+    """Take over a table that was kept elsewhere, so that :func:`catch_up` continues it.
+
+    ``loaded_through`` is the last batch in it, by default its greatest batch time. A history with
+    deletions must state it: a snapshot that only deleted has left no row with its time.
+    """
+    target = Target(table.sparkSession, path)
+    if target.progress is not None:
+        raise ValueError(f"{path} is already loaded")
+    (time_column,) = load.spec.projection.renamed(load.spec.time_column)
+    if loaded_through is None:
+        if load.detects_deletions:
+            raise ValueError("a history with deletions requires loaded_through")
+        loaded_through = high_water_mark(table, time_column)
+    dtype = replace(load.spec, time_column=time_column).batch_type(table)
+    target.commit(_batch_named(target.spark, loaded_through, dtype), rows=Write(table, load.layout))
+    return target
+
+
 def load_batch(
     source: DataFrame,
     path: str,
@@ -109,9 +126,8 @@ def load_batch(
         raise ValueError("the batch to load is required")
     spark, spec = source.sparkSession, load.spec
     target = Target(spark, path)
-    wanted = moment(batch, spec.batch_type(source))
-    batches = _next_batches(spark.range(1).select(wanted.alias(BATCH)), None, None, 1)
-    rows = source.where(spec.source_batch(source) == wanted)
+    batches = [_batch_named(spark, batch, spec.batch_type(source))]
+    rows = source.where(spec.source_batch(source) == moment(batch, spec.batch_type(source)))
     log = log or RunLog.beside(spark, target.path)
     with log.stage(SILVER_STAGE, table_name(path), batches):
         target.create(load.shape(source).schema, load.layout)
@@ -170,18 +186,31 @@ def merge_latest(
 
 
 def repair_history(
-    source: DataFrame, late: DataFrame, path: str, load: Type2, *, written_at: Moment | None = None
+    source: DataFrame,
+    late: DataFrame,
+    path: str,
+    load: Type2,
+    *,
+    expected: DataFrame | None = None,
+    written_at: Moment | None = None,
 ) -> DataFrame:
     """Splice ``late`` rows of ``source`` into the stored history, and return the revisions.
 
     Batches beyond the history's progress are left to the next catch-up. If nothing differs,
-    nothing is written.
+    nothing is written. ``expected`` is the calendar that the history was loaded with, if any.
     """
     target = Target(source.sparkSession, path)
     spec = load.spec
-    is_loaded = spec.source_batch(source) <= moment(target.progress, spec.batch_type(source))
+    progress = moment(target.progress, spec.batch_type(source))
+    is_loaded = spec.source_batch(source) <= progress
     found = find_revisions(
-        target.read(), source.where(is_loaded), late, spec, load.versioning, written_at
+        target.read(),
+        source.where(is_loaded),
+        late.where(is_loaded),
+        spec,
+        load.versioning,
+        written_at=written_at,
+        calendar=_all_batches(source, spec, expected).where(F.col(BATCH) <= progress).distinct(),
     )
     revisions = materialize(found)
     if not revisions.isEmpty():
@@ -225,12 +254,24 @@ class _CatchUp:
             prepared = spec.prepare(rows)
             if self.strict or spec.line_id is None:
                 _refuse_repeats(prepared, spec)
-            unhashed = self.load.keeps_unhashed
+            unhashed = self.load.detects_deletions
             steps[QUARANTINE] = lambda: append(rejected_lines(prepared, spec, unhashed))
         writes = concurrently(self.target.spark, steps.values())
         self.target.commit(batches[-1], **dict(zip(steps, writes)))
 
 
+def _batch_named(spark: SparkSession, name: Moment | None, dtype: str) -> Moment | None:
+    """A batch time in the one form that progress is kept in, however it was written."""
+    return spark.range(0, 1, 1, 1).select(moment(name, dtype)).toArrow()[0][0].as_py()
+
+
+def _all_batches(source: DataFrame, spec: LoadSpec, expected: DataFrame | None) -> DataFrame:
+    delivered = source.select(spec.source_batch(source).alias(BATCH))
+    if expected is None:
+        return delivered
+    return delivered.union(expected.select(F.col(BATCH).cast(spec.batch_type(source))))
+
+
 def _next_batches(
     calendar: DataFrame, after: Moment | None, through: Moment | None, limit: int
 ) -> list[Moment]:

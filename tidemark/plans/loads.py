@@ -47,8 +47,8 @@ class Load(ABC):
         return IS_CURRENT
 
     @property
-    def keeps_unhashed(self) -> bool:
-        """Whether a row without a hash is of use to this load."""
+    def detects_deletions(self) -> bool:
+        """Whether absence ends a version, so that even a row without a hash is of use."""
         return False
 
     @abstractmethod
@@ -116,7 +116,7 @@ class Type2(Load):
     keyed: ClassVar[bool] = True
 
     @property
-    def keeps_unhashed(self) -> bool:
+    def detects_deletions(self) -> bool:
         return self.versioning.deletes is not None
 
     def shape(self, source: DataFrame) -> DataFrame:

@@ -170,13 +170,13 @@ class Target:
 
     def unused_folders(self) -> list[str]:
         """Data folders that no table refers to any more, for the storage's retention job."""
-        unused = []
+        unused = set()
         for name, table in self._tables.items():
-            folders = self._subfolders(name)
-            if table.partition_by:
-                folders = [inner for outer in folders for inner in self._subfolders(outer)]
-            unused += [f"{self.path}/{folder}" for folder in set(folders) - set(table.folders)]
-        return sorted(unused)
+            in_use = set(table.folders)
+            for write in set(self._subfolders(name)) - in_use:
+                partitions = set(self._subfolders(write))
+                unused |= partitions - in_use if partitions & in_use else {write}
+        return sorted(f"{self.path}/{folder}" for folder in unused)
 
     def _write(self, name: str, write: Write) -> _Table:
         kept = []
@@ -187,7 +187,8 @@ class Target:
 
         folder = f"{name}/_write=v{self.version + 1}-{uuid4().hex}"
         rows, column = write.rows, write.partition_by
-        if column and column not in rows.columns:
+        # Spark partitions by columns only, and needs one more than that for the files.
+        if column and (column not in rows.columns or rows.columns == [column]):
             rows, column = rows.withColumn(_DERIVED_PARTITION, F.expr(column)), _DERIVED_PARTITION
         if column and write.rebalance:
             rows = rows.hint("rebalance", column)
