@@ -72,7 +72,8 @@ def test_a_load_by_day_waits_until_the_day_is_over(spark, path, monkeypatch):
 
 def test_superseded_versions_are_never_rewritten(spark, path):
     source = story_feed(spark, ["ABA"])
-    retired = catch_up(source, path, SNAPSHOTS, through=at(2)).read(partitions=[0]).inputFiles()
+    target = catch_up(source, path, SNAPSHOTS, through=at(2))
+    retired = target.read(partitions=["2024-01"]).inputFiles()
     assert retired and set(retired) < set(catch_up(source, path, SNAPSHOTS).read().inputFiles())
 
 
@@ -202,6 +203,23 @@ def test_repairs_undo_and_add_deletions(spark, path, late):
     assert rows_of(Target(spark, path).read(), *HISTORY) == rows_of(expected, *HISTORY)
 
 
+@pytest.mark.parametrize(
+    "load",
+    [Type2(SPEC), Type2(replace(SPEC, by_day=True), Versioning(bounds="half_open"))],
+    ids=["batches", "days"],
+)
+def test_a_repair_leaves_older_months_alone(spark, path, load):
+    times = [datetime(2023, 6, 2), datetime(2023, 6, 9), at(5, 1), at(5, 2), at(5, 3), at(6)]
+    source = story_feed(spark, stories("AB-", len(times)), times)
+    is_late = F.col("loaded") == str(at(5, 3))
+    june = catch_up(source.where(~is_late), path, load).read(partitions=["2023-06"]).inputFiles()
+    repair_history(source, source.where(is_late), path, load)
+    repaired = Target(spark, path).read()
+    expected = build_history(source, load.spec, load.versioning)
+    assert rows_of(repaired, *HISTORY) == rows_of(expected, *HISTORY)
+    assert june and set(june) < set(repaired.inputFiles())
+
+
 def test_an_adopted_history_is_continued(spark, path):
     source = story_feed(spark, ["ABA", "A-B"])
     existing = build_history(source.where("day(loaded) < 3"), SPEC, Versioning())

@@ -13,6 +13,7 @@ from tidemark import Deletes, Versioning
 from tidemark.fleet.gold.spend import build_spend_to_date
 from tidemark.fleet.silver.vehicles import vehicle_history_by_day
 from tidemark.fleet.tables import read_table
+from tidemark.functions.metadata import is_current
 from tidemark.operators.batches import pending_batches
 from tidemark.operators.rows import latest_per
 from tidemark.operators.scd2 import build_history
@@ -63,6 +64,12 @@ def test_time_filters_reach_the_scan(spark, plan, data_root):
     assert "LessThan(expense_ts,2024-02-01" in plan(january)
 
 
+@pytest.mark.parametrize("dtype", ["int", "boolean"])
+def test_the_current_flag_reaches_the_scan(spark, plan, dtype):
+    flags = materialize(spark.range(2).select(F.col("id").cast(dtype).alias("meta_is_current")))
+    assert "EqualTo(meta_is_current" in plan(flags.where(is_current()))
+
+
 def test_latest_rows_are_chosen_before_the_shuffle(plan, skewed):
     assert "row_number(), 1, Partial" in plan(latest_per(skewed, ["key"], ["id"]))
 

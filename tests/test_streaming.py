@@ -96,9 +96,9 @@ def test_aggregates_continue_from_their_checkpoint(spark, deliver, places, twice
 def test_a_history_is_the_same_in_whatever_order_rows_arrive(spark, deliver, places, twice):
     source, load = story_feed(spark, stories("AB?-", 4)), Type2(SPEC, Versioning(grain="instant"))
     deliver(source.where("day(loaded) IN (1, 4)"))
-    histories.keep_history(deliver(source.where("day(loaded) = 3")), *places, load, buckets=3)
+    histories.keep_history(deliver(source.where("day(loaded) = 3")), *places, load)
     late = deliver(source.where("day(loaded) IN (2, 3)"))
-    history = twice(histories.keep_history, late, *places, load, buckets=3).read()
+    history = twice(histories.keep_history, late, *places, load).read()
     expected = build_history(source, SPEC, load.versioning)
     assert rows_of(history, *HISTORY) == rows_of(expected, *HISTORY)
 

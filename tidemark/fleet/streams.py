@@ -20,7 +20,7 @@ from tidemark.operators.spec import Versioning
 from tidemark.plans.loads import Type2
 from tidemark.plans.run_log import FAILED, RUNNING
 from tidemark.streaming.arrivals import read_arrivals
-from tidemark.streaming.histories import keep_history, keep_snapshot_history, key_buckets
+from tidemark.streaming.histories import keep_history, keep_snapshot_history
 from tidemark.streaming.tables import append_once, keep_aggregates, keep_latest, keep_totals
 
 
@@ -122,7 +122,7 @@ def stream_stage_states(spark: SparkSession, landing: str, warehouse: str) -> Da
         line_id="log_id",
         keys=["job_name", "run_id", "stage"],
         measures={"attempts": F.sum, "failures": F.sum, "started_at": F.min, "last_entry": F.max},
-        partition_by=key_buckets("run_id", 8),
+        partition_by="pmod(run_id, 8)",
     ).read()
     last = F.col("last_entry")
     ended_at = F.when(last.status != RUNNING, last.logged_at)

@@ -19,7 +19,7 @@ UPDATED_AT = "meta_updated_at"
 
 def is_current() -> Column:
     """The row is its key's latest version, deleted or not. The flag may be 0/1 or boolean."""
-    return F.col(IS_CURRENT).cast("boolean")
+    return F.col(IS_CURRENT).cast("int") == 1
 
 
 def is_live() -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import Moment, moment
@@ -48,9 +48,14 @@ def expect_daily(calendar: DataFrame, time_of_day: timedelta) -> DataFrame:
     return with_neighbours(calendar).select(F.explode(batches).alias(BATCH))
 
 
+def time_value(rows: DataFrame, aggregate: Column) -> Moment | None:
+    """The value of a time aggregate. Unlike ``first()``, this keeps the zone of a zoned time."""
+    return rows.select(aggregate).toArrow()[0][0].as_py()
+
+
 def high_water_mark(rows: DataFrame, time_column: str) -> Moment | None:
     """The greatest time in a table; None if it is empty."""
-    return rows.agg(F.max(time_column)).toArrow()[0][0].as_py()
+    return time_value(rows, F.max(time_column))
 
 
 def pending_batches(

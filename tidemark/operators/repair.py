@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.keys import comparable
-from tidemark.functions.metadata import WRITTEN_AT
-from tidemark.functions.times import Moment
+from tidemark.functions.metadata import IS_CURRENT, VALID_TO, WRITTEN_AT
+from tidemark.functions.times import OPEN_END, Moment, moment
+from tidemark.operators import scd2
+from tidemark.operators.batches import time_value
 from tidemark.operators.changes import side_by_side
-from tidemark.operators.scd2 import build_history
+from tidemark.operators.rows import latest_per
 from tidemark.operators.skew import salted_join
 from tidemark.operators.spec import LINE, LoadSpec, Versioning, as_names
 from tidemark.sources.scratch import materialize
@@ -28,48 +30,75 @@ def find_revisions(
 ) -> DataFrame:
     """How ``stored`` must change to equal the history of ``source``, which includes ``late``.
 
-    A late row can split a version, and so make a row count that used to be a mere repeat.
-    The keys of ``late`` are therefore rebuilt from all their source rows. Others are left alone,
-    unless a whole snapshot was late: it may delete any key. Deletions need the ``calendar``.
+    A late row can split a version, and so make a row count that used to be a mere repeat. The keys
+    of ``late`` are therefore wound back to its earliest batch and caught up again; older rows and
+    versions are not read. With deletions, which need the ``calendar``, those keys are rebuilt from
+    the start, and all keys are if a whole snapshot was late.
 
     Returns the key, the time column, ``action`` (insert, update or delete) and the structs
     ``old`` and ``new``, for the versions that differ in anything but their write time.
     """
+    source_keys = list(as_names(spec.keys))
+    if set(source_keys) & set(spec.projection.expressions):
+        raise ValueError("repairs need keys that the projection leaves as they are")
     if deletes := versioning.deletes:
         if calendar is None or deletes.guard != "none":
             raise ValueError("repairing deletions needs a calendar, and no write-time guard")
         late = source if _has_whole_batch(late, source, spec) else late
-    if set(as_names(spec.keys)) & set(spec.projection.expressions):
-        raise ValueError("repairs need keys that the projection leaves as they are")
-    source_keys = list(as_names(spec.keys))
+
     affected = materialize(late.select(*source_keys).dropna().distinct())
-    their_rows = salted_join(source, affected, source_keys, "left_semi")
-    rebuilt = build_history(
-        materialize(their_rows), spec, versioning, written_at=written_at, calendar=calendar
+    outdated = stored.join(affected.toDF(*spec.key_columns), spec.key_columns, "left_semi")
+    wound_back = None
+    if not deletes:
+        since = time_value(late, F.min(spec.source_batch(late)))
+        source = source.where(spec.source_batch(source) >= moment(since, spec.batch_type(source)))
+        outdated, wound_back = _wind_back(outdated, since, spec, versioning)
+    rows = materialize(salted_join(source, affected, source_keys, "left_semi"))
+    rebuilt = scd2.catch_up(
+        wound_back, rows, spec, versioning, written_at=written_at, calendar=calendar
     )
     require_same_columns(stored.schema, rebuilt.schema)
-    outdated = stored.join(affected.toDF(*spec.key_columns), spec.key_columns, "left_semi")
 
     content = comparable(stored, stored.drop(WRITTEN_AT).columns).alias("_content")
     old, new = (side.select(*stored.columns, content) for side in (outdated, rebuilt))
     pairs = side_by_side(old, new, _version_id(spec))
     action = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete")
-    return pairs.where(~F.col("old._content").eqNullSafe(F.col("new._content"))).select(
+    revisions = pairs.where(~F.col("old._content").eqNullSafe(F.col("new._content"))).select(
         *_version_id(spec),
         action.otherwise("update").alias("action"),
         *[F.col(side).dropFields("_content").alias(side) for side in ("old", "new")],
     )
+    return materialize(revisions)
+
+
+def revised_versions(revisions: DataFrame, side: str) -> DataFrame:
+    """The ``old`` or the ``new`` versions in a result of :func:`find_revisions`."""
+    return revisions.where(F.col(side).isNotNull()).select(f"{side}.*")
 
 
 def apply_revisions(stored: DataFrame | None, revisions: DataFrame, spec: LoadSpec) -> DataFrame:
     """``stored`` with the result of :func:`find_revisions` applied."""
-    written = revisions.where(F.col("new").isNotNull()).select("new.*")
+    written = revised_versions(revisions, "new")
     if stored is None:
         return written
     identity = _version_id(spec)
     return written.unionByName(stored.join(revisions.select(*identity), identity, "left_anti"))
 
 
+def _wind_back(
+    history: DataFrame, since: Moment | None, spec: LoadSpec, versioning: Versioning
+) -> tuple[DataFrame, DataFrame]:
+    """The versions that batches from ``since`` on can affect, and the history just before then."""
+    dtype, time_column = history.schema[VALID_TO].dataType.simpleString(), _version_id(spec)[-1]
+    cut = moment(since, dtype)
+    recent = history.where(F.col(VALID_TO) >= versioning.end(versioning.start(cut, dtype)))
+    is_earlier = F.col(time_column).cast(dtype) < cut
+    in_force = latest_per(recent.where(is_earlier), spec.key_columns, [time_column])
+    affected = materialize(in_force.unionByName(recent.where(~is_earlier)))
+    reopened = {VALID_TO: moment(OPEN_END, dtype), IS_CURRENT: F.lit(1)}
+    return affected, affected.where(is_earlier).withColumns(reopened)
+
+
 def _has_whole_batch(late: DataFrame, source: DataFrame, spec: LoadSpec) -> bool:
     def sizes(rows: DataFrame) -> DataFrame:
         lines = spec.prepare(rows.select(*source.columns))

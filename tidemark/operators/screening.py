@@ -21,7 +21,7 @@ REPEATS = "_repeats"
 
 
 class RepeatedKeyError(ValueError):
-    """A batch holds several rows for one key, and nothing says which of them counts."""
+    """There are several rows for one key, and nothing says which of them counts."""
 
 
 def accepted_rows(rows: DataFrame, spec: LoadSpec, keep_unhashed: bool = False) -> DataFrame:
@@ -101,7 +101,7 @@ def refuse_repeated_keys(rows: DataFrame, keys: Sequence[str]) -> None:
     """Raise :class:`RepeatedKeyError` if any complete value of ``keys`` occurs twice."""
     sizes = rows.where(all_present(keys)).groupBy(*keys).agg(F.count("*").alias("_rows"))
     if example := sizes.where(F.col("_rows") > 1).first():
-        raise RepeatedKeyError(f"{example[-1]} rows of one batch share the key {example[:-1]}")
+        raise RepeatedKeyError(f"{example[-1]} rows share the key {example[:-1]}")
 
 
 def _is_usable(rows: DataFrame, spec: LoadSpec, keep_unhashed: bool) -> Column:

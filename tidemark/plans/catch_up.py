@@ -13,12 +13,12 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.metadata import ROW_HASH, is_last_move
+from tidemark.functions.metadata import ROW_HASH, is_current, is_last_move
 from tidemark.functions.times import LOCAL_TIME, Moment, execution_date, moment, now
 from tidemark.operators import scd1
-from tidemark.operators.batches import BATCH, high_water_mark
+from tidemark.operators.batches import BATCH, high_water_mark, time_value
 from tidemark.operators.checks import several_last_moves
-from tidemark.operators.repair import apply_revisions, find_revisions
+from tidemark.operators.repair import find_revisions
 from tidemark.operators.screening import (
     RepeatedKeyError,
     accepted_rows,
@@ -29,7 +29,6 @@ from tidemark.operators.spec import LINE, TIME, LoadSpec, Names, as_names
 from tidemark.plans.loads import Delivery, Load, Type2
 from tidemark.plans.run_log import RUNNING, SILVER_STAGE, RunLog, table_name
 from tidemark.session import concurrently
-from tidemark.sources.scratch import materialize
 from tidemark.sources.target import Target, Write, append
 
 logger = logging.getLogger(__name__)
@@ -102,6 +101,9 @@ def adopt(table: DataFrame, path: str, load: Load, loaded_through: Moment | None
     target = Target(table.sparkSession, path)
     if target.progress is not None:
         raise ValueError(f"{path} is already loaded")
+    if load.keyed:
+        latest = table.where(is_current()) if isinstance(load, Type2) else table
+        refuse_repeated_keys(latest, load.spec.key_columns)
     (time_column,) = load.spec.projection.renamed(load.spec.time_column)
     if loaded_through is None:
         if load.detects_deletions:
@@ -203,7 +205,7 @@ def repair_history(
     spec = load.spec
     progress = moment(target.progress, spec.batch_type(source))
     is_loaded = spec.source_batch(source) <= progress
-    found = find_revisions(
+    revisions = find_revisions(
         target.read(),
         source.where(is_loaded),
         late.where(is_loaded),
@@ -212,10 +214,8 @@ def repair_history(
         written_at=written_at,
         calendar=_all_batches(source, spec, expected).where(F.col(BATCH) <= progress).distinct(),
     )
-    revisions = materialize(found)
     if not revisions.isEmpty():
-        repaired = apply_revisions(target.read(), revisions, spec)
-        target.commit(rows=Write(repaired, load.layout, rebalance=False))
+        target.commit(rows=load.revise(target, revisions))
     return revisions
 
 
@@ -262,7 +262,7 @@ class _CatchUp:
 
 def _batch_named(spark: SparkSession, name: Moment | None, dtype: str) -> Moment | None:
     """A batch time in the one form that progress is kept in, however it was written."""
-    return spark.range(0, 1, 1, 1).select(moment(name, dtype)).toArrow()[0][0].as_py()
+    return time_value(spark.range(0, 1, 1, 1), moment(name, dtype))
 
 
 def _all_batches(source: DataFrame, spec: LoadSpec, expected: DataFrame | None) -> DataFrame:

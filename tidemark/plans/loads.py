@@ -9,15 +9,20 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
-from tidemark.functions.metadata import IS_CURRENT
+from tidemark.functions.metadata import IS_CURRENT, VALID_TO
 from tidemark.functions.times import Moment
 from tidemark.operators import keyless, scd1, scd2
 from tidemark.operators.batches import BATCH
+from tidemark.operators.repair import apply_revisions, revised_versions
 from tidemark.operators.spec import LINE, TIME, LoadSpec, Versioning
 from tidemark.sources.readers import small_table
 from tidemark.sources.target import Target, Write, append
 
-_CURRENT_ROWS = (1,)
+CURRENT = "current"
+
+# Current rows are kept apart, because they are all that the next load has to read and rewrite.
+BY_FLAG = f"if({IS_CURRENT} = 1, '{CURRENT}', 'retired')"
+BY_END_MONTH = f"if({IS_CURRENT} = 1, '{CURRENT}', left(string(date({VALID_TO})), 7))"
 
 
 @dataclass(frozen=True)
@@ -44,7 +49,7 @@ class Load(ABC):
     @property
     def layout(self) -> str | None:
         """The column or expression that the table is partitioned by."""
-        return IS_CURRENT
+        return BY_FLAG
 
     @property
     def detects_deletions(self) -> bool:
@@ -63,14 +68,11 @@ class Load(ABC):
         """The write that applies one batch, whether or not it was loaded before."""
         return self.catch_up(target, delivery)
 
+    def _current(self, target: Target) -> DataFrame | None:
+        return target.stored(partitions=[CURRENT])
 
-def _current(target: Target) -> DataFrame | None:
-    return target.stored(partitions=_CURRENT_ROWS)
-
-
-def _replace_current(rows: DataFrame) -> Write:
-    """Rows that lose their flag join the retired ones, which are never read or written again."""
-    return Write(rows, IS_CURRENT, replaces=_CURRENT_ROWS, rebalance=False)
+    def _replace_current(self, rows: DataFrame) -> Write:
+        return Write(rows, self.layout, replaces=[CURRENT], rebalance=False)
 
 
 @dataclass(frozen=True)
@@ -115,6 +117,10 @@ class Type2(Load):
 
     keyed: ClassVar[bool] = True
 
+    @property
+    def layout(self) -> str:
+        return BY_END_MONTH
+
     @property
     def detects_deletions(self) -> bool:
         return self.versioning.deletes is not None
@@ -126,25 +132,34 @@ class Type2(Load):
         schema = f"{BATCH} {self.spec.batch_type(delivery.rows)}"
         calendar = small_table(target.spark, [[batch] for batch in delivery.batches], schema)
         history = scd2.catch_up(
-            _current(target),
+            self._current(target),
             delivery.rows,
             self.spec,
             self.versioning,
             written_at=delivery.written_at,
             calendar=calendar,
         )
-        return _replace_current(history)
+        return self._replace_current(history)
 
     def merge(self, target: Target, delivery: Delivery) -> Write:
         history = scd2.merge_batch(
-            _current(target),
+            self._current(target),
             delivery.rows,
             self.spec,
             self.versioning,
             batch_time=delivery.batches[-1],
             written_at=delivery.written_at,
         )
-        return _replace_current(history)
+        return self._replace_current(history)
+
+    def revise(self, target: Target, revisions: DataFrame) -> Write:
+        """The write that applies revisions to just the partitions that hold their versions."""
+        old, new = revised_versions(revisions, "old"), revised_versions(revisions, "new")
+        return target.rewrite(
+            lambda stored: apply_revisions(stored, revisions, self.spec),
+            old.unionByName(new),
+            self.layout,
+        )
 
 
 @dataclass(frozen=True)
@@ -158,14 +173,14 @@ class SnapshotLog(Load):
 
     def catch_up(self, target: Target, delivery: Delivery) -> Write:
         log = keyless.log_snapshots(
-            _current(target),
+            self._current(target),
             delivery.rows,
             self.spec,
             latest=delivery.batches[-1],
             written_at=delivery.written_at,
             meta_prefix=self.meta_prefix,
         )
-        return _replace_current(log)
+        return self._replace_current(log)
 
 
 @dataclass(frozen=True)
@@ -198,8 +213,8 @@ class ContentHistory(Load):
 
     def catch_up(self, target: Target, delivery: Delivery) -> Write:
         sightings = self._sightings(delivery.rows, delivery.written_at)
-        history = keyless.supersede(_current(target), sightings, self.spec, self.versioning)
-        return _replace_current(history)
+        history = keyless.supersede(self._current(target), sightings, self.spec, self.versioning)
+        return self._replace_current(history)
 
     def _sightings(self, rows: DataFrame, written_at: Moment | None = None) -> DataFrame:
         return keyless.keyed_by_content(

@@ -7,54 +7,41 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.times import Moment, moment
 from tidemark.operators.batches import BATCH, high_water_mark
-from tidemark.operators.repair import apply_revisions, find_revisions
+from tidemark.operators.repair import find_revisions
 from tidemark.operators.rows import union_all
 from tidemark.operators.scd2 import build_history
-from tidemark.operators.spec import LoadSpec, Names, as_names
+from tidemark.operators.spec import LoadSpec
 from tidemark.plans.catch_up import catch_up
 from tidemark.plans.loads import Type2
 from tidemark.sources.readers import empty_table
-from tidemark.sources.target import Target, Write, append, partitions_of
+from tidemark.sources.target import Target, Write, append
 from tidemark.streaming.arrivals import drain
 
 _RECEIVED = "received"
 _WAITING = "waiting"
 
 
-def key_buckets(keys: Names, buckets: int) -> str:
-    """A partition expression that spreads keys evenly over ``buckets`` folders."""
-    return f"pmod(xxhash64({', '.join(f'`{key}`' for key in as_names(keys))}), {buckets})"
-
-
-def keep_history(
-    changes: DataFrame, path: str, checkpoint: str, load: Type2, *, buckets: int = 8
-) -> Target:
+def keep_history(changes: DataFrame, path: str, checkpoint: str, load: Type2) -> Target:
     """Keep the history of a change stream whose rows may come late, twice or in any order.
 
     Every row is kept in the table ``received``, because one that repeats its predecessor today
     starts a version once a late row lands between them. A micro-batch revises only the keys that
-    it has rows for, and reads and rewrites only their ``buckets``.
+    it has rows for, and looks back no further than its earliest row.
     """
     spec, versioning = load.spec, load.versioning
-    by_key, by_source_key = key_buckets(spec.key_columns, buckets), key_buckets(spec.keys, buckets)
-    if versioning.deletes is not None:
+    if load.detects_deletions:
         raise ValueError("deletions need whole snapshots; use keep_snapshot_history")
     target = Target(changes.sparkSession, path)
-    target.create(load.shape(changes).schema, by_key)
+    target.create(load.shape(changes).schema, load.layout)
 
     def apply(arrived: DataFrame) -> None:
-        touched = partitions_of(arrived, by_source_key)
-
-        def revise(stored: DataFrame | None) -> DataFrame:
-            if stored is None:
-                return build_history(arrived, spec, versioning)
-            earlier = target.read(_RECEIVED, touched)
-            source = earlier.unionByName(arrived)
-            revisions = find_revisions(stored, source, arrived, spec, versioning)
-            return apply_revisions(stored, revisions, spec)
-
-        history = target.rewrite(revise, spec.prepare(arrived), by_key)
-        target.commit(rows=history, received=append(arrived, by_source_key, touched))
+        if target.has(_RECEIVED):
+            source = target.read(_RECEIVED).unionByName(arrived)
+            revisions = find_revisions(target.read(), source, arrived, spec, versioning)
+            history = load.revise(target, revisions)
+        else:
+            history = Write(build_history(arrived, spec, versioning), load.layout, rebalance=False)
+        target.commit(rows=history, received=append(arrived))
 
     drain(changes, checkpoint, apply)
     return target
