@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, fleet_database, rows_of
 from tidemark import RunLog, Target, read_run_log
-from tidemark.fleet.definitions import sql_definition
+from tidemark.fleet.definitions import all_models, sql_definition
 from tidemark.fleet.gold import star_schema
+from tidemark.fleet.gold.daily_fact import daily_vehicle_fact
 from tidemark.fleet.gold.warehouse import MART, contract_mart, run_warehouse
 from tidemark.fleet.tables import LOAD_TS, VEHICLE_KEY, read_table
 from tidemark.operators.checks import duplicate_keys, orphan_keys
@@ -33,6 +36,21 @@ def test_a_failed_layer_stops_the_run_and_the_next_run_resumes(spark, fleet_data
     assert set(rows_of(timed, "stage")) == {("silver",), ("gold",), ("test",)}
 
 
+def test_the_daily_fact_is_the_same_when_built_in_steps(spark, fleet_data, path):
+    given = fleet_data["rough"]
+    daily_vehicle_fact(spark, given, path, exec_date=date(2024, 1, 20))
+    with fleet_database(given) as database:
+        expected = database.sql(sql_definition(daily_vehicle_fact)).fetchall()
+    assert_same_rows(daily_vehicle_fact(spark, given, path), expected)
+
+
+@pytest.mark.parametrize("name", ["expense_ledger", "placeholder_vehicles", "vehicle_dimension"])
+def test_a_rerun_gives_the_same_table(spark, fleet_data, path, name):
+    model = all_models()[name]
+    first = rows_of(model(spark, fleet_data["rough"], path))
+    assert rows_of(model(spark, fleet_data["rough"], path)) == first
+
+
 def test_the_star_schema_waits_for_all_feeds(spark, fleet_data, path):
     log = RunLog(spark, f"{path}/run_log", "refresh")
     with pytest.raises(star_schema.FeedsBehindError, match="contract_history"):

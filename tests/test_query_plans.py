@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.feeds import SPEC, story_feed
 from tests.support import rows_of, settings
 from tidemark import Deletes, Versioning
+from tidemark.fleet.gold.daily_fact import build_daily_fact
 from tidemark.fleet.gold.spend import build_spend_to_date
 from tidemark.fleet.silver.vehicles import vehicle_history_by_day
 from tidemark.fleet.tables import read_table
@@ -70,6 +71,13 @@ def test_the_current_flag_reaches_the_scan(spark, plan, dtype):
     assert "EqualTo(meta_is_current" in plan(flags.where(is_current()))
 
 
+def test_one_day_of_the_fact_scans_one_snapshot(spark, plan, data_root):
+    names = ("bronze_vehicles", "bronze_expenses", "bronze_odometer")
+    feeds = [read_table(spark, f"{data_root}/sf0.001", name) for name in names]
+    day = date(2024, 2, 29)
+    assert "GreaterThanOrEqual(meta_load_ts,2024-02-29" in plan(build_daily_fact(*feeds, day, day))
+
+
 def test_latest_rows_are_chosen_before_the_shuffle(plan, skewed):
     assert "row_number(), 1, Partial" in plan(latest_per(skewed, ["key"], ["id"]))
 

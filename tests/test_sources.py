@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import csv
+import io
 from datetime import date
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -15,7 +18,7 @@ from tidemark import Descriptions, Target, load_seed, publish_table
 from tidemark.sources.catalog import read_descriptions
 from tidemark.sources.readers import read_if_exists, small_table
 from tidemark.sources.scratch import materialize, scratch_folder
-from tidemark.sources.seeds import read_lines
+from tidemark.sources.seeds import parse_seed, read_lines
 from tidemark.sources.target import Write, append
 
 # A made-up lookup file with deliberate mistakes.
@@ -30,6 +33,7 @@ F,comma,"41,5",2023-01-01
 G,too large,10000,2023-01-01
 H,impossible,1,2023-02-30
 I,partial,1,2023-02
+K,no such year,1,0000-01-01
 J,trailing,1,2023-01-01,
 """
 
@@ -113,10 +117,22 @@ def test_seeds_are_typed_and_malformed_lines_set_aside(spark, tmp_path, path):
     assert {text[0]: reason for text, reason in rejected} == {
         **dict.fromkeys("DEJ", "wrong number of fields"),
         **dict.fromkeys("FG", "malformed rate"),
-        **dict.fromkeys("HI", "malformed since"),
+        **dict.fromkeys("HIK", "malformed since"),
     }
 
 
+def test_seed_fields_survive_a_round_trip(spark):
+    texts = [None, " ", '"', '""', ",", '","', "\\", '\\"', " padded ", "#", "null", "\t", "🚗"]
+    rows = list(product(texts, repeat=3))
+    file = io.StringIO()
+    csv.writer(file).writerows([("a", "b", "c"), *rows, (" ",), ("",)])
+    numbered = enumerate(file.getvalue().splitlines())
+    lines = small_table(spark, numbered, "line_no int, line_text string")
+    accepted, rejected = parse_seed(lines, "a string, b string, c string")
+    assert_same_rows(accepted, rows)
+    assert rows_of(rejected, "line_text") == [(" ",), ('""',)]
+
+
 def test_descriptions_are_applied_on_request_and_survive_rebuilds(spark, path):
     described = Descriptions("It's; a \\ table", {"number": "Größe'; --"})
     publish_table(numbers(spark, ("a", 1)), "described", path)

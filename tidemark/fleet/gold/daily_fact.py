@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tidemark.fleet.feeds import lines_once, reading_distances
 from tidemark.fleet.tables import ACTIVE, LINE_ID, LOAD_TS, PERIOD_END, PERIOD_START, read_table
-from tidemark.functions.times import execution_date, on_days
-from tidemark.operators.batches import BATCH, calendar_of, with_neighbours
+from tidemark.functions.times import execution_date, moment, on_days
+from tidemark.operators.batches import BATCH, calendar_of, time_value, with_neighbours
 from tidemark.operators.checks import duplicate_keys
 from tidemark.operators.rows import union_all
 from tidemark.operators.skew import broadcast_if_small
@@ -36,7 +36,7 @@ def build_daily_fact(
     The three sources are stacked and grouped, which takes one shuffle instead of two joins.
     """
     is_active = F.col("vehicle_status").eqNullSafe(ACTIVE).cast("int")
-    listed = vehicles.join(_days_served(vehicles, first, last), LOAD_TS).select(
+    listed = _listed_by_day(vehicles, first, last).select(
         *GRAIN, LINE_ID, is_active.alias("is_active")
     )
     in_period = on_days("snapshot_date", first, last)
@@ -109,10 +109,14 @@ def daily_vehicle_fact(
     return catch_up_daily_fact(spark, data_dir, warehouse, checkpoints, exec_date=exec_date)
 
 
-def _days_served(vehicles: DataFrame, first: date, last: date) -> DataFrame:
-    """For each day of the period, the latest snapshot taken on or before it."""
+def _listed_by_day(vehicles: DataFrame, first: date, last: date) -> DataFrame:
+    """For each day of the period, the rows of the latest snapshot taken on or before it."""
+    taken = vehicles.where(F.col(LOAD_TS).cast("date") <= last)
     start = F.greatest(F.col(BATCH).cast("date"), F.lit(first))
     end = F.least(F.date_sub(F.col("next_batch").cast("date"), 1), F.lit(last))
-    serving = with_neighbours(calendar_of(vehicles, LOAD_TS)).where(start <= end)
-    days = F.explode(F.sequence(start, end)).alias("snapshot_date")
-    return broadcast_if_small(serving.select(F.col(BATCH).alias(LOAD_TS), days))
+    serving = with_neighbours(calendar_of(taken, LOAD_TS)).where(start <= end)
+    day = F.explode(F.sequence(start, end)).alias("snapshot_date")
+    days = broadcast_if_small(serving.select(F.col(BATCH).alias(LOAD_TS), day))
+    # The join alone would scan every older snapshot too.
+    oldest = moment(time_value(days, F.min(LOAD_TS)))
+    return taken.where(F.col(LOAD_TS) >= oldest).join(days, LOAD_TS)

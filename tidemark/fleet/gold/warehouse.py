@@ -18,7 +18,7 @@ from tidemark.operators.spec import require_choice
 from tidemark.plans.backfill import rebuild
 from tidemark.plans.catch_up import catch_up
 from tidemark.plans.gate import Check, run_checks
-from tidemark.plans.loads import Load, Type2
+from tidemark.plans.loads import CURRENT, Load, Type2
 from tidemark.plans.run_log import GOLD_STAGE, SILVER_STAGE, RunLog
 from tidemark.session import concurrently
 from tidemark.sources.scratch import scratch_folder
@@ -103,8 +103,8 @@ def run_warehouse(
 
         def build() -> DataFrame:
             return build_contract_mart(
-                Target(spark, f"{warehouse}/contract_history").read(),
-                Target(spark, f"{warehouse}/vehicle_versions").read(),
+                Target(spark, f"{warehouse}/contract_history").read(partitions=[CURRENT]),
+                Target(spark, f"{warehouse}/vehicle_versions").read(partitions=[CURRENT]),
             )
 
         mart = rebuild(spark, f"{warehouse}/{MART}", build, log=log).read()

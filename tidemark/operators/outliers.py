@@ -54,16 +54,12 @@ def peel_outliers(rows: DataFrame, group: str, value: str, deviations: float = 3
 
 def _limits(rows: DataFrame, group: str, value: str, deviations: float, center: str) -> DataFrame:
     """The statistics of the groups that have an outlier."""
+    # The computed mean of equal values can fall a hair below them, which would flag them all.
     stats = rows.groupBy(group).agg(
-        F.avg(value).alias("group_mean"),
+        F.greatest(F.avg(value), F.min(value)).alias("group_mean"),
         F.stddev_samp(value).alias("group_deviation"),
         F.max(value).alias("_highest"),
     )
-    # The computed mean of equal values can fall a hair below them, which would flag them all.
-    stats = stats.withColumn(
-        "group_mean",
-        F.when(F.col("group_deviation") == 0, F.col("_highest")).otherwise(F.col("group_mean")),
-    )
     base = F.col("group_mean") if center == "mean" else F.lit(0.0)
     limited = stats.withColumn("upper_limit", base + deviations * F.col("group_deviation"))
     return limited.where(F.col("_highest") > F.col("upper_limit"))

@@ -12,7 +12,9 @@ from tidemark.plans.run_log import CHECK_STAGE, SUCCESSFUL
 
 ERROR_EXCERPT_LENGTH = 200
 
-_DATE_OR_TIME = r"\A *(\d{4}-\d{2}-\d{2})( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)? *\z"
+_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
+_TIME_OF_DAY = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
+_DATE_OR_TIME = rf"\A *({_DATE})( {_TIME_OF_DAY})? *\z"
 
 
 def outstanding_dates(log: DataFrame, exec_date: date) -> DataFrame:

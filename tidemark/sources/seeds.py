@@ -13,7 +13,7 @@ _CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": _UNPARSED}
 
 # Spark's own parsers would read "41,5" as 415 and "2024-3" as a date.
 _NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)\z"
-_DATE = r"\A\d{4}-\d{2}-\d{2}\z"
+_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
