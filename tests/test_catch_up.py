@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.feeds import FEED_SCHEMA, HISTORY, MILLISECOND, SPEC, feed, stories, story_feed
 from tests.support import at, rows_of
 from tidemark import Deletes, Projection, Target, Type2, Versioning, catch_up, read_run_log
+from tidemark.cli import LOAD_KINDS
 from tidemark.operators.batches import pending_batches
 from tidemark.operators.scd2 import build_history
 from tidemark.operators.screening import RepeatedKeyError
@@ -51,6 +52,16 @@ def test_missing_arguments_are_refused(spark):
         catch_up(feed(spark, []), "", SNAPSHOTS)
 
 
+@pytest.mark.parametrize("kind", LOAD_KINDS)
+def test_a_source_column_is_never_replaced_by_metadata(spark, path, kind):
+    source = story_feed(spark, ["A"]).withColumn("meta_exec_date", F.col("loaded"))
+    spec = replace(SPEC, keys=["code", "line"], surrogate_key="id")
+    with pytest.raises(ValueError, match="exclude or rename"):
+        catch_up(source, path, LOAD_KINDS[kind](spec))
+    renamed = replace(spec, projection=Projection(rename={"meta_exec_date": "sent_at"}))
+    assert {"sent_at", "meta_exec_date"} < set(LOAD_KINDS[kind](renamed).shape(source).columns)
+
+
 def test_passes_and_restarts_give_the_same_history(spark, path):
     source = story_feed(spark, stories("AB-", 4))
     assert catch_up(source, path, SNAPSHOTS, through=at(1)).progress == str(at(1))

@@ -73,6 +73,11 @@ def test_only_touched_partitions_are_rewritten(spark, path):
     assert rows_of(target.read(), "line") == [(1,), (3,), (4,)]
 
 
+def test_partitions_must_follow_from_the_key(spark, path):
+    with pytest.raises(ValueError, match="may use only"):
+        catch_up(story_feed(spark, ["AB"]), path, Type1(SPEC, partition_by="day(loaded)"))
+
+
 def test_latest_rows_are_upserted_with_stamps(spark, path):
     first = [(1, "same", "A", "Y"), (2, "moved", "A", "Y"), (3, "unflagged", "A", "y")]
     second = [(4, "same", "A", "Y"), (5, "moved", "B", "Y"), (6, "moved", "C", "Y")]

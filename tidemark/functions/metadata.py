@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,18 @@ def last_valid_day() -> Column:
     return F.col(VALID_TO).cast("date")
 
 
+def require_free_names(rows: DataFrame, names: Iterable[str]) -> None:
+    """Refuse source columns that metadata of the same ``names`` would silently replace."""
+    if taken := sorted(set(names) & {column.lower() for column in rows.columns}):
+        raise ValueError(f"the load writes {', '.join(taken)}; exclude or rename the source's")
+
+
+def with_metadata(rows: DataFrame, metadata: dict[str, Column]) -> DataFrame:
+    """Add metadata columns to source rows."""
+    require_free_names(rows, metadata)
+    return rows.withColumns(metadata)
+
+
 def with_text_bounds(history: DataFrame) -> DataFrame:
     """Format validity bounds as text, because pandas cannot hold the open end as a time."""
     bounds = [name for name in (VALID_FROM, VALID_TO) if name in history.columns]

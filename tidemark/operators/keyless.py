@@ -13,6 +13,7 @@ from tidemark.functions.metadata import (
     VALID_TO,
     WRITTEN_AT,
     is_current,
+    with_metadata,
 )
 from tidemark.functions.times import OPEN_END, Moment, moment, now, second_text
 from tidemark.operators.rows import union_all
@@ -29,7 +30,7 @@ def ledger_rows(source: DataFrame, spec: LoadSpec, written_at: Moment | None = N
 
     The surrogate key covers all the columns, the write time and the flag included.
     """
-    rows = _stamped(source, spec, written_at).drop(TIME, LINE).withColumn(IS_CURRENT, F.lit(1))
+    rows = _stamped(source, spec, written_at, {IS_CURRENT: F.lit(1)}).drop(TIME, LINE)
     if spec.surrogate_key is None:
         return rows
     return _keyed(rows, spec, content_key(rows, rows.columns))
@@ -54,12 +55,11 @@ def log_snapshots(
         newest = source.agg(F.max(spec.source_batch(source))).scalar()
     else:
         newest = moment(latest, spec.batch_type(source))
-    rows = _stamped(source, spec, written_at).withColumns(
-        {
-            IS_CURRENT: (spec.batch() == newest).cast("int"),
-            CREATED_AT: moment(written_at, spec.time_type(source)),
-        }
-    )
+    metadata = {
+        IS_CURRENT: (spec.batch() == newest).cast("int"),
+        CREATED_AT: moment(written_at, spec.time_type(source)),
+    }
+    rows = _stamped(source, spec, written_at, metadata)
     added = _keyed(rows, spec, _content(source, rows, spec, meta_prefix)).drop(TIME, LINE)
     if stored is None:
         return added
@@ -119,11 +119,11 @@ def supersede(
     return versions if stored is None else versions.unionByName(stored.where(~is_current()))
 
 
-def _stamped(source: DataFrame, spec: LoadSpec, written_at: Moment | None) -> DataFrame:
-    rows = spec.prepare(source)
-    if not spec.stamp:
-        return rows
-    return rows.withColumn(WRITTEN_AT, moment(written_at or now(), spec.time_type(source)))
+def _stamped(
+    source: DataFrame, spec: LoadSpec, written_at: Moment | None, metadata: dict[str, Column]
+) -> DataFrame:
+    stamp = {WRITTEN_AT: moment(written_at or now(), spec.time_type(source))} if spec.stamp else {}
+    return with_metadata(spec.prepare(source), stamp | metadata)
 
 
 def _opened(
@@ -132,13 +132,12 @@ def _opened(
     if versioning.deletes is not None:
         raise ValueError("a history without keys cannot detect deletions")
     dtype = spec.time_type(source)
-    return _stamped(source, spec, written_at).withColumns(
-        {
-            VALID_FROM: versioning.start(F.col(TIME), dtype),
-            VALID_TO: moment(OPEN_END, dtype),
-            IS_CURRENT: F.lit(1),
-        }
-    )
+    validity = {
+        VALID_FROM: versioning.start(F.col(TIME), dtype),
+        VALID_TO: moment(OPEN_END, dtype),
+        IS_CURRENT: F.lit(1),
+    }
+    return _stamped(source, spec, written_at, validity)
 
 
 def _content(source: DataFrame, rows: DataFrame, spec: LoadSpec, meta_prefix: str) -> Column:

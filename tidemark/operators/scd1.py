@@ -15,6 +15,7 @@ from tidemark.functions.metadata import (
     UPDATED_AT,
     WRITTEN_AT,
     is_last_move,
+    with_metadata,
 )
 from tidemark.functions.times import LOCAL_TIME, Moment, moment, now
 from tidemark.operators.matching import match_batch
@@ -86,7 +87,7 @@ def upsert_latest(
     if line_id is not None:
         flagged = one_per_key(flagged, keys, F.col(line_id))
     run_time = moment(written_at or now(), time_type)
-    incoming = flagged.withColumns({CREATED_AT: run_time, UPDATED_AT: moment(None, time_type)})
+    incoming = with_metadata(flagged, {CREATED_AT: run_time, UPDATED_AT: moment(None, time_type)})
     if stored is None:
         return incoming
     pairs = match_batch(stored, incoming, keys, F.col(hash_column))
@@ -104,5 +105,5 @@ def _stamped(prepared: DataFrame, spec: LoadSpec, written_at: Moment | None) ->
         prepared = prepared.select(business_key(keys).alias(spec.surrogate_key), "*")
     if spec.stamp:
         dtype = prepared.schema[TIME].dataType
-        prepared = prepared.withColumn(WRITTEN_AT, moment(written_at or now(), dtype))
+        prepared = with_metadata(prepared, {WRITTEN_AT: moment(written_at or now(), dtype)})
     return prepared

@@ -17,6 +17,7 @@ from tidemark.functions.metadata import (
     WRITTEN_AT,
     is_current,
     is_live,
+    require_free_names,
 )
 from tidemark.functions.times import OPEN_END, Moment, moment, now
 from tidemark.operators.batches import BATCH
@@ -93,7 +94,7 @@ def catch_up(
     is_new = F.col(TIME).isNotNull()
     changes = materialize(versions.where(is_new | ~is_live()).select(*keys, TIME, LINE, *metadata))
 
-    starting_rows = rows.drop(*metadata).join(changes.drop(*keys), [TIME, LINE])
+    starting_rows = rows.join(changes.drop(*keys), [TIME, LINE])
     added = starting_rows.dropDuplicates([TIME, LINE]).select(*_history_columns(prepared, spec))
     if stored is None:
         return added
@@ -166,8 +167,8 @@ def _metadata_columns(spec: LoadSpec) -> list[str]:
 
 
 def _history_columns(prepared: DataFrame, spec: LoadSpec) -> list[Column | str]:
-    metadata = _metadata_columns(spec)
-    columns = [*prepared.drop(TIME, LINE, WRITTEN_AT, *metadata).columns, *metadata]
+    require_free_names(prepared, [WRITTEN_AT, VALID_FROM, VALID_TO, IS_CURRENT])
+    columns = [*prepared.drop(TIME, LINE).columns, *_metadata_columns(spec)]
     if spec.surrogate_key is None:
         return columns
     return [version_key(spec.key_columns, F.col(VALID_FROM)).alias(spec.surrogate_key), *columns]

@@ -82,8 +82,7 @@ def salted_join(
     """``rows.join(lookup, keys, how)`` with the hot keys of ``rows`` spread over many tasks.
 
     This is for inner and left joins on keys of the same types. Adaptive execution judges skew by
-    compressed bytes, and so overlooks a mass of copies. The salt is the row's input partition,
-    which splits even equal rows and is the same when a task is retried. Hot keys are looked for in
+    compressed bytes, and so overlooks a mass of copies. Hot keys are looked for in
     ``key_source``, if ``rows`` would be costly to compute twice.
     """
     counted = rows if key_source is None else key_source
@@ -92,7 +91,7 @@ def salted_join(
         joined = rows.join(lookup, list(keys), how)
     else:
         tasks = hot.tasks_for_row()
-        salted = rows.withColumn("_salt", F.spark_partition_id() % tasks)
+        salted = rows.withColumn("_salt", F.pmod(_salt(rows, keys), tasks))
         repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
         joined = salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
     return joined.select(*rows.columns, *[c for c in joined.columns if c not in rows.columns])
@@ -131,6 +130,16 @@ def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -
     return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
 
 
+def _salt(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A number that varies within a key and, unlike a random one, is the same if a task is retried.
+
+    The input partition splits even equal rows, and the first other column, normally an id, splits
+    those of one partition.
+    """
+    others = [name for name, dtype in rows.dtypes if name not in keys and "map<" not in dtype]
+    return F.hash(F.spark_partition_id(), *others[:1])
+
+
 def _will_be_broadcast(table: DataFrame) -> bool:
     """Whether Spark's own size check lets it join ``table`` without shuffling the other side."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

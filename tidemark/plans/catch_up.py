@@ -27,7 +27,7 @@ from tidemark.operators.screening import (
 )
 from tidemark.operators.spec import LINE, TIME, LoadSpec, Names, as_names
 from tidemark.plans.loads import Delivery, Load, Type2
-from tidemark.plans.run_log import RUNNING, SILVER_STAGE, RunLog, table_name
+from tidemark.plans.run_log import GOLD_STAGE, RUNNING, SILVER_STAGE, RunLog, table_name
 from tidemark.session import concurrently
 from tidemark.sources.target import Target, Write, append
 
@@ -160,6 +160,7 @@ def merge_latest(
     hash_column: str = ROW_HASH,
     written_at: Moment | None = None,
     time_type: str = LOCAL_TIME,
+    log: RunLog | None = None,
 ) -> Target:
     """Upsert the rows that ``source`` flags as latest into the table at ``path``.
 
@@ -171,19 +172,21 @@ def merge_latest(
         raise ValueError("this load requires keys")
     target = Target(source.sparkSession, path)
     flagged = source.where(is_last_move())
-    if line_id is None:
-        refuse_repeated_keys(flagged, keys)
-    merged = scd1.upsert_latest(
-        target.stored(),
-        source,
-        keys,
-        line_id=line_id,
-        hash_column=hash_column,
-        written_at=written_at,
-        time_type=time_type,
-    )
-    lines = flagged.dropDuplicates([line_id]) if line_id else flagged
-    target.commit(rows=Write(merged), several_flagged=Write(several_last_moves(lines, keys)))
+    log = log or RunLog.beside(target.spark, target.path)
+    with log.stage(GOLD_STAGE, table_name(path)):
+        if line_id is None:
+            refuse_repeated_keys(flagged, keys)
+        merged = scd1.upsert_latest(
+            target.stored(),
+            source,
+            keys,
+            line_id=line_id,
+            hash_column=hash_column,
+            written_at=written_at,
+            time_type=time_type,
+        )
+        lines = flagged.dropDuplicates([line_id]) if line_id else flagged
+        target.commit(rows=Write(merged), several_flagged=Write(several_last_moves(lines, keys)))
     return target
 
 

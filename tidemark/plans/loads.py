@@ -16,7 +16,7 @@ from tidemark.operators.batches import BATCH
 from tidemark.operators.repair import apply_revisions, revised_versions
 from tidemark.operators.spec import LINE, TIME, LoadSpec, Versioning
 from tidemark.sources.readers import small_table
-from tidemark.sources.target import Target, Write, append
+from tidemark.sources.target import Target, Write, append, require_partitioned_by_key
 
 CURRENT = "current"
 
@@ -92,7 +92,9 @@ class Type1(Load):
         return self.partition_by
 
     def shape(self, source: DataFrame) -> DataFrame:
-        return scd1.new_rows(source, self.spec)
+        rows = scd1.new_rows(source, self.spec)
+        require_partitioned_by_key(rows.select(*self.spec.key_columns), self.partition_by)
+        return rows
 
     def catch_up(self, target: Target, delivery: Delivery) -> Write:
         return target.rewrite(

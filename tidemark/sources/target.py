@@ -4,7 +4,7 @@ Plain Parquet has no ``MERGE``, and overwriting a table that a job is reading lo
 job stops halfway. So a job writes its rows to new folders, and then adds one small file that
 names the folders in use and says how far the job has come::
 
-    <path>/rows/_write=v3-9f2c.../meta_is_current=1/part-....parquet
+    <path>/rows/_write=v3-9f2c.../_partition=current/part-....parquet
     <path>/quarantine/_write=v3-07ab.../part-....parquet
     <path>/state/00000003.json
 
@@ -21,6 +21,7 @@ from functools import partial
 from urllib.parse import unquote
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -84,6 +85,14 @@ def require_same_columns(stored: StructType, incoming: StructType) -> None:
         )
 
 
+def require_partitioned_by_key(keys: DataFrame, partition_by: str | None) -> None:
+    """Refuse an expression that needs more than ``keys``: a changed row could be stored twice."""
+    try:
+        keys.selectExpr(partition_by or "*")
+    except AnalysisException as error:
+        raise ValueError(f"partition_by may use only {keys.columns}; got {partition_by}") from error
+
+
 @dataclass(frozen=True)
 class _Table:
     schema: dict

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from tidemark.operators.rows import all_present, latest_per
 from tidemark.operators.skew import spread_join
 from tidemark.sources.scratch import materialize
-from tidemark.sources.target import ROWS, Target, append, partitions_of
+from tidemark.sources.target import ROWS, Target, append, partitions_of, require_partitioned_by_key
 from tidemark.streaming.arrivals import drain
 
 _SEEN = "seen"
@@ -49,8 +49,7 @@ def keep_latest(
 
     Rows with a null key part are left out. ``partition_by`` must depend on the keys alone.
     """
-    target = Target(rows.sparkSession, path)
-    target.create(rows.schema, partition_by)
+    target = _keyed_target(rows, path, keys, partition_by)
 
     def apply(arrived: DataFrame) -> None:
         def merge(stored: DataFrame | None) -> DataFrame:
@@ -84,8 +83,7 @@ def keep_totals(
         merged = [merge(name).cast(types[name]).alias(name) for name, merge in measures.items()]
         return rows.groupBy(*keys).agg(*merged)
 
-    target = Target(lines.sparkSession, path)
-    target.create(total(lines).schema, partition_by)
+    target = _keyed_target(total(lines), path, keys, partition_by)
 
     def apply(arrived: DataFrame) -> None:
         touched = partitions_of(arrived, partition_by)
@@ -115,8 +113,7 @@ def keep_aggregates(
     ``only`` is a table of the keys to store. It is joined to the aggregates, not to the stream,
     because Spark does not split the hot keys of a join in a stateful query.
     """
-    target = Target(aggregates.sparkSession, path)
-    target.create(aggregates.schema, partition_by)
+    target = _keyed_target(aggregates, path, keys, partition_by)
 
     def apply(changed: DataFrame) -> None:
         if only is not None:
@@ -133,6 +130,15 @@ def keep_aggregates(
     return target
 
 
+def _keyed_target(
+    shape: DataFrame, path: str, keys: Sequence[str], partition_by: str | None
+) -> Target:
+    require_partitioned_by_key(shape.select(*keys), partition_by)
+    target = Target(shape.sparkSession, path)
+    target.create(shape.schema, partition_by)
+    return target
+
+
 def _together(stored: DataFrame | None, arrived: DataFrame) -> DataFrame:
     return arrived if stored is None else stored.unionByName(arrived)
 
