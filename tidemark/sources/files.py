@@ -1,20 +1,26 @@
-"""Small text files on any file system that Spark can reach."""
+"""Small files on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 from contextlib import closing
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system that holds ``path``, and the path as that file system takes it."""
+    parsed = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return parsed.getFileSystem(spark._jsc.hadoopConfiguration()), parsed
+
+
 class Folder:
     """A folder for progress and log files. Files are only ever added to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._path_of(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs, self._path = hadoop_path(spark, path)
 
     def names(self) -> list[str]:
         """The names in the folder; none if it does not exist yet."""
@@ -27,11 +33,11 @@ class Folder:
         with closing(self._fs.open(self._path_of(self._path, name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def add(self, name: str, text: str) -> None:
-        """Make a new file appear with its whole text at once. An existing name is refused."""
+    def add(self, name: str, content: str | bytes) -> None:
+        """Make a new file appear with its whole content at once. An existing name is refused."""
         draft = self._path_of(self._path, f".{uuid4().hex}.draft")
         final = self._path_of(self._path, name)
         with closing(self._fs.create(draft, False)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content.encode() if isinstance(content, str) else content))
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(f"{final.toString()} was written by another run")

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from tempfile import TemporaryDirectory
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.sources.files import hadoop_path
+
+# For each open ``temporary_steps`` block, outermost first, the step tables written in it.
+_open_blocks: ContextVar[tuple[list[str], ...]] = ContextVar("open_blocks", default=())
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path under ``spark.checkpoint.dir``.
@@ -23,17 +31,34 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and read that.
+def materialize(rows: DataFrame, keep: bool = False, **options: str) -> DataFrame:
+    """Compute ``rows`` once into a step table, written with ``options``, and read that.
 
     This cuts the lineage in a way that survives lost executors. It also tells Spark the real
-    size, so a later join broadcasts the table only if it is small.
+    size, so a later join broadcasts the table only if it is small. With ``keep`` the table
+    outlives the innermost :func:`temporary_steps` block.
     """
     path = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
+    if blocks := _open_blocks.get()[: -1 if keep else None]:
+        blocks[-1].append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, delete the step tables that :func:`materialize` wrote inside it."""
+    written: list[str] = []
+    outer = _open_blocks.set((*_open_blocks.get(), written))
+    try:
+        yield
+    finally:
+        _open_blocks.reset(outer)
+        for path in written:
+            file_system, step = hadoop_path(spark, path)
+            file_system.delete(step, True)
+
+
 @cache
 def _local_root() -> TemporaryDirectory:
     return TemporaryDirectory(prefix="tidemark-", ignore_cleanup_errors=True)
