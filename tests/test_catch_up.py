@@ -16,7 +16,13 @@ from tidemark.cli import LOAD_KINDS
 from tidemark.operators.batches import pending_batches
 from tidemark.operators.scd2 import build_history
 from tidemark.operators.screening import RepeatedKeyError
-from tidemark.plans.catch_up import adopt, repair_history, screen_batches
+from tidemark.plans.catch_up import (
+    EarlierBatchError,
+    adopt,
+    load_batch,
+    repair_history,
+    screen_batches,
+)
 from tidemark.plans.run_reports import model_metrics, outstanding_dates
 from tidemark.sources.files import Folder
 from tidemark.sources.readers import small_table
@@ -242,3 +248,41 @@ def test_an_adopted_history_is_continued(spark, path):
     assert rows_of(history, *HISTORY) == rows_of(expected, *HISTORY)
     with pytest.raises(ValueError, match="already loaded"):
         adopt(existing, path, Type2(SPEC))
+
+
+def test_a_line_without_an_id_is_quarantined_and_closes_no_version(spark, path):
+    rows = [(1, "a", "h", at(1)), (None, "a", "g", at(2)), (None, "b", "h", at(2))]
+    target = catch_up(feed(spark, [*rows, (None, "b", "i", at(2))]), path, Type2(SPEC))
+    assert rows_of(target.read(), "line", "meta_is_current") == [(1, 1)]
+    rejected = rows_of(target.read("quarantine"), "line.meta_row_hash", "reason")
+    assert rejected == [(token, "null_line_id") for token in "ghi"]
+
+
+def test_one_batch_cannot_overtake_a_pending_one_unasked(spark, path):
+    source, load = story_feed(spark, ["ABC"]), Type2(SPEC)
+    catch_up(source, path, load, through=at(1))
+    with pytest.raises(EarlierBatchError, match=str(at(2))):
+        load_batch(source, path, load, at(3))
+    assert Target(spark, path).progress == str(at(1))
+    history = load_batch(source, path, load, at(3), skip_earlier=True).read()
+    assert rows_of(history, "meta_row_hash") == [("A",), ("C",)]
+
+
+@pytest.mark.parametrize(
+    "versioning",
+    [
+        SNAPSHOTS.versioning,
+        Versioning(deletes=Deletes(dated="day_before")),
+        Versioning(deletes=Deletes(on_return="ignore")),
+        Versioning(bounds="half_open", deletes=Deletes()),
+    ],
+    ids=["instant", "day_before", "no_return", "half_open"],
+)
+def test_a_late_snapshot_needs_no_row_from_the_days_before_it(spark, path, versioning):
+    times = [at(1), at(2), at(3, 0), at(3, 12), at(4)]
+    source, load = story_feed(spark, stories("AB-", 5), times), Type2(SPEC, versioning)
+    is_late = F.col("loaded") == str(at(3, 12))
+    catch_up(source.where(~is_late), path, load)
+    repair_history(source.where("day(loaded) >= 3"), source.where(is_late), path, load)
+    expected = build_history(source, SPEC, versioning)
+    assert rows_of(Target(spark, path).read(), *HISTORY) == rows_of(expected, *HISTORY)

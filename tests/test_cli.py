@@ -9,6 +9,7 @@ from tests.support import at, rows_of
 from tidemark import Target
 from tidemark.cli import main
 from tidemark.fleet.tables import read_table
+from tidemark.functions.times import now
 
 
 def run(command):
@@ -88,3 +89,39 @@ def test_streams_and_single_models_run(spark, fleet_data, path):
     assert run(f"fleet model segments --data {data} --warehouse {path} --output {path}/out") == 0
     stored = Target(spark, f"{path}/segments").read()
     assert rows_of(spark.read.parquet(f"{path}/out")) == rows_of(stored)
+
+
+def test_models_merges_and_checks_read_stored_tables_by_name(spark, tmp_path, path):
+    story_feed(spark, ["AB", "AA"]).write.parquet(f"{tmp_path}/source")
+    queries = {
+        "latest": "SELECT code, meta_row_hash FROM history WHERE meta_is_current = 1",
+        "changed": "SELECT code FROM gold WHERE meta_updated_at IS NOT NULL",
+        "rejected": "SELECT * FROM history__quarantine",
+        "unknown": "SELECT * FROM not_there",
+    }
+    for name, query in queries.items():
+        (tmp_path / f"{name}.sql").write_text(query)
+    load = f"load type2 --source {tmp_path}/source --time-column loaded --keys code --buckets 2"
+    for day in (1, 2):
+        assert run(f"{load} --target {path}/history --through 2024-01-0{day}T06:00:00") == 0
+        assert run(f"rebuild --sql {tmp_path}/latest.sql --warehouse {path} --target {path}/now") == 0
+        assert run(f"merge --source {path}/now --target {path}/gold --keys code") == 0
+    files = " ".join(f"{tmp_path}/{name}.sql" for name in queries)
+    assert run(f"check --sql {files} --warehouse {path} --target {path}/report") == 0
+    report = rows_of(Target(spark, f"{path}/report").read(), "check_name", "violations")
+    assert dict(report) == {"latest": 2, "changed": 1, "rejected": 0, "unknown": None}
+    assert not spark.catalog.tableExists("history")
+
+
+def test_a_scheduled_model_gets_the_clock_and_its_date_and_replays_nothing(spark, fleet_data, path):
+    started = now().replace(tzinfo=None)
+    for name in ("booking_snapshots", "booking_loads", "pool_utilisation"):
+        folders = f"--data {fleet_data['rough']} --warehouse {path} --output {path}/out/{name}"
+        assert run(f"fleet model {name} {folders} --exec-date 2024-01-20") == 0
+
+    def found(name, aggregate):
+        return rows_of(spark.read.parquet(f"{path}/out/{name}").selectExpr(aggregate))[0][0]
+
+    assert found("booking_snapshots", "min(meta_exec_date)") >= started
+    assert found("booking_loads", "min(meta_is_current)") == 1
+    assert str(found("pool_utilisation", "max(usage_date)")) <= "2024-01-20"

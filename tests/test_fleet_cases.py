@@ -6,6 +6,7 @@ import unicodedata
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+from tests.fleet_rows import entry, fact, lease, line, vehicle
 from tests.support import OPEN, assert_same_rows, at, rows_of
 from tidemark import Target
 from tidemark.fleet import streams
@@ -16,34 +17,10 @@ from tidemark.fleet.monitoring.runs import daily_model_metrics, dates_still_to_r
 from tidemark.fleet.quality import profiles, rules
 from tidemark.fleet.quality.consumption import consumption_quantiles
 from tidemark.fleet.quality.integrity import FACT, repaired_fact_keys
+from tidemark.fleet.silver.vehicles import vehicle_history_with_volume_guard, vehicle_turnover
 from tidemark.fleet.tables import ACTIVE, ELECTRIC, OPERATING_LEASE, read_table
 
 
-def vehicle(key, fuel_type="Gasóleo", **others):
-    validity = {"meta_valid_from": at(1, 0), "meta_valid_to": OPEN, "meta_is_current": True}
-    identity = {"suk_vehicle_key": key, "buk_vehicle_code": f"V{key}"}
-    return identity | validity | {"fuel_type": fuel_type} | others
-
-
-def lease(key, km_limit, **others):
-    terms = {"contract_type": OPERATING_LEASE, "contract_status": ACTIVE, "km_limit": km_limit}
-    return vehicle(key, buk_contract_code=f"C{key}") | terms | others
-
-
-def fact(key, litres=None, km=None, day=date(2024, 1, 1)):
-    measures = {"nm_fuel_l": litres, "nm_actual_km": km, "flg_is_active_vehicle": 1}
-    return {"suk_vehicle_key": key, "snapshot_date": day} | measures
-
-
-def line(number, loaded=at(1), **values):
-    return {"meta_line_id": number, "meta_load_ts": loaded, "meta_arrival_ts": loaded} | values
-
-
-def entry(number, status="SUCCESSFUL", **others):
-    run = {"run_id": 1, "job_name": "job", "stage": "gold", "logged_at": at(number)}
-    return run | {"log_id": number, "status": status} | others
-
-
 def test_a_sound_mart_passes_every_rule_at_its_limits(spark, fleet_of):
     data = fleet_of(
         dim_vehicle=[vehicle(1), vehicle(2, ELECTRIC), vehicle(3, None), vehicle(4), vehicle(5)],
@@ -194,3 +171,32 @@ def test_a_stage_whose_end_arrives_first_is_complete(spark, fleet_of, path):
         ("gold", 2, 1, at(1), at(4), "SUCCESSFUL"),
         ("test", 1, 0, at(5), None, "RUNNING"),
     ]
+
+
+def snapshots(*listings):
+    """A snapshot per day, each given as codes followed by their hash."""
+    return [
+        line(100 * day + number, at(day), vehicle_code=code, meta_row_hash=token)
+        for day, listing in enumerate(listings, 1)
+        for number, (code, token) in enumerate(listing.split())
+    ]
+
+
+def test_a_snapshot_that_broke_off_inserts_and_changes_but_deletes_nothing(spark, fleet_of):
+    data = fleet_of(bronze_vehicles=snapshots("Aa Ba Ca Da", "Ab Ea", "Ab Ba Ca Ea"))
+    history = vehicle_history_with_volume_guard(spark, data)
+    days = history.selectExpr("vehicle_code", "day(meta_load_ts)", "substr(meta_valid_to, 6, 5)")
+    assert rows_of(days) == [
+        ("A", 1, "01-02"),
+        ("A", 2, "12-31"),
+        ("B", 1, "12-31"),
+        ("C", 1, "12-31"),
+        ("D", 1, "01-03"),
+        ("E", 2, "12-31"),
+    ]
+
+
+def test_the_latest_snapshot_is_merged_into_the_whole_history(spark, fleet_of):
+    history = vehicle_turnover(spark, fleet_of(bronze_vehicles=snapshots("Aa Ba", "Ab", "Ba")))
+    ends = history.selectExpr("meta_line_id", "substr(meta_valid_to, 6, 5)", "meta_is_current")
+    assert rows_of(ends) == [(100, "01-02", 0), (101, "01-02", 0), (200, "01-03", 1), (300, "12-31", 1)]

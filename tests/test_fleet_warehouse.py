@@ -13,6 +13,7 @@ from tidemark import RunLog, Target, read_run_log
 from tidemark.fleet.definitions import all_models, sql_definition
 from tidemark.fleet.gold import star_schema
 from tidemark.fleet.gold.daily_fact import daily_vehicle_fact
+from tidemark.fleet.gold.star_schema import UNMATCHED
 from tidemark.fleet.gold.warehouse import MART, contract_mart, run_warehouse
 from tidemark.fleet.tables import LOAD_TS, VEHICLE_KEY, read_table
 from tidemark.operators.checks import duplicate_keys, orphan_keys
@@ -33,7 +34,8 @@ def test_a_failed_layer_stops_the_run_and_the_next_run_resumes(spark, fleet_data
         expected = database.sql(sql_definition(contract_mart)).fetchall()
     assert_same_rows(contract_mart(spark, given, warehouse), expected)
     timed = read_run_log(spark, f"{warehouse}/run_log").where("get(results, 0).execution_time > 0")
-    assert set(rows_of(timed, "stage")) == {("silver",), ("gold",), ("test",)}
+    stages = {"vehicle_versions", "contract_history", "silver", MART, "test"}
+    assert {stage for (stage,) in rows_of(timed, "stage")} == stages
 
 
 def test_the_daily_fact_is_the_same_when_built_in_steps(spark, fleet_data, path):
@@ -44,7 +46,9 @@ def test_the_daily_fact_is_the_same_when_built_in_steps(spark, fleet_data, path)
     assert_same_rows(daily_vehicle_fact(spark, given, path), expected)
 
 
-@pytest.mark.parametrize("name", ["expense_ledger", "placeholder_vehicles", "vehicle_dimension"])
+@pytest.mark.parametrize(
+    "name", ["booking_loads", "expense_ledger", "placeholder_vehicles", "vehicle_dimension"]
+)
 def test_a_rerun_gives_the_same_table(spark, fleet_data, path, name):
     model = all_models()[name]
     first = rows_of(model(spark, fleet_data["rough"], path))
@@ -92,3 +96,10 @@ def test_the_star_schema_is_consistent_and_agrees_with_its_sources(spark, fleet_
         ).fetchall()
     found = fact.select("snapshot_date", "vehicle_code", "nm_amount_eur", "driver_id")
     assert_same_rows(found, expected)
+
+    with fleet_database(fleet_data[tables]) as database:
+        daily = database.sql(sql_definition(daily_vehicle_fact))
+        assert_same_rows(fact.select(daily.columns), daily.fetchall())
+        ledger = database.sql("SELECT sum(amount) FROM (SELECT DISTINCT * FROM bronze_expenses)")
+        spend = fact.select("nm_amount_eur").union(star.read(UNMATCHED).select("nm_amount_eur"))
+        assert_same_rows(spend.agg(F.sum("nm_amount_eur")), ledger.fetchall())

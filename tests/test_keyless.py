@@ -92,6 +92,6 @@ def test_a_replayed_batch_supersedes_its_own_rows(source, path):
 
 
 def test_with_a_write_time_in_the_identity_a_replay_appends(source, path):
-    load_batch(source, path, LoadHistory(SPEC), at(3), written_at=at(10))
+    load_batch(source, path, LoadHistory(SPEC), at(3), skip_earlier=True, written_at=at(10))
     history = load_batch(source, path, LoadHistory(SPEC), at(3), written_at=at(11)).read()
     assert rows_of(history, "meta_is_current") == [(1,)] * 4

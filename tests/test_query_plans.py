@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -19,6 +20,7 @@ from tidemark.operators.batches import pending_batches
 from tidemark.operators.rows import latest_per
 from tidemark.operators.scd2 import build_history
 from tidemark.operators.skew import broadcast_if_small, salted_join, spread_join, thin_hot_keys
+from tidemark.operators.temporal import as_of_join
 from tidemark.sources.scratch import materialize
 
 AS_IF_LARGE = {
@@ -117,3 +119,14 @@ def test_a_summary_is_broadcast_only_if_small(spark, plan, skewed, size, is_broa
         joined = skewed.join(broadcast_if_small(spark.range(size), max_rows=10), "id")
         assert ("BroadcastExchange" in plan(joined)) == is_broadcast
         assert joined.count() == size
+
+
+def test_an_as_of_join_spreads_events_of_one_key_and_instant(spark, skewed):
+    events = skewed.selectExpr("id", "nullif(key, id) AS key", "9 AS time")
+    versions = spark.range(1).selectExpr("id AS key", "1 AS since", "'found' AS value")
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        joined = as_of_join(events, versions, ["key"], "time", "since", hot_key_rows=5_000)
+        placed = rows_of(joined.select(F.spark_partition_id(), "value"))
+    found = Counter(task for task, value in placed if value)
+    assert (len(placed), found.total()) == (90_000, 29_999)
+    assert max(found.values()) < 15_000

@@ -13,11 +13,12 @@ from types import SimpleNamespace
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.support import assert_same_rows, rows_of
-from tidemark import Descriptions, Target, load_seed, publish_table
+from tests.feeds import SPEC, feed
+from tests.support import assert_same_rows, at, rows_of
+from tidemark import Descriptions, Target, Type1, catch_up, load_seed, publish_table
 from tidemark.sources.catalog import read_descriptions
-from tidemark.sources.readers import read_if_exists, small_table
-from tidemark.sources.scratch import materialize, scratch_folder
+from tidemark.sources.readers import read_if_exists, read_source, small_table
+from tidemark.sources.scratch import materialize, scratch_folder, temporary_steps
 from tidemark.sources.seeds import parse_seed, read_lines
 from tidemark.sources.target import Write, append
 
@@ -149,3 +150,28 @@ def test_a_managed_table_is_not_replaced(spark, path):
     spark.range(1).write.saveAsTable("managed")
     with pytest.raises(ValueError, match="not an external table"):
         publish_table(numbers(spark, ("a", 1)), "managed", path)
+
+
+def test_an_empty_partition_value_does_not_become_null(spark, path):
+    source = feed(spark, [(1, "", "A", at(1)), (2, "", "B", at(2))])
+    for day in (1, 2):
+        target = catch_up(source, path, Type1(SPEC, "code"), through=at(day))
+    assert rows_of(target.read(), "code", "meta_row_hash") == [("", "B")]
+
+
+def test_a_stored_table_read_by_path_has_no_replaced_rows(spark, path):
+    for number in (1, 2):
+        Target(spark, path).commit(rows=Write(spark.range(number)), other=Write(spark.range(5)))
+    counts = [read_source(spark, path + part).count() for part in ("", "/rows", "/other/")]
+    assert counts == [2, 2, 5]
+
+
+def test_step_tables_go_with_their_block_unless_kept(spark):
+    def exists(table):
+        return Path(table.inputFiles()[0].removeprefix("file:")).exists()
+
+    with temporary_steps(spark):
+        with temporary_steps(spark):
+            inner, kept = materialize(spark.range(1)), materialize(spark.range(1), keep=True)
+        assert (exists(inner), exists(kept)) == (False, True)
+    assert not exists(kept)

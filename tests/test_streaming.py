@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.feeds import FEED_SCHEMA, HISTORY, MILLISECOND, SPEC, feed, stories, story_feed
 from tests.support import OPEN, at, rows_of
-from tidemark import Deletes, Target, Type2, Versioning
+from tidemark import Deletes, Target, Type2, Versioning, catch_up
 from tidemark.operators.scd2 import build_history
 from tidemark.sources.readers import small_table
 from tidemark.streaming import arrivals, histories, tables
@@ -126,3 +126,13 @@ def test_a_snapshot_waits_until_it_is_whole_and_in_turn(spark, deliver, places,
 
     histories.keep_snapshot_history(stream, announced(2, 2, 1, 0), *places, load)
     assert state() == (str(at(4)), {"a": at(4) - MILLISECOND, "b": at(3) - MILLISECOND})
+
+
+def test_a_stream_never_wipes_a_history_that_batch_loads_have_filled(spark, deliver, places):
+    loaded, load = story_feed(spark, ["AB", "A-"]), Type2(SPEC)
+    catch_up(loaded, places[0], load)
+    stream = deliver(feed(spark, [(9, "new", "A", at(3))]))
+    with pytest.raises(ValueError, match="not built by a stream"):
+        histories.keep_history(stream, *places, load)
+    history = histories.keep_history(stream, *places, load, loaded).read()
+    assert rows_of(history, "code") == [("A-",), ("AB",), ("AB",), ("new",)]

@@ -8,12 +8,14 @@ from tidemark.plans.catch_up import (
     load_batch,
     load_in_full,
     merge_latest,
+    merge_values,
     repair_history,
     screen_batches,
 )
 from tidemark.plans.gate import BlockingCheckError, Check, enforce, run_checks
 from tidemark.plans.loads import AppendOnly, ContentHistory, LoadHistory, SnapshotLog, Type1, Type2
 from tidemark.plans.run_log import RunLog, read_run_log
+from tidemark.plans.warehouse import Warehouse
 from tidemark.session import build_session
 from tidemark.sources.catalog import Descriptions, publish_table
 from tidemark.sources.seeds import load_seed
@@ -37,6 +39,7 @@ __all__ = [
     "Type1",
     "Type2",
     "Versioning",
+    "Warehouse",
     "adopt",
     "backfill",
     "build_session",
@@ -46,6 +49,7 @@ __all__ = [
     "load_in_full",
     "load_seed",
     "merge_latest",
+    "merge_values",
     "publish_table",
     "read_run_log",
     "rebuild",

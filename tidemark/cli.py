@@ -16,9 +16,17 @@ from tidemark.functions.times import execution_date
 from tidemark.operators.spec import Deletes, LoadSpec, Projection
 from tidemark.plans import loads
 from tidemark.plans.backfill import Checkpoint, backfill, rebuild
-from tidemark.plans.catch_up import adopt, catch_up, load_batch, load_in_full, merge_latest
+from tidemark.plans.catch_up import (
+    adopt,
+    catch_up,
+    load_batch,
+    load_in_full,
+    merge_latest,
+    merge_values,
+)
 from tidemark.plans.gate import BlockingCheckError, enforce, run_checks
 from tidemark.plans.sql_files import run_sql, sql_checks, sql_model
+from tidemark.plans.warehouse import Warehouse
 from tidemark.session import build_session
 from tidemark.sources.catalog import Descriptions, publish_table
 from tidemark.sources.readers import read_source
@@ -27,6 +35,9 @@ from tidemark.sources.target import ROWS, Target, require_same_columns
 
 logger = logging.getLogger("tidemark")
 
+_SOURCE_HELP = "the folder of a stored table, a Parquet path or a catalog table"
+_BUCKETS_HELP = "in how many parts to store the rows that can change"
+
 LOAD_KINDS = {
     "type1": loads.Type1,
     "type2": loads.Type2,
@@ -62,9 +73,12 @@ def _parser() -> ArgumentParser:
 
     _add_load_options(command("load", _load))
 
-    merge = command("merge-latest", _merge_latest)
-    _add_source_options(merge)
-    merge.add_argument("--keys", nargs="+", required=True, help="the natural key")
+    latest, values = command("merge-latest", _merge_latest), command("merge", _merge)
+    _add_source_options(latest)
+    values.add_argument("--source", required=True, help=_SOURCE_HELP)
+    for merge in (latest, values):
+        merge.add_argument("--keys", nargs="+", required=True, help="the natural key")
+        merge.add_argument("--buckets", type=int, default=loads.BUCKETS, help=_BUCKETS_HELP)
 
     seed = command("seed", _seed)
     seed.add_argument("--file", required=True, help="a CSV file with a header")
@@ -85,7 +99,7 @@ def _parser() -> ArgumentParser:
 
 
 def _add_source_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--source", required=True, help="a Parquet path or a catalog table")
+    parser.add_argument("--source", required=True, help=_SOURCE_HELP)
     parser.add_argument("--line-id", help="the column that numbers delivered lines")
     parser.add_argument("--hash-column", default=ROW_HASH)
 
@@ -100,6 +114,8 @@ def _add_load_options(parser: ArgumentParser) -> None:
     parser.add_argument("--by-day", action="store_true", help="load whole calendar days")
     parser.add_argument("--no-stamp", action="store_true", help="leave out the write time")
     parser.add_argument("--partition-by", help="a column or SQL expression to store rows by")
+    parser.add_argument("--buckets", type=int, help=_BUCKETS_HELP)
+    parser.add_argument("--skip-earlier", action="store_true", help="let --batch pass pending ones")
     parser.add_argument("--adopt", metavar="TABLE", help="only take over this existing table")
     parser.add_argument("--strict", action="store_true", help="fail if a key repeats in a batch")
 
@@ -125,6 +141,7 @@ def _add_load_options(parser: ArgumentParser) -> None:
 def _add_sql_options(whole: ArgumentParser, dated: ArgumentParser, check: ArgumentParser) -> None:
     for parser in (whole, dated, check):
         parser.add_argument("--exec-date", type=execution_date, default="", help="else yesterday")
+        parser.add_argument("--warehouse", help="a folder of stored tables that queries may name")
     whole.add_argument("--sql", required=True, help="a query, which may use :exec_date")
 
     dated.add_argument("--sql", required=True, help="a query for the dates :first to :last")
@@ -177,6 +194,10 @@ def _declared_load(arguments: Namespace) -> loads.Load:
         if "partition_by" not in options:
             raise ValueError(f"a {arguments.kind} load is always stored by its current flag")
         load = replace(load, partition_by=arguments.partition_by)
+    if arguments.buckets:
+        if "buckets" not in options:
+            raise ValueError(f"a {arguments.kind} load has no keys to store its rows by")
+        load = replace(load, buckets=arguments.buckets)
     return load
 
 
@@ -188,7 +209,8 @@ def _load(spark: SparkSession, arguments: Namespace) -> None:
         require_same_columns(existing.schema, load.shape(source).schema)
         adopt(existing, arguments.target, load, arguments.through)
     elif arguments.batch:
-        load_batch(source, arguments.target, load, arguments.batch)
+        skip = arguments.skip_earlier
+        load_batch(source, arguments.target, load, arguments.batch, skip_earlier=skip)
     else:
         job = load_in_full if arguments.full else catch_up
         job(source, arguments.target, load, through=arguments.through, strict=arguments.strict)
@@ -205,6 +227,12 @@ def _merge_latest(spark: SparkSession, arguments: Namespace) -> None:
     )
 
 
+def _merge(spark: SparkSession, arguments: Namespace) -> None:
+    """Upsert a table, updating the keys in which any value differs."""
+    rows = read_source(spark, arguments.source)
+    merge_values(rows, arguments.target, arguments.keys, buckets=arguments.buckets)
+
+
 def _seed(spark: SparkSession, arguments: Namespace) -> None:
     """Replace a lookup table with the well-formed lines of a CSV file."""
     load_seed(read_lines(spark, arguments.file), arguments.target, arguments.schema)
@@ -220,15 +248,21 @@ def _publish(spark: SparkSession, arguments: Namespace) -> None:
     publish_table(rows, arguments.name, location, descriptions if is_described else None)
 
 
+def _tables(spark: SparkSession, arguments: Namespace) -> SparkSession | Warehouse:
+    return Warehouse(spark, arguments.warehouse) if arguments.warehouse else spark
+
+
 def _rebuild(spark: SparkSession, arguments: Namespace) -> None:
     """Replace a table with the result of a SQL file."""
-    query = partial(run_sql, spark, arguments.sql, exec_date=arguments.exec_date)
+    tables = _tables(spark, arguments)
+    query = partial(run_sql, tables, arguments.sql, exec_date=arguments.exec_date)
     rebuild(spark, arguments.target, query, exec_date=arguments.exec_date)
 
 
 def _backfill(spark: SparkSession, arguments: Namespace) -> None:
     """Build the dates that a dated table lacks, from a SQL file."""
-    model = sql_model(spark, arguments.sql, arguments.schema, arguments.date_column)
+    tables = _tables(spark, arguments)
+    model = sql_model(tables, arguments.sql, arguments.schema, arguments.date_column)
     backfill(
         spark,
         model,
@@ -241,8 +275,8 @@ def _backfill(spark: SparkSession, arguments: Namespace) -> None:
 
 def _check(spark: SparkSession, arguments: Namespace) -> None:
     """Run SQL files as checks, store their report, and fail if a blocking one does."""
-    exec_date = arguments.exec_date
-    checks = sql_checks(spark, arguments.sql, exec_date, arguments.blocking, arguments.warning)
+    tables, exec_date = _tables(spark, arguments), arguments.exec_date
+    checks = sql_checks(tables, arguments.sql, exec_date, arguments.blocking, arguments.warning)
     enforce(run_checks(spark, checks, arguments.target, exec_date=exec_date))
 
 

@@ -5,16 +5,21 @@ from __future__ import annotations
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from tidemark.fleet import streams
 from tidemark.fleet.definitions import all_models
+from tidemark.fleet.gold.contract_readings import refresh_contract_readings
 from tidemark.fleet.gold.daily_fact import catch_up_daily_fact
+from tidemark.fleet.gold.nightly import run_nightly_marts
 from tidemark.fleet.gold.spend import rebuild_spend_to_date
+from tidemark.fleet.gold.star_schema import run_star_schema
 from tidemark.fleet.gold.warehouse import LAYERS, run_warehouse
 from tidemark.fleet.quality.rules import advisory_report, gate_report
-from tidemark.functions.times import execution_date
+from tidemark.fleet.tables import source_tables
+from tidemark.functions.times import execution_date, now
 from tidemark.plans.gate import enforce
 from tidemark.sources.readers import read_source
 
@@ -54,8 +59,13 @@ def add_fleet_commands(parser: ArgumentParser) -> None:
     check = command("check", _check, "data", "warehouse")
     check.add_argument("--gate", action="store_true", help="fail if a blocking check does")
 
-    for dated in (fact, spend, check):
-        dated.add_argument("--exec-date", type=execution_date, default="", help="else yesterday")
+    star = command("star", _star, "data", "warehouse")
+    star.add_argument("--check", action="store_true", help="run the business rules afterwards")
+
+    nightly = command("nightly", _nightly, "data", "warehouse")
+    nightly.add_argument("--start-after", type=date.fromisoformat, help="where new marts begin")
+
+    command("contract-readings", _contract_readings, "data", "warehouse")
 
     stream = command("stream", _stream, "landing", "warehouse")
     stream.add_argument("name", choices=[*STREAMS, *STREAMS_WITH_LOOKUP])
@@ -65,6 +75,10 @@ def add_fleet_commands(parser: ArgumentParser) -> None:
     model.add_argument("name", choices=sorted(all_models()), metavar="name", help="%(choices)s")
     model.add_argument("--warehouse", metavar="FOLDER", help="where a model keeps its tables")
     model.add_argument("--output", metavar="FOLDER", help="write the result here as Parquet")
+    model.add_argument("--replay", action="store_true", help="load the newest batch a second time")
+
+    for dated in (fact, spend, check, star, nightly, model):
+        dated.add_argument("--exec-date", type=execution_date, default="", help="else yesterday")
 
 
 def _run(spark: SparkSession, arguments: Namespace) -> None:
@@ -85,6 +99,24 @@ def _daily_fact(spark: SparkSession, arguments: Namespace) -> None:
     )
 
 
+def _star(spark: SparkSession, arguments: Namespace) -> None:
+    """Catch up the silver tables and refresh the star schema."""
+    exec_date = arguments.exec_date
+    run_star_schema(spark, arguments.data, arguments.warehouse, exec_date, arguments.check)
+
+
+def _nightly(spark: SparkSession, arguments: Namespace) -> None:
+    """Build the days that the daily expenses and the daily fact lack."""
+    feeds, exec_date = source_tables(spark, arguments.data), arguments.exec_date
+    run_nightly_marts(spark, feeds, arguments.warehouse, exec_date, arguments.start_after)
+
+
+def _contract_readings(spark: SparkSession, arguments: Namespace) -> None:
+    """Bring the table of current contracts and their latest readings up to date."""
+    feeds = map(source_tables(spark, arguments.data), ("bronze_contracts", "bronze_odometer"))
+    refresh_contract_readings(*feeds, arguments.warehouse)
+
+
 def _spend(spark: SparkSession, arguments: Namespace) -> None:
     """Rebuild the table of day, month and year-to-date spend."""
     rebuild_spend_to_date(spark, arguments.data, arguments.warehouse, arguments.exec_date)
@@ -111,10 +143,17 @@ def _stream(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _model(spark: SparkSession, arguments: Namespace) -> None:
-    """Run any one model or report, and show or write its result."""
+    """Run any one model or report up to the execution date, and show or write its result."""
     model = all_models()[arguments.name]
-    keeps_tables = "warehouse" in inspect.signature(model).parameters
-    options = {"warehouse": arguments.warehouse} if keeps_tables else {}
+    offered = {
+        "warehouse": arguments.warehouse,
+        "replay": arguments.replay,
+        "exec_dates": [arguments.exec_date],
+        **dict.fromkeys(["exec_date", "last", "through"], arguments.exec_date),
+        **dict.fromkeys(["run_time", "opened_at"], now()),
+    }
+    wanted = inspect.signature(model).parameters
+    options = {name: value for name, value in offered.items() if name in wanted}
     result = model(spark, arguments.data, **options)
     if arguments.output:
         result.write.parquet(arguments.output)

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.fleet.tables import LINE_ID, LOAD_TS
 from tidemark.functions.metadata import IS_CURRENT, VALID_FROM, VALID_TO, with_text_bounds
+from tidemark.functions.times import moment
+from tidemark.operators.batches import BATCH, calendar_of, time_value, with_neighbours
 from tidemark.operators.rows import all_present, latest_per
-from tidemark.operators.skew import thin_hot_keys
+from tidemark.operators.skew import broadcast_if_small, thin_hot_keys
 from tidemark.operators.spec import LoadSpec
 
 KEYLESS = LoadSpec(time_column=LOAD_TS, line_id=LINE_ID)
@@ -84,3 +87,16 @@ def reading_distances(odometer: DataFrame) -> DataFrame:
     )
     distance = F.col("odometer_km") - F.lag("odometer_km").over(by_date)
     return readings.select("vehicle_code", "reading_date", distance.alias("distance_km"))
+
+
+def listed_by_day(snapshots: DataFrame, first: date, last: date) -> DataFrame:
+    """For each ``snapshot_date`` of a period, the rows of the latest snapshot taken on or before it."""
+    taken = snapshots.where(F.col(LOAD_TS).cast("date") <= last)
+    start = F.greatest(F.col(BATCH).cast("date"), F.lit(first))
+    end = F.least(F.date_sub(F.col("next_batch").cast("date"), 1), F.lit(last))
+    serving = with_neighbours(calendar_of(taken, LOAD_TS)).where(start <= end)
+    day = F.explode(F.sequence(start, end)).alias("snapshot_date")
+    days = broadcast_if_small(serving.select(F.col(BATCH).alias(LOAD_TS), day))
+    # The join alone would scan every older snapshot too.
+    oldest = moment(time_value(days, F.min(LOAD_TS)))
+    return taken.where(F.col(LOAD_TS) >= oldest).join(days, LOAD_TS)

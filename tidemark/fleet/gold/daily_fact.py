@@ -7,13 +7,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.fleet.feeds import lines_once, reading_distances
-from tidemark.fleet.tables import ACTIVE, LINE_ID, LOAD_TS, PERIOD_END, PERIOD_START, read_table
-from tidemark.functions.times import execution_date, moment, on_days
-from tidemark.operators.batches import BATCH, calendar_of, time_value, with_neighbours
+from tidemark.fleet.feeds import lines_once, listed_by_day, reading_distances
+from tidemark.fleet.gold.carried_readings import readings_from
+from tidemark.fleet.tables import ACTIVE, LINE_ID, PERIOD_END, PERIOD_START, Tables, source_tables
+from tidemark.functions.times import execution_date, on_days
 from tidemark.operators.checks import duplicate_keys
 from tidemark.operators.rows import union_all
-from tidemark.operators.skew import broadcast_if_small
 from tidemark.plans.backfill import Checkpoint, DatedModel, backfill
 from tidemark.plans.gate import Check, run_checks
 from tidemark.plans.run_log import RunLog
@@ -36,7 +35,7 @@ def build_daily_fact(
     The three sources are stacked and grouped, which takes one shuffle instead of two joins.
     """
     is_active = F.col("vehicle_status").eqNullSafe(ACTIVE).cast("int")
-    listed = _listed_by_day(vehicles, first, last).select(
+    listed = listed_by_day(vehicles, first, last).select(
         *GRAIN, LINE_ID, is_active.alias("is_active")
     )
     in_period = on_days("snapshot_date", first, last)
@@ -57,6 +56,17 @@ def build_daily_fact(
     )
 
 
+def daily_fact_model(name: str, feeds: Tables, warehouse: str) -> DatedModel:
+    """The fact as a dated model, which carries each vehicle's last reading in ``warehouse``."""
+
+    def build(first: date, last: date) -> DataFrame:
+        vehicles, expenses = feeds("bronze_vehicles"), feeds("bronze_expenses")
+        readings = readings_from(feeds("bronze_odometer"), first, f"{warehouse}/{name}_readings")
+        return build_daily_fact(vehicles, expenses, readings, first, last)
+
+    return DatedModel(name, SCHEMA, "snapshot_date", build)
+
+
 def catch_up_daily_fact(
     spark: SparkSession,
     data_dir: str,
@@ -68,16 +78,11 @@ def catch_up_daily_fact(
     check: bool = False,
 ) -> DataFrame:
     """Build the dates missing since the model's checkpoint, and on request check the fact."""
-
-    def build(first: date, last: date) -> DataFrame:
-        feeds = ("bronze_vehicles", "bronze_expenses", "bronze_odometer")
-        return build_daily_fact(*[read_table(spark, data_dir, feed) for feed in feeds], first, last)
-
     exec_date = execution_date(exec_date)
     log = RunLog(spark, f"{warehouse}/run_log", JOB)
     fact = backfill(
         spark,
-        DatedModel(MODEL, SCHEMA, "snapshot_date", build),
+        daily_fact_model(MODEL, source_tables(spark, data_dir), warehouse),
         f"{warehouse}/{MODEL}",
         Checkpoint(spark, checkpoints, JOB, MODEL),
         exec_date=exec_date,
@@ -107,16 +112,3 @@ def daily_vehicle_fact(
     if checkpoint.last_date is None:
         checkpoint.advance(first_date - timedelta(days=1))
     return catch_up_daily_fact(spark, data_dir, warehouse, checkpoints, exec_date=exec_date)
-
-
-def _listed_by_day(vehicles: DataFrame, first: date, last: date) -> DataFrame:
-    """For each day of the period, the rows of the latest snapshot taken on or before it."""
-    taken = vehicles.where(F.col(LOAD_TS).cast("date") <= last)
-    start = F.greatest(F.col(BATCH).cast("date"), F.lit(first))
-    end = F.least(F.date_sub(F.col("next_batch").cast("date"), 1), F.lit(last))
-    serving = with_neighbours(calendar_of(taken, LOAD_TS)).where(start <= end)
-    day = F.explode(F.sequence(start, end)).alias("snapshot_date")
-    days = broadcast_if_small(serving.select(F.col(BATCH).alias(LOAD_TS), day))
-    # The join alone would scan every older snapshot too.
-    oldest = moment(time_value(days, F.min(LOAD_TS)))
-    return taken.where(F.col(LOAD_TS) >= oldest).join(days, LOAD_TS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from uuid import uuid4
 
@@ -35,14 +36,6 @@ _VEHICLE_DIMENSION = replace(
         rename={"vehicle_code": "buk_vehicle_code", "segment_code": "buk_segment_key"},
     ),
 )
-_CONTRACT_DIMENSION = replace(
-    CONTRACTS,
-    tracked=("vehicle_code", *_CONTRACT_ATTRIBUTES),
-    projection=Projection(
-        columns=("contract_code", "vehicle_code", *_CONTRACT_ATTRIBUTES),
-        rename={"contract_code": "buk_contract_code", "vehicle_code": "buk_vehicle_code"},
-    ),
-)
 
 CURRENT_VEHICLES = Descriptions(
     table="Current vehicles",
@@ -59,19 +52,30 @@ def build_vehicle_dimension(vehicles: DataFrame) -> DataFrame:
     return _daily_versions(vehicles, _VEHICLE_DIMENSION)
 
 
-def build_contract_dimension(contracts: DataFrame, dim_vehicle: DataFrame) -> DataFrame:
-    """The contract versions, each pointing at the vehicle version in force when it ends."""
+def build_contract_dimension(
+    contracts: DataFrame, dim_vehicle: DataFrame, also: Sequence[str] = ()
+) -> DataFrame:
+    """The contract versions, each pointing at the vehicle version in force when it ends.
+
+    ``also`` names further attributes to track.
+    """
+    attributes = (*_CONTRACT_ATTRIBUTES, *also)
+    projection = Projection(
+        columns=("contract_code", "vehicle_code", *attributes),
+        rename={"contract_code": "buk_contract_code", "vehicle_code": "buk_vehicle_code"},
+    )
+    spec = replace(CONTRACTS, tracked=("vehicle_code", *attributes), projection=projection)
     starts = dim_vehicle.select("buk_vehicle_code", VEHICLE_KEY, F.col(VALID_FROM).alias("since"))
     versions = as_of_join(
-        _daily_versions(contracts, _CONTRACT_DIMENSION),
+        _daily_versions(contracts, spec),
         starts,
         ["buk_vehicle_code"],
         VALID_TO,
         "since",
-        key_sources=[_CONTRACT_DIMENSION.prepare(contracts)],
+        key_sources=[spec.prepare(contracts)],
     )
     return versions.select(
-        "buk_contract_code", VEHICLE_KEY, *_CONTRACT_ATTRIBUTES, VALID_FROM, VALID_TO, IS_CURRENT
+        "buk_contract_code", VEHICLE_KEY, *attributes, VALID_FROM, VALID_TO, IS_CURRENT
     )
 
 

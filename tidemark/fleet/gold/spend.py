@@ -17,12 +17,17 @@ from tidemark.sources.scratch import scratch_folder
 JOB = "fleet_spend"
 BY_VEHICLE = "spend_by_vehicle"
 BY_CATEGORY = "spend_by_category"
+DAILY_EXPENSES = "daily_expenses"
 
-_GROUPS = {BY_VEHICLE: ("vehicle_code", "category"), BY_CATEGORY: ("category",)}
+_GROUPS = {
+    BY_VEHICLE: ("vehicle_code", "category"),
+    BY_CATEGORY: ("category",),
+    DAILY_EXPENSES: ("vehicle_code", "category"),
+}
 
 
 def spend_model(name: str, read_expenses: Callable[[], DataFrame]) -> DatedModel:
-    """The dated mart ``BY_VEHICLE`` or ``BY_CATEGORY``: lines and amount per day and group."""
+    """One of the dated spend marts: lines and amount per day and group."""
     groups = _GROUPS[name]
 
     def build(first: date, last: date) -> DataFrame:

@@ -1,90 +1,174 @@
-"""The whole fleet star schema, refreshed from the silver tables as one consistent set."""
+"""The whole fleet star schema, refreshed from the silver tables as one consistent set.
+
+Its vehicles and readings are tracked by their values, not by the sender's unreliable hash, so its
+fact agrees with the daily vehicle fact that is built straight from the feeds.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
+from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.fleet.feeds import DEPARTMENTS, lines_once, reading_distances
+from tidemark.fleet.feeds import DEPARTMENTS, READINGS, VEHICLES, lines_once, reading_distances
 from tidemark.fleet.gold.daily_fact import GRAIN
 from tidemark.fleet.gold.dimensions import build_contract_dimension, build_vehicle_dimension
 from tidemark.fleet.gold.warehouse import SilverTable, catch_up_silver
+from tidemark.fleet.quality.rules import fleet_checks
 from tidemark.fleet.silver.bookings import BOOKING_SNAPSHOTS
 from tidemark.fleet.silver.contracts import CONTRACT_HISTORY
 from tidemark.fleet.silver.expenses import EXPENSE_LEDGER
 from tidemark.fleet.silver.lookups import DEPARTMENT_HISTORY, segments
-from tidemark.fleet.silver.odometer import ODOMETER_READINGS
+from tidemark.fleet.silver.odometer import BY_READING_MONTH
 from tidemark.fleet.silver.vehicles import VEHICLE_HISTORY_WITH_RETURNS
-from tidemark.fleet.tables import ACTIVE, LINE_ID, LOAD_TS, VEHICLE_KEY, read_table
+from tidemark.fleet.tables import ACTIVE, LINE_ID, LOAD_TS, PERIOD_END, VEHICLE_KEY, read_table
 from tidemark.functions.metadata import VALID_FROM, VALID_TO, first_valid_day, is_current, is_live
-from tidemark.functions.times import moment
+from tidemark.functions.times import LOCAL_TIME, OPEN_END, execution_date, moment
+from tidemark.operators.batches import high_water_mark, time_value
 from tidemark.operators.rows import latest_per, union_all
+from tidemark.operators.spec import Projection
 from tidemark.operators.temporal import as_of_join
-from tidemark.plans.run_log import GOLD_STAGE, RunLog
+from tidemark.plans.gate import run_checks
+from tidemark.plans.loads import Type1, Type2
+from tidemark.plans.run_log import RunLog
 from tidemark.session import concurrently
-from tidemark.sources.scratch import materialize, scratch_folder
+from tidemark.sources.readers import small_table
+from tidemark.sources.scratch import materialize, scratch_folder, temporary_steps
 from tidemark.sources.target import Target, Write
 
 STAR = "star_schema"
+REPORT = "star_schema_checks"
 FACT = "fact_vehicle_daily_snapshot"
+# Spend, distance and bookings for which there is no vehicle day. With the fact, they add up.
+UNMATCHED = "unmatched_measures"
+
+_BUILT_FROM = "built_from"
+_BY_MONTH = "trunc(snapshot_date, 'month')"
+_MEASURES = ("nm_fuel_l", "nm_actual_km", "nm_amount_eur", "nm_bookings")
+_MOVES = "silver_moves"
+_VEHICLES, _READINGS = "vehicle_states", "odometer_values"
 
-_VEHICLES = "vehicle_history_with_returns"
+_VEHICLE_STATES = replace(
+    VEHICLES,
+    tracked=("license_plate", "segment_code", "fuel_type", "vehicle_status", "department_id"),
+    projection=Projection(exclude="notes"),
+)
 SILVER_TABLES = {
-    _VEHICLES: SilverTable("bronze_vehicles", VEHICLE_HISTORY_WITH_RETURNS),
+    _VEHICLES: SilverTable(
+        "bronze_vehicles", Type2(_VEHICLE_STATES, VEHICLE_HISTORY_WITH_RETURNS.versioning)
+    ),
+    _READINGS: SilverTable(
+        "bronze_odometer", Type1(replace(READINGS, tracked="odometer_km"), BY_READING_MONTH)
+    ),
     "contract_history": SilverTable("bronze_contracts", CONTRACT_HISTORY),
-    "odometer_readings": SilverTable("bronze_odometer", ODOMETER_READINGS),
     "expense_ledger": SilverTable("bronze_expenses", EXPENSE_LEDGER),
     "booking_snapshots": SilverTable("bronze_pool", BOOKING_SNAPSHOTS),
     "department_history": SilverTable("bronze_departments", DEPARTMENT_HISTORY),
 }
 
+# By table, the time from which one of its rows can affect the fact.
+_EFFECTIVE_FROM = {
+    _READINGS: "reading_date",
+    "expense_ledger": "expense_ts",
+    "booking_snapshots": "booked_from",
+    _MOVES: "move_ts",
+}
+
 
 class FeedsBehindError(RuntimeError):
     """Some silver tables have pending batches, so a mart built now would be inconsistent."""
 
 
-def refresh_star_schema(spark: SparkSession, data_dir: str, warehouse: str, log: RunLog) -> Target:
-    """Rebuild the four dimensions and the daily fact, and publish them in one step.
+def refresh_star_schema(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str,
+    log: RunLog,
+    exec_date: str | date | None = None,
+) -> Target:
+    """Bring the four dimensions and the fact, through ``exec_date``, up to date in one step.
 
-    Readers see the old set or the new one, never a mixture. Nothing is built while a silver
-    table is behind its feed.
+    Readers see the old set or the new one, never a mixture. Nothing is built while a silver table
+    is behind its feed. The fact's months before the earliest that has news are left alone.
     """
-    star = Target(spark, f"{warehouse}/{STAR}")
-    with log.stage(GOLD_STAGE, STAR):
+    star, day = Target(spark, f"{warehouse}/{STAR}"), execution_date(exec_date)
+    day = max(day, date.fromisoformat(star.progress)) if star.progress else day
+    with log.stage(STAR, [day]), temporary_steps(spark):
         targets = {name: Target(spark, f"{warehouse}/{name}") for name in SILVER_TABLES}
         _require_caught_up(spark, data_dir, targets)
         silver = {name: target.read() for name, target in targets.items()}
-        dim_vehicle, segment_rows = concurrently(
+        silver[_MOVES] = read_table(spark, data_dir, _MOVES)
+        dim_vehicle, segment_rows, since, last_move = concurrently(
             spark,
             [
-                lambda: materialize(build_vehicle_dimension(silver[_VEHICLES])),
+                lambda: materialize(_vehicle_dimension(silver[_VEHICLES])),
                 lambda: segments(spark, data_dir, warehouse),
+                lambda: _first_month_with_news(star, silver, day),
+                lambda: high_water_mark(silver[_MOVES], LOAD_TS),
             ],
         )
-        moves = read_table(spark, data_dir, "silver_moves")
-        days = _vehicle_days(silver[_VEHICLES], dim_vehicle, targets[_VEHICLES].progress)
-        fact = _with_measures(_with_allocations(days, moves), silver)
-        star.commit(
-            dim_vehicle=Write(dim_vehicle),
-            dim_fleet_contract=Write(
-                build_contract_dimension(silver["contract_history"], dim_vehicle)
+        marks = [(name, target.progress) for name, target in targets.items()]
+        marks.append((_MOVES, last_move and str(last_move)))
+        contracts = silver["contract_history"]
+        tables = {
+            "dim_vehicle": dim_vehicle,
+            "dim_fleet_contract": build_contract_dimension(
+                contracts, dim_vehicle, also=["contract_start_date"]
             ),
-            dim_department=Write(_department_dimension(silver["department_history"])),
-            dim_segment=Write(_segment_dimension(segment_rows)),
-            **{FACT: Write(fact, "trunc(snapshot_date, 'month')")},
-        )
+            "dim_department": _department_dimension(silver["department_history"]),
+            "dim_segment": _segment_dimension(segment_rows),
+            _BUILT_FROM: small_table(spark, marks, "name string, progress string").coalesce(1),
+        }
+        facts = _fact_writes(star, silver, dim_vehicle, since, day) if since else {}
+        star.commit(day, **{name: Write(rows) for name, rows in tables.items()}, **facts)
     return star
 
 
-def star_schema_fact(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Catch up all six silver tables, refresh the star schema, and return its daily fact."""
-    warehouse = warehouse or scratch_folder(spark, "warehouse")
+def run_star_schema(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str,
+    exec_date: str | date | None = None,
+    check: bool = False,
+) -> Target:
+    """Catch up all six silver tables, refresh the star schema, and on request check it.
+
+    The seven business rules then run on the tables just published, and only warn.
+    """
+    exec_date = execution_date(exec_date)
     log = RunLog(spark, f"{warehouse}/run_log", "fleet_star_schema")
     catch_up_silver(spark, data_dir, warehouse, SILVER_TABLES, log)
-    return refresh_star_schema(spark, data_dir, warehouse, log).read(FACT)
+    star = refresh_star_schema(spark, data_dir, warehouse, log, exec_date)
+
+    def published(name: str) -> DataFrame:
+        return read_table(spark, data_dir, name) if name == _MOVES else star.read(name)
+
+    if check:
+        checks = fleet_checks(published, exec_date)
+        run_checks(spark, checks, f"{warehouse}/{REPORT}", exec_date=exec_date, log=log)
+    return star
+
+
+def star_schema_fact(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, exec_date: date = PERIOD_END
+) -> DataFrame:
+    """Refresh the star schema from the feeds, and return its daily fact."""
+    warehouse = warehouse or scratch_folder(spark, "warehouse")
+    return run_star_schema(spark, data_dir, warehouse, exec_date).read(FACT)
+
+
+def star_schema_report(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, exec_date: date = PERIOD_END
+) -> DataFrame:
+    """Refresh the star schema from the feeds, and return what the business rules find in it."""
+    warehouse = warehouse or scratch_folder(spark, "warehouse")
+    run_star_schema(spark, data_dir, warehouse, exec_date, check=True)
+    report = Target(spark, f"{warehouse}/{REPORT}").read()
+    return report.select("check_name", "violations", "status")
 
 
 def _require_caught_up(spark: SparkSession, data_dir: str, targets: Mapping[str, Target]) -> None:
@@ -99,6 +183,48 @@ def _require_caught_up(spark: SparkSession, data_dir: str, targets: Mapping[str,
         raise FeedsBehindError(f"silver tables have pending batches: {', '.join(behind)}")
 
 
+def _first_month_with_news(
+    star: Target, silver: Mapping[str, DataFrame], exec_date: date
+) -> date | None:
+    """The earliest month that rows loaded since the last refresh, or new days, can change."""
+    if star.progress is None:
+        return date.min
+    marks = {name: moment(mark or date.min) for name, mark in star.read(_BUILT_FROM).collect()}
+    times = [
+        silver[name].where(F.col(LOAD_TS) > marks[name]).select(F.col(time).alias("time"))
+        for name, time in {**_EFFECTIVE_FROM, _VEHICLES: VALID_FROM}.items()
+    ]
+    has_ended = (_end() > marks[_VEHICLES]) & (F.col(VALID_TO) != OPEN_END)
+    times.append(silver[_VEHICLES].where(has_ended).select(_end().alias("time")))
+    days = union_all([table.select(F.col("time").cast("date")) for table in times])
+    news = [time_value(days, F.min("time"))]
+    if str(exec_date) > star.progress:
+        news.append(date.fromisoformat(star.progress) + timedelta(days=1))
+    return min((day.replace(day=1) for day in news if day), default=None)
+
+
+def _end() -> Column:
+    """The snapshot that ended a vehicle's state."""
+    return F.col(VALID_TO) + F.expr("INTERVAL 1 MILLISECOND")
+
+
+def _last_whole_day() -> Column:
+    return F.date_sub(_end().cast("date"), 1)
+
+
+def _vehicle_dimension(history: DataFrame) -> DataFrame:
+    """A vehicle that has left the fleet stays current, but its validity ends."""
+    departures = history.where(is_current() & ~is_live()).select(
+        F.col("vehicle_code").alias("buk_vehicle_code"),
+        _last_whole_day().cast(LOCAL_TIME).alias("last_day"),
+    )
+    has_left = is_current() & F.col("last_day").isNotNull()
+    end = F.when(has_left, F.greatest(VALID_FROM, "last_day")).otherwise(F.col(VALID_TO))
+    versions = build_vehicle_dimension(history)
+    ended = versions.join(departures, "buk_vehicle_code", "left").withColumn(VALID_TO, end)
+    return ended.select(*versions.columns)
+
+
 def _department_dimension(history: DataFrame) -> DataFrame:
     current = history.where(is_current())
     return current.select("department_id", *DEPARTMENTS.tracked, is_live().alias("is_open"))
@@ -110,18 +236,44 @@ def _segment_dimension(rows: DataFrame) -> DataFrame:
     return latest.withColumnRenamed("segment_code", "buk_segment_key")
 
 
-def _vehicle_days(history: DataFrame, dim_vehicle: DataFrame, newest: str | None) -> DataFrame:
-    """One keyed row for each day that a vehicle ended in the fleet, up to the newest snapshot."""
+def _fact_writes(
+    star: Target, silver: Mapping[str, DataFrame], dim_vehicle: DataFrame, since: date, last: date
+) -> dict[str, Write]:
+    """Replace the months from ``since`` on, and the measures that have no date."""
+    first = moment(since, "date")
+    days, measures = concurrently(
+        star.spark,
+        [
+            lambda: _with_allocations(
+                _vehicle_days(silver[_VEHICLES], dim_vehicle, first, last), silver[_MOVES]
+            ),
+            lambda: _measures(silver, first),
+        ],
+    )
+    both = materialize(days.join(measures, list(GRAIN), "full"))
+    is_listed = F.col("flg_is_active_vehicle").isNotNull()
+    tables = {
+        FACT: both.where(is_listed).fillna({"nm_bookings": 0}),
+        UNMATCHED: both.where(~is_listed).select(*GRAIN, *_MEASURES),
+    }
+    months = star.partitions(FACT) | star.partitions(UNMATCHED)
+    replaced = [month for month in months if month is None or month >= str(since)]
+    return {name: Write(rows, _BY_MONTH, replaced) for name, rows in tables.items()}
+
+
+def _vehicle_days(
+    history: DataFrame, dim_vehicle: DataFrame, first: Column, last: date
+) -> DataFrame:
+    """One keyed row for each day from ``first`` to ``last`` that a vehicle ended in the fleet."""
     starts = dim_vehicle.select(
         F.col("buk_vehicle_code").alias("vehicle_code"),
         VEHICLE_KEY,
         F.col(VALID_FROM).alias("since"),
     )
-    ended_on = (F.col(VALID_TO) + F.expr("INTERVAL 1 MILLISECOND")).cast("date")
-    last_day = F.least(F.date_sub(ended_on, 1), moment(newest).cast("date"))
-    lasting = history.where(first_valid_day() <= last_day)
+    period = F.greatest(first_valid_day(), first), F.least(_last_whole_day(), F.lit(last))
+    lasting = history.where(period[0] <= period[1])
     return as_of_join(lasting, starts, ["vehicle_code"], VALID_FROM, "since").select(
-        F.explode(F.sequence(first_valid_day(), last_day)).alias("snapshot_date"),
+        F.explode(F.sequence(*period)).alias("snapshot_date"),
         "vehicle_code",
         VEHICLE_KEY,
         "department_id",
@@ -145,15 +297,22 @@ def _with_allocations(days: DataFrame, moves: DataFrame) -> DataFrame:
     return allocated.select(*days.columns, "driver_id")
 
 
-def _with_measures(days: DataFrame, silver: Mapping[str, DataFrame]) -> DataFrame:
+def _measures(silver: Mapping[str, DataFrame], first: Column) -> DataFrame:
     def on(rows: DataFrame, time: str) -> DataFrame:
-        return rows.withColumn("snapshot_date", F.col(time).cast("date"))
+        day = F.col(time).cast("date")
+        return rows.where(F.col(time).isNull() | (day >= first)).withColumn("snapshot_date", day)
 
+    readings, is_earlier = silver[_READINGS], F.col("reading_date") < first
+    earlier = readings.where(is_earlier).dropna(subset="odometer_km").groupBy("vehicle_code")
+    preceding = earlier.agg(
+        F.max("reading_date").alias("reading_date"),
+        F.max_by("odometer_km", "reading_date").alias("odometer_km"),
+    )
+    distances = reading_distances(union_all([readings.where(~is_earlier), preceding]))
     spent = lines_once(on(silver["expense_ledger"], "expense_ts"), *GRAIN, "litres", "amount_eur")
-    driven = on(reading_distances(silver["odometer_readings"]), "reading_date")
     booked = on(silver["booking_snapshots"], "booked_from").select(*GRAIN, "booked_from").distinct()
-    measures = (
-        union_all([spent.drop(LINE_ID), driven, booked])
+    return (
+        union_all([spent.drop(LINE_ID), on(distances, "reading_date"), booked])
         .groupBy(*GRAIN)
         .agg(
             F.sum("litres").cast("double").alias("nm_fuel_l"),
@@ -162,4 +321,3 @@ def _with_measures(days: DataFrame, silver: Mapping[str, DataFrame]) -> DataFram
             F.count("booked_from").alias("nm_bookings"),
         )
     )
-    return days.join(measures, list(GRAIN), "left").fillna({"nm_bookings": 0})

@@ -18,13 +18,13 @@ from tidemark.operators.spec import require_choice
 from tidemark.plans.backfill import rebuild
 from tidemark.plans.catch_up import catch_up
 from tidemark.plans.gate import Check, run_checks
-from tidemark.plans.loads import CURRENT, Load, Type2
-from tidemark.plans.run_log import GOLD_STAGE, SILVER_STAGE, RunLog
+from tidemark.plans.loads import Load, Type2, current_partitions
+from tidemark.plans.run_log import RunLog
 from tidemark.session import concurrently
 from tidemark.sources.scratch import scratch_folder
 from tidemark.sources.target import Target
 
-LAYERS = (SILVER_STAGE, GOLD_STAGE)
+SILVER, GOLD = LAYERS = ("silver", "gold")
 MART = "contract_mart"
 
 
@@ -54,7 +54,7 @@ def catch_up_silver(
         source = read_table(spark, data_dir, table.feed)
         catch_up(source, f"{warehouse}/{name}", table.load, log=log)
 
-    with log.stage(SILVER_STAGE, "all_silver_tables"):
+    with log.stage(SILVER):
         concurrently(spark, [partial(load, name, table) for name, table in tables.items()])
 
 
@@ -97,15 +97,16 @@ def run_warehouse(
     for layer in layers:
         require_choice("layer", layer, *LAYERS)
     log = RunLog(spark, f"{warehouse}/run_log", "fleet_warehouse")
-    if SILVER_STAGE in layers:
+    if SILVER in layers:
         catch_up_silver(spark, data_dir, warehouse, _SILVER_TABLES, log)
-    if GOLD_STAGE in layers:
+    if GOLD in layers:
+
+        def current(name: str) -> DataFrame:
+            history = Target(spark, f"{warehouse}/{name}")
+            return history.read(partitions=current_partitions(history))
 
         def build() -> DataFrame:
-            return build_contract_mart(
-                Target(spark, f"{warehouse}/contract_history").read(partitions=[CURRENT]),
-                Target(spark, f"{warehouse}/vehicle_versions").read(partitions=[CURRENT]),
-            )
+            return build_contract_mart(current("contract_history"), current("vehicle_versions"))
 
         mart = rebuild(spark, f"{warehouse}/{MART}", build, log=log).read()
         check = Check("groups_with_excessive_limits", lambda: mart.where("km_limit_violations > 0"))

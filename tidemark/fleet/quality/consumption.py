@@ -22,7 +22,13 @@ _VEHICLE = (VEHICLE_KEY, "license_plate", SEGMENT)
 
 def heavy_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current vehicles whose mean litres per km exceed three deviations of their segment."""
-    means = _vehicle_means(_active_days(spark, data_dir), _current_vehicles(spark, data_dir))
+    facts = read_table(spark, data_dir, "fact_vehicle_daily_snapshot")
+    return consumption_rule(facts, read_table(spark, data_dir, "dim_vehicle"))
+
+
+def consumption_rule(facts: DataFrame, dim_vehicle: DataFrame) -> DataFrame:
+    """The :func:`heavy_consumers` of any fact and vehicle dimension."""
+    means = _vehicle_means(facts.where(_is_active_day()), dim_vehicle.where(is_current()))
     return group_outliers(means, SEGMENT, CONSUMPTION).select(
         *means.columns,
         F.col("group_deviation").alias("desvio_padrao_segment"),
@@ -118,8 +124,11 @@ def _covariance(split: str, one: str, other: str) -> Column:
 
 
 def _active_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    facts = read_table(spark, data_dir, "fact_vehicle_daily_snapshot")
-    return facts.where((F.col("flg_is_active_vehicle") == 1) & F.col(VEHICLE_KEY).isNotNull())
+    return read_table(spark, data_dir, "fact_vehicle_daily_snapshot").where(_is_active_day())
+
+
+def _is_active_day() -> Column:
+    return (F.col("flg_is_active_vehicle") == 1) & F.col(VEHICLE_KEY).isNotNull()
 
 
 def _current_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:

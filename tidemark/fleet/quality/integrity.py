@@ -1,18 +1,25 @@
-"""Whether the star schema holds together, and the repair of facts that point at old versions."""
+"""Whether the star schema holds together, and the repair of its histories and fact keys."""
 
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.fleet.tables import PERIOD_END, PERIOD_START, VEHICLE_KEY, read_table, table_path
-from tidemark.functions.metadata import first_valid_day
+from tidemark.functions.metadata import IS_CURRENT, first_valid_day, last_valid_day
 from tidemark.operators.checks import grain_violations, orphan_keys
-from tidemark.operators.intervals import days_without_facts, interval_defects, outdated_keys
+from tidemark.operators.intervals import (
+    days_without_facts,
+    interval_defects,
+    outdated_keys,
+    repair_intervals,
+)
 from tidemark.operators.rows import union_all
 from tidemark.operators.skew import salted_join
+from tidemark.session import concurrently
 from tidemark.sources.scratch import materialize
 from tidemark.sources.target import Target, Write
 
@@ -32,6 +39,29 @@ def defective_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return interval_defects(union_all(histories), ["table_name", "business_key"])
 
 
+def repaired_histories(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
+    """Store both dimensions with sound intervals, quarantine their outranked rows, and list the rest."""
+
+    def repair(table: str, key: str) -> DataFrame:
+        versions, outranked = repair_intervals(read_table(spark, data_dir, table), key, VEHICLE_KEY)
+        target = Target(spark, table_path(spark, warehouse, f"{table}_repaired"))
+        target.commit(rows=Write(versions.drop("repaired")), quarantine=Write(outranked))
+        return versions.where(F.col(key).isNotNull()).select(
+            F.lit(table).alias("table_name"),
+            F.col(key).alias("business_key"),
+            VEHICLE_KEY,
+            first_valid_day().alias("valid_from_date"),
+            last_valid_day().alias("valid_to_date"),
+            IS_CURRENT,
+            "repaired",
+        )
+
+    repairs = [partial(repair, table, key) for table, key in _BUSINESS_KEYS.items()]
+    return union_all(concurrently(spark, repairs))
+
+
 def unknown_vehicle_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicle keys that facts or contracts use and the vehicle dimension lacks."""
     dimension = read_table(spark, data_dir, "dim_vehicle")

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.fleet.quality.consumption import heavy_consumers
+from tidemark.fleet.quality.consumption import consumption_rule
 from tidemark.fleet.tables import (
     ACTIVE,
     ELECTRIC,
     OPERATING_LEASE,
     PERIOD_END,
     VEHICLE_KEY,
+    Tables,
     read_table,
+    source_tables,
     table_path,
 )
 from tidemark.functions.metadata import is_current
@@ -30,6 +32,10 @@ MAX_ELECTRIC_KM = 180_000
 BLOCKING_CHECKS = ("check_one_last_move", "check_electric_fuel", "check_km_limit")
 WARNING_CHECKS = ("check_electric_fuel", "check_count_comparison")
 
+_MOVES, _CONTRACTS = "silver_moves", "dim_fleet_contract"
+_DIMENSIONS = (_CONTRACTS, "dim_vehicle")
+_FACT_AND_VEHICLES = ("fact_vehicle_daily_snapshot", "dim_vehicle")
+
 
 def is_lease_above(km_limit: int) -> Column:
     """The contract is an operating lease that allows more than ``km_limit``."""
@@ -43,75 +49,91 @@ def electric_fuel_rule(facts: DataFrame, dim_vehicle: DataFrame) -> JoinedRule:
     return JoinedRule(fuelled, electric, VEHICLE_KEY)
 
 
+def lease_limit_rule(contracts: DataFrame, dim_vehicle: DataFrame, electric: bool) -> JoinedRule:
+    """A current lease stays within the limit for an ``electric`` vehicle, or for any other."""
+    is_electric = F.col("fuel_type") == ELECTRIC
+    limit, has_fuel_type = (MAX_ELECTRIC_KM, is_electric) if electric else (MAX_KM, ~is_electric)
+    leases = contracts.where(is_current() & is_lease_above(limit))
+    vehicles = dim_vehicle.where(is_current() & has_fuel_type)
+    return JoinedRule(leases.select(VEHICLE_KEY, "km_limit"), vehicles, VEHICLE_KEY)
+
+
+def vehicle_count_rule(contracts: DataFrame, dim_vehicle: DataFrame) -> DataFrame:
+    """There are more current vehicles than current contracts."""
+    counts = {
+        "vehicles": (dim_vehicle.where(is_current()), F.count_distinct("buk_vehicle_code")),
+        "contracts": (contracts.where(is_current()), F.count_distinct("buk_contract_code")),
+    }
+    return compare_counts(counts, violates=F.col("vehicles") <= F.col("contracts"))
+
+
+def lease_coverage_rule(contracts: DataFrame, exec_date: date) -> DataFrame:
+    """Every active contract that is open-ended or ends in the run's year is an operating lease."""
+    end = F.col("contract_end_date")
+    ends_this_year = end.between(date(exec_date.year, 1, 1), date(exec_date.year, 12, 31))
+    is_due = (F.col("contract_status") == ACTIVE) & (end.isNull() | ends_this_year)
+    counts = contracts.where(is_current() & is_due).agg(
+        F.count("*").alias("num_plates_sub"),
+        F.count_if(F.col("contract_type") == OPERATING_LEASE).alias("nm_contracts_aov"),
+    )
+    return counts.where(F.col("num_plates_sub") > F.col("nm_contracts_aov"))
+
+
 def vehicles_with_several_last_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicles that have more than one move flagged as their latest."""
-    return several_last_moves(read_table(spark, data_dir, "silver_moves"), "vehicle_code")
+    return several_last_moves(read_table(spark, data_dir, _MOVES), "vehicle_code")
 
 
 def fuelled_electric_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily facts that show fuel for a current electric vehicle."""
-    return _fuel_rule(spark, data_dir).violations().select(VEHICLE_KEY, "nm_fuel_l")
+    rule = electric_fuel_rule(*map(source_tables(spark, data_dir), _FACT_AND_VEHICLES))
+    return rule.violations().select(VEHICLE_KEY, "nm_fuel_l")
 
 
 def excessive_lease_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current leases of vehicles that are not electric with a limit above ``MAX_KM``."""
-    return _limit_rule(spark, data_dir, electric=False).violations()
+    dimensions = map(source_tables(spark, data_dir), _DIMENSIONS)
+    return lease_limit_rule(*dimensions, electric=False).violations()
 
 
 def excessive_electric_lease_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current leases of electric vehicles with a limit above ``MAX_ELECTRIC_KM``."""
-    return _limit_rule(spark, data_dir, electric=True).violations()
+    dimensions = map(source_tables(spark, data_dir), _DIMENSIONS)
+    return lease_limit_rule(*dimensions, electric=True).violations()
 
 
 def too_few_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of current vehicles and contracts, unless there are more vehicles."""
-    vehicles = _current(spark, data_dir, "dim_vehicle")
-    contracts = _current(spark, data_dir, "dim_fleet_contract")
-    counts = {
-        "vehicles": (vehicles, F.count_distinct("buk_vehicle_code")),
-        "contracts": (contracts, F.count_distinct("buk_contract_code")),
-    }
-    return compare_counts(counts, violates=F.col("vehicles") <= F.col("contracts"))
+    return vehicle_count_rule(*map(source_tables(spark, data_dir), _DIMENSIONS))
 
 
 def lease_shortfall(spark: SparkSession, data_dir: str, exec_date: date = PERIOD_END) -> DataFrame:
-    """The numbers of contracts up for renewal and of leases among them, unless all are leases.
+    """The numbers of contracts up for renewal and of leases among them, unless all are leases."""
+    return lease_coverage_rule(read_table(spark, data_dir, _CONTRACTS), exec_date)
 
-    A contract is up for renewal if it is active and is open-ended or ends in the run's year.
-    """
-    end = F.col("contract_end_date")
-    ends_this_year = end.between(date(exec_date.year, 1, 1), date(exec_date.year, 12, 31))
-    is_due = (F.col("contract_status") == ACTIVE) & (end.isNull() | ends_this_year)
-    counts = (
-        _current(spark, data_dir, "dim_fleet_contract")
-        .where(is_due)
-        .agg(
-            F.count("*").alias("num_plates_sub"),
-            F.count_if(F.col("contract_type") == OPERATING_LEASE).alias("nm_contracts_aov"),
-        )
-    )
-    return counts.where(F.col("num_plates_sub") > F.col("nm_contracts_aov"))
 
+def fleet_checks(mart: Tables, exec_date: date) -> list[Check]:
+    """All seven rules as advisory checks on the tables of any ``mart``."""
 
-def fleet_checks(spark: SparkSession, data_dir: str, exec_date: date) -> list[Check]:
-    """All seven rules as advisory checks."""
-    rules = {
-        "check_one_last_move": vehicles_with_several_last_moves,
-        "check_electric_fuel": _fuel_rule,
-        "check_km_limit": partial(_limit_rule, electric=False),
-        "check_km_limit_electric": partial(_limit_rule, electric=True),
-        "check_count_comparison": too_few_vehicles,
-        "check_lease_coverage": partial(lease_shortfall, exec_date=exec_date),
-        "check_consumption_outliers": heavy_consumers,
-    }
-    return [Check(name, partial(rule, spark, data_dir)) for name, rule in rules.items()]
+    def check(name: str, rule: Callable, tables: Sequence[str], **options: object) -> Check:
+        return Check(f"check_{name}", lambda: rule(*map(mart, tables), **options))
+
+    return [
+        check("one_last_move", several_last_moves, [_MOVES], keys="vehicle_code"),
+        check("electric_fuel", electric_fuel_rule, _FACT_AND_VEHICLES),
+        check("km_limit", lease_limit_rule, _DIMENSIONS, electric=False),
+        check("km_limit_electric", lease_limit_rule, _DIMENSIONS, electric=True),
+        check("count_comparison", vehicle_count_rule, _DIMENSIONS),
+        check("lease_coverage", lease_coverage_rule, [_CONTRACTS], exec_date=exec_date),
+        check("consumption_outliers", consumption_rule, _FACT_AND_VEHICLES),
+    ]
 
 
 def advisory_report(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, exec_date: date = PERIOD_END
 ) -> DataFrame:
     """Run and store all checks. Whatever they find, the job goes on."""
-    checks = fleet_checks(spark, data_dir, exec_date)
+    checks = fleet_checks(source_tables(spark, data_dir), exec_date)
     path = table_path(spark, warehouse, "advisory_report")
     report = run_checks(spark, checks, path, exec_date=exec_date)
     return report.select("check_name", "violations", "status")
@@ -127,24 +149,7 @@ def gate_report(
             blocking=check.name in BLOCKING_CHECKS,
             severity="warn" if check.name in WARNING_CHECKS else "fail",
         )
-        for check in fleet_checks(spark, data_dir, exec_date)
+        for check in fleet_checks(source_tables(spark, data_dir), exec_date)
     ]
     path = table_path(spark, warehouse, "gate_report")
     return run_checks(spark, checks, path, exec_date=exec_date).drop("message")
-
-
-def _current(spark: SparkSession, data_dir: str, dimension: str) -> DataFrame:
-    return read_table(spark, data_dir, dimension).where(is_current())
-
-
-def _fuel_rule(spark: SparkSession, data_dir: str) -> JoinedRule:
-    facts = read_table(spark, data_dir, "fact_vehicle_daily_snapshot")
-    return electric_fuel_rule(facts, read_table(spark, data_dir, "dim_vehicle"))
-
-
-def _limit_rule(spark: SparkSession, data_dir: str, electric: bool) -> JoinedRule:
-    is_electric = F.col("fuel_type") == ELECTRIC
-    limit, has_fuel_type = (MAX_ELECTRIC_KM, is_electric) if electric else (MAX_KM, ~is_electric)
-    leases = _current(spark, data_dir, "dim_fleet_contract").where(is_lease_above(limit))
-    vehicles = _current(spark, data_dir, "dim_vehicle").where(has_fuel_type)
-    return JoinedRule(leases.select(VEHICLE_KEY, "km_limit"), vehicles, VEHICLE_KEY)

@@ -3,21 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.fleet.feeds import BOOKING_VALUES, KEYLESS, history_view, lines_once
-from tidemark.fleet.tables import (
-    ARRIVAL_TS,
-    LINE_ID,
-    LOAD_TS,
-    RUN_TIME,
-    last_day_to_load,
-    read_table,
-    table_path,
-)
+from tidemark.fleet.tables import ARRIVAL_TS, LINE_ID, LOAD_TS, RUN_TIME, read_table, table_path
 from tidemark.functions.keys import row_hash
 from tidemark.functions.metadata import ROW_HASH
 from tidemark.operators.batches import calendar_of
@@ -27,6 +19,7 @@ from tidemark.operators.spec import Projection
 from tidemark.plans.catch_up import catch_up, load_batch
 from tidemark.plans.loads import ContentHistory, LoadHistory, SnapshotLog
 from tidemark.sources.scratch import materialize
+from tidemark.sources.target import Target
 
 BOOKING_KEY = "suk_booking_key"
 _BOOKINGS = replace(KEYLESS, surrogate_key=BOOKING_KEY, projection=Projection(exclude=ARRIVAL_TS))
@@ -48,20 +41,23 @@ def booking_snapshots(
 
 
 def booking_sightings(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, through: date | None = None
 ) -> DataFrame:
-    """Load all pending days into a history with one version per booking and day it was listed."""
+    """Load the days ``through`` yesterday into a history with a version per booking and day."""
     source = read_table(spark, data_dir, "bronze_pool")
     path = table_path(spark, warehouse, "booking_sightings")
-    target = catch_up(source, path, BOOKING_SIGHTINGS, through=last_day_to_load(warehouse))
+    target = catch_up(source, path, BOOKING_SIGHTINGS, through=through)
     return history_view(target.read(), BOOKING_KEY, *BOOKING_VALUES)
 
 
-def booking_loads(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Load all pending batches, then replay the newest, which supersedes its own first load."""
+def booking_loads(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, replay: bool = True
+) -> DataFrame:
+    """Load all pending batches, and ``replay`` the newest of them, superseding its first load."""
     source = read_table(spark, data_dir, "bronze_pool")
-    target = catch_up(source, table_path(spark, warehouse, "booking_loads"), BOOKING_LOADS)
-    if target.progress is not None:
+    before = Target(spark, table_path(spark, warehouse, "booking_loads"))
+    target = catch_up(source, before.path, BOOKING_LOADS)
+    if replay and target.progress != before.progress:
         target = load_batch(source, target.path, BOOKING_LOADS, target.progress)
     return history_view(target.read(), BOOKING_KEY, *BOOKING_VALUES, LOAD_TS)
 

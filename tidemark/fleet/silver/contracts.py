@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.fleet.feeds import CONTRACT_VALUES, CONTRACTS, history_view
-from tidemark.fleet.tables import LOAD_TS, last_day_to_load, read_table, table_path
+from tidemark.fleet.tables import LOAD_TS, read_table, table_path
 from tidemark.functions.metadata import ROW_HASH
 from tidemark.operators.changes import column_changes
 from tidemark.operators.scd2 import build_history
@@ -31,12 +32,15 @@ def contract_history(spark: SparkSession, data_dir: str, warehouse: str | None =
 
 
 def daily_contract_history(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, through: date | None = None
 ) -> DataFrame:
-    """Load each day's closing state of the contracts into a history without gaps or overlaps."""
+    """Load each day's closing state of the contracts into a history without gaps or overlaps.
+
+    ``through`` is the last day to load, by default yesterday.
+    """
     source = read_table(spark, data_dir, "bronze_contracts")
     path = table_path(spark, warehouse, "daily_contract_history")
-    target = catch_up(source, path, DAILY_CONTRACT_HISTORY, through=last_day_to_load(warehouse))
+    target = catch_up(source, path, DAILY_CONTRACT_HISTORY, through=through)
     return history_view(target.read(), *CONTRACT_SUMMARY, ROW_HASH, LOAD_TS)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,13 +13,13 @@ from tidemark.fleet.feeds import VEHICLE_VALUES, VEHICLES, history_view
 from tidemark.fleet.tables import LINE_ID, LOAD_TS, RUN_TIME, VEHICLE_KEY, read_table, table_path
 from tidemark.functions.keys import text_digest
 from tidemark.functions.metadata import ROW_HASH, WRITTEN_AT
-from tidemark.operators.batches import calendar_of, expect_daily
+from tidemark.functions.times import moment
+from tidemark.operators.batches import BATCH, IS_PARTIAL, calendar_of, expect_daily, high_water_mark
 from tidemark.operators.changes import change_feed, snapshot_sizes
 from tidemark.operators.scd2 import build_history
-from tidemark.operators.skew import broadcast_if_small
 from tidemark.operators.spec import Deletes, Versioning
 from tidemark.plans.catch_up import catch_up, load_batch
-from tidemark.plans.loads import Load, Type1, Type2
+from tidemark.plans.loads import Type1, Type2
 from tidemark.sources.target import Target
 
 VEHICLE_HISTORY = Type2(
@@ -27,7 +28,6 @@ VEHICLE_HISTORY = Type2(
 )
 VEHICLE_HISTORY_WITH_RETURNS = Type2(VEHICLES, Versioning(grain="instant", deletes=Deletes()))
 
-OPENING_RUN_TIME = datetime(2024, 1, 2)
 SNAPSHOT_TIME_OF_DAY = timedelta(hours=6)
 VEHICLE_SUMMARY = ("vehicle_code", "license_plate", "vehicle_status", "department_id")
 
@@ -77,12 +77,13 @@ def vehicle_history_expected_daily(spark: SparkSession, data_dir: str) -> DataFr
     return history_view(history, *VEHICLE_SUMMARY, ROW_HASH, LOAD_TS)
 
 
-def vehicle_history_of_whole_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history without snapshots that broke off, which would delete much of the fleet."""
+def vehicle_history_with_volume_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history if a snapshot that seems to have broken off may insert and change, not delete."""
     source = read_table(spark, data_dir, "bronze_vehicles")
-    broken = snapshot_sizes(source, LOAD_TS, LINE_ID).where("suspect").select(LOAD_TS)
-    whole = source.join(broadcast_if_small(broken), LOAD_TS, "left_anti")
-    history = build_history(whole, VEHICLES, VEHICLE_HISTORY_WITH_RETURNS.versioning)
+    sizes = snapshot_sizes(source, LOAD_TS, LINE_ID)
+    calendar = sizes.select(LOAD_TS, "suspect").toDF(BATCH, IS_PARTIAL)
+    versioning = VEHICLE_HISTORY_WITH_RETURNS.versioning
+    history = build_history(source, VEHICLES, versioning, calendar=calendar)
     return history_view(history, *VEHICLE_SUMMARY, ROW_HASH, LOAD_TS)
 
 
@@ -109,29 +110,42 @@ def vehicle_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_feed(source, VEHICLES, compared=VEHICLE_VALUES, carried=VEHICLE_SUMMARY[1:])
 
 
-def vehicle_register(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def vehicle_register(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    opened_at: datetime = datetime(2024, 1, 2),
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
     """A type 1 table that opens with the first snapshot and is updated from the latest one."""
-    source = read_table(spark, data_dir, "bronze_vehicles")
-    path = table_path(spark, warehouse, "vehicle_register")
+    source, load = read_table(spark, data_dir, "bronze_vehicles"), Type1(VEHICLES)
+    target = Target(spark, table_path(spark, warehouse, "vehicle_register"))
+    target.create(load.shape(source).schema, load.layout)
+    first, latest = source.agg(F.min(LOAD_TS), F.max(LOAD_TS)).first()
+    merge = partial(load_batch, source, target.path, load, skip_earlier=True)
+    if first and target.progress is None:
+        merge(first, written_at=opened_at)
+    if latest and target.progress != str(latest):
+        target = merge(latest, written_at=run_time)
     described = ["license_plate", "fuel_type", "vehicle_status", "department_id"]
-    register = _merge_first_and_latest(source, path, Type1(VEHICLES))
-    return register.select(LINE_ID, "vehicle_code", *described, ROW_HASH, LOAD_TS, WRITTEN_AT)
+    return target.read().select(LINE_ID, "vehicle_code", *described, ROW_HASH, LOAD_TS, WRITTEN_AT)
 
 
-def vehicle_turnover(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """A history of the first and the latest snapshot alone: who stayed, changed, joined or left."""
-    source = read_table(spark, data_dir, "bronze_vehicles")
-    path = table_path(spark, warehouse, "vehicle_turnover")
-    history = _merge_first_and_latest(source, path, VEHICLE_HISTORY_WITH_RETURNS)
-    return history_view(history, LINE_ID, *VEHICLE_SUMMARY, ROW_HASH, WRITTEN_AT)
-
-
-def _merge_first_and_latest(source: DataFrame, path: str, load: Load) -> DataFrame:
-    target = Target(source.sparkSession, path)
-    target.create(load.shape(source).schema, load.layout)
-    first, latest = source.agg(F.min(LOAD_TS), F.max(LOAD_TS)).first()
-    if first is None:
-        return target.read()
-    if target.progress is None:
-        load_batch(source, path, load, first, written_at=OPENING_RUN_TIME)
-    return load_batch(source, path, load, latest, written_at=RUN_TIME).read()
+def vehicle_turnover(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    opened_at: datetime = datetime(2024, 2, 29),
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Merge the latest snapshot into the history of all earlier ones.
+
+    The rows written at ``run_time`` are the vehicles that changed, joined, returned or left.
+    """
+    source, load = read_table(spark, data_dir, "bronze_vehicles"), VEHICLE_HISTORY_WITH_RETURNS
+    path, latest = table_path(spark, warehouse, "vehicle_turnover"), high_water_mark(source, LOAD_TS)
+    earlier = source.where(F.col(LOAD_TS) < moment(latest))
+    target = catch_up(earlier, path, load, written_at=opened_at)
+    if latest and target.progress != str(latest):
+        target = load_batch(source, path, load, latest, written_at=run_time)
+    return history_view(target.read(), LINE_ID, *VEHICLE_SUMMARY, ROW_HASH, WRITTEN_AT)

@@ -16,6 +16,7 @@ from tidemark.fleet.silver.odometer import BY_READING_MONTH
 from tidemark.fleet.silver.vehicles import VEHICLE_HISTORY_WITH_RETURNS, VEHICLE_SUMMARY
 from tidemark.fleet.tables import ARRIVAL_TS, LINE_ID, LOAD_TS, SCHEMAS, VEHICLE_KEY
 from tidemark.functions.metadata import ROW_HASH
+from tidemark.operators.skew import broadcast_if_small
 from tidemark.operators.spec import Versioning
 from tidemark.plans.loads import Type2
 from tidemark.plans.run_log import FAILED, RUNNING
@@ -95,35 +96,44 @@ def stream_fuel_alerts(
 ) -> DataFrame:
     """Keep one running alert for each current electric vehicle whose facts show fuel."""
     rule = electric_fuel_rule(_arrivals(spark, landing, "fact_vehicle_daily_snapshot"), dim_vehicle)
-    alerts = rule.suspects.groupBy(VEHICLE_KEY).agg(
+    electric = broadcast_if_small(rule.members.select(VEHICLE_KEY).distinct())
+    violations = rule.suspects.join(electric, VEHICLE_KEY)
+    alerts = violations.groupBy(VEHICLE_KEY).agg(
         F.count("*").alias("violations"),
         F.sum("nm_fuel_l").alias("total_fuel_l"),
         F.min("snapshot_date").alias("first_date"),
         F.max("snapshot_date").alias("last_date"),
     )
     locations = _locations(warehouse, "streamed_fuel_alerts")
-    return keep_aggregates(alerts, *locations, keys=[VEHICLE_KEY], only=rule.members).read()
+    return keep_aggregates(alerts, *locations, keys=[VEHICLE_KEY]).read()
 
 
 def stream_stage_states(spark: SparkSession, landing: str, warehouse: str) -> DataFrame:
-    """Keep the attempts and outcome of every run's stages; one that never ended has no end."""
+    """Keep the attempts and outcome of every run's stages; one that never ended has no end.
+
+    They are stored by the day of their entries, so a micro-batch never reads or rewrites old runs.
+    """
     is_start = F.col("status") == RUNNING
     entries = _arrivals(spark, landing, "run_log").withColumns(
         {
+            "log_date": F.col("logged_at").cast("date"),
             "attempts": is_start.cast("bigint"),
             "failures": (F.col("status") == FAILED).cast("bigint"),
             "started_at": F.when(is_start, F.col("logged_at")),
             "last_entry": F.struct("logged_at", "log_id", "status"),
         }
     )
-    stages = keep_totals(
+    stage = ["job_name", "run_id", "stage"]
+    measures = {"attempts": F.sum, "failures": F.sum, "started_at": F.min, "last_entry": F.max}
+    by_day = keep_totals(
         entries,
         *_locations(warehouse, "streamed_stage_states"),
         line_id="log_id",
-        keys=["job_name", "run_id", "stage"],
-        measures={"attempts": F.sum, "failures": F.sum, "started_at": F.min, "last_entry": F.max},
-        partition_by="pmod(run_id, 8)",
+        keys=["log_date", *stage],
+        measures=measures,
+        partition_by="log_date",
     ).read()
+    stages = by_day.groupBy(*stage).agg(*[fold(name).alias(name) for name, fold in measures.items()])
     last = F.col("last_entry")
     ended_at = F.when(last.status != RUNNING, last.logged_at)
     return stages.withColumns({"ended_at": ended_at, "last_status": last.status}).drop("last_entry")

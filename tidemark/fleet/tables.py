@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import execution_date
 from tidemark.operators.rows import union_all
 from tidemark.plans.run_log import RUN_LOG_SCHEMA
 from tidemark.sources.scratch import scratch_folder
 
+# Gives a table by its name.
+Tables = Callable[[str], DataFrame]
+
 LINE_ID = "meta_line_id"
 LOAD_TS = "meta_load_ts"
 ARRIVAL_TS = "meta_arrival_ts"
@@ -23,7 +26,8 @@ ACTIVE = "Activo"
 ELECTRIC = "Elétrico"
 OPERATING_LEASE = "Alug. Operacional"
 
-# The reporting period and run time that models use unless they are given others.
+# The closed reporting period that models cover unless they are given other dates, which makes their
+# results repeatable. Scheduled runs, through the command line, get yesterday and the clock instead.
 PERIOD_START = date(2024, 1, 1)
 PERIOD_END = date(2024, 2, 29)
 RUN_TIME = datetime(2024, 3, 1)
@@ -85,6 +89,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def source_tables(spark: SparkSession, data_dir: str) -> Tables:
+    """The source tables of a folder, by name."""
+    return partial(read_table, spark, data_dir)
+
+
 def read_feeds(spark: SparkSession, data_dir: str, feeds: Sequence[str]) -> DataFrame:
     """The delivery columns of several bronze tables, with the table's name in ``feed``."""
     columns = (LINE_ID, LOAD_TS, ARRIVAL_TS)
@@ -93,11 +102,6 @@ def read_feeds(spark: SparkSession, data_dir: str, feeds: Sequence[str]) -> Data
     )
 
 
-def last_day_to_load(warehouse: str | None) -> date:
-    """A kept table takes finished days only; a trial run is never continued and takes them all."""
-    return execution_date(None) if warehouse else date.max
-
-
 def table_path(spark: SparkSession, warehouse: str | None, name: str) -> str:
     """Where the warehouse keeps a table; a new scratch path if there is no warehouse."""
     return f"{warehouse or scratch_folder(spark, 'warehouse')}/{name}"

@@ -16,6 +16,8 @@ from tidemark.functions.times import Moment, moment
 from tidemark.operators.skew import broadcast_if_small
 
 BATCH = "batch"
+# An optional flag in a calendar of snapshots: this one does not list everything that is alive.
+IS_PARTIAL = "is_partial"
 
 # The high-water mark of a target that exists but has no rows.
 EMPTY_TARGET_MARK = "1900-01-01 00:00:00"

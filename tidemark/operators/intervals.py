@@ -12,9 +12,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidemark.functions.metadata import VALID_FROM, first_valid_day, is_current, last_valid_day
+from tidemark.functions.metadata import (
+    IS_CURRENT,
+    VALID_FROM,
+    VALID_TO,
+    first_valid_day,
+    is_current,
+    last_valid_day,
+)
 from tidemark.functions.times import on_days
-from tidemark.operators.rows import union_all
+from tidemark.operators.rows import first_per, union_all
 from tidemark.operators.skew import salted_join, spread_join
 from tidemark.sources.scratch import materialize
 
@@ -54,6 +61,33 @@ def interval_defects(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.where((F.col("current_rows") != 1) | (defects > 0))
 
 
+def repair_intervals(history: DataFrame, member: str, key: str) -> tuple[DataFrame, DataFrame]:
+    """A history without :func:`interval_defects`, flagged where ``repaired``, and the rows it lost.
+
+    Of a member's rows with one start, that with the latest end survives, then that with the
+    greatest ``key``, then a current one; the others come back with its key in ``survivor_key``.
+    Each survivor ends the day before the next starts. The last is current and keeps its own end,
+    unless that precedes its start. Rows of no member stay as they are.
+    """
+    named = history.where(F.col(member).isNotNull()).withColumn("_start", first_valid_day())
+    best_first = [last_valid_day().desc(), F.desc(key), is_current().desc()]
+    survivors = materialize(first_per(named, [member, "_start"], best_first))
+    winners = survivors.select(member, "_start", F.col(key).alias("survivor_key"))
+    outranked = salted_join(named.exceptAll(survivors), winners, [member, "_start"], "left", named)
+
+    successor = F.lead("_start").over(Window.partitionBy(member).orderBy("_start"))
+    end = F.coalesce(F.date_sub(successor, 1), F.greatest("_start", last_valid_day()))
+    end_moves, types = end != last_valid_day(), dict(history.dtypes)
+    mended = {
+        VALID_TO: F.when(end_moves, end.cast(types[VALID_TO])).otherwise(F.col(VALID_TO)),
+        IS_CURRENT: successor.isNull().cast(types[IS_CURRENT]),
+        "repaired": end_moves | (successor.isNull() != is_current()),
+    }
+    unnamed = history.where(F.col(member).isNull()).withColumn("repaired", F.lit(False))
+    repaired = survivors.withColumns(mended).drop("_start").unionByName(unnamed)
+    return repaired, outranked.drop("_start")
+
+
 def daily_headcounts(
     history: DataFrame,
     member: str,

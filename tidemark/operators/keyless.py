@@ -100,12 +100,19 @@ def keyed_by_load(
 def supersede(
     stored: DataFrame | None, sightings: DataFrame, spec: LoadSpec, versioning: Versioning
 ) -> DataFrame:
-    """Add one version per identity and batch to a history, each closing the one before it."""
-    events = thin_hot_keys(sightings, [spec.surrogate_key], spec.batch(), [LINE])
+    """Add one version per identity and batch to a history, each closing the one before it.
+
+    Stored identities that were not sighted go around the window, and if the sightings are few
+    around any shuffle.
+    """
+    key, others = spec.surrogate_key, []
+    events = thin_hot_keys(sightings, [key], spec.batch(), [LINE])
     if stored is not None:
         require_same_columns(stored.schema, events.drop(TIME, LINE).schema)
-        events = union_all([events, stored.where(is_current())])
-    in_order = Window.partitionBy(spec.surrogate_key).orderBy("_batch", LINE)
+        sighted, current = broadcast_if_small(sightings.select(key).distinct()), is_current()
+        events = union_all([events, stored.where(current).join(sighted, key, "left_semi")])
+        others = [stored.where(current).join(sighted, key, "left_anti"), stored.where(~current)]
+    in_order = Window.partitionBy(key).orderBy("_batch", LINE)
     is_outranked = F.lead("_batch").over(in_order) == F.col("_batch")
     ranked = events.withColumn("_batch", spec.batch()).withColumn("_outranked", is_outranked)
     counted = ranked.where(~F.col("_outranked").eqNullSafe(True))
@@ -116,7 +123,7 @@ def supersede(
         IS_CURRENT: successor.isNull().cast("int"),
     }
     versions = counted.withColumns(closing).drop(TIME, LINE, "_batch", "_outranked")
-    return versions if stored is None else versions.unionByName(stored.where(~is_current()))
+    return union_all([versions, *others])
 
 
 def _stamped(

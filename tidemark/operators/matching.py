@@ -1,30 +1,79 @@
-"""Pairing the rows of one batch with the stored rows of the same key."""
+"""Pairing the rows of one batch with the stored rows of the same key, and what comes of that."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.rows import all_present, union_all
+from tidemark.operators.skew import broadcast_if_small
+from tidemark.sources.scratch import materialize
 from tidemark.sources.target import require_same_columns
 
 
+@dataclass(frozen=True)
+class Changes:
+    """What a load does to a table, in a form that leaves the rest of the table alone.
+
+    Attributes:
+        added: The rows to add.
+        revised_keys: The keys that have a stored row to change or remove; None for a new table.
+        revise: Does that to any part of the stored rows.
+        rejected: The lines that were set aside, if the load sets any aside.
+    """
+
+    added: DataFrame
+    revised_keys: DataFrame | None = None
+    revise: Callable[[DataFrame], DataFrame] | None = None
+    rejected: DataFrame | None = None
+
+    def applied_to(self, stored: DataFrame | None) -> DataFrame:
+        """The added rows, and what becomes of ``stored``."""
+        return self.added if stored is None else self.added.unionByName(self.revise(stored))
+
+
 def match_batch(
-    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], marker: Column
+    stored: DataFrame,
+    incoming: DataFrame,
+    keys: Sequence[str],
+    marker: Column,
+    with_absent: bool = False,
 ) -> DataFrame:
-    """One row per key, with the structs ``old`` and ``new`` and the flag ``changed``.
+    """One row per incoming key, with the structs ``old`` and ``new`` and the flag ``changed``.
 
     A struct is null where that side lacks the key. A key has changed only if both values of
-    ``marker`` are known and differ. Rows with a null key part match nothing; they go around the
-    join, where they would all meet in one task.
+    ``marker`` are known and differ. Stored keys that a small batch lacks are dropped before any
+    shuffle, unless they are wanted ``with_absent``. Rows with a null key part match nothing; they
+    go around the join, where they would all meet in one task.
     """
     require_same_columns(stored.schema, incoming.schema)
     row, keyed = F.struct(*stored.columns), all_present(keys)
-    old = stored.select(*keys, row.alias("old"), marker.alias("old_marker"))
+    old = stored.where(keyed).select(*keys, row.alias("old"), marker.alias("old_marker"))
     new = incoming.select(*keys, row.alias("new"), marker.alias("new_marker"))
-    pairs = old.where(keyed).join(new.where(keyed), list(keys), "full")
+    if not with_absent:
+        old = old.join(broadcast_if_small(new.select(*keys)), list(keys), "left_semi")
+    pairs = new.where(keyed).join(old, list(keys), "full" if with_absent else "left")
     changed = F.coalesce(F.col("old_marker") != F.col("new_marker"), F.lit(False))
-    every = union_all([pairs, old.where(~keyed), new.where(~keyed)])
-    return every.select("old", "new", changed.alias("changed"))
+    return union_all([pairs, new.where(~keyed)]).select("old", "new", changed.alias("changed"))
+
+
+def replacements(
+    pairs: DataFrame, outcome: Column, keys: Sequence[str], in_play: Column | None = None
+) -> Changes:
+    """Put the rows of ``outcome`` in place of each pair's stored one; null changes nothing.
+
+    ``in_play`` tells the stored rows that were matched from others of the same key.
+    """
+    in_play = F.lit(True) if in_play is None else in_play
+    old_keys = [F.col("old")[key].alias(key) for key in keys]
+    events = materialize(pairs.where(outcome.isNotNull()).select(*old_keys, outcome.alias("_rows")))
+    replaced = events.select(*keys).where(all_present(keys))
+
+    def revise(stored: DataFrame) -> DataFrame:
+        kept = stored.where(in_play).join(replaced, list(keys), "left_anti")
+        return kept.unionByName(stored.where(~in_play))
+
+    return Changes(events.select(F.inline("_rows")), replaced, revise)

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.keys import comparable
-from tidemark.functions.metadata import IS_CURRENT, VALID_TO, WRITTEN_AT
+from tidemark.functions.metadata import IS_CURRENT, VALID_FROM, VALID_TO, WRITTEN_AT
 from tidemark.functions.times import OPEN_END, Moment, moment
 from tidemark.operators import scd2
-from tidemark.operators.batches import time_value
+from tidemark.operators.batches import BATCH, time_value
 from tidemark.operators.changes import side_by_side
-from tidemark.operators.rows import latest_per
 from tidemark.operators.skew import salted_join
 from tidemark.operators.spec import LINE, LoadSpec, Versioning, as_names
 from tidemark.sources.scratch import materialize
@@ -32,8 +31,8 @@ def find_revisions(
 
     A late row can split a version, and so make a row count that used to be a mere repeat. The keys
     of ``late`` are therefore wound back to its earliest batch and caught up again; older rows and
-    versions are not read. With deletions, which need the ``calendar``, those keys are rebuilt from
-    the start, and all keys are if a whole snapshot was late.
+    versions are left alone. With deletions, which need the ``calendar``, all keys are wound back
+    if a whole snapshot was late.
 
     Returns the key, the time column, ``action`` (insert, update or delete) and the structs
     ``old`` and ``new``, for the versions that differ in anything but their write time.
@@ -41,19 +40,21 @@ def find_revisions(
     source_keys = list(as_names(spec.keys))
     if set(source_keys) & set(spec.projection.expressions):
         raise ValueError("repairs need keys that the projection leaves as they are")
-    if deletes := versioning.deletes:
-        if calendar is None or deletes.guard != "none":
-            raise ValueError("repairing deletions needs a calendar, and no write-time guard")
-        late = source if _has_whole_batch(late, source, spec) else late
-
-    affected = materialize(late.select(*source_keys).dropna().distinct())
-    outdated = stored.join(affected.toDF(*spec.key_columns), spec.key_columns, "left_semi")
-    wound_back = None
-    if not deletes:
-        since = time_value(late, F.min(spec.source_batch(late)))
-        source = source.where(spec.source_batch(source) >= moment(since, spec.batch_type(source)))
-        outdated, wound_back = _wind_back(outdated, since, spec, versioning)
-    rows = materialize(salted_join(source, affected, source_keys, "left_semi"))
+    deletes = versioning.deletes
+    if deletes and (calendar is None or deletes.guard != "none"):
+        raise ValueError("repairing deletions needs a calendar, and no write-time guard")
+
+    # At day grain the cut is a midnight, as only there can a deletion be told from a succession.
+    batch_type = spec.batch_type(source)
+    since = time_value(late, versioning.start(F.min(spec.source_batch(late)), batch_type))
+    rows, outdated = source.where(spec.source_batch(source) >= moment(since, batch_type)), stored
+    if not (deletes and _has_whole_batch(late, rows, spec)):
+        affected = materialize(late.select(*source_keys).dropna().distinct())
+        outdated = stored.join(affected.toDF(*spec.key_columns), spec.key_columns, "left_semi")
+        rows = salted_join(rows, affected, source_keys, "left_semi")
+    if deletes:
+        calendar = calendar.where(F.col(BATCH) >= moment(since, batch_type))
+    outdated, wound_back = _wind_back(outdated, since, spec, versioning)
     rebuilt = scd2.catch_up(
         wound_back, rows, spec, versioning, written_at=written_at, calendar=calendar
     )
@@ -68,7 +69,7 @@ def find_revisions(
         action.otherwise("update").alias("action"),
         *[F.col(side).dropFields("_content").alias(side) for side in ("old", "new")],
     )
-    return materialize(revisions)
+    return materialize(revisions, keep=True)
 
 
 def revised_versions(revisions: DataFrame, side: str) -> DataFrame:
@@ -91,12 +92,21 @@ def _wind_back(
     """The versions that batches from ``since`` on can affect, and the history just before then."""
     dtype, time_column = history.schema[VALID_TO].dataType.simpleString(), _version_id(spec)[-1]
     cut = moment(since, dtype)
-    recent = history.where(F.col(VALID_TO) >= versioning.end(versioning.start(cut, dtype)))
+    history, valid_to = history.dropna(subset=spec.key_columns), F.col(VALID_TO)
+    in_order = Window.partitionBy(*spec.key_columns).orderBy(time_column)
+    if deletes := versioning.deletes:
+        was_superseded = valid_to.eqNullSafe(versioning.end(F.lead(VALID_FROM).over(in_order)))
+        was_open = was_superseded | (valid_to >= deletes.end(cut))
+    else:
+        history = history.where(valid_to >= versioning.end(versioning.start(cut, dtype)))
+        was_open = F.lit(True)
     is_earlier = F.col(time_column).cast(dtype) < cut
-    in_force = latest_per(recent.where(is_earlier), spec.key_columns, [time_column])
-    affected = materialize(in_force.unionByName(recent.where(~is_earlier)))
-    reopened = {VALID_TO: moment(OPEN_END, dtype), IS_CURRENT: F.lit(1)}
-    return affected, affected.where(is_earlier).withColumns(reopened)
+    is_final = F.lead(is_earlier, 1, False).over(in_order)
+    marked = history.withColumns({"_was_open": was_open, "_is_final": is_final})
+    affected = materialize(marked.where(~F.col("_is_final")))
+    end = F.when(F.col("_was_open"), moment(OPEN_END, dtype)).otherwise(valid_to)
+    before = affected.where(is_earlier).withColumns({VALID_TO: end, IS_CURRENT: F.lit(1)})
+    return affected.select(*history.columns), before.select(*history.columns)
 
 
 def _has_whole_batch(late: DataFrame, source: DataFrame, spec: LoadSpec) -> bool:

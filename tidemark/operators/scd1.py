@@ -4,23 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.keys import business_key
-from tidemark.functions.metadata import (
-    CREATED_AT,
-    IS_LAST_MOVE,
-    ROW_HASH,
-    UPDATED_AT,
-    WRITTEN_AT,
-    is_last_move,
-    with_metadata,
-)
+from tidemark.functions.metadata import CREATED_AT, UPDATED_AT, WRITTEN_AT, with_metadata
 from tidemark.functions.times import LOCAL_TIME, Moment, moment, now
-from tidemark.operators.matching import match_batch
+from tidemark.operators.matching import Changes, match_batch, replacements
 from tidemark.operators.rows import all_present
-from tidemark.operators.screening import candidates, in_time_order, one_per_key, sightings
+from tidemark.operators.screening import in_time_order, one_per_key, screen
+from tidemark.operators.skew import KeyCensus
 from tidemark.operators.spec import LINE, TIME, LoadSpec
 from tidemark.operators.versions import changes_only
 from tidemark.sources.target import require_same_columns
@@ -34,26 +27,59 @@ def new_rows(source: DataFrame, spec: LoadSpec, written_at: Moment | None = None
 def catch_up(
     stored: DataFrame | None, source: DataFrame, spec: LoadSpec, written_at: Moment | None = None
 ) -> DataFrame:
-    """Apply every batch of ``source``, all of them later than those loaded, in one pass.
+    """``stored`` with the result of :func:`pending_changes` applied."""
+    return pending_changes(stored, source, spec, written_at).applied_to(stored)
+
+
+def pending_changes(
+    stored: DataFrame | None,
+    source: DataFrame,
+    spec: LoadSpec,
+    written_at: Moment | None = None,
+    census: KeyCensus | None = None,
+) -> Changes:
+    """What every batch of ``source``, all of them later than those loaded, does to a table.
 
     Each key ends up with its last change, not its last sighting: a row that repeats the stored
-    hash leaves the stored row whole.
+    hash leaves the stored row whole. With a ``census`` of the source's keys, other stored keys
+    are not shuffled.
     """
-    rows, keyed = _stamped(spec.prepare(source), spec, written_at), all_present(spec.key_columns)
-    shape = rows.drop(TIME, LINE).schema
+    keys, current = spec.key_columns, None
     if stored is not None:
-        require_same_columns(stored.schema, shape)
-    seen = sightings(candidates(rows, spec), spec, None if stored is None else stored.where(keyed))
-    is_last = F.lead(TIME).over(in_time_order(spec)).isNull()
-    changes = changes_only(seen, spec).withColumn("_is_last", is_last)
-    latest = changes.where("_is_last").select(*shape.names)
-    return latest if stored is None else latest.unionByName(stored.where(~keyed))
+        require_same_columns(stored.schema, new_rows(source, spec).schema)
+        current = stored.where(all_present(keys)).select(*spec.deciding_columns)
+        current = current.where(census.may_include_row()) if census else current
+
+    def last_changes(seen: DataFrame) -> DataFrame:
+        marks = {
+            "_is_last": F.lead(TIME).over(in_time_order(spec)).isNull(),
+            "_replaces": F.first(TIME).over(in_time_order(spec)).isNull(),
+        }
+        changes = changes_only(seen, spec).withColumns(marks)
+        return changes.where(F.col("_is_last") & F.col(TIME).isNotNull())
+
+    rows = spec.prepare(source)
+    found = screen(rows, spec, last_changes, ["_replaces"], stored=current, census=census)
+    replaced = found.decisions.where("_replaces").select(*keys)
+    return Changes(
+        _stamped(found.chosen, spec, written_at).drop(TIME, LINE, "_replaces"),
+        None if stored is None else replaced,
+        lambda some: some.join(replaced, keys, "left_anti"),
+        found.rejected,
+    )
 
 
 def merge_batch(
     stored: DataFrame | None, batch: DataFrame, spec: LoadSpec, written_at: Moment | None = None
 ) -> DataFrame:
-    """Upsert one batch with the null handling of SQL's ``MERGE``.
+    """``stored`` with the result of :func:`batch_changes` applied."""
+    return batch_changes(stored, batch, spec, written_at).applied_to(stored)
+
+
+def batch_changes(
+    stored: DataFrame | None, batch: DataFrame, spec: LoadSpec, written_at: Moment | None = None
+) -> Changes:
+    """What upserting one batch does, with the null handling of SQL's ``MERGE``.
 
     Unlike :func:`catch_up` this rejects nothing: a new key is inserted whatever its hash, a line
     with a null key is inserted on every load, and a null hash on either side is no change.
@@ -61,40 +87,33 @@ def merge_batch(
     lines = one_per_key(spec.prepare(batch), spec.key_columns, spec.rank())
     incoming = _stamped(lines, spec, written_at).drop(TIME, LINE)
     if stored is None:
-        return incoming
+        return Changes(incoming)
     pairs = match_batch(stored, incoming, spec.key_columns, spec.change_marker(incoming))
     is_written = F.col("old").isNull() | F.col("changed")
-    row = F.when(is_written, F.col("new")).otherwise(F.col("old"))
-    return pairs.select(row.alias("row")).select("row.*")
+    return replacements(pairs, F.when(is_written, F.array("new")), spec.key_columns)
 
 
-def upsert_latest(
+def upsert_changes(
     stored: DataFrame | None,
-    source: DataFrame,
+    rows: DataFrame,
     keys: Sequence[str],
+    marker: Column,
     *,
-    line_id: str | None = None,
-    hash_column: str = ROW_HASH,
     written_at: Moment | None = None,
     time_type: str = LOCAL_TIME,
-) -> DataFrame:
-    """Upsert the rows flagged ``meta_is_last_move = 'Y'``, without the flag.
+) -> Changes:
+    """What upserting ``rows``, one per key, does. A key is updated if its ``marker`` differs.
 
-    Inserts set ``meta_created_at``. Updates keep it and set ``meta_updated_at``. If a key has
-    several flagged rows, the highest ``line_id`` counts.
+    Inserts set ``meta_created_at``. Updates keep it and set ``meta_updated_at``.
     """
-    flagged = source.where(is_last_move()).drop(IS_LAST_MOVE)
-    if line_id is not None:
-        flagged = one_per_key(flagged, keys, F.col(line_id))
     run_time = moment(written_at or now(), time_type)
-    incoming = with_metadata(flagged, {CREATED_AT: run_time, UPDATED_AT: moment(None, time_type)})
+    incoming = with_metadata(rows, {CREATED_AT: run_time, UPDATED_AT: moment(None, time_type)})
     if stored is None:
-        return incoming
-    pairs = match_batch(stored, incoming, keys, F.col(hash_column))
+        return Changes(incoming)
     old, new = F.col("old"), F.col("new")
     updated = new.withField(CREATED_AT, old[CREATED_AT]).withField(UPDATED_AT, run_time)
-    row = F.when(old.isNull(), new).when(F.col("changed"), updated).otherwise(old)
-    return pairs.select(row.alias("row")).select("row.*")
+    outcome = F.when(old.isNull(), F.array(new)).when(F.col("changed"), F.array(updated))
+    return replacements(match_batch(stored, incoming, keys, marker), outcome, keys)
 
 
 def _stamped(prepared: DataFrame, spec: LoadSpec, written_at: Moment | None) -> DataFrame:

@@ -16,17 +16,16 @@ from tidemark.functions.metadata import (
     VALID_TO,
     WRITTEN_AT,
     is_current,
-    is_live,
     require_free_names,
 )
 from tidemark.functions.times import OPEN_END, Moment, moment, now
 from tidemark.operators.batches import BATCH
-from tidemark.operators.matching import match_batch
-from tidemark.operators.rows import all_present, union_all
-from tidemark.operators.screening import candidates, in_time_order, one_per_key, sightings
+from tidemark.operators.matching import Changes, match_batch, replacements
+from tidemark.operators.rows import all_present
+from tidemark.operators.screening import candidates, in_time_order, one_per_key, screen, sightings
+from tidemark.operators.skew import KeyCensus
 from tidemark.operators.spec import LINE, TIME, LoadSpec, Names, Versioning
-from tidemark.operators.versions import WriteTime, find_versions, write_time
-from tidemark.sources.scratch import materialize
+from tidemark.operators.versions import IS_REVISED, WriteTime, find_versions, write_time
 from tidemark.sources.target import require_same_columns
 
 
@@ -49,7 +48,8 @@ def build_history(
     """The history that loading every batch of ``source`` in order gives, from nothing.
 
     Args:
-        calendar: Every snapshot, if there are empty ones that ``source`` cannot show.
+        calendar: Every snapshot, if there are empty ones that ``source`` cannot show. Those that
+            it flags in ``is_partial`` bring their inserts and changes, but delete nothing.
         overwritten: Type 1 columns, which hold the key's latest value in all its versions.
     """
     prepared = spec.prepare(source)
@@ -65,6 +65,13 @@ def build_history(
 
 
 def catch_up(
+    stored: DataFrame | None, source: DataFrame, spec: LoadSpec, versioning: Versioning, **options
+) -> DataFrame:
+    """``stored`` with the result of :func:`pending_changes`, which takes the ``options``."""
+    return pending_changes(stored, source, spec, versioning, **options).applied_to(stored)
+
+
+def pending_changes(
     stored: DataFrame | None,
     source: DataFrame,
     spec: LoadSpec,
@@ -72,39 +79,52 @@ def catch_up(
     *,
     written_at: WriteTime | None = None,
     calendar: DataFrame | None = None,
-) -> DataFrame:
-    """Apply every batch of ``source``, all of them later than those loaded, to a history.
-
-    Changes are found on keys and hashes alone and written to a scratch table. Only then are they
-    joined to the full rows, which therefore pass through no window, and through no shuffle if the
-    changes are few. Superseded versions stay as they are, and may be left out of ``stored``.
+    census: KeyCensus | None = None,
+) -> Changes:
+    """What every batch of ``source``, all of them later than those loaded, does to a history.
+
+    Changes are found on keys and hashes alone. The full rows pass through no window, and through
+    no shuffle if the changes are few. Superseded versions stay as they are, and may be left out of
+    ``stored``. With a ``census`` of the source's keys, other stored keys are shuffled only if their
+    absence means deletion.
     """
-    prepared = spec.prepare(source)
+    prepared, is_snapshot = spec.prepare(source), versioning.deletes is not None
     keys, metadata = spec.key_columns, _metadata_columns(spec)
-    deciding = list(dict.fromkeys([*keys, *spec.change_columns]))
+    calendar = _calendar(source, spec) if calendar is None else calendar
 
     current, in_play = None, _can_change(spec)
     if stored is not None:
         require_same_columns(stored.schema, open_versions(source, spec, versioning).schema)
-        current = stored.where(in_play).select(*deciding, *metadata)
-    calendar = _calendar(source, spec) if calendar is None else calendar
-    rows = candidates(prepared, spec, keep_unhashed=versioning.deletes is not None)
-    seen = sightings(rows.select(*deciding, TIME, LINE), spec, current)
-    versions = find_versions(seen, spec, versioning, written_at or now(), calendar, current)
-    is_new = F.col(TIME).isNotNull()
-    changes = materialize(versions.where(is_new | ~is_live()).select(*keys, TIME, LINE, *metadata))
-
-    starting_rows = rows.join(changes.drop(*keys), [TIME, LINE])
-    added = starting_rows.dropDuplicates([TIME, LINE]).select(*_history_columns(prepared, spec))
-    if stored is None:
-        return added
-    endings = changes.where(~is_new).select(*keys, F.struct(*metadata).alias("_ending"))
-    revised = {name: F.coalesce(F.col("_ending")[name], name) for name in metadata}
-    updated = stored.where(in_play).join(endings, keys, "left").withColumns(revised)
-    return union_all([added, updated.drop("_ending"), stored.where(~in_play)])
+        current = stored.where(in_play).select(*spec.deciding_columns, *metadata).drop(IS_CURRENT)
+        if census and not is_snapshot:
+            current = current.where(census.may_include_row())
+
+    def new_and_ended(seen: DataFrame) -> DataFrame:
+        versions = find_versions(seen, spec, versioning, written_at or now(), calendar, current)
+        return versions.where(F.col(IS_REVISED) | F.col(TIME).isNotNull())
+
+    options = {"stored": current, "census": census, "keep_unhashed": is_snapshot}
+    found = screen(prepared, spec, new_and_ended, metadata, **options)
+    ended = found.decisions.where(F.col(TIME).isNull())
+    endings = ended.select(*keys, F.struct(*metadata).alias("_ending"))
+
+    def revise(some: DataFrame) -> DataFrame:
+        revised = {name: F.coalesce(F.col("_ending")[name], name) for name in metadata}
+        updated = some.where(in_play).join(endings, keys, "left").withColumns(revised)
+        return updated.drop("_ending").unionByName(some.where(~in_play))
+
+    added = found.chosen.select(*_history_columns(prepared, spec))
+    return Changes(added, None if stored is None else endings, revise, found.rejected)
 
 
 def merge_batch(
+    stored: DataFrame | None, batch: DataFrame, spec: LoadSpec, versioning: Versioning, **options
+) -> DataFrame:
+    """``stored`` with the result of :func:`batch_changes`, which takes the ``options``."""
+    return batch_changes(stored, batch, spec, versioning, **options).applied_to(stored)
+
+
+def batch_changes(
     stored: DataFrame | None,
     batch: DataFrame,
     spec: LoadSpec,
@@ -112,8 +132,8 @@ def merge_batch(
     *,
     batch_time: Moment | None = None,
     written_at: WriteTime | None = None,
-) -> DataFrame:
-    """Merge one batch into a history with the null handling of SQL's ``MERGE``.
+) -> Changes:
+    """What merging one batch does to a history, with the null handling of SQL's ``MERGE``.
 
     Unlike :func:`catch_up` this rejects nothing: a new key is inserted whatever its hash, a line
     with a null key is inserted on every load, and a null hash on either side is no change.
@@ -123,10 +143,11 @@ def merge_batch(
     lines = one_per_key(spec.prepare(batch), spec.key_columns, spec.rank())
     incoming = _opened(lines, spec, versioning, written_at)
     if stored is None:
-        return incoming
+        return Changes(incoming)
 
     marker, in_play = spec.change_marker(incoming), _can_change(spec)
-    pairs = match_batch(stored.where(in_play), incoming, spec.key_columns, marker)
+    deletes = versioning.deletes
+    pairs = match_batch(stored.where(in_play), incoming, spec.key_columns, marker, bool(deletes))
     old, new = F.col("old"), F.col("new")
     is_open = old[VALID_TO] == OPEN_END
     retired = old.withField(IS_CURRENT, F.lit(0))
@@ -134,7 +155,7 @@ def merge_batch(
 
     outcome = F.when(old.isNull(), F.array(new))
     outcome = outcome.when(is_open & F.col("changed"), F.array(superseded, new))
-    if deletes := versioning.deletes:
+    if deletes:
         if batch_time is None:
             raise ValueError("deleting requires batch_time")
         dtype = spec.time_type(batch)
@@ -149,8 +170,7 @@ def merge_batch(
         outcome = outcome.when(missing, F.array(deleted))
         if deletes.on_return == "reopen":
             outcome = outcome.when(~is_open & new.isNotNull(), F.array(retired, new))
-    merged = pairs.select(F.inline(outcome.otherwise(F.array(old))))
-    return merged.unionByName(stored.where(~in_play))
+    return replacements(pairs, outcome, spec.key_columns, in_play)
 
 
 def _can_change(spec: LoadSpec) -> Column:

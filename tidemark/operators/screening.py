@@ -6,24 +6,36 @@ a hash still shows that its key is present; ``keep_unhashed`` accepts such rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tidemark.functions.keys import row_hash
 from tidemark.operators.rows import all_present, latest_per, union_all
-from tidemark.operators.skew import salted_join, thin_hot_keys
+from tidemark.operators.skew import KeyCensus, salted_join, take_census, thin_hot_keys
 from tidemark.operators.spec import LINE, TIME, LoadSpec
 from tidemark.sources.scratch import materialize
 
 SEEN_AGAIN = "_seen_again"
 REPEATS = "_repeats"
+_CONTESTED = "_contested"
+_CHOSEN = "chosen"
 
 
 class RepeatedKeyError(ValueError):
     """There are several rows for one key, and nothing says which of them counts."""
 
 
+class Screened(NamedTuple):
+    """What :func:`screen` found: the narrow ``decisions``, and the full rows chosen and rejected."""
+
+    decisions: DataFrame
+    chosen: DataFrame
+    rejected: DataFrame
+
+
 def accepted_rows(rows: DataFrame, spec: LoadSpec, keep_unhashed: bool = False) -> DataFrame:
     """At most one row per key and batch: the highest line among those with a key and a hash."""
     usable = rows.where(_is_usable(rows, spec, keep_unhashed))
@@ -49,7 +61,11 @@ def sightings(rows: DataFrame, spec: LoadSpec, stored: DataFrame | None = None)
     previous = F.lag(batch).over(by_line)
     is_repeat = (previous < batch) & marker.eqNullSafe(F.lag(marker).over(by_line))
     placed = events.withColumns(
-        {SEEN_AGAIN: F.lead(batch).over(by_line), REPEATS: F.when(is_repeat, previous)}
+        {
+            SEEN_AGAIN: F.lead(batch).over(by_line),
+            REPEATS: F.when(is_repeat, previous),
+            _CONTESTED: previous == batch,
+        }
     )
     return placed.where(F.coalesce(F.col(SEEN_AGAIN) > batch, F.lit(True)))
 
@@ -68,32 +84,58 @@ def rejected_lines(rows: DataFrame, spec: LoadSpec, keep_unhashed: bool = False)
     """One row for each line that :func:`accepted_rows` drops or thins out.
 
     The struct ``line`` holds its columns. ``reason`` is the first that applies of ``null_key``,
-    ``null_time``, ``null_hash``, ``outranked`` and ``copy``. ``rejected_rows`` counts the dropped
-    rows, so that accepted and rejected rows add up to the input. Only the keys that repeat within
-    a batch are joined back to the full rows.
+    ``null_time``, ``null_line_id``, ``null_hash``, ``outranked`` and ``copy``. ``rejected_rows``
+    counts the dropped rows, so that accepted and rejected rows add up to the input. Only the keys
+    that repeat within a batch are joined back to the full rows.
     """
-    usable = _is_usable(rows, spec, keep_unhashed)
-    contested = materialize(_repeated_keys(rows.where(usable), spec))
-    reason = (
-        F.when(~all_present(spec.key_columns), "null_key")
-        .when(F.col(TIME).isNull(), "null_time")
-        .when(~usable, "null_hash")
-        .when(spec.rank() < F.col("_best"), "outranked")
-        .when(F.col("_best").isNotNull(), "copy")
-    )
-    batched = rows.withColumn("_batch", spec.batch())
-    suspects = (
-        salted_join(batched, contested, [*spec.key_columns, "_batch"], "left")
-        .withColumn("_reason", reason)
-        .where(F.col("_reason").isNotNull())
+    contested = materialize(_repeated_keys(rows.where(_is_usable(rows, spec, keep_unhashed)), spec))
+    marks = contested.withColumn("_decision", F.lit(None).cast("int"))
+    return _rejections(_judged_lines(rows, spec, keep_unhashed, marks))
+
+
+def set_aside(rows: DataFrame, reason: str) -> DataFrame:
+    """All of ``rows`` in the form of :func:`rejected_lines`."""
+    marks = {"_reason": F.lit(reason), "_decision": F.lit(None).cast("int")}
+    return _rejections(_by_line(rows.withColumns(marks), rows, []))
+
+
+def screen(
+    rows: DataFrame,
+    spec: LoadSpec,
+    decide: Callable[[DataFrame], DataFrame],
+    decided: Sequence[str],
+    *,
+    stored: DataFrame | None = None,
+    census: KeyCensus | None = None,
+    keep_unhashed: bool = False,
+) -> Screened:
+    """Choose the rows that a load stores, and find its :func:`rejected_lines`, in two passes.
+
+    The first sorts only keys and change markers: ``decide`` gets their :func:`sightings`, and
+    returns those that matter with the columns ``decided``. The second joins these decisions, and
+    the keys that repeat within a batch, back to the full rows.
+    """
+    keys = spec.key_columns
+    census = census or take_census(rows, keys)[0]
+    narrow = [*spec.deciding_columns, TIME, LINE]
+    usable = rows.where(_is_usable(rows, spec, keep_unhashed)).select(*narrow)
+    seen = sightings(thin_hot_keys(usable, keys, spec.batch(), [TIME, LINE], census), spec, stored)
+    hot = census.hot_keys()
+    is_contested = F.col(_CONTESTED) | (hot.include_row() if hot else F.lit(False))
+    # Both sides keep every column that was shuffled, so Spark serves them from one shuffle.
+    contested = seen.where(is_contested).drop(SEEN_AGAIN, REPEATS, _CONTESTED)
+    decisions = decide(seen).select(*narrow, F.struct(*decided).alias("_decision"))
+    both = materialize(union_all([decisions, contested]))
+
+    placed = both.where(F.col(TIME).isNotNull())
+    marks = placed.select(
+        *keys, spec.batch().alias("_batch"), spec.rank().alias("_best"), "_decision"
     )
-    line = F.struct(*rows.drop(TIME, LINE).columns)
-    dropped = F.count("*") - (F.col("_reason") == "copy").cast("int")
-    return (
-        suspects.groupBy(TIME, LINE, "_reason")
-        .agg(F.first(line).alias("line"), dropped.alias("rejected_rows"))
-        .where(F.col("rejected_rows") > 0)
-        .select("line", F.col("_reason").alias("reason"), "rejected_rows")
+    lines = materialize(_judged_lines(rows, spec, keep_unhashed, marks, census))
+    return Screened(
+        both.where(F.col("_decision").isNotNull()).select(*keys, TIME, "_decision.*"),
+        lines.where(F.col("_reason") == _CHOSEN).select("_row.*", TIME, LINE, "_decision.*"),
+        _rejections(lines),
     )
 
 
@@ -105,10 +147,58 @@ def refuse_repeated_keys(rows: DataFrame, keys: Sequence[str]) -> None:
 
 
 def _is_usable(rows: DataFrame, spec: LoadSpec, keep_unhashed: bool) -> Column:
-    is_placed = all_present([*spec.key_columns, TIME])
+    is_placed = all_present([*spec.key_columns, TIME] + [LINE] * bool(spec.line_id))
     return is_placed if keep_unhashed else is_placed & spec.change_marker(rows).isNotNull()
 
 
+def _judged_lines(
+    rows: DataFrame,
+    spec: LoadSpec,
+    keep_unhashed: bool,
+    marks: DataFrame,
+    census: KeyCensus | None = None,
+) -> DataFrame:
+    """The lines that are unusable, or whose key and batch ``marks`` has, each with a ``_reason``.
+
+    A mark names the ``_best`` rank, and has a ``_decision`` unless it only reports a contest.
+    """
+    reason = (
+        F.when(~all_present(spec.key_columns), "null_key")
+        .when(F.col(TIME).isNull(), "null_time")
+        .when(F.col(LINE).isNull(), "null_line_id")
+        .when(~_is_usable(rows, spec, keep_unhashed), "null_hash")
+        .when(F.col("_decision").isNotNull(), F.when(spec.rank() == F.col("_best"), _CHOSEN))
+        .when(spec.rank() < F.col("_best"), "outranked")
+        .when(F.col("_best").isNotNull(), "copy")
+    )
+    batched = rows.withColumn("_batch", spec.batch())
+    marked = salted_join(batched, marks, [*spec.key_columns, "_batch"], "left", census)
+    judged = marked.withColumn("_reason", reason).where(F.col("_reason").isNotNull())
+    return _by_line(judged, rows, [*spec.key_columns, "_batch"])
+
+
+def _by_line(judged: DataFrame, rows: DataFrame, placed_by: Sequence[str]) -> DataFrame:
+    """One ``_row`` for each line and reason. Lines without an id are told apart by their content."""
+    columns = rows.drop(TIME, LINE).columns
+    content = F.when(F.col(LINE).isNull(), row_hash(rows, columns))
+    return (
+        judged.groupBy(*placed_by, TIME, LINE, content, "_reason")
+        .agg(
+            F.first(F.struct(*columns)).alias("_row"),
+            F.first("_decision").alias("_decision"),
+            F.count("*").alias("_copies"),
+        )
+        .select(TIME, LINE, "_reason", "_row", "_decision", "_copies")
+    )
+
+
+def _rejections(lines: DataFrame) -> DataFrame:
+    reason = F.col("_reason")
+    dropped = F.col("_copies") - (reason == "copy").cast("int")
+    rejected = lines.where((reason != _CHOSEN) & (dropped > 0))
+    return rejected.select("_row", reason, dropped).toDF("line", "reason", "rejected_rows")
+
+
 def _repeated_keys(rows: DataFrame, spec: LoadSpec) -> DataFrame:
     groups = rows.groupBy(*spec.key_columns, spec.batch().alias("_batch"))
     sizes = groups.agg(F.count("*").alias("_rows"), F.max(spec.rank()).alias("_best"))

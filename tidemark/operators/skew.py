@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -39,33 +40,76 @@ class HotKeys:
         return F.when(self.include_row(), F.expr(f"map({entries})")[self.bucket]).otherwise(1)
 
 
+@dataclass(frozen=True)
+class KeyCensus:
+    """The keys of a table, summarised in a fixed number of hash buckets.
+
+    Attributes:
+        key_hash: The hash of a row's key.
+        sizes: The rows of each bucket.
+        marks: For each bucket, 64 bits of which every key sets one.
+    """
+
+    key_hash: Column
+    sizes: Mapping[int, int]
+    marks: Mapping[int, int]
+
+    def hot_keys(self, threshold: int = HOT_KEY_ROWS) -> HotKeys | None:
+        """The keys with over ``threshold`` rows and twice an average bucket's; None if none."""
+        limit = max(threshold, 2 * sum(self.sizes.values()) / KEY_BUCKETS)
+        tasks = {n: math.ceil(size / limit) for n, size in self.sizes.items() if size > limit}
+        return HotKeys(_bucket(self.key_hash), tasks) if tasks else None
+
+    def may_include_row(self) -> Column:
+        """True for every counted key, and for few others while there are under a million."""
+        marks = json.dumps([self.marks.get(bucket, 0) for bucket in range(KEY_BUCKETS)])
+        bits = F.from_json(F.lit(marks), "array<bigint>")[_bucket(self.key_hash)]
+        return bits.bitwiseAND(_mark(self.key_hash)) != 0
+
+
+def take_census(
+    rows: DataFrame, keys: Sequence[str], listed: str | None = None, limit: int = 0
+) -> tuple[KeyCensus, list]:
+    """The census of ``keys`` and, from the same pass, the ``limit`` least values of ``listed``.
+
+    This reads only those columns, and shuffles next to nothing.
+    """
+    key_hash = F.hash(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    value = F.col(listed) if listed else F.lit(None).cast("int")
+    marked = rows.select(_bucket(key_hash), value, _mark(key_hash)).toDF("bucket", "value", "mark")
+    totals = F.count("*"), F.bit_or("mark")
+    if listed:
+        each = marked.groupingSets([["bucket"], ["value"]], "bucket", "value").agg(*totals)
+        counted = each.orderBy("value").limit(KEY_BUCKETS + 1 + limit)
+    else:
+        counted = marked.groupBy("bucket", "value").agg(*totals)
+    found = counted.toArrow()
+    by_bucket = found.filter(found["bucket"].is_valid()).drop_columns("value")
+    buckets, sizes, marks = (column.to_numpy().tolist() for column in by_bucket.columns)
+    census = KeyCensus(key_hash, dict(zip(buckets, sizes)), dict(zip(buckets, marks)))
+    return census, found["value"].drop_null().to_pylist()[:limit]
+
+
 def find_hot_keys(
     rows: DataFrame, keys: Sequence[str], threshold: int = HOT_KEY_ROWS
 ) -> HotKeys | None:
-    """The hot keys of ``rows``; None if there are none.
-
-    Rows are counted in a fixed number of hash buckets, which reads only the key columns and
-    shuffles next to nothing. A key that is not hot has at most ``threshold`` rows, or twice an
-    average bucket's.
-    """
-    typed = [F.col(key).cast(rows.schema[key].dataType) for key in keys]
-    bucket = F.pmod(F.hash(*typed), F.lit(KEY_BUCKETS))
-    counts = rows.groupBy(bucket).count().toArrow()
-    sizes = dict(zip(*[column.to_pylist() for column in counts.columns]))
-    limit = max(threshold, 2 * sum(sizes.values()) / KEY_BUCKETS)
-    tasks = {number: math.ceil(size / limit) for number, size in sizes.items() if size > limit}
-    return HotKeys(bucket, tasks) if tasks else None
+    """The hot keys of ``rows``; None if there are none."""
+    return take_census(rows, keys)[0].hot_keys(threshold)
 
 
 def thin_hot_keys(
-    rows: DataFrame, keys: Sequence[str], step: str | Column, order: Sequence[str | Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    step: str | Column,
+    order: Sequence[str | Column],
+    census: KeyCensus | None = None,
 ) -> DataFrame:
     """Make ``rows`` safe for a window by ``keys`` that only wants the latest row of each ``step``.
 
     Hot keys are reduced to those rows beforehand, across many tasks. All other keys are left for
-    the window itself to reduce, which saves them a shuffle.
+    the window itself to reduce, which saves them a shuffle. A ``census`` saves counting them.
     """
-    hot = find_hot_keys(rows, keys)
+    hot = census.hot_keys() if census else find_hot_keys(rows, keys)
     if hot is None:
         return rows
     is_hot = hot.include_row()
@@ -77,16 +121,21 @@ def salted_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    key_source: DataFrame | None = None,
+    key_source: DataFrame | KeyCensus | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, keys, how)`` with the hot keys of ``rows`` spread over many tasks.
 
     This is for inner and left joins on keys of the same types. Adaptive execution judges skew by
     compressed bytes, and so overlooks a mass of copies. Hot keys are looked for in
-    ``key_source``, if ``rows`` would be costly to compute twice.
+    ``key_source``, if ``rows`` would be costly to compute twice; it may be a census of some of the
+    keys.
     """
-    counted = rows if key_source is None else key_source
-    hot = None if _will_be_broadcast(lookup) else find_hot_keys(counted, keys)
+    if _will_be_broadcast(lookup):
+        hot = None
+    elif isinstance(key_source, KeyCensus):
+        hot = key_source.hot_keys()
+    else:
+        hot = find_hot_keys(rows if key_source is None else key_source, keys)
     if hot is None:
         joined = rows.join(lookup, list(keys), how)
     else:
@@ -130,6 +179,14 @@ def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -
     return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
 
 
+def _bucket(key_hash: Column) -> Column:
+    return F.pmod(key_hash, F.lit(KEY_BUCKETS))
+
+
+def _mark(key_hash: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftrightunsigned(key_hash, 26))
+
+
 def _salt(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A number that varies within a key and, unlike a random one, is the same if a task is retried.
 

@@ -108,6 +108,11 @@ class LoadSpec:
         """The columns that tell a change, under their target names."""
         return self.projection.renamed(self.tracked or self.hash_column)
 
+    @property
+    def deciding_columns(self) -> list[str]:
+        """The key and the change columns, which are all that it takes to find the changes."""
+        return list(dict.fromkeys([*self.key_columns, *self.change_columns]))
+
     def change_marker(self, rows: DataFrame) -> Column:
         """The value that differs between two versions of a key; null if it is unknown."""
         if self.tracked:

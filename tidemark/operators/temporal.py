@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.times import date_rounded_up
 from tidemark.operators.rows import all_present, union_all
-from tidemark.operators.skew import find_hot_keys, salted_join, spread_join
+from tidemark.operators.skew import find_hot_keys, salted_join
+from tidemark.sources.scratch import materialize
 
 # Slicing takes several more shuffles, so it is kept for keys that would really hold up a task.
 SLICED_KEY_ROWS = 50_000
@@ -71,6 +72,7 @@ def _resolve_by_slice(
     events: DataFrame, marks: DataFrame, keys: Sequence[str], time: str
 ) -> DataFrame:
     """Resolve each distinct instant within its ten minutes, then carry versions across slices."""
+    events = materialize(events)
     ten_minutes = F.substring(F.col(time).cast("string"), 1, len("yyyy-MM-dd HH:m"))
     instants = (
         union_all([events.select(*keys, time), marks])
@@ -89,8 +91,11 @@ def _resolve_by_slice(
     timeline = union_all([instants.withColumn("_is_instant", F.lit(True)), carried])
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(time)
     resolved = timeline.withColumn("_version", F.max("_version").over(in_slice))
-    lookup = resolved.where("_is_instant").select(*keys, time, "_version")
-    return spread_join(events, lookup, [*keys, time], "left")
+    lookup = materialize(resolved.where("_is_instant").select(*keys, time, "_version"))
+    # Masses of events can share one instant, such as the open end, or have no key at all.
+    is_placed = all_present([*keys, time])
+    found = salted_join(events.where(is_placed), lookup, [*keys, time], "left")
+    return union_all([found, events.where(~is_placed)])
 
 
 def overlap_join(

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.metadata import IS_CURRENT, VALID_FROM, VALID_TO, WRITTEN_AT
 from tidemark.functions.times import OPEN_END, Moment, moment, timestamp_type
-from tidemark.operators.batches import BATCH, with_neighbours
+from tidemark.operators.batches import BATCH, IS_PARTIAL, with_neighbours
 from tidemark.operators.rows import union_all
 from tidemark.operators.screening import REPEATS, SEEN_AGAIN, in_time_order
 from tidemark.operators.skew import broadcast_if_small
 from tidemark.operators.spec import TIME, LoadSpec, Versioning
 
 MISSED = "_missed"
+IS_REVISED = "_is_revised"
 
 # When rows count as written: a fixed time, or a function of the batch time.
 WriteTime = Moment | Callable[[Column], Column]
@@ -41,15 +42,18 @@ def changes_only(seen: DataFrame, spec: LoadSpec) -> DataFrame:
 
 
 def snapshot_steps(calendar: DataFrame) -> DataFrame:
-    """Each snapshot with its neighbours, and a null one before the first for stored rows."""
-    before_all = calendar.sparkSession.range(0, 1, 1, 1).select(F.lit(None))
-    ordered = with_neighbours(calendar.select(BATCH).union(before_all))
-    steps = ordered.select(BATCH, "previous_batch", "next_batch")
+    """Each snapshot with the one before and the next whole one, and a null one for stored rows."""
+    is_partial = F.col(IS_PARTIAL) if IS_PARTIAL in calendar.columns else F.lit(False)
+    whole = F.when(~is_partial.eqNullSafe(True), F.col(BATCH)).alias("whole")
+    before_all = calendar.sparkSession.range(0, 1, 1, 1).select(F.lit(None), F.lit(None))
+    ordered = with_neighbours(calendar.select(BATCH, whole).union(before_all))
+    next_whole = F.expr(f"lead(whole) IGNORE NULLS OVER (ORDER BY {BATCH})")
+    steps = ordered.select(BATCH, "previous_batch", next_whole)
     return broadcast_if_small(steps.toDF("_snapshot", "_previous", "_next"))
 
 
 def with_absences(seen: DataFrame, spec: LoadSpec, steps: DataFrame) -> DataFrame:
-    """Add ``MISSED``: the snapshot after a sighting, if that snapshot lacks the key.
+    """Add ``MISSED``: the next whole snapshot after a sighting, if that snapshot lacks the key.
 
     It follows from when the key is seen again, so keys are never paired with all snapshots.
     Sightings that repeat the snapshot before and are not missed in the next one are dropped.
@@ -73,7 +77,7 @@ def find_versions(
     Args:
         calendar: All the snapshots being applied; it is read for deletions only.
         current: The stored versions among ``seen``. They come back with their metadata brought
-            up to date.
+            up to date, and with ``IS_REVISED`` if that has changed.
     """
     dtype = timestamp_type(seen, TIME)
     unknown = [name for name in (WRITTEN_AT, VALID_FROM, VALID_TO) if name not in seen.columns]
@@ -112,6 +116,7 @@ def find_versions(
         VALID_FROM: F.coalesce(versioning.start(F.col(TIME), dtype), VALID_FROM),
         VALID_TO: F.coalesce(valid_to, superseded_at, moment(OPEN_END, dtype)),
         IS_CURRENT: successor.isNull().cast("int"),
+        IS_REVISED: successor.isNotNull() | (valid_to.isNotNull() & ~_was_deleted()),
     }
     return versions.withColumns(metadata)
 

@@ -14,9 +14,9 @@ from pyspark.sql.types import StructType
 
 from tidemark.functions.times import execution_date, moment, on_days
 from tidemark.operators.changes import side_by_side
-from tidemark.plans.run_log import GOLD_STAGE, RunLog, table_name
+from tidemark.plans.run_log import RunLog, table_name
 from tidemark.sources.readers import is_missing_table
-from tidemark.sources.scratch import materialize
+from tidemark.sources.scratch import materialize, temporary_steps
 from tidemark.sources.target import Target, Write
 
 logger = logging.getLogger(__name__)
@@ -89,7 +89,7 @@ def backfill(
     try:
         for offset in range(0, len(missing), days_per_pass):
             dates = missing[offset : offset + days_per_pass]
-            with log.stage(GOLD_STAGE, model.name, dates):
+            with log.stage(model.name, dates), temporary_steps(spark):
                 rows = _rows_for(model, dates[0], dates[-1])
                 target.commit(rows=Write(rows, model.date_column, replaces=dates))
                 checkpoint.advance(dates[-1])
@@ -136,7 +136,7 @@ def rebuild(
     """Replace the whole table at ``path``. A failure is logged and leaves the old table."""
     target = Target(spark, path)
     log = log or RunLog.beside(spark, target.path)
-    with log.stage(GOLD_STAGE, table_name(path), [exec_date]):
+    with log.stage(table_name(path), [exec_date]), temporary_steps(spark):
         target.commit(rows=Write(build()))
     return target
 

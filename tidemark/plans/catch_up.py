@@ -13,30 +13,37 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.metadata import ROW_HASH, is_current, is_last_move
+from tidemark.functions.keys import comparable
+from tidemark.functions.metadata import IS_LAST_MOVE, ROW_HASH, is_current, is_last_move
 from tidemark.functions.times import LOCAL_TIME, Moment, execution_date, moment, now
 from tidemark.operators import scd1
 from tidemark.operators.batches import BATCH, high_water_mark, time_value
 from tidemark.operators.checks import several_last_moves
 from tidemark.operators.repair import find_revisions
+from tidemark.operators.rows import union_all
 from tidemark.operators.screening import (
     RepeatedKeyError,
     accepted_rows,
+    one_per_key,
     refuse_repeated_keys,
     rejected_lines,
 )
+from tidemark.operators.skew import KeyCensus, take_census
 from tidemark.operators.spec import LINE, TIME, LoadSpec, Names, as_names
-from tidemark.plans.loads import Delivery, Load, Type2
-from tidemark.plans.run_log import GOLD_STAGE, RUNNING, SILVER_STAGE, RunLog, table_name
-from tidemark.session import concurrently
-from tidemark.sources.target import Target, Write, append
+from tidemark.plans.loads import BUCKETS, Delivery, Load, Type2, by_key, write_changes
+from tidemark.plans.run_log import RUNNING, RunLog, table_name
+from tidemark.sources.scratch import temporary_steps
+from tidemark.sources.target import Target, Write
 
 logger = logging.getLogger(__name__)
 
-QUARANTINE = "quarantine"
 BATCHES_PER_PASS = 1000
 
 
+class EarlierBatchError(ValueError):
+    """A batch was asked for while an earlier one has not been loaded."""
+
+
 def catch_up(
     source: DataFrame,
     path: str,
@@ -72,14 +79,14 @@ def catch_up(
     target.create(load.shape(source).schema, load.layout)
     log = log or RunLog.beside(target.spark, target.path)
     run = _CatchUp(source, target, load, written_at or now(), strict, log)
-    calendar = _all_batches(source, load.spec, expected)
 
-    while batches := _next_batches(calendar, target.progress, through, batches_per_pass):
-        log.record(SILVER_STAGE, RUNNING, batches[:1])
-        run.load_until_failure(batches)
+    while True:
+        census, batches = _survey(source, load, expected, target.progress, through, batches_per_pass)
+        if batches:
+            log.record(table_name(path), RUNNING, batches[:1])
+            run.load_until_failure(batches, census)
         if len(batches) < batches_per_pass:
-            break
-    return target
+            return target
 
 
 def load_in_full(source: DataFrame, path: str, load: Load, **options: Any) -> Target:
@@ -120,10 +127,15 @@ def load_batch(
     load: Load,
     batch: Moment,
     *,
+    skip_earlier: bool = False,
     written_at: Moment | None = None,
     log: RunLog | None = None,
 ) -> Target:
-    """Merge the one batch (or, for loads by day, the day) named by ``batch``, even as a replay."""
+    """Merge the one batch (or, for loads by day, the day) named by ``batch``, even as a replay.
+
+    Progress moves to that batch, so no catch-up would load an earlier one afterwards. If one is
+    pending, :class:`EarlierBatchError` is raised, unless it is meant to be skipped.
+    """
     if not batch:
         raise ValueError("the batch to load is required")
     spark, spec = source.sparkSession, load.spec
@@ -131,12 +143,16 @@ def load_batch(
     batches = [_batch_named(spark, batch, spec.batch_type(source))]
     rows = source.where(spec.source_batch(source) == moment(batch, spec.batch_type(source)))
     log = log or RunLog.beside(spark, target.path)
-    with log.stage(SILVER_STAGE, table_name(path), batches):
+    with log.stage(table_name(path), batches), temporary_steps(spark):
+        if not skip_earlier and str(batches[0]) > (target.progress or ""):
+            pending = _pending(_all_batches(source, spec, None), target.progress, batch)
+            if (first := time_value(pending, F.min(BATCH))) not in (None, batches[0]):
+                raise EarlierBatchError(f"the batch of {first} would never be loaded")
         target.create(load.shape(source).schema, load.layout)
         if load.keyed and spec.line_id is None:
             refuse_repeated_keys(spec.prepare(rows), spec.key_columns)
-        write = load.merge(target, Delivery(rows, batches, written_at or now()))
-        target.commit(batches[0], rows=write)
+        writes = load.merge(target, Delivery(rows, batches, written_at or now()))
+        target.commit(batches[0], **writes)
     return target
 
 
@@ -147,7 +163,8 @@ def screen_batches(source: DataFrame, path: str, spec: LoadSpec, *, strict: bool
         _refuse_repeats(prepared, spec)
     accepted = accepted_rows(prepared, spec).drop(TIME, LINE)
     target = Target(source.sparkSession, path)
-    target.commit(rows=Write(accepted), quarantine=Write(rejected_lines(prepared, spec)))
+    with temporary_steps(target.spark):
+        target.commit(rows=Write(accepted), quarantine=Write(rejected_lines(prepared, spec)))
     return target
 
 
@@ -160,33 +177,55 @@ def merge_latest(
     hash_column: str = ROW_HASH,
     written_at: Moment | None = None,
     time_type: str = LOCAL_TIME,
+    buckets: int = BUCKETS,
     log: RunLog | None = None,
 ) -> Target:
-    """Upsert the rows that ``source`` flags as latest into the table at ``path``.
+    """Upsert the rows that ``source`` flags as latest into the table at ``path``, without the flag.
 
-    Keys with several flagged lines are reported in the target's ``several_flagged`` table.
-    Without a ``line_id`` to choose among them, they are refused.
+    Of several flagged lines of a key the highest ``line_id`` counts, and the key is reported in the
+    target's ``several_flagged`` table. Without a ``line_id``, they are refused.
     """
-    keys = as_names(keys)
-    if not keys:
-        raise ValueError("this load requires keys")
-    target = Target(source.sparkSession, path)
-    flagged = source.where(is_last_move())
+    keys, target = _require_keys(keys), Target(source.sparkSession, path)
+    flagged, layout = source.where(is_last_move()), by_key(keys, buckets)
     log = log or RunLog.beside(target.spark, target.path)
-    with log.stage(GOLD_STAGE, table_name(path)):
+    with log.stage(table_name(path)), temporary_steps(target.spark):
         if line_id is None:
             refuse_repeated_keys(flagged, keys)
-        merged = scd1.upsert_latest(
+        latest = one_per_key(flagged, keys, F.col(line_id)) if line_id else flagged
+        changes = scd1.upsert_changes(
             target.stored(),
-            source,
+            latest.drop(IS_LAST_MOVE),
             keys,
-            line_id=line_id,
-            hash_column=hash_column,
+            F.col(hash_column),
             written_at=written_at,
             time_type=time_type,
         )
         lines = flagged.dropDuplicates([line_id]) if line_id else flagged
-        target.commit(rows=Write(merged), several_flagged=Write(several_last_moves(lines, keys)))
+        several = Write(several_last_moves(lines, keys))
+        target.commit(**write_changes(target, changes, layout), several_flagged=several)
+    return target
+
+
+def merge_values(
+    rows: DataFrame,
+    path: str,
+    keys: Names,
+    *,
+    written_at: Moment | None = None,
+    buckets: int = BUCKETS,
+    log: RunLog | None = None,
+) -> Target:
+    """Upsert ``rows`` into the table at ``path``, updating a key if any of its values differs.
+
+    Null equals only null. Rows get created and updated times, and a repeated key is refused.
+    """
+    keys, target = _require_keys(keys), Target(rows.sparkSession, path)
+    log = log or RunLog.beside(target.spark, target.path)
+    with log.stage(table_name(path)), temporary_steps(target.spark):
+        refuse_repeated_keys(rows, keys)
+        values = comparable(rows, rows.columns)
+        changes = scd1.upsert_changes(target.stored(), rows, keys, values, written_at=written_at)
+        target.commit(**write_changes(target, changes, by_key(keys, buckets)))
     return target
 
 
@@ -208,15 +247,17 @@ def repair_history(
     spec = load.spec
     progress = moment(target.progress, spec.batch_type(source))
     is_loaded = spec.source_batch(source) <= progress
-    revisions = find_revisions(
-        target.read(),
-        source.where(is_loaded),
-        late.where(is_loaded),
-        spec,
-        load.versioning,
-        written_at=written_at,
-        calendar=_all_batches(source, spec, expected).where(F.col(BATCH) <= progress).distinct(),
-    )
+    calendar = _all_batches(source, spec, expected).where(F.col(BATCH) <= progress).distinct()
+    with temporary_steps(target.spark):
+        revisions = find_revisions(
+            target.read(),
+            source.where(is_loaded),
+            late.where(is_loaded),
+            spec,
+            load.versioning,
+            written_at=written_at,
+            calendar=calendar,
+        )
     if not revisions.isEmpty():
         target.commit(rows=load.revise(target, revisions))
     return revisions
@@ -231,36 +272,37 @@ class _CatchUp:
     strict: bool
     log: RunLog
 
-    def load_until_failure(self, batches: Sequence[Moment]) -> None:
+    def load_until_failure(self, batches: Sequence[Moment], census: KeyCensus | None) -> None:
         node, started = table_name(self.target.path), time.monotonic()
         try:
-            self._commit(batches)
+            self._commit(batches, census)
         except Exception as error:
             if len(batches) == 1 or not _may_be_bad_data(error):
-                self.log.failure(SILVER_STAGE, node, batches[0], started, error)
+                self.log.failure(node, batches[0], started, error)
                 raise
             logger.warning("%s: %d batches failed together; splitting them", node, len(batches))
         else:
-            self.log.success(SILVER_STAGE, node, batches, started)
+            self.log.success(node, batches, started)
             return
         half = len(batches) // 2
-        self.load_until_failure(batches[:half])
-        self.load_until_failure(batches[half:])
+        self.load_until_failure(batches[:half], census)
+        self.load_until_failure(batches[half:], census)
 
-    def _commit(self, batches: Sequence[Moment]) -> None:
+    def _commit(self, batches: Sequence[Moment], census: KeyCensus | None) -> None:
         spec = self.load.spec
         first, last = (moment(b, spec.batch_type(self.source)) for b in (batches[0], batches[-1]))
         rows = self.source.where(spec.source_batch(self.source).between(first, last))
-        delivery = Delivery(rows, batches, self.written_at)
-        steps = {"rows": lambda: self.load.catch_up(self.target, delivery)}
-        if self.load.keyed:
-            prepared = spec.prepare(rows)
-            if self.strict or spec.line_id is None:
-                _refuse_repeats(prepared, spec)
-            unhashed = self.load.detects_deletions
-            steps[QUARANTINE] = lambda: append(rejected_lines(prepared, spec, unhashed))
-        writes = concurrently(self.target.spark, steps.values())
-        self.target.commit(batches[-1], **dict(zip(steps, writes)))
+        if self.load.keyed and (self.strict or spec.line_id is None):
+            _refuse_repeats(spec.prepare(rows), spec)
+        with temporary_steps(self.target.spark):
+            delivery = Delivery(rows, batches, self.written_at, census)
+            self.target.commit(batches[-1], **self.load.catch_up(self.target, delivery))
+
+
+def _require_keys(keys: Names) -> tuple[str, ...]:
+    if not as_names(keys):
+        raise ValueError("this load requires keys")
+    return as_names(keys)
 
 
 def _batch_named(spark: SparkSession, name: Moment | None, dtype: str) -> Moment | None:
@@ -275,14 +317,33 @@ def _all_batches(source: DataFrame, spec: LoadSpec, expected: DataFrame | None)
     return delivered.union(expected.select(F.col(BATCH).cast(spec.batch_type(source))))
 
 
-def _next_batches(
-    calendar: DataFrame, after: Moment | None, through: Moment | None, limit: int
-) -> list[Moment]:
-    batch, dtype = F.col(BATCH), calendar.schema[BATCH].dataType
-    pending = calendar.where(batch.isNotNull() if after is None else batch > moment(after, dtype))
-    if through is not None:
-        pending = pending.where(batch <= moment(through, dtype))
-    return pending.distinct().orderBy(BATCH).limit(limit).toArrow()[BATCH].to_pylist()
+def _pending(rows: DataFrame, after: Moment | None, through: Moment | None) -> DataFrame:
+    batch, dtype = F.col(BATCH), rows.schema[BATCH].dataType
+    pending = rows.where(batch.isNotNull() if after is None else batch > moment(after, dtype))
+    return pending if through is None else pending.where(batch <= moment(through, dtype))
+
+
+def _survey(
+    source: DataFrame,
+    load: Load,
+    expected: DataFrame | None,
+    after: Moment | None,
+    through: Moment | None,
+    limit: int,
+) -> tuple[KeyCensus | None, list[Moment]]:
+    """The census of the pending keys, and the next batches, from one narrow pass.
+
+    Computed keys are left to be counted with their batches, where a failure can be traced to one.
+    """
+    spec = load.spec
+    keys = spec.key_columns if load.keyed else []
+    if not keys or BATCH in keys or set(as_names(spec.keys)) & set(spec.projection.expressions):
+        pending = _pending(_all_batches(source, spec, expected), after, through)
+        return None, pending.distinct().orderBy(BATCH).limit(limit).toArrow()[BATCH].to_pylist()
+    listed = spec.prepare(source).select(*keys, spec.batch().alias(BATCH))
+    if expected is not None:
+        listed = union_all([listed, expected.select(F.col(BATCH).cast(spec.batch_type(source)))])
+    return take_census(_pending(listed, after, through), keys, BATCH, limit)
 
 
 def _refuse_repeats(prepared: DataFrame, spec: LoadSpec) -> None:

@@ -4,34 +4,80 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
-from tidemark.functions.metadata import IS_CURRENT, VALID_TO
+from tidemark.functions.metadata import IS_CURRENT, VALID_FROM, VALID_TO
 from tidemark.functions.times import Moment
 from tidemark.operators import keyless, scd1, scd2
 from tidemark.operators.batches import BATCH
+from tidemark.operators.matching import Changes
 from tidemark.operators.repair import apply_revisions, revised_versions
+from tidemark.operators.skew import KeyCensus, broadcast_if_small
 from tidemark.operators.spec import LINE, TIME, LoadSpec, Versioning
 from tidemark.sources.readers import small_table
-from tidemark.sources.target import Target, Write, append, require_partitioned_by_key
-
+from tidemark.sources.target import (
+    ROWS,
+    Target,
+    Write,
+    append,
+    clustered,
+    partitions_of,
+    require_partitioned_by_key,
+)
+
+QUARANTINE = "quarantine"
 CURRENT = "current"
 
-# Current rows are kept apart, because they are all that the next load has to read and rewrite.
-BY_FLAG = f"if({IS_CURRENT} = 1, '{CURRENT}', 'retired')"
-BY_END_MONTH = f"if({IS_CURRENT} = 1, '{CURRENT}', left(string(date({VALID_TO})), 7))"
+# Rows that can change are stored in this many parts by a hash of their key, and a load rewrites
+# only the parts in which one does change. A large table should have many more.
+BUCKETS = 8
+
+# What a load writes, by table.
+Writes = dict[str, Write]
+
+
+def by_key(keys: Sequence[str], buckets: int) -> str:
+    """A partition expression that spreads keys evenly."""
+    if buckets < 1:
+        raise ValueError("buckets must be at least 1")
+    return f"'{CURRENT}-' || pmod(hash({', '.join(f'`{key}`' for key in keys)}), {buckets})"
+
+
+def write_changes(
+    target: Target, changes: Changes, layout: str, key_layout: str | None = None
+) -> Writes:
+    """The writes that add the new rows, and rewrite just the partitions with a revised one.
+
+    ``key_layout`` gives the partition of a row that can be revised from its key alone, if
+    ``layout`` does not. Stored rows are copied without a shuffle.
+    """
+    revised = changes.revised_keys
+    touched = () if revised is None else partitions_of(revised, key_layout or layout)
+    in_place = replace(changes, added=clustered(changes.added, layout))
+    rows = in_place.applied_to(target.stored(ROWS, touched))
+    writes = {ROWS: Write(rows, layout, touched, rebalance=False)}
+    return writes if changes.rejected is None else writes | {QUARANTINE: append(changes.rejected)}
+
+
+def current_partitions(target: Target) -> list[str]:
+    """The partitions of a history that hold its current rows, which are all that a load needs."""
+    return [name for name in target.partitions() if name.startswith(CURRENT)]
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """The source ``rows`` of some consecutive ``batches``, and the time they count as written."""
+    """The source ``rows`` of some consecutive ``batches``, and the time they count as written.
+
+    ``census`` covers the keys of at least these rows, if they have been counted.
+    """
 
     rows: DataFrame
     batches: Sequence[Moment]
     written_at: Moment
+    census: KeyCensus | None = None
 
 
 @dataclass(frozen=True)
@@ -47,9 +93,9 @@ class Load(ABC):
             self.spec.require("keys")
 
     @property
+    @abstractmethod
     def layout(self) -> str | None:
         """The column or expression that the table is partitioned by."""
-        return BY_FLAG
 
     @property
     def detects_deletions(self) -> bool:
@@ -61,90 +107,91 @@ class Load(ABC):
         """A lazy table with the target's columns."""
 
     @abstractmethod
-    def catch_up(self, target: Target, delivery: Delivery) -> Write:
-        """The write that applies batches later than all those in ``target``."""
+    def catch_up(self, target: Target, delivery: Delivery) -> Writes:
+        """The writes that apply batches later than all those in ``target``."""
 
-    def merge(self, target: Target, delivery: Delivery) -> Write:
-        """The write that applies one batch, whether or not it was loaded before."""
+    def merge(self, target: Target, delivery: Delivery) -> Writes:
+        """The writes that apply one batch, whether or not it was loaded before."""
         return self.catch_up(target, delivery)
 
     def _current(self, target: Target) -> DataFrame | None:
-        return target.stored(partitions=[CURRENT])
-
-    def _replace_current(self, rows: DataFrame) -> Write:
-        return Write(rows, self.layout, replaces=[CURRENT], rebalance=False)
+        return target.stored(ROWS, current_partitions(target))
 
 
 @dataclass(frozen=True)
 class Type1(Load):
     """One row per key, overwritten on change.
 
-    With ``partition_by``, an expression over key columns, a load rewrites only the partitions
-    that it has rows for.
+    It is stored by ``partition_by``, an expression over key columns, or else in ``buckets``.
     """
 
     partition_by: str | None = None
+    buckets: int = BUCKETS
 
     keyed: ClassVar[bool] = True
 
     @property
-    def layout(self) -> str | None:
-        return self.partition_by
+    def layout(self) -> str:
+        return self.partition_by or by_key(self.spec.key_columns, self.buckets)
 
     def shape(self, source: DataFrame) -> DataFrame:
         rows = scd1.new_rows(source, self.spec)
         require_partitioned_by_key(rows.select(*self.spec.key_columns), self.partition_by)
         return rows
 
-    def catch_up(self, target: Target, delivery: Delivery) -> Write:
-        return target.rewrite(
-            lambda stored: scd1.catch_up(stored, delivery.rows, self.spec, delivery.written_at),
-            self.shape(delivery.rows),
-            self.partition_by,
+    def catch_up(self, target: Target, delivery: Delivery) -> Writes:
+        changes = scd1.pending_changes(
+            target.stored(), delivery.rows, self.spec, delivery.written_at, delivery.census
         )
+        return write_changes(target, changes, self.layout)
 
-    def merge(self, target: Target, delivery: Delivery) -> Write:
-        return target.rewrite(
-            lambda stored: scd1.merge_batch(stored, delivery.rows, self.spec, delivery.written_at),
-            self.shape(delivery.rows),
-            self.partition_by,
-        )
+    def merge(self, target: Target, delivery: Delivery) -> Writes:
+        changes = scd1.batch_changes(target.stored(), delivery.rows, self.spec, delivery.written_at)
+        return write_changes(target, changes, self.layout)
 
 
 @dataclass(frozen=True)
 class Type2(Load):
-    """One row per version of a key, with soft deletes if ``versioning`` asks for them."""
+    """One row per version of a key, with soft deletes if ``versioning`` asks for them.
+
+    Current versions are stored in ``buckets``, superseded ones by the month of their end.
+    """
 
     versioning: Versioning = Versioning()
+    buckets: int = BUCKETS
 
     keyed: ClassVar[bool] = True
 
     @property
     def layout(self) -> str:
-        return BY_END_MONTH
+        return f"if({IS_CURRENT} = 1, {self._by_key}, left(string(date({VALID_TO})), 7))"
 
     @property
     def detects_deletions(self) -> bool:
         return self.versioning.deletes is not None
 
+    @property
+    def _by_key(self) -> str:
+        return by_key(self.spec.key_columns, self.buckets)
+
     def shape(self, source: DataFrame) -> DataFrame:
         return scd2.open_versions(source, self.spec, self.versioning)
 
-    def catch_up(self, target: Target, delivery: Delivery) -> Write:
+    def catch_up(self, target: Target, delivery: Delivery) -> Writes:
         schema = f"{BATCH} {self.spec.batch_type(delivery.rows)}"
-        calendar = small_table(target.spark, [[batch] for batch in delivery.batches], schema)
-        history = scd2.catch_up(
+        changes = scd2.pending_changes(
             self._current(target),
             delivery.rows,
             self.spec,
             self.versioning,
             written_at=delivery.written_at,
-            calendar=calendar,
+            calendar=small_table(target.spark, [[batch] for batch in delivery.batches], schema),
+            census=delivery.census,
         )
-        return self._replace_current(history)
+        return write_changes(target, changes, self.layout, self._by_key)
 
-    def merge(self, target: Target, delivery: Delivery) -> Write:
-        history = scd2.merge_batch(
+    def merge(self, target: Target, delivery: Delivery) -> Writes:
+        changes = scd2.batch_changes(
             self._current(target),
             delivery.rows,
             self.spec,
@@ -152,7 +199,7 @@ class Type2(Load):
             batch_time=delivery.batches[-1],
             written_at=delivery.written_at,
         )
-        return self._replace_current(history)
+        return write_changes(target, changes, self.layout, self._by_key)
 
     def revise(self, target: Target, revisions: DataFrame) -> Write:
         """The write that applies revisions to just the partitions that hold their versions."""
@@ -170,10 +217,14 @@ class SnapshotLog(Load):
 
     meta_prefix: str = keyless.META_PREFIX
 
+    @property
+    def layout(self) -> str:
+        return f"if({IS_CURRENT} = 1, '{CURRENT}', 'retired')"
+
     def shape(self, source: DataFrame) -> DataFrame:
         return keyless.log_snapshots(None, source, self.spec, meta_prefix=self.meta_prefix)
 
-    def catch_up(self, target: Target, delivery: Delivery) -> Write:
+    def catch_up(self, target: Target, delivery: Delivery) -> Writes:
         log = keyless.log_snapshots(
             self._current(target),
             delivery.rows,
@@ -182,7 +233,7 @@ class SnapshotLog(Load):
             written_at=delivery.written_at,
             meta_prefix=self.meta_prefix,
         )
-        return self._replace_current(log)
+        return {ROWS: Write(log, self.layout, replaces=[CURRENT], rebalance=False)}
 
 
 @dataclass(frozen=True)
@@ -198,25 +249,39 @@ class AppendOnly(Load):
     def shape(self, source: DataFrame) -> DataFrame:
         return keyless.ledger_rows(source, self.spec)
 
-    def catch_up(self, target: Target, delivery: Delivery) -> Write:
+    def catch_up(self, target: Target, delivery: Delivery) -> Writes:
         rows = keyless.ledger_rows(delivery.rows, self.spec, delivery.written_at)
-        return append(rows, self.partition_by)
+        return {ROWS: append(rows, self.partition_by)}
 
 
 @dataclass(frozen=True)
 class ContentHistory(Load):
-    """A keyless history in which content is identity and every sighting is a version."""
+    """A keyless history in which content is identity and every sighting is a version.
+
+    An identity that is no longer sighted stays current for ever. So current rows are stored by the
+    month of their start, and the months that a batch has no identity from are left alone.
+    """
 
     versioning: Versioning = Versioning(bounds="half_open")
     meta_prefix: str = keyless.META_PREFIX
 
+    @property
+    def layout(self) -> str:
+        month = f"left(string(date({VALID_FROM})), 7)"
+        return f"if({IS_CURRENT} = 1, '{CURRENT}-' || {month}, 'retired')"
+
     def shape(self, source: DataFrame) -> DataFrame:
         return self._sightings(source).drop(TIME, LINE)
 
-    def catch_up(self, target: Target, delivery: Delivery) -> Write:
+    def catch_up(self, target: Target, delivery: Delivery) -> Writes:
         sightings = self._sightings(delivery.rows, delivery.written_at)
-        history = keyless.supersede(self._current(target), sightings, self.spec, self.versioning)
-        return self._replace_current(history)
+        key, touched = self.spec.surrogate_key, ()
+        if (current := self._current(target)) is not None:
+            sighted = broadcast_if_small(sightings.select(key).distinct())
+            touched = partitions_of(current.join(sighted, key, "left_semi"), self.layout)
+        stored = target.stored(ROWS, touched)
+        history = keyless.supersede(stored, sightings, self.spec, self.versioning)
+        return {ROWS: Write(history, self.layout, touched, rebalance=False)}
 
     def _sightings(self, rows: DataFrame, written_at: Moment | None = None) -> DataFrame:
         return keyless.keyed_by_content(
@@ -242,11 +307,12 @@ class LoadHistory(Load):
     def shape(self, source: DataFrame) -> DataFrame:
         return keyless.keyed_by_load(source, self.spec, self.versioning).drop(TIME, LINE)
 
-    def catch_up(self, target: Target, delivery: Delivery) -> Write:
+    def catch_up(self, target: Target, delivery: Delivery) -> Writes:
         spec, versioning = self.spec, self.versioning
         sightings = keyless.keyed_by_load(delivery.rows, spec, versioning, delivery.written_at)
-        return target.rewrite(
+        write = target.rewrite(
             lambda stored: keyless.supersede(stored, sightings, spec, versioning),
             sightings,
             self.partition_by,
         )
+        return {ROWS: write}

@@ -18,7 +18,7 @@ from tidemark.sources.files import Folder
 logger = logging.getLogger(__name__)
 
 RUNNING, SUCCESSFUL, FAILED = "RUNNING", "SUCCESSFUL", "FAILED"
-SILVER_STAGE, GOLD_STAGE, CHECK_STAGE = "silver", "gold", "test"
+CHECK_STAGE = "test"
 
 RUN_LOG_SCHEMA = """
     log_id bigint, run_id bigint, job_name string, stage string, exec_date string, status string,
@@ -44,7 +44,8 @@ class RunLog:
 
     def __init__(self, spark: SparkSession, path: str, job_name: str) -> None:
         self._folder = Folder(spark, path)
-        self._run = {"run_id": _new_id(), "job_name": job_name}
+        self.run_id = _new_id()
+        self.job_name = job_name
 
     @classmethod
     def beside(cls, spark: SparkSession, target_path: str) -> RunLog:
@@ -60,7 +61,8 @@ class RunLog:
     ) -> None:
         """Write one entry for each of the batches or dates in ``exec_dates``."""
         shared = {
-            **self._run,
+            "run_id": self.run_id,
+            "job_name": self.job_name,
             "stage": stage,
             "status": status,
             "logged_at": now().replace(tzinfo=None).isoformat(),
@@ -69,33 +71,32 @@ class RunLog:
         entries = [{"log_id": _new_id(), "exec_date": when, **shared} for when in exec_dates]
         lines = [json.dumps(entry, default=str) for entry in entries]
         self._folder.add(f"{uuid4().hex}.json", "\n".join(lines))
-        logger.info("%s %s: %s", self._run["job_name"], stage, status)
+        logger.info("%s %s: %s", self.job_name, stage, status)
 
     @contextmanager
-    def stage(
-        self, stage: str, node: str, exec_dates: Sequence[object] = (None,)
-    ) -> Iterator[None]:
-        """Record the start of the enclosed work, and its outcome and elapsed time."""
-        self.record(stage, RUNNING, exec_dates[:1])
+    def stage(self, model: str, exec_dates: Sequence[object] = (None,)) -> Iterator[None]:
+        """Record the start of the enclosed work, and its outcome and elapsed time.
+
+        Each model is a stage of its own, so that one which lags cannot hide behind another.
+        """
+        self.record(model, RUNNING, exec_dates[:1])
         started = time.monotonic()
         try:
             yield
         except Exception as error:
-            self.failure(stage, node, exec_dates[0], started, error)
+            self.failure(model, exec_dates[0], started, error)
             raise
-        self.success(stage, node, exec_dates, started)
+        self.success(model, exec_dates, started)
 
-    def success(self, stage: str, node: str, exec_dates: Sequence[object], started: float) -> None:
+    def success(self, model: str, exec_dates: Sequence[object], started: float) -> None:
         """Record batches or dates that were loaded together; they share the elapsed time."""
         seconds = (time.monotonic() - started) / len(exec_dates)
-        self.record(stage, SUCCESSFUL, exec_dates, [Result(node, "success", seconds)])
+        self.record(model, SUCCESSFUL, exec_dates, [Result(model, "success", seconds)])
 
-    def failure(
-        self, stage: str, node: str, exec_date: object, started: float, error: Exception
-    ) -> None:
-        """Record the batch or date at which a stage stopped."""
-        result = Result(node, "error", time.monotonic() - started, str(error))
-        self.record(stage, FAILED, [exec_date], [result])
+    def failure(self, model: str, exec_date: object, started: float, error: Exception) -> None:
+        """Record the batch or date at which a model stopped."""
+        result = Result(model, "error", time.monotonic() - started, str(error))
+        self.record(model, FAILED, [exec_date], [result])
 
 
 def read_run_log(spark: SparkSession, path: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Models and checks that are written as Spark SQL files. Each is named after its file."""
+"""Models and checks that are written as Spark SQL files. Each is named after its file.
+
+They run on the catalog of a session, or on that and the stored tables of a warehouse.
+"""
 
 from __future__ import annotations
 
@@ -11,24 +14,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans.backfill import DatedModel
 from tidemark.plans.gate import Check
+from tidemark.plans.warehouse import Warehouse
 
 
-def run_sql(spark: SparkSession, file: str, **parameters: object) -> DataFrame:
+def run_sql(tables: SparkSession | Warehouse, file: str, **parameters: object) -> DataFrame:
     """The query in a local file, with ``parameters`` bound to its ``:name`` markers."""
-    return spark.sql(Path(file).read_text(encoding="utf-8"), args=parameters)
+    return tables.sql(Path(file).read_text(encoding="utf-8"), args=parameters)
 
 
-def sql_model(spark: SparkSession, file: str, schema: str, date_column: str) -> DatedModel:
+def sql_model(
+    tables: SparkSession | Warehouse, file: str, schema: str, date_column: str
+) -> DatedModel:
     """A dated mart from a query that gives the rows of the dates ``:first`` to ``:last``."""
 
     def build(first: date, last: date) -> DataFrame:
-        return run_sql(spark, file, first=first, last=last)
+        return run_sql(tables, file, first=first, last=last)
 
     return DatedModel(Path(file).stem, schema, date_column, build)
 
 
 def sql_checks(
-    spark: SparkSession,
+    tables: SparkSession | Warehouse,
     files: Sequence[str],
     exec_date: date,
     blocking: Collection[str] = (),
@@ -41,7 +47,7 @@ def sql_checks(
     return [
         Check(
             name,
-            partial(run_sql, spark, file, exec_date=exec_date),
+            partial(run_sql, tables, file, exec_date=exec_date),
             blocking=name in blocking,
             severity="warn" if name in warning else "fail",
         )

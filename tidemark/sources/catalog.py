@@ -21,8 +21,8 @@ class Descriptions:
 def read_descriptions(spark: SparkSession, name: str) -> Descriptions:
     """The descriptions stored with a catalog table."""
     comments = {column.name: column.metadata.get("comment") for column in spark.table(name).schema}
-    described = {column: text for column, text in comments.items() if text is not None}
-    return Descriptions(spark.catalog.getTable(name).description, described)
+    described = {column: text for column, text in comments.items() if text}
+    return Descriptions(spark.catalog.getTable(name).description or None, described)
 
 
 def publish_table(
@@ -31,7 +31,8 @@ def publish_table(
     """Make ``rows`` the content of the external catalog table ``name``.
 
     Each build goes to a new folder under ``location``, and the catalog entry changes only when
-    that is complete. Without ``descriptions`` the table keeps the ones it has.
+    that is complete. Without ``descriptions`` the table keeps the ones it has. Only a change of
+    columns needs the entry to be dropped and made again.
     """
     spark = rows.sparkSession
     exists = spark.catalog.tableExists(name)
@@ -43,9 +44,11 @@ def publish_table(
     folder = f"{location.rstrip('/')}/build-{uuid4().hex}"
     rows.write.parquet(folder)
 
-    if exists and wanted == stored and spark.table(name).dtypes == rows.dtypes:
+    if exists and spark.table(name).dtypes == rows.dtypes:
         arguments = {"name": name, "folder": folder}
         spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", arguments)
+        if wanted != stored:
+            _describe(spark, name, wanted)
         return
     if exists:
         spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
@@ -53,6 +56,17 @@ def publish_table(
     spark.catalog.createTable(name, folder, "parquet", schema, wanted.table)
 
 
+def _describe(spark: SparkSession, name: str, descriptions: Descriptions) -> None:
+    def literal(text: str | None) -> str:
+        return "'" + (text or "").replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    table = {"name": name}
+    spark.sql(f"COMMENT ON TABLE IDENTIFIER(:name) IS {literal(descriptions.table)}", table)
+    for column in spark.table(name).columns:
+        change = f"ALTER COLUMN `{column}` COMMENT {literal(descriptions.columns.get(column))}"
+        spark.sql(f"ALTER TABLE IDENTIFIER(:name) {change}", table)
+
+
 def _described(column: StructField, descriptions: Descriptions) -> StructField:
     text = descriptions.columns.get(column.name)
     return StructField(column.name, column.dataType, metadata={"comment": text} if text else {})

@@ -8,15 +8,27 @@ from typing import Any
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.sources.target import ROWS, Target, empty_table
+
 _NOT_FOUND = {"PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"}
 
 
 def read_source(spark: SparkSession, source: str) -> DataFrame:
-    """Read a Parquet path (anything with a slash in it) or a catalog table."""
-    return spark.read.parquet(source) if "/" in source else spark.table(source)
+    """Read a catalog table or, if ``source`` has a slash in it, a path.
+
+    The path of a stored table, or of one of its tables such as ``<path>/quarantine``, gives its rows
+    as they now stand. Any other is read as plain Parquet.
+    """
+    if "/" not in source:
+        return spark.table(source)
+    parent, _, last = source.rstrip("/").rpartition("/")
+    if (target := Target(spark, source)).version:
+        return target.read(ROWS)
+    if parent and not parent.endswith("/") and (target := Target(spark, parent)).has(last):
+        return target.read(last)
+    return spark.read.parquet(source)
 
 
 def read_if_exists(spark: SparkSession, source: str) -> DataFrame | None:
@@ -34,12 +46,6 @@ def is_missing_table(error: Exception) -> bool:
     return isinstance(error, AnalysisException) and error.getCondition() in _NOT_FOUND
 
 
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A typed table that the optimizer knows to have no rows."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).limit(0).select(*columns)
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A handful of rows as a table that needs no Python worker to be read."""
     declared = StructType.fromDDL(schema)

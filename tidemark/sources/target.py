@@ -15,6 +15,7 @@ and folders that a load does not replace are kept as they are, not copied.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from functools import partial
@@ -28,17 +29,16 @@ from pyspark.sql.types import StructType
 
 from tidemark.session import concurrently
 from tidemark.sources.files import Folder
-from tidemark.sources.readers import empty_table
 
 ROWS = "rows"
 
 # Some values of a table's partition expression, or None for all of them.
 Partitions = Collection[object] | None
 
-_DERIVED_PARTITION = "_partition"
+_PARTITION = "_partition"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_MAX_NAMED_PARTITIONS = 10_000
 _FEW_PARTITIONS = 8
+_STATE_FILE = re.compile(r"\d{8}\.json")
 
 
 @dataclass(frozen=True)
@@ -62,12 +62,23 @@ def append(rows: DataFrame, partition_by: str | None = None, touched: Partitions
 
 
 def partitions_of(rows: DataFrame, partition_by: str | None) -> Partitions:
-    """The partitions that ``rows`` fall into; None, meaning all, if they are too many to name."""
+    """The partitions that ``rows`` fall into; None, meaning all, for a table that has none."""
     if partition_by is None:
         return None
     values = rows.select(F.expr(partition_by).cast("string")).distinct()
-    found = values.limit(_MAX_NAMED_PARTITIONS + 1).collect()
-    return [row[0] for row in found] if len(found) <= _MAX_NAMED_PARTITIONS else None
+    return [row[0] for row in values.collect()]
+
+
+def clustered(rows: DataFrame, partition_by: str) -> DataFrame:
+    """``rows``, shuffled so that writing them makes few, evenly sized files."""
+    marked = rows.withColumn(_PARTITION, F.expr(partition_by))
+    return marked.hint("rebalance", _PARTITION).drop(_PARTITION)
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A typed table that the optimizer knows to have no rows."""
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).limit(0).select(*columns)
 
 
 def _are_many(partitions: Partitions) -> bool:
@@ -108,7 +119,11 @@ class _Table:
         if partitions is None:
             return self.folders
         wanted = {_NULL_PARTITION if value in (None, "") else str(value) for value in partitions}
-        return [path for path in self.folders if unquote(path.rpartition("=")[2]) in wanted]
+        return [path for path in self.folders if _partition_of(path) in wanted]
+
+
+def _partition_of(folder: str) -> str:
+    return unquote(folder.rpartition("=")[2])
 
 
 class Target:
@@ -126,7 +141,7 @@ class Target:
         self.progress: str | None = None
         self._tables: dict[str, _Table] = {}
         self._states = Folder(spark, f"{self.path}/state")
-        if published := [name for name in self._states.names() if name.endswith(".json")]:
+        if published := [name for name in self._states.names() if _STATE_FILE.fullmatch(name)]:
             state = json.loads(self._states.read(max(published)))
             self.version, self.progress = state["version"], state["progress"]
             self._tables = {name: _Table(**table) for name, table in state["tables"].items()}
@@ -135,6 +150,11 @@ class Target:
         """Whether the table has been created."""
         return name in self._tables
 
+    def partitions(self, name: str = ROWS) -> set[str | None]:
+        """The partitions that hold rows, as text. Null and the empty text share one, None."""
+        values = map(_partition_of, self._tables[name].folders) if self.has(name) else ()
+        return {None if value == _NULL_PARTITION else value for value in values}
+
     def create(self, schema: StructType, partition_by: str | None = None, name: str = ROWS) -> None:
         """Create an empty typed table. One that exists keeps its rows, and must be alike."""
         if self.has(name):
@@ -195,14 +215,13 @@ class Target:
             kept = sorted(set(table.folders) - set(table.folders_of(write.replaces)))
 
         folder = f"{name}/_write=v{self.version + 1}-{uuid4().hex}"
-        rows, column = write.rows, write.partition_by
-        # Spark partitions by columns only, and needs one more than that for the files.
-        if column and (column not in rows.columns or rows.columns == [column]):
-            rows, column = rows.withColumn(_DERIVED_PARTITION, F.expr(column)), _DERIVED_PARTITION
-        if column and write.rebalance:
-            rows = rows.hint("rebalance", column)
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=column)
-        written = self._subfolders(folder) if column else [folder]
+        rows, layout = write.rows, write.partition_by
+        if layout:
+            # Every column stays in the files: a folder name cannot tell the empty text from null.
+            rows = clustered(rows, layout) if write.rebalance else rows
+            rows = rows.withColumn(_PARTITION, F.expr(layout))
+        rows.write.parquet(f"{self.path}/{folder}", partitionBy=layout and _PARTITION)
+        written = self._subfolders(folder) if layout else [folder]
         return _Table(write.rows.schema.jsonValue(), write.partition_by, kept + written)
 
     def _subfolders(self, folder: str) -> list[str]:

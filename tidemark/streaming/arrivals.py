@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tidemark.sources.scratch import temporary_steps
+
 
 def read_arrivals(
     spark: SparkSession,
@@ -38,7 +40,8 @@ def drain(
         # Every use of a micro-batch would otherwise decode all its columns again.
         rows.persist()
         try:
-            apply(rows)
+            with temporary_steps(rows.sparkSession):
+                apply(rows)
         finally:
             rows.unpersist()
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import Moment, moment
@@ -10,38 +12,48 @@ from tidemark.operators.batches import BATCH, high_water_mark
 from tidemark.operators.repair import find_revisions
 from tidemark.operators.rows import union_all
 from tidemark.operators.scd2 import build_history
+from tidemark.operators.screening import set_aside
 from tidemark.operators.spec import LoadSpec
 from tidemark.plans.catch_up import catch_up
-from tidemark.plans.loads import Type2
-from tidemark.sources.readers import empty_table
-from tidemark.sources.target import Target, Write, append
+from tidemark.plans.loads import QUARANTINE, Type2
+from tidemark.sources.target import Target, Write, append, empty_table, partitions_of
 from tidemark.streaming.arrivals import drain
 
 _RECEIVED = "received"
 _WAITING = "waiting"
 
 
-def keep_history(changes: DataFrame, path: str, checkpoint: str, load: Type2) -> Target:
+def keep_history(
+    changes: DataFrame, path: str, checkpoint: str, load: Type2, loaded: DataFrame | None = None
+) -> Target:
     """Keep the history of a change stream whose rows may come late, twice or in any order.
 
-    Every row is kept in the table ``received``, because one that repeats its predecessor today
-    starts a version once a late row lands between them. A micro-batch revises only the keys that
-    it has rows for, and looks back no further than its earliest row.
+    Every row is kept by batch date in the table ``received``, because one that repeats its
+    predecessor today starts a version once a late row lands between them. A micro-batch revises
+    only the keys that it has rows for, and reads no date before its earliest row. To take over a
+    history that batch loads have filled, pass the source rows that they ``loaded``.
     """
-    spec, versioning = load.spec, load.versioning
+    spec, versioning, by_date = load.spec, load.versioning, _by_batch_date(load.spec)
     if load.detects_deletions:
         raise ValueError("deletions need whole snapshots; use keep_snapshot_history")
     target = Target(changes.sparkSession, path)
     target.create(load.shape(changes).schema, load.layout)
+    if target.stored() is not None and not target.has(_RECEIVED):
+        if loaded is None:
+            raise ValueError(f"{path} was not built by a stream; pass the rows it was loaded from")
+        target.commit(received=append(loaded, by_date))
 
     def apply(arrived: DataFrame) -> None:
+        dates = partitions_of(arrived, by_date)
         if target.has(_RECEIVED):
-            source = target.read(_RECEIVED).unionByName(arrived)
+            earliest = min(filter(None, dates), default=str(date.max))
+            since = [day for day in target.partitions(_RECEIVED) if day and day >= earliest]
+            source = target.read(_RECEIVED, since).unionByName(arrived)
             revisions = find_revisions(target.read(), source, arrived, spec, versioning)
             history = load.revise(target, revisions)
         else:
-            history = Write(build_history(arrived, spec, versioning), load.layout, rebalance=False)
-        target.commit(rows=history, received=append(arrived))
+            history = Write(build_history(arrived, spec, versioning), load.layout)
+        target.commit(rows=history, received=append(arrived, by_date, dates))
 
     drain(changes, checkpoint, apply)
     return target
@@ -55,31 +67,42 @@ def keep_snapshot_history(
     Half a snapshot would look like a mass deletion. So the sender announces each snapshot in
     ``control_totals`` (the time column and its ``line_count``), and rows wait in the table
     ``waiting`` until their snapshot and every earlier one have all their lines. An announced
-    snapshot of no lines deletes every key.
+    snapshot of no lines deletes every key. Lines of a snapshot that is no longer due, redelivered
+    ones too, go to the ``quarantine`` as ``late``; ``repair_history`` can splice them in.
     """
     spark, spec = lines.sparkSession, load.spec
     spec.require("line_id")
     if spec.by_day:
         raise ValueError("snapshots are applied one by one, not by day")
+    by_date = _by_batch_date(spec)
 
-    def unapplied(rows: DataFrame, target: Target) -> DataFrame:
-        if target.progress is None:
-            return rows
-        return rows.where(spec.source_batch(rows) > moment(target.progress, spec.batch_type(rows)))
+    def is_due(rows: DataFrame, target: Target) -> Column:
+        """The row's snapshot has still to be applied."""
+        batch, progress = spec.source_batch(rows), moment(target.progress, spec.batch_type(rows))
+        return batch.isNotNull() & (progress.isNull() | (batch > progress))
 
     def apply(arrived: DataFrame) -> None:
         target = Target(spark, path)
-        waiting = unapplied(target.read(_WAITING).unionByName(arrived), target)
-        announced = unapplied(control_totals, target).select(
+        late = arrived.where(~is_due(arrived, target))
+        writes = {}
+        if not late.isEmpty():
+            writes[QUARANTINE] = append(set_aside(spec.prepare(late), "late"))
+
+        stored = target.read(_WAITING)
+        waiting = stored.unionByName(arrived).where(is_due(arrived, target))
+        announced = control_totals.where(is_due(control_totals, target)).select(
             spec.source_batch(control_totals).alias(BATCH), "line_count"
         )
         if through := _last_whole_snapshot(waiting, announced, spec):
             target = catch_up(waiting, path, load, through=through, expected=announced)
-        target.commit(waiting=Write(unapplied(waiting, target)))
+
+        cleared = partitions_of(stored.where(~is_due(stored, target)), by_date)
+        rest = target.read(_WAITING, cleared).unionByName(arrived).where(is_due(arrived, target))
+        target.commit(waiting=Write(rest, by_date, replaces=cleared), **writes)
 
     before = Target(spark, path)
     before.create(load.shape(lines).schema, load.layout)
-    before.create(lines.schema, name=_WAITING)
+    before.create(lines.schema, by_date, _WAITING)
     drain(lines, checkpoint, apply)
     if Target(spark, path).version == before.version:
         # No file came, but a control total may have, for rows that are already waiting.
@@ -87,6 +110,10 @@ def keep_snapshot_history(
     return Target(spark, path)
 
 
+def _by_batch_date(spec: LoadSpec) -> str:
+    return f"date(`{spec.time_column}`)"
+
+
 def _last_whole_snapshot(waiting: DataFrame, announced: DataFrame, spec: LoadSpec) -> Moment | None:
     """The snapshot before the first one that is unannounced or incomplete."""
     arrived = waiting.groupBy(spec.source_batch(waiting).alias(BATCH)).agg(

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 
 from tidemark.operators.rows import all_present, latest_per
 from tidemark.operators.skew import spread_join
+from tidemark.plans.loads import QUARANTINE, Writes
 from tidemark.sources.scratch import materialize
 from tidemark.sources.target import ROWS, Target, append, partitions_of, require_partitioned_by_key
 from tidemark.streaming.arrivals import drain
@@ -30,7 +31,7 @@ def append_once(
     def apply(arrived: DataFrame) -> None:
         touched = partitions_of(arrived, partition_by)
         new = _unseen(arrived, target.stored(ROWS, touched), line_id)
-        target.commit(rows=append(new, partition_by, touched))
+        target.commit(rows=append(new, partition_by, touched), **_unnumbered(arrived, line_id))
 
     drain(lines, checkpoint, apply)
     return target
@@ -93,7 +94,8 @@ def keep_totals(
             return total(_together(stored, new.select(*keys, *measures)))
 
         seen = append(new.select(line_id, *keys), partition_by, touched)
-        target.commit(rows=target.rewrite(merge, new, partition_by), seen=seen)
+        totals = target.rewrite(merge, new, partition_by)
+        target.commit(rows=totals, seen=seen, **_unnumbered(arrived, line_id))
 
     drain(lines.select(line_id, *keys, *measures), checkpoint, apply)
     return target
@@ -105,20 +107,12 @@ def keep_aggregates(
     checkpoint: str,
     *,
     keys: Sequence[str],
-    only: DataFrame | None = None,
     partition_by: str | None = None,
 ) -> Target:
-    """Store a streaming aggregation by ``keys``, for groups few enough for Spark's state store.
-
-    ``only`` is a table of the keys to store. It is joined to the aggregates, not to the stream,
-    because Spark does not split the hot keys of a join in a stateful query.
-    """
+    """Store a streaming aggregation by ``keys``, for groups few enough for Spark's state store."""
     target = _keyed_target(aggregates, path, keys, partition_by)
 
     def apply(changed: DataFrame) -> None:
-        if only is not None:
-            changed = changed.join(only.select(*keys).distinct(), list(keys))
-
         def merge(stored: DataFrame | None) -> DataFrame:
             if stored is None:
                 return changed
@@ -143,9 +137,15 @@ def _together(stored: DataFrame | None, arrived: DataFrame) -> DataFrame:
     return arrived if stored is None else stored.unionByName(arrived)
 
 
+def _unnumbered(arrived: DataFrame, line_id: str) -> Writes:
+    """Lines without an id cannot be counted once, so they go to the table ``quarantine``."""
+    lines = arrived.where(~all_present([line_id]))
+    return {} if lines.isEmpty() else {QUARANTINE: append(lines)}
+
+
 def _unseen(arrived: DataFrame, stored: DataFrame | None, line_id: str) -> DataFrame:
     """One copy of each line that ``stored`` does not hold yet."""
-    lines = arrived.dropDuplicates([line_id])
+    lines = arrived.where(all_present([line_id])).dropDuplicates([line_id])
     if stored is None:
         return lines
     return lines.join(stored.select(line_id), line_id, "left_anti").select(*arrived.columns)
