@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -13,6 +12,7 @@ from tests.support import at, rows_of, settings
 from tidemark import ContentHistory, Deletes, Type1, Type2, Versioning, catch_up, merge_values
 from tidemark.operators import scd2
 from tidemark.operators.skew import take_census
+from tidemark.operators.spec import LoadSpec
 from tidemark.sources.readers import small_table
 from tidemark.sources.scratch import materialize
 
@@ -62,12 +62,13 @@ def test_a_merge_rewrites_only_the_part_with_a_changed_row(spark, path):
 
 
 def test_identities_that_are_no_longer_sighted_are_left_alone(spark, path):
-    load = ContentHistory(replace(SPEC, keys=(), surrogate_key="id"))
+    load = ContentHistory(LoadSpec(time_column="meta_at", line_id="meta_line", surrogate_key="id"))
     rows = [(1, "gone", "A", at(1).replace(year=2023)), (2, "k", "A", at(1)), (3, "k", "A", at(2))]
-    before = folders(catch_up(feed(spark, rows), path, load, through=at(1)).read())
-    history = catch_up(feed(spark, rows), path, load).read()
+    source = feed(spark, rows).withColumnsRenamed({"line": "meta_line", "loaded": "meta_at"})
+    before = folders(catch_up(source, path, load, through=at(1)).read())
+    history = catch_up(source, path, load).read()
     assert [folder[-7:] for folder in before & folders(history)] == ["2023-01"]
-    assert rows_of(history, "line", "meta_is_current") == [(1, 1), (2, 0), (3, 1)]
+    assert rows_of(history, "meta_line", "meta_is_current") == [(1, 1), (2, 0), (3, 1)]
 
 
 def test_a_change_batch_sorts_only_its_own_stored_keys(spark):

@@ -25,7 +25,8 @@ def all_models() -> dict[str, Callable[..., DataFrame]]:
         package = importlib.import_module(f"{__package__}.{layer}")
         for listed in pkgutil.iter_modules(package.__path__):
             module = importlib.import_module(f"{package.__name__}.{listed.name}")
-            models.update(inspect.getmembers(module, _is_model))
+            members = inspect.getmembers(module, _is_model)
+            models.update({name: f for name, f in members if f.__module__ == module.__name__})
     return models
 
 

@@ -21,7 +21,6 @@ from tidemark.sources.scratch import materialize
 SEEN_AGAIN = "_seen_again"
 REPEATS = "_repeats"
 _CONTESTED = "_contested"
-_CHOSEN = "chosen"
 
 
 class RepeatedKeyError(ValueError):
@@ -29,7 +28,7 @@ class RepeatedKeyError(ValueError):
 
 
 class Screened(NamedTuple):
-    """What :func:`screen` found: the narrow ``decisions``, and the full rows chosen and rejected."""
+    """What :func:`screen` found: narrow ``decisions``, and the full rows chosen and rejected."""
 
     decisions: DataFrame
     chosen: DataFrame
@@ -60,7 +59,8 @@ def sightings(rows: DataFrame, spec: LoadSpec, stored: DataFrame | None = None)
     by_line = Window.partitionBy(*keys).orderBy(TIME, LINE)
     previous = F.lag(batch).over(by_line)
     is_repeat = (previous < batch) & marker.eqNullSafe(F.lag(marker).over(by_line))
-    placed = events.withColumns(
+    # An explicit shuffle is the same for every user of the result, so Spark can share it.
+    placed = events.repartition(*keys).withColumns(
         {
             SEEN_AGAIN: F.lead(batch).over(by_line),
             REPEATS: F.when(is_repeat, previous),
@@ -122,19 +122,23 @@ def screen(
     seen = sightings(thin_hot_keys(usable, keys, spec.batch(), [TIME, LINE], census), spec, stored)
     hot = census.hot_keys()
     is_contested = F.col(_CONTESTED) | (hot.include_row() if hot else F.lit(False))
-    # Both sides keep every column that was shuffled, so Spark serves them from one shuffle.
+    # Spark serves both sides from one shuffle only if their plans are equal up to it. So both keep
+    # every shuffled column, and the union's first side gets its names anew above the shuffle.
     contested = seen.where(is_contested).drop(SEEN_AGAIN, REPEATS, _CONTESTED)
     decisions = decide(seen).select(*narrow, F.struct(*decided).alias("_decision"))
-    both = materialize(union_all([decisions, contested]))
+    both = materialize(union_all([decisions.toDF(*decisions.columns), contested]))
 
-    placed = both.where(F.col(TIME).isNotNull())
-    marks = placed.select(
-        *keys, spec.batch().alias("_batch"), spec.rank().alias("_best"), "_decision"
+    marks = (
+        both.where(F.col(TIME).isNotNull())
+        .groupBy(*keys, spec.batch().alias("_batch"))
+        .agg(F.max(spec.rank()).alias("_best"), F.any_value("_decision", True).alias("_decision"))
     )
     lines = materialize(_judged_lines(rows, spec, keep_unhashed, marks, census))
+    is_decided = F.col("_decision").isNotNull()
+    chosen = lines.where(is_decided & (F.col("_reason") == "copy"))
     return Screened(
-        both.where(F.col("_decision").isNotNull()).select(*keys, TIME, "_decision.*"),
-        lines.where(F.col("_reason") == _CHOSEN).select("_row.*", TIME, LINE, "_decision.*"),
+        both.where(is_decided).select(*keys, TIME, "_decision.*"),
+        chosen.select("_row.*", TIME, LINE, "_decision.*"),
         _rejections(lines),
     )
 
@@ -160,14 +164,14 @@ def _judged_lines(
 ) -> DataFrame:
     """The lines that are unusable, or whose key and batch ``marks`` has, each with a ``_reason``.
 
-    A mark names the ``_best`` rank, and has a ``_decision`` unless it only reports a contest.
+    There is one mark per key and batch. It names the ``_best`` rank, whose line is rejected only
+    for its copies, and has a ``_decision`` unless it only reports a contest.
     """
     reason = (
         F.when(~all_present(spec.key_columns), "null_key")
         .when(F.col(TIME).isNull(), "null_time")
         .when(F.col(LINE).isNull(), "null_line_id")
         .when(~_is_usable(rows, spec, keep_unhashed), "null_hash")
-        .when(F.col("_decision").isNotNull(), F.when(spec.rank() == F.col("_best"), _CHOSEN))
         .when(spec.rank() < F.col("_best"), "outranked")
         .when(F.col("_best").isNotNull(), "copy")
     )
@@ -178,7 +182,7 @@ def _judged_lines(
 
 
 def _by_line(judged: DataFrame, rows: DataFrame, placed_by: Sequence[str]) -> DataFrame:
-    """One ``_row`` for each line and reason. Lines without an id are told apart by their content."""
+    """One ``_row`` for each line and reason. Lines without an id are told apart by content."""
     columns = rows.drop(TIME, LINE).columns
     content = F.when(F.col(LINE).isNull(), row_hash(rows, columns))
     return (
@@ -195,7 +199,7 @@ def _by_line(judged: DataFrame, rows: DataFrame, placed_by: Sequence[str]) -> Da
 def _rejections(lines: DataFrame) -> DataFrame:
     reason = F.col("_reason")
     dropped = F.col("_copies") - (reason == "copy").cast("int")
-    rejected = lines.where((reason != _CHOSEN) & (dropped > 0))
+    rejected = lines.where(dropped > 0)
     return rejected.select("_row", reason, dropped).toDF("line", "reason", "rejected_rows")
 
 
