@@ -25,7 +25,8 @@ def prose(seed: int, words: int) -> str:
     """A sentence of random words that shares no phrase with that of another seed."""
     chance = random.Random(seed)
     letters = "abcdefghkmnoprstuvwé"
-    return " ".join("".join(chance.choices(letters, k=chance.randint(3, 9))) for _ in range(words)) + "."
+    spelled = ["".join(chance.choices(letters, k=chance.randint(3, 9))) for _ in range(words)]
+    return " ".join(spelled) + "."
 
 
 def edited(text: str, *places: int) -> str:

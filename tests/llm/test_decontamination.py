@@ -62,5 +62,6 @@ def test_only_the_contaminated_row_of_an_id_is_dropped(spark):
 
 def test_empty_tables(spark):
     one = [(1, "a b")]
-    assert rows_of(contamination(documents(spark, one), benchmark(spark, []))) == [(1, 2, 0, [], [])]
+    unopposed = contamination(documents(spark, one), benchmark(spark, []))
+    assert rows_of(unopposed) == [(1, 2, 0, [], [])]
     assert rows_of(contamination(documents(spark, []), benchmark(spark, one))) == []

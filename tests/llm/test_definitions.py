@@ -18,5 +18,6 @@ def test_query_matches_its_definition(spark, data_root, query):
             database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         expected = database.sql(sql_definition(query)).to_arrow_table()
     found = query(spark, data_dir).toArrow()
-    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
     assert_same_rows(found, rows_of(expected))

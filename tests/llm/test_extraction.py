@@ -31,7 +31,7 @@ def plain_page(*lines, title=""):
     "markup, lines",
     [
         ("<P>a &amp;amp; <b>b</b>c&nbsp;\n d<p>e<br/>f &#x1F642;", ["a &amp; bc d", "e", "f 🙂"]),
-        ('<script>x="</p>"</script><style>p{}</style><!-- <p>no --><p title="a>b">1 < 2', ["1 < 2"]),
+        ('<script>x="</p>"</script><style>p{}</style><!-- <p>no --><p id="a>b">1 < 2', ["1 < 2"]),
         ("<p>a<span hidden>b</span><svg/><i style='display: none'>c</i> d<script>e", ["a d"]),
         ("<nav><ul><li>a<li>b</ul></nav>c<footer>d</footer><form><p>e</form>", ["c"]),
         ("<div>a</div><article><header><h1>b</h1><p>c</header><p>d</article>", ["b", "d"]),
@@ -86,8 +86,8 @@ def test_marked_prose_goes_only_if_a_full_set_of_neighbours_shares_it(spark):
 def test_copies_do_not_erase_each_other_and_odd_rows_are_defined(spark):
     story, long_lines = prose(1, 50), [f"Line {number}" for number in range(30_000)]
     cases = [
-        (1, "http://a.example/1", plain_page("Menu", story, "Seen 1", title="T"), f"{story}\nSeen 1"),
-        (2, "http://a.example/1", plain_page("Menu", story, "Seen 2", title="T"), f"{story}\nSeen 2"),
+        (1, "http://a.example/1", plain_page("Menu", story, "Mon", title="T"), f"{story}\nMon"),
+        (2, "http://a.example/1", plain_page("Menu", story, "Tue", title="T"), f"{story}\nTue"),
         (3, "http://a.example/2", plain_page("Menu", *long_lines), "\n".join(long_lines)),
         (None, "http://a.example/3", plain_page("Menu", "Twice"), "Twice"),
         (None, "http://a.example/3", plain_page("Menu", "Twice"), "Twice"),
@@ -104,7 +104,8 @@ def test_the_given_pages_yield_their_articles(spark, data_root):
     expected = []
     for page_id, markup in corpora.given(f"{data_root}/sf0.01", "pages", "page_id", "html"):
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", markup, re.DOTALL)[1])
-        text = "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+        lines = [" ".join(html.unescape(block).split()) for block in blocks if block.strip()]
+        text = "\n".join(lines)
         expected.append((page_id, text, len(text)))
     found = page_texts(spark, f"{data_root}/sf0.01")
     assert_same_rows(found.select("page_id", "text", "n_chars"), expected)

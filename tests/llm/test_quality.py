@@ -18,7 +18,7 @@ def measure(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     grams = list(zip(words, words[1:], words[2:]))
     counts = Counter(grams)
-    repeated = {at + shift for at, gram in enumerate(grams) if counts[gram] > 1 for shift in range(3)}
+    repeated = {at + n for at, gram in enumerate(grams) if counts[gram] > 1 for n in range(3)}
     lines = [line for line in text.split("\n") if line.strip(" \t\r\x0b\x0c")]
     symbols = sum(map(text.count, "#*$%&|<>"))
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
@@ -52,7 +52,8 @@ def test_each_rule_sets_its_own_bit(spark):
     assert list(spoilt) == list(quality.RULES)
     ledger = quality.quality_ledger(documents(spark, [(-1, clean), *enumerate(spoilt.values())]))
     expected = [(-1, 0, True)] + [(bit, 1 << bit, bit >= 6) for bit in range(len(spoilt))]
-    assert_same_rows(quality.apply_policy(ledger).select("doc_id", "failure_bits", "kept"), expected)
+    verdicts = quality.apply_policy(ledger)
+    assert_same_rows(verdicts.select("doc_id", "failure_bits", "kept"), expected)
 
 
 def test_ablations_count_what_each_rule_alone_rejects(spark):

@@ -28,8 +28,8 @@ def surviving_words(rows):
         for at in range(len(words) - 49):
             if first_seen.setdefault(tuple(words[at : at + 50]), doc_id) != doc_id:
                 gone |= {(doc_id, place) for place in range(at, at + 50)}
-    sets = enumerate(shingles for shingles, _ in paragraphs)
-    links = [(i, j) for (i, a), (j, b) in combinations(sets, 2) if 9 * len(a & b) >= 4 * (len(a) + len(b))]
+    pairs = combinations(enumerate(shingles for shingles, _ in paragraphs), 2)
+    links = [(i, j) for (i, a), (j, b) in pairs if 9 * len(a & b) >= 4 * (len(a) + len(b))]
     for number, first in enumerate(smallest_reachable(len(paragraphs), links)):
         if number != first:
             gone |= paragraphs[number][1]
@@ -78,10 +78,11 @@ def test_repeats_go_wherever_they_stand_and_odd_rows_stay(spark):
         (23, f"{broken_up}\nTail.", "Tail."),
         (24, f"{prose(24, 30)} {short}", f"{prose(24, 30)} {short}"),
         (25, f"{twice}\nBetween.\n{twice}", f"{twice}\nBetween."),
-        (None, f"Head. {passage}", "Head."),
-        (None, f"Head. {passage}", "Head."),
+        (None, f"Head.\n{passage}", "Head."),
+        (None, f"Head.\n{passage}", "Head."),
     ]
-    rows = [*ODD_ROWS, *[case[:2] for case in cases], (26, f" {passage}\n")]
+    left_with_nothing = [(26, f" {passage}\n"), (27, f"Head. {passage}")]
+    rows = [*ODD_ROWS, *[case[:2] for case in cases], *left_with_nothing]
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
     cleaned = without_repeated_passages(docs)
     assert cleaned.dtypes == docs.dtypes

@@ -104,7 +104,8 @@ def test_the_given_documents_continue_from_file_to_file(spark, data_root, tmp_pa
 
 
 def test_stray_files_are_ignored_and_damage_is_reported(spark, tmp_path):
-    write_token_files(documents(spark, [(1, "a b c")]), str(tmp_path), tokens.Encoder(end_id=70_000))
+    wide = tokens.Encoder(end_id=70_000)
+    write_token_files(documents(spark, [(1, "a b c")]), str(tmp_path), wide)
     (file,) = tmp_path.glob("*.tfrecord")
     (tmp_path / "part-0000000-lost.tfrecord").write_bytes(b"left by a lost task")
     assert rows_of(read_index(spark, str(tmp_path)), "doc_id", "offset", "length") == [(1, 0, 40)]

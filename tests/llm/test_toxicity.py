@@ -53,8 +53,9 @@ def test_odd_rows_are_scored_and_the_end_of_a_long_text_counts(spark):
 
 
 def test_a_learnt_stem_finds_unseen_words(spark):
-    rows = [(n, prose(n, 60) + f" zorg{'xyz'[n % 3]} zorgq" * (n % 5 == 0)) for n in range(100, 200)]
-    labels = [(n, int(n % 5 == 0)) for n in range(100, 200)] + [(None, 1), (1, 0), (2, None), (7, 0)]
+    ids = range(100, 200)
+    rows = [(n, prose(n, 60) + f" zorg{'xyz'[n % 3]} zorgq" * (n % 5 == 0)) for n in ids]
+    labels = [(n, int(n % 5 == 0)) for n in ids] + [(None, 1), (1, 0), (2, None), (7, 0)]
     labels = table(spark, labels + labels[:3], "doc_id long, toxic int")
     model = learn_toxicity(documents(spark, rows + ODD_ROWS), labels, max_examples=80)
     unseen = documents(spark, [(1, f"{prose(1, 60)} zorgle z0rgish"), (2, prose(2, 60))])
@@ -71,7 +72,7 @@ def test_nothing_is_learnt_without_both_kinds_of_example(spark, labels):
 def test_held_out_documents_are_told_apart(spark, data_root):
     labels = dict(given(f"{data_root}/sf0.1", "labels", "doc_id", "toxic"))
     scores = rows_of(toxicity_scores(spark, f"{data_root}/sf0.1"))
-    judged = [(labels[i], predicted) for i, held_out, _, predicted in scores if held_out and i in labels]
+    judged = [(labels[i], guess) for i, held_out, _, guess in scores if held_out and i in labels]
     caught = judged.count((1, 1))
     assert caught / (caught + judged.count((1, 0))) > 0.9
     assert caught / (caught + judged.count((0, 1))) > 0.9

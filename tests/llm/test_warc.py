@@ -18,14 +18,16 @@ PAGE = "<title>Café</title><nav><a href='/a?x=1&amp;y=2'>Home</a></nav><p>Hello
 
 def response(name, *headers, body=PAGE.encode()):
     head = (
-        f"warc-type: response\r\nWARC-Record-ID: <urn:{name}>\r\nWARC-Date: 2024-01-02T03:04:05Z\r\n"
+        f"warc-type: response\r\nWARC-Record-ID: <urn:{name}>\r\n"
+        "WARC-Date: 2024-01-02T03:04:05Z\r\n"
         f"WARC-Target-URI: http://a.example/{name}\r\nWARC-IP-Address: 192.0.2.1"
     )
     return head, "\r\n".join(["HTTP/1.1 200 OK", *headers, "", ""]).encode() + body
 
 
 def serialized(head, block):
-    return f"WARC/1.0\r\n{head}\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    opening = f"WARC/1.0\r\n{head}\r\nContent-Length: {len(block)}\r\n\r\n"
+    return opening.encode() + block + b"\r\n\r\n"
 
 
 def fields(head):

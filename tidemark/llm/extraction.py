@@ -168,7 +168,7 @@ def _difference(outlines: pa.Array, neighbourhoods: pa.Array, full_set: int) ->
 def _template_flags(
     title: int, hashes: list, sizes: list, roles: list, nearby: list[dict], full_set: int
 ) -> list[bool]:
-    """Which lines enough of the ``nearby`` pages share. The page itself is among them, as a copy."""
+    """Which lines enough of the ``nearby`` pages share. The page itself counts as a copy."""
     weights = [size * (role != FURNITURE) for size, role in zip(sizes, roles)]
     votes, voters = [0] * len(hashes), 0
     for other in nearby:

@@ -100,7 +100,8 @@ class _Reader:
             self._end_line()
         if is_block and self._depth["p"]:
             self.close("p")
-        if (tag in _UNCLOSED_TAGS and self._stack[-1][2] == tag) or (tag == self._stack[-1][0] == "a"):
+        innermost, _, block = self._stack[-1]
+        if (tag in _UNCLOSED_TAGS and block == tag) or tag == innermost == "a":
             self.close(tag)
         if tag in _VOID_TAGS or (tag in _HIDDEN_TAGS and attribute_text.endswith("/")):
             return

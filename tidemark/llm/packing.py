@@ -128,7 +128,8 @@ def _cut(docs: DataFrame, encoder: Encoder, longest: int) -> DataFrame:
     ends = F.sequence((n_tokens - 1) % longest + 1, n_tokens, F.lit(longest).cast("long"))
     start = F.greatest(F.col("end") - longest, F.lit(0))
     length = F.col("end") - start
-    ids = F.substring("ids", (start * ID.itemsize + 1).cast("int"), length.cast("int") * ID.itemsize)
+    first_byte, n_bytes = start * ID.itemsize + 1, length * ID.itemsize
+    ids = F.substring("ids", first_byte.cast("int"), n_bytes.cast("int"))
     return (
         docs.select("doc_id", token_ids(F.col("text"), encoder).alias("ids"))
         .select("*", F.posexplode(ends).alias("piece", "end"))

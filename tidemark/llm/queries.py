@@ -73,7 +73,7 @@ def summarise_pieces(pieces: DataFrame) -> DataFrame:
 
 
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot. Shards are even in rows, and are all dealt anew if they grow."""
+    """Each document's shard and slot. Shards are even in rows; one more would deal all anew."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     text = F.coalesce("text", F.lit(""))
     return assign_shards(docs, SHARDS).select(

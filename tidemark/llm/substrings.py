@@ -119,7 +119,7 @@ def _find_repeats(docs: DataFrame, method: MinHash, min_words: int) -> DataFrame
 
 
 def _suspects(sketches: DataFrame, colliding: DataFrame) -> DataFrame:
-    """The documents to look at again, with their colliding ``paragraphs`` and shared ``anchors``."""
+    """The documents to read again, with their colliding ``paragraphs`` and shared ``anchors``."""
     anchors = sketches.select(*KEY, F.explode("anchors").alias("anchors"))
     shared = look_up(anchors, _first_sharers(anchors, "anchors"), "anchors").drop("first_id")
     wanted = F.struct("node", "first.at", "size").alias("paragraphs")

@@ -73,7 +73,7 @@ def learn_toxicity(
         counts = _telling_terms(examples, toxic_share, max_terms)
         extend = partial(_extended, start.lexicon, counts, toxic_share)
 
-        # Each example is matched as if it had not been counted, or the curve would be overconfident.
+        # Each example is matched as if it were not counted, or the curve would be overconfident.
         toxic = examples.where("toxic").withColumn("match", _matches(extend(less_toxic=1)))
         clean = examples.where("NOT toxic").withColumn("match", _matches(extend(less_clean=1)))
         level = F.round(F.sqrt("match.density"), 3)
@@ -132,8 +132,9 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 counts = Counter()
                 for text in texts[rows].to_pylist():
                     words = set(fold(text.decode(errors="replace")))
+                    stems = {f"{w[:n]}*" for n in _STEM_LENGTHS for w in words if len(w) >= n}
                     counts.update(words)
-                    counts.update({f"{w[:n]}*" for n in _STEM_LENGTHS for w in words if len(w) >= n})
+                    counts.update(stems)
                 columns = [list(counts), [toxic] * len(counts), list(counts.values())]
                 yield pa.record_batch(columns, schema=_TERM_COUNTS)
 

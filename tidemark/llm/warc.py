@@ -105,7 +105,7 @@ def read_archives(files: DataFrame) -> DataFrame:
     """The ``file``, ``head`` and ``block`` of every record in plain, gzip or Zstandard ``files``.
 
     Each file is streamed by one task. ``intact`` says whether the block has its stated digest, and
-    is null if none of a known kind is stated. A file that breaks off or is no archive fails the read.
+    is null if none of a known kind is stated. A broken-off or foreign file fails the read.
     """
     return file_sets.read_each(files.select("file").dropna(), _read_file, _RECORDS)
 
