@@ -104,7 +104,8 @@ def test_models_merges_and_checks_read_stored_tables_by_name(spark, tmp_path, pa
     load = f"load type2 --source {tmp_path}/source --time-column loaded --keys code --buckets 2"
     for day in (1, 2):
         assert run(f"{load} --target {path}/history --through 2024-01-0{day}T06:00:00") == 0
-        assert run(f"rebuild --sql {tmp_path}/latest.sql --warehouse {path} --target {path}/now") == 0
+        rebuild = f"rebuild --sql {tmp_path}/latest.sql"
+        assert run(f"{rebuild} --warehouse {path} --target {path}/now") == 0
         assert run(f"merge --source {path}/now --target {path}/gold --keys code") == 0
     files = " ".join(f"{tmp_path}/{name}.sql" for name in queries)
     assert run(f"check --sql {files} --warehouse {path} --target {path}/report") == 0

@@ -199,4 +199,9 @@ def test_a_snapshot_that_broke_off_inserts_and_changes_but_deletes_nothing(spark
 def test_the_latest_snapshot_is_merged_into_the_whole_history(spark, fleet_of):
     history = vehicle_turnover(spark, fleet_of(bronze_vehicles=snapshots("Aa Ba", "Ab", "Ba")))
     ends = history.selectExpr("meta_line_id", "substr(meta_valid_to, 6, 5)", "meta_is_current")
-    assert rows_of(ends) == [(100, "01-02", 0), (101, "01-02", 0), (200, "01-03", 1), (300, "12-31", 1)]
+    assert rows_of(ends) == [
+        (100, "01-02", 0),
+        (101, "01-02", 0),
+        (200, "01-03", 1),
+        (300, "12-31", 1),
+    ]

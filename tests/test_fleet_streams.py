@@ -41,7 +41,8 @@ def test_a_line_of_an_applied_snapshot_is_quarantined(spark, run, path):
     def listed(number, day, code):
         return line(number, at(day), vehicle_code=code, meta_row_hash="a")
 
-    totals = small_table(spark, [(at(1), 1), (at(2), 1)], "meta_load_ts timestamp_ntz, line_count int")
+    sizes = [(at(1), 1), (at(2), 1)]
+    totals = small_table(spark, sizes, "meta_load_ts timestamp_ntz, line_count int")
     deliveries = [[listed(1, 1, "V")], [listed(2, 1, "X"), listed(3, 2, "W")]]
     history = run(streams.stream_vehicle_history, "bronze_vehicles", deliveries, totals)
     assert rows_of(history, "vehicle_code", "meta_valid_to") == [
@@ -71,7 +72,8 @@ def test_an_expense_counts_once_and_one_without_an_id_is_set_aside(
     def expense(number, amount):
         return line(number, vehicle_code="V", expense_ts=at(1), amount=Decimal(amount))
 
-    deliveries = [[expense(1, 1)], [expense(1, 1), expense(2, 2), expense(None, 4), expense(None, 8)]]
+    unnumbered = [expense(None, 4), expense(None, 8)]
+    deliveries = [[expense(1, 1)], [expense(1, 1), expense(2, 2), *unnumbered]]
     table = run(getattr(streams, f"stream_{name}"), "bronze_expenses", deliveries)
     assert rows_of(table, column) == amounts
     assert Target(spark, f"{path}/streamed_{name}").read("quarantine").count() == 2

@@ -53,7 +53,7 @@ def test_a_second_star_refresh_leaves_old_months_alone_and_checks_the_mart(spark
     car = {"vehicle_code": "V", "fuel_type": ELECTRIC}
     rows = {
         "bronze_vehicles": [line(1, on(1, 30), **car), line(2, on(1, 30), vehicle_code="W")],
-        "bronze_odometer": [reading(month, on(month, 2), 100 * month, on(3, 2)) for month in (1, 2, 3)],
+        "bronze_odometer": [reading(n, on(n, 2), 100 * n, on(3, 2)) for n in (1, 2, 3)],
         "bronze_expenses": [refill(1, on(1, 31), on(2, 1), "unknown")],
     }
     before = star_schema.run_star_schema(spark, fleet_of(**rows), path, "2024-03-02")

@@ -90,7 +90,7 @@ def reading_distances(odometer: DataFrame) -> DataFrame:
 
 
 def listed_by_day(snapshots: DataFrame, first: date, last: date) -> DataFrame:
-    """For each ``snapshot_date`` of a period, the rows of the latest snapshot taken on or before it."""
+    """For each ``snapshot_date`` of a period, the rows of the latest snapshot taken by then."""
     taken = snapshots.where(F.col(LOAD_TS).cast("date") <= last)
     start = F.greatest(F.col(BATCH).cast("date"), F.lit(first))
     end = F.least(F.date_sub(F.col("next_batch").cast("date"), 1), F.lit(last))

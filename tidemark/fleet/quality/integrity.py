@@ -42,7 +42,7 @@ def defective_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 def repaired_histories(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Store both dimensions with sound intervals, quarantine their outranked rows, and list the rest."""
+    """Store and list both dimensions with sound intervals; outranked rows are quarantined."""
 
     def repair(table: str, key: str) -> DataFrame:
         versions, outranked = repair_intervals(read_table(spark, data_dir, table), key, VEHICLE_KEY)

@@ -143,7 +143,8 @@ def vehicle_turnover(
     The rows written at ``run_time`` are the vehicles that changed, joined, returned or left.
     """
     source, load = read_table(spark, data_dir, "bronze_vehicles"), VEHICLE_HISTORY_WITH_RETURNS
-    path, latest = table_path(spark, warehouse, "vehicle_turnover"), high_water_mark(source, LOAD_TS)
+    path = table_path(spark, warehouse, "vehicle_turnover")
+    latest = high_water_mark(source, LOAD_TS)
     earlier = source.where(F.col(LOAD_TS) < moment(latest))
     target = catch_up(earlier, path, load, written_at=opened_at)
     if latest and target.progress != str(latest):

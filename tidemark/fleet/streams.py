@@ -133,7 +133,8 @@ def stream_stage_states(spark: SparkSession, landing: str, warehouse: str) -> Da
         measures=measures,
         partition_by="log_date",
     ).read()
-    stages = by_day.groupBy(*stage).agg(*[fold(name).alias(name) for name, fold in measures.items()])
+    folded = [fold(name).alias(name) for name, fold in measures.items()]
+    stages = by_day.groupBy(*stage).agg(*folded)
     last = F.col("last_entry")
     ended_at = F.when(last.status != RUNNING, last.logged_at)
     return stages.withColumns({"ended_at": ended_at, "last_status": last.status}).drop("last_entry")

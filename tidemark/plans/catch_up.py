@@ -81,7 +81,8 @@ def catch_up(
     run = _CatchUp(source, target, load, written_at or now(), strict, log)
 
     while True:
-        census, batches = _survey(source, load, expected, target.progress, through, batches_per_pass)
+        loaded = target.progress
+        census, batches = _survey(source, load, expected, loaded, through, batches_per_pass)
         if batches:
             log.record(table_name(path), RUNNING, batches[:1])
             run.load_until_failure(batches, census)

@@ -71,7 +71,7 @@ class Warehouse:
         return rebuild(self.spark, self._path(name), build, exec_date=day, log=self.log).read()
 
     def merge(self, name: str, source: str, keys: Names, **options: Any) -> DataFrame:
-        """Upsert the table ``source`` into another, with the ``options`` of :func:`merge_values`."""
+        """Upsert the table ``source`` into another; ``options`` go to :func:`merge_values`."""
         rows = self.table(source)
         return merge_values(rows, self._path(name), keys, log=self.log, **options).read()
 
