@@ -18,8 +18,8 @@ _NOT_FOUND = {"PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"}
 def read_source(spark: SparkSession, source: str) -> DataFrame:
     """Read a catalog table or, if ``source`` has a slash in it, a path.
 
-    The path of a stored table, or of one of its tables such as ``<path>/quarantine``, gives its rows
-    as they now stand. Any other is read as plain Parquet.
+    The path of a stored table, or of one of its tables such as ``<path>/quarantine``, gives its
+    rows as they now stand. Any other is read as plain Parquet.
     """
     if "/" not in source:
         return spark.table(source)
