@@ -81,7 +81,7 @@ def test_repeats_go_wherever_they_stand_and_odd_rows_stay(spark):
         (None, f"Head.\n{passage}", "Head."),
         (None, f"Head.\n{passage}", "Head."),
     ]
-    left_with_nothing = [(26, f" {passage}\n"), (27, f"Head. {passage}")]
+    left_with_nothing = [(26, f" {passage}\n"), (27, f"Quote: {passage}")]
     rows = [*ODD_ROWS, *[case[:2] for case in cases], *left_with_nothing]
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
     cleaned = without_repeated_passages(docs)
