@@ -83,7 +83,11 @@ def test_a_change_batch_sorts_only_its_own_stored_keys(spark):
 
 
 @pytest.mark.parametrize("kind", LOADS)
-def test_a_catch_up_takes_three_passes_of_which_one_is_full_width(spark, path, kind):
+@pytest.mark.parametrize("is_loaded", [False, True])
+def test_a_catch_up_takes_three_passes_of_which_one_is_full_width(spark, path, kind, is_loaded):
+    if is_loaded:
+        earlier = feed(spark, [(0, "k1", "Z", at(1, hour=1))]).withColumn("notes", F.lit("n"))
+        catch_up(earlier, path, LOADS[kind])
     rows = listing(1) + listing(2, changed=range(64)) * 2 + [(1, "k1", "C", at(1))]
     plain = materialize(feed(spark, rows).withColumns({"notes": F.lit("n"), "seen": F.lit(True)}))
     source, full_rows = counted(plain, "notes")

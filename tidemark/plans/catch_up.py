@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors.exceptions.captured import convert_exception
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -295,7 +297,7 @@ class _CatchUp:
         rows = self.source.where(spec.source_batch(self.source).between(first, last))
         if self.load.keyed and (self.strict or spec.line_id is None):
             _refuse_repeats(spec.prepare(rows), spec)
-        with temporary_steps(self.target.spark):
+        with temporary_steps(self.target.spark), _unwrapped_errors():
             delivery = Delivery(rows, batches, self.written_at, census)
             self.target.commit(batches[-1], **self.load.catch_up(self.target, delivery))
 
@@ -351,6 +353,18 @@ def _refuse_repeats(prepared: DataFrame, spec: LoadSpec) -> None:
     refuse_repeated_keys(prepared.withColumn(TIME, spec.batch()), [*spec.key_columns, TIME])
 
 
+@contextmanager
+def _unwrapped_errors() -> Iterator[None]:
+    """Spark reports the failure of a shared shuffle as several; raise the error itself instead."""
+    try:
+        yield
+    except Py4JJavaError as error:
+        wrapper = error.java_exception
+        if "STAGE_MATERIALIZATION_MULTIPLE_FAILURES" not in str(wrapper.getMessage()):
+            raise
+        raise convert_exception(wrapper.getCause() or wrapper.getSuppressed()[0]) from error
+
+
 def _may_be_bad_data(error: Exception) -> bool:
     """Whether fewer batches could succeed; a wrong column name or setting fails them all."""
     while_running = isinstance(error, (PySparkException, Py4JJavaError, RepeatedKeyError))
