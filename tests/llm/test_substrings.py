@@ -63,6 +63,18 @@ def test_crowded_buckets_lose_no_link(spark):
     assert_cut_as_by_brute_force(result, rows)
 
 
+def test_overlapping_excerpts_lose_exactly_the_windows_seen_before(spark):
+    random = np.random.default_rng(3)
+    sources = [prose(3, 300).split(), prose(4, 7).split() * 45, ["la"] * 300]
+    texts = []
+    for number in range(60):
+        start, size = random.integers(0, 200), random.integers(48, 100)
+        words = [f"before{number}", *sources[number % 3][start : start + size], f"after{number}"]
+        texts += ["\n".join(words)] * (1 + number % 2)
+    rows = list(zip(random.permutation(len(texts)).tolist(), texts))
+    assert_cut_as_by_brute_force(remove_repeated_passages(documents(spark, rows)), rows)
+
+
 def test_the_given_documents_are_cut_as_by_brute_force(spark, data_root):
     rows = given(f"{data_root}/sf0.001", "documents", "doc_id", "text")
     assert_cut_as_by_brute_force(deduplicated_passages(spark, f"{data_root}/sf0.001"), rows)

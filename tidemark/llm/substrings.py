@@ -5,9 +5,11 @@ ones are verified by their exact Jaccard index, and of each connected component
 paragraph stays.
 
 A passage that was pasted into the middle of a line, or that runs over several short lines, is no
-paragraph of its own. So an exact check follows: wherever two documents share an anchor, every
-window of ``min_words`` words around it is compared, and removed from the later document. An anchor
-is the smallest hash among the phrases of a window, so equal windows always share one.
+paragraph of its own. So an exact check follows, which removes every window of ``min_words`` words
+that an earlier document has. A window's anchor is the smallest hash among its phrases, and a run is
+a row of windows with one anchor. A run that an earlier document has goes whole. Single windows are
+compared only among the first occurrences of different runs with one anchor, which lie at the edges
+of shared passages. Equal windows always share their anchor, so none is missed.
 
 Words are split at white space and compared with A to Z lowered, through 64-bit hashes.
 """
@@ -33,7 +35,8 @@ MIN_WORDS = 50
 
 _HASHES = pa.list_(pa.int64())
 _PARAGRAPH = pa.struct({"node": pa.int64(), "at": pa.int32(), "size": pa.int32(), "bands": _HASHES})
-_SKETCH = pa.struct({"paragraphs": pa.list_(_PARAGRAPH), "anchors": _HASHES})
+_RUN = pa.struct({"anchor": pa.int64(), "run": pa.int64(), "at": pa.int32(), "size": pa.int32()})
+_SKETCH = pa.struct({"paragraphs": pa.list_(_PARAGRAPH), "runs": pa.list_(_RUN)})
 _SHINGLE_SET = pa.struct({"node": pa.int64(), "shingles": _HASHES})
 _WINDOW = pa.struct({"window": pa.int64(), "at": pa.int32()})
 _EVIDENCE = pa.struct({"shingle_sets": pa.list_(_SHINGLE_SET), "windows": pa.list_(_WINDOW)})
@@ -81,14 +84,12 @@ def _edited(docs: DataFrame, method: MinHash, min_words: int) -> DataFrame:
     if min_words < method.shingle_words:
         raise ValueError("min_words must be at least the words of a shingle")
     marked = enclose(docs, *row_key()).join(_find_repeats(docs, method, min_words), KEY, "left")
-    text = F.when(F.col("windows").isNotNull(), F.col("row.text"))
-    cut = partial(_cut, min_words=min_words)
-    edit = map_texts(cut, _EDIT, text, F.col("paragraphs"), F.col("windows"))
-    return marked.select("row", edit.alias("edit"))
+    text = F.when(F.col("cuts").isNotNull(), F.col("row.text"))
+    return marked.select("row", map_texts(_cut, _EDIT, text, F.col("cuts")).alias("edit"))
 
 
 def _find_repeats(docs: DataFrame, method: MinHash, min_words: int) -> DataFrame:
-    """For each affected document, the ``paragraphs`` and the starts of the ``windows`` that go."""
+    """For each affected document its ``cuts``, of ``size`` words from ``at``. They may overlap."""
     texts = docs.select(*row_key(), "text")
     sketch = map_texts(partial(_sketch, method=method, min_words=min_words), _SKETCH, F.col("text"))
     with temporary_steps(docs.sparkSession):
@@ -104,45 +105,61 @@ def _find_repeats(docs: DataFrame, method: MinHash, min_words: int) -> DataFrame
             )
         )
         colliding = collisions(paragraphs)
-        suspects = _suspects(sketches, paragraphs.join(colliding, "node", "left_semi"))
+        runs = _shared_runs(sketches)
+        suspects = _suspects(paragraphs.join(colliding, "node", "left_semi"), runs)
         evidence = store(_evidence(texts, suspects, method, min_words))
 
         links = verified_links(colliding, evidence.select(F.inline("shingle_sets")), method)
         keepers = first_of_component(paragraphs, connected_components(links))
-        later_paragraphs = (
-            look_up(occurrences.drop("bands"), keepers, "node")
-            .where(F.struct(*KEY, "at") != F.col("first"))
-            .select(*KEY, F.struct("at", "size").alias("paragraphs"))
+        led = look_up(occurrences.drop("bands"), keepers, "node")
+        place = [*KEY, "at", "size"]
+        cuts = (
+            led.where(F.struct(*KEY, "at") != F.col("first"))
+            .select(place)
+            .union(runs.where(F.col("id") > F.col("first_id")).select(place))
+            .union(_later_windows(evidence).withColumn("size", F.lit(min_words)).select(place))
         )
-        later_windows = _later_windows(evidence).select(*KEY, F.col("at").alias("windows"))
-        return store(_by_document(later_paragraphs, later_windows), keep=True)
+        gathered = cuts.groupBy(*KEY).agg(F.collect_set(F.struct("at", "size")).alias("cuts"))
+        return store(gathered, keep=True)
 
 
-def _suspects(sketches: DataFrame, colliding: DataFrame) -> DataFrame:
-    """The documents to read again, with their colliding ``paragraphs`` and shared ``anchors``."""
-    anchors = sketches.select(*KEY, F.explode("anchors").alias("anchors"))
-    shared = look_up(anchors, _first_sharers(anchors, "anchors"), "anchors").drop("first_id")
-    wanted = F.struct("node", "first.at", "size").alias("paragraphs")
-    return store(_by_document(colliding.select("first.id", "first.digest", wanted), shared))
+def _shared_runs(sketches: DataFrame) -> DataFrame:
+    """The runs whose anchor occurs under several ids.
+
+    Each has the ``first_id`` with an equal run, and is ``varied`` if its anchor has other runs too.
+    """
+    runs = sketches.select(*KEY, F.inline("runs"))
+    anchors = runs.groupBy("anchor").agg(
+        (F.min("id") < F.max("id")).alias("shared"), (F.min("run") < F.max("run")).alias("varied")
+    )
+    shared = store(look_up(runs, anchors.where("shared"), "anchor").drop("anchor", "shared"))
+    return store(look_up(shared, shared.groupBy("run").agg(F.min("id").alias("first_id")), "run"))
+
+
+def _suspects(colliding: DataFrame, runs: DataFrame) -> DataFrame:
+    """The documents to read again, with their colliding ``paragraphs`` and undecided ``runs``."""
+    paragraph = F.struct("node", "first.at", "size").alias("paragraphs")
+    undecided = runs.where(F.col("varied") & (F.col("id") == F.col("first_id")))
+    return store(
+        _by_document(
+            colliding.select("first.id", "first.digest", paragraph),
+            undecided.select(*KEY, F.struct("at", "size").alias("runs")),
+        )
+    )
 
 
 def _evidence(texts: DataFrame, suspects: DataFrame, method: MinHash, min_words: int) -> DataFrame:
     examine = partial(_examine, method=method, min_words=min_words)
-    found = map_texts(examine, _EVIDENCE, F.col("text"), F.col("paragraphs"), F.col("anchors"))
+    found = map_texts(examine, _EVIDENCE, F.col("text"), F.col("paragraphs"), F.col("runs"))
     examined = texts.dropDuplicates(KEY).join(suspects, KEY).select(*KEY, found.alias("found"))
     return examined.select(*KEY, "found.*")
 
 
 def _later_windows(evidence: DataFrame) -> DataFrame:
     windows = evidence.select(*KEY, F.inline("windows"))
-    shared = look_up(windows, _first_sharers(windows, "window"), "window")
-    return shared.where(F.col("id") > F.col("first_id"))
-
-
-def _first_sharers(rows: DataFrame, value: str) -> DataFrame:
-    """The values that occur under several ids, with the smallest of those."""
-    spread = rows.groupBy(value).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-    return spread.where(F.col("first_id") < F.col("last_id")).drop("last_id")
+    ids = windows.groupBy("window").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    shared = ids.where(F.col("first_id") < F.col("last_id")).drop("last_id")
+    return look_up(windows, shared, "window").where(F.col("id") > F.col("first_id"))
 
 
 def _by_document(one: DataFrame, other: DataFrame) -> DataFrame:
@@ -152,12 +169,21 @@ def _by_document(one: DataFrame, other: DataFrame) -> DataFrame:
     return both.groupBy(*KEY).agg(*[F.collect_set(name).alias(name) for name in kinds])
 
 
-def _anchors(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the anchor of every window."""
+def _runs(words: Words, min_words: int) -> pa.ListArray:
+    """The runs of each text. A ``run`` is the sum of its windows' hashes, over ``size`` words."""
     phrase = max(1, min_words // 3)
     windows = words.windows(min_words)
-    smallest = slide(words.grams(phrase), min_words - phrase + 1, np.minimum)
-    return windows, smallest[windows].view(np.int64)
+    anchors = slide(words.grams(phrase), min_words - phrase + 1, np.minimum)[windows]
+    is_new = np.ones(len(windows), bool)
+    is_new[1:] = (anchors[1:] != anchors[:-1]) | (np.diff(words.owners[windows]) > 0)
+    starts = np.flatnonzero(is_new)
+    runs = [
+        anchors[starts].view(np.int64),
+        np.add.reduceat(words.grams(min_words)[windows], starts).view(np.int64),
+        _places(words, windows[starts]),
+        (np.diff(starts, append=len(windows)) + min_words - 1).astype(np.int32),
+    ]
+    return _by_text(words, windows[starts], pa.StructArray.from_arrays(runs, fields=_RUN))
 
 
 def _sketch(texts: Sequence[bytes], method: MinHash, min_words: int) -> pa.StructArray:
@@ -177,21 +203,17 @@ def _sketch(texts: Sequence[bytes], method: MinHash, min_words: int) -> pa.Struc
         sizes.astype(np.int32),
         lists(bands.ravel(), np.arange(len(firsts) + 1) * bands.shape[1]),
     ]
-
-    windows, anchors = _anchors(words, min_words)
-    is_new = np.ones(len(windows), bool)
-    is_new[1:] = (anchors[1:] != anchors[:-1]) | (np.diff(words.owners[windows]) > 0)
     found = [
         _by_text(words, firsts, pa.StructArray.from_arrays(paragraphs, fields=_PARAGRAPH)),
-        _by_text(words, windows[is_new], anchors[is_new]),
+        _runs(words, min_words),
     ]
     return pa.StructArray.from_arrays(found, fields=_SKETCH)
 
 
 def _examine(
-    texts: Sequence[bytes], wanted: pa.Array, shared: pa.Array, method: MinHash, min_words: int
+    texts: Sequence[bytes], wanted: pa.Array, runs: pa.Array, method: MinHash, min_words: int
 ) -> pa.StructArray:
-    """The shingles of the ``wanted`` paragraphs, and the windows that have a ``shared`` anchor."""
+    """The shingles of the ``wanted`` paragraphs, and the single windows of the ``runs``."""
     words = Words(texts)
     shingles = words.grams(method.shingle_words).view(np.int64)
 
@@ -202,8 +224,9 @@ def _examine(
         [shingle_set(first_word, **paragraph) for paragraph in paragraphs]
         for first_word, paragraphs in zip(words.bounds, wanted.to_pylist())
     ]
-    windows, anchors = _anchors(words, min_words)
-    windows = windows[np.isin(anchors, shared.flatten())]
+    at, size = (field.to_numpy() for field in runs.flatten().flatten())
+    origins = np.repeat(words.bounds[:-1], runs.value_lengths().to_numpy())
+    windows = np.sort(ranges(origins + at, size - min_words + 1))
     hashed = [words.grams(min_words)[windows].view(np.int64), _places(words, windows)]
     found = [
         pa.array(shingle_sets, pa.list_(_SHINGLE_SET)),
@@ -220,20 +243,15 @@ def _by_text(words: Words, numbers: np.ndarray, values: pa.Array | np.ndarray) -
     return lists(values, np.searchsorted(numbers, words.bounds))
 
 
-def _cut(
-    texts: Sequence[bytes], paragraphs: pa.Array, windows: pa.Array, min_words: int
-) -> list[tuple]:
+def _cut(texts: Sequence[bytes], cuts: pa.Array) -> list[tuple]:
     edits = [(None, 0, [])] * len(texts)
-    words = Words(texts)
-    for row in np.flatnonzero(windows.is_valid()):
+    words = Words(texts, keep_case=True)
+    for row in np.flatnonzero(cuts.is_valid()):
         own = slice(*words.bounds[row : row + 2])
-        depth = np.zeros(own.stop - own.start + 1, np.int32)
-        firsts = windows[row].values.to_numpy()
-        depth[firsts] += 1
-        depth[firsts + min_words] -= 1
-        for paragraph in paragraphs[row].as_py():
-            depth[paragraph["at"]] += 1
-            depth[paragraph["at"] + paragraph["size"]] -= 1
+        at, size = (field.to_numpy() for field in cuts[row].values.flatten())
+        depth = np.zeros(own.stop - own.start + 1, np.int64)
+        np.add.at(depth, at, 1)
+        np.subtract.at(depth, at + size, 1)
         goes = np.cumsum(depth) > 0
         origin = words.text_starts[row]
         spans = _spans(texts[row], words.starts[own] - origin, words.ends[own] - origin, goes)
