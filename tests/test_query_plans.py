@@ -17,6 +17,7 @@ from tidemark.fleet.silver.vehicles import vehicle_history_by_day
 from tidemark.fleet.tables import read_table
 from tidemark.functions.metadata import is_current
 from tidemark.operators.batches import pending_batches
+from tidemark.operators.outliers import group_outliers
 from tidemark.operators.rows import latest_per
 from tidemark.operators.scd2 import build_history
 from tidemark.operators.skew import broadcast_if_small, salted_join, spread_join, thin_hot_keys
@@ -113,6 +114,15 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, plan, skewed
         assert "skew=true" in plan(joined)
 
 
+def test_the_outliers_of_one_large_group_are_found_by_several_tasks(spark, skewed):
+    values = skewed.selectExpr("id", "key", "if(id % 300 = 0, 1000D, 1D) AS value")
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        outliers = group_outliers(values, "key", "value", center="mean")
+        placed = rows_of(outliers.select("id", F.spark_partition_id()))
+    assert sorted(number for number, _ in placed) == list(range(0, 90_000, 300))
+    assert max(Counter(task for _, task in placed).values()) < len(placed) / 2
+
+
 @pytest.mark.parametrize(("size", "is_broadcast"), [(10, True), (11, False)])
 def test_a_summary_is_broadcast_only_if_small(spark, plan, skewed, size, is_broadcast):
     with settings(spark, AS_IF_LARGE):

@@ -12,8 +12,9 @@ from tidemark.functions.metadata import VALID_TO, is_current
 from tidemark.functions.times import month_start
 from tidemark.operators.intervals import key_owners
 from tidemark.operators.rows import first_per, union_all
-from tidemark.operators.skew import salted_join, spread_join
+from tidemark.operators.skew import salted_join
 from tidemark.sources.readers import small_table
+from tidemark.sources.scratch import materialize
 
 VEHICLE = "buk_vehicle_code"
 
@@ -54,7 +55,6 @@ def projected_contract_distances(spark: SparkSession, data_dir: str) -> DataFram
         .where(is_current() & (F.col("contract_status") == ACTIVE) & (F.col("km_limit") > 0))
         .select("buk_contract_code", VEHICLE_KEY, start, end, "km_limit")
         .dropna()
-        .distinct()
     )
     months = (
         salted_join(_facts(spark, data_dir).dropna(subset="nm_actual_km"), owners, [VEHICLE_KEY])
@@ -66,10 +66,11 @@ def projected_contract_distances(spark: SparkSession, data_dir: str) -> DataFram
     overlaps_term = (F.col("month") <= end) & (F.last_day("month") >= start)
     days = F.filter("days", lambda day: day.snapshot_date.between(start, end))
     driven = F.aggregate(days, F.lit(0.0), lambda total, day: total + day.km)
-    owned = spread_join(contracts, owners, [VEHICLE_KEY])
+    owned = salted_join(contracts.distinct(), owners, [VEHICLE_KEY], key_source=contracts)
     term_days = F.datediff(end, start) + 1
     return (
-        spread_join(owned, months, [VEHICLE], where=overlaps_term)
+        salted_join(materialize(owned), months, [VEHICLE])
+        .where(overlaps_term)
         .groupBy(*contracts.columns)
         .agg(F.sum(F.size(days)).alias("observed_days"), F.sum(driven).alias("driven_km"))
         .where(F.col("observed_days") > 0)

@@ -11,7 +11,7 @@ from tidemark.fleet.tables import VEHICLE_KEY, read_table
 from tidemark.functions.metadata import is_current
 from tidemark.operators.outliers import group_outliers, peel_outliers
 from tidemark.operators.sketches import weighted_quantiles
-from tidemark.operators.skew import salted_join, spread_join
+from tidemark.operators.skew import salted_join
 
 SEGMENT = "buk_segment_key"
 CONSUMPTION = "av_consumption_lit_km"
@@ -87,8 +87,9 @@ def fuel_baselines(
             *[F.sum(term).alias(name) for name, term in sums.items()],
         )
     )
+    weights = _rows_per_key(spark, data_dir, SEGMENT, "fuel_type")
     groups = (
-        spread_join(_rows_per_key(spark, data_dir, SEGMENT, "fuel_type"), per_key, [VEHICLE_KEY])
+        salted_join(weights, per_key, [VEHICLE_KEY], key_source=_current_vehicles(spark, data_dir))
         .groupBy(SEGMENT, "fuel_type")
         .agg(
             (F.min("shortest") < F.max("longest")).alias("distances_vary"),
@@ -152,4 +153,5 @@ def _litres_per_km() -> Column:
 def _vehicle_means(days: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Repeating a dimension row cannot change a mean, so facts are averaged before the join."""
     means = days.groupBy(VEHICLE_KEY).agg(F.avg(_litres_per_km()).alias(CONSUMPTION))
-    return spread_join(vehicles.select(*_VEHICLE).distinct(), means, [VEHICLE_KEY])
+    described = vehicles.select(*_VEHICLE).distinct()
+    return salted_join(described, means, [VEHICLE_KEY], key_source=vehicles)

@@ -22,7 +22,7 @@ from tidemark.functions.metadata import (
 )
 from tidemark.functions.times import on_days
 from tidemark.operators.rows import first_per, union_all
-from tidemark.operators.skew import salted_join, spread_join
+from tidemark.operators.skew import salted_join
 from tidemark.sources.scratch import materialize
 
 # Sets of days travel as bits, one number per block of days. That shrinks the facts before their
@@ -188,7 +188,7 @@ def outdated_keys(
         .groupBy(member, "day")
         .agg(F.max("version")[key].alias("new_key"))
     )
-    found = spread_join(outdated, replacements, [member, "day"], "left")
+    found = salted_join(outdated, replacements, [member, "day"], "left")
     return found.withColumnRenamed("day", date_column)
 
 

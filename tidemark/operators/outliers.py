@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.rows import union_all
-from tidemark.operators.skew import broadcast_if_small, salted_join, spread_join
+from tidemark.operators.skew import broadcast_if_small, salted_join
 from tidemark.operators.spec import require_choice
 from tidemark.sources.scratch import materialize
 
@@ -26,9 +26,9 @@ def group_outliers(
     ``upper_limit``. Rows without a group or value, and groups of one, have no outliers.
     """
     require_choice("center", center, "zero", "mean")
-    measured = rows.where(F.col(group).isNotNull() & F.col(value).isNotNull())
+    measured = _measured(rows, group, value)
     limits = _limits(measured, group, value, deviations, center).drop("_highest")
-    return spread_join(measured, limits, [group], where=F.col(value) > F.col("upper_limit"))
+    return salted_join(measured, limits, [group]).where(F.col(value) > F.col("upper_limit"))
 
 
 def peel_outliers(rows: DataFrame, group: str, value: str, deviations: float = 3) -> DataFrame:
@@ -38,7 +38,7 @@ def peel_outliers(rows: DataFrame, group: str, value: str, deviations: float = 3
     remains of a group is always its values up to the last limit, so a pass stores one row per
     group that still has outliers, and the values themselves are written only once.
     """
-    measured = materialize(rows.where(F.col(group).isNotNull() & F.col(value).isNotNull()))
+    measured = _measured(rows, group, value)
     remaining, passes = measured, []
     for pass_no in count(1):
         limits = _limits(remaining, group, value, deviations, "mean")
@@ -52,6 +52,11 @@ def peel_outliers(rows: DataFrame, group: str, value: str, deviations: float = 3
     return salted_join(measured, union_all(passes), [group]).where(removed).drop("_highest")
 
 
+def _measured(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """The rows with a group and a value, computed once for the statistics and the join back."""
+    return materialize(rows.where(F.col(group).isNotNull() & F.col(value).isNotNull()))
+
+
 def _limits(rows: DataFrame, group: str, value: str, deviations: float, center: str) -> DataFrame:
     """The statistics of the groups that have an outlier."""
     # The computed mean of equal values can fall a hair below them, which would flag them all.

@@ -147,11 +147,7 @@ def salted_join(
 
 
 def spread_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    where: Column | None = None,
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join on ``keys``, null matching null, in a way that lets Spark split hot keys of ``left``.
 
@@ -162,8 +158,6 @@ def spread_join(
     """
     theirs = {key: f"_right_{key}" for key in keys}
     conditions = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
-    if where is not None:
-        conditions.append(where)
     return left.join(right.withColumnsRenamed(theirs), conditions, how).drop(*theirs.values())
 
 
