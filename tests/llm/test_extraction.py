@@ -80,7 +80,26 @@ def test_marked_prose_goes_only_if_a_full_set_of_neighbours_shares_it(spark):
 
     found = dict(rows_of(extracted(spark, [(n, f"//a.example/{n}", page(n)) for n in range(5)])))
     assert found[2] == "Text 2.\nA quotation."
-    assert found[0] == "Text 0.\nFollow us."
+    assert found[0] == "Text 0."
+
+
+def test_every_page_in_a_long_run_of_copies_loses_the_template(spark):
+    story = prose(1, 80)
+    runs = {
+        "equal": [[story]] * 10,
+        "near": [[story, f"Visit {number}"] for number in range(150)],
+        # Each holds all those before it, but is too much longer to be their near copy.
+        "growing": [[prose(part, 5 * 2**part) for part in range(size)] for size in range(1, 8)],
+    }
+    rows, expected = [], {}
+    for host, run in runs.items():
+        for place, lines in enumerate([*run, *[[prose(seed, 30)] for seed in range(50, 54)]]):
+            if host != "growing" or place == 0:
+                expected[len(rows)] = "\n".join(lines)
+            page = plain_page("Menu", *lines, "Imprint", title="T")
+            rows.append((len(rows), f"//{host}.example/a?visit={place:03d}", page))
+    found = dict(rows_of(extracted(spark, rows)))
+    assert {page_id: found[page_id] for page_id in expected} == expected
 
 
 def test_copies_do_not_erase_each_other_and_odd_rows_are_defined(spark):

@@ -1,8 +1,8 @@
 """The main text of web pages, by differencing each page against those with the nearest URLs.
 
 Pages that lie side by side on a site share a template. Each page is aligned, line by line, with
-the pages before and after it in its host's order of URL paths, and the lines of their longest
-common subsequence are deleted. How many neighbours must share a line depends on the markup:
+the nearest pages in its host's order of URL paths that are not copies of it, and the lines of their
+longest common subsequence are deleted. How many neighbours must share a line depends on the markup:
 
 - half of them, if the markup says nothing about the line;
 - a full set, all agreeing, if it marks the line as the article's prose, which may well quote a
@@ -14,7 +14,6 @@ common subsequence are deleted. How many neighbours must share a line depends on
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +22,9 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.markup import FURNITURE, PROSE, read_page
 from tidemark.llm.support.numbering import number_rows
-from tidemark.llm.support.tables import KEY, row_key, store
+from tidemark.llm.support.tables import KEY, look_up, row_key, store
 from tidemark.llm.support.workers import map_arrays, map_texts
+from tidemark.operators.skew import salted_join
 from tidemark.sources.scratch import temporary_steps
 
 # A URL's host without user, "www." and port, and its path and query without the fragment.
@@ -32,7 +32,9 @@ _URL = (
     r"(?is)^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?"
     r"(\[[^\]]*\]|[^/?#:]*)[^/?#]*([^#]*)"
 )
-_PAGES_PER_BLOCK = 64
+_MAX_REACH = 64
+# A page that is still short of neighbours looks so many times as far in the next pass.
+_WIDENING = 8
 # A neighbour with the same title and this share of a page's text is a copy, not a template.
 _COPY_SHARE = 0.8
 
@@ -44,14 +46,16 @@ _PAGE = pa.struct(
 def extract_main_text(pages: DataFrame, reach: int = 2) -> DataFrame:
     """For each row, ``page_id``, ``url``, its main ``text``, ``n_lines`` and ``n_shared_lines``.
 
-    A page is compared with up to ``reach`` pages on each side, leaving out copies of itself. Hosts
-    of any size are cut into blocks, and only line hashes are compared. Pages of any length are read
+    A page is compared with the ``2 * reach`` nearest pages of its host that are not copies of it,
+    however far off and on whichever side. A host's equal pages count as one, at their first URL,
+    and get the same text. A run of adjacent near copies counts as one neighbour, and its members
+    look for theirs outside it. Only line hashes are compared. Pages of any length are read
     whole; null or empty HTML gives an empty text. A page with no host in its URL, or alone on its
     host, is judged by its markup only. Equal URLs go by ``page_id``, null last. Repeated rows come
     back as often, with the same text, and no rows give none.
     """
-    if not 1 <= reach <= _PAGES_PER_BLOCK:
-        raise ValueError(f"reach must be from 1 to {_PAGES_PER_BLOCK}")
+    if not 1 <= reach <= _MAX_REACH:
+        raise ValueError(f"reach must be from 1 to {_MAX_REACH}")
     page = map_texts(_read_pages, _PAGE, F.col("html")).alias("page")
     keyed = pages.select(*row_key("page_id", ["url", "html"]), "page_id", "url", page)
     parsed = keyed.select(*KEY, "page_id", "url", "page.*")
@@ -136,49 +140,98 @@ def _outlines(parsed: DataFrame) -> DataFrame:
 
 def _shared_lines(outlines: DataFrame, reach: int) -> DataFrame:
     """For each page that shares any, a flag per line in ``shared``."""
-    numbered, _ = number_rows(outlines, ["host", "path", *KEY])
+    members = outlines.withColumn("node", F.xxhash64("host", "outline"))
+    distinct = members.groupBy("node").agg(
+        F.min(F.struct("host", "path", *KEY)).alias("first"), F.first("outline").alias("outline")
+    )
+    pages = _number_runs(store(distinct.select("node", "first.*", "outline")))
+    voters = F.size("votes")
 
-    def block_at(shift: int) -> Column:
-        return F.floor((F.col("row_number") + shift) / _PAGES_PER_BLOCK)
+    def is_template(role: Column, line: Column) -> Column:
+        needed = F.when(role == PROSE, 2 * reach).otherwise(voters / 2)
+        return F.size(F.filter("votes", lambda vote: vote[line])) >= needed
 
-    # A page near the edge of a block is also sent to the next, to serve as a neighbour there.
-    blocks = F.array_distinct(F.array(block_at(-reach), block_at(0), block_at(reach)))
-    nearby = Window.partitionBy("host", "block").orderBy("row_number").rowsBetween(-reach, reach)
-    neighbours = F.collect_list(F.struct("outline.title", "outline.hashes")).over(nearby)
-    compare = partial(_difference, full_set=2 * reach)
-    return (
-        numbered.withColumn("block", F.explode(blocks))
-        .withColumn("neighbours", neighbours)
-        .where(F.col("block") == block_at(0))
-        .withColumn("shared", map_arrays(compare, pa.list_(pa.bool_()), "outline", "neighbours"))
+    template = (
+        _votes(pages, 2 * reach)
+        .join(pages, "node")
+        .select("node", F.transform("outline.roles", is_template).alias("shared"))
         .where(F.array_contains("shared", True))
-        .groupBy(*KEY)
-        .agg(F.max("shared").alias("shared"))
     )
+    return look_up(members.select(*KEY, "node"), template, "node").drop("node").dropDuplicates(KEY)
+
+
+def _number_runs(pages: DataFrame) -> DataFrame:
+    """Each page with its ``run`` of adjacent near copies, and whether it ``follows`` one there."""
+    numbered, _ = number_rows(pages, ["host", "path", *KEY])
+    place, number = F.col("place"), F.col("row_number")
+    placed = store(numbered.select("node", "host", "outline", number.alias("place")))
+    before = placed.select("host", (place + 1).alias("place"), F.col("outline").alias("other"))
+    follows = map_arrays(_are_near_copies, pa.bool_(), "outline", "other")
+    paired = placed.join(before, ["host", "place"], "left")
+    marked = store(paired.withColumn("follows", follows).drop("other"))
+
+    # The pages that open runs are numbered first. The number of any other then tells how many of
+    # the pages before it follow too, and the rest of those open a run each.
+    n_runs = marked.where(~F.col("follows")).count()
+    renumbered, _ = number_rows(marked, ["follows", "place"])
+    run = F.when(F.col("follows"), place - (number - n_runs) - 1).otherwise(number)
+    return store(renumbered.select("node", "host", "outline", "follows", run.alias("run")))
+
 
+def _votes(pages: DataFrame, wanted: int) -> DataFrame:
+    """The ``votes`` on each ``node``: which lines its ``wanted`` nearest non-copies have too.
 
-def _difference(outlines: pa.Array, neighbourhoods: pa.Array, full_set: int) -> pa.Array:
-    flags = (
-        _template_flags(**outline.as_py(), nearby=nearby.as_py(), full_set=full_set)
-        for outline, nearby in zip(outlines, neighbourhoods)
+    The search widens until a page has them all, or has met every run of its host.
+    """
+    run, other_run, first, last = map(F.col, ["run", "other_run", "first_run", "last_run"])
+    hosts = pages.groupBy("host").agg(F.min(run).alias("first_run"), F.max(run).alias("last_run"))
+    others = pages.where(~F.col("follows")).select("run", "outline").toDF("other_run", "other")
+    has_text = F.exists("outline.roles", lambda role: role != FURNITURE)
+    vote = map_arrays(_compare, pa.list_(pa.bool_()), "outline", "other").alias("vote")
+    nearest_first = Window.partitionBy("node").orderBy(F.abs(other_run - run), other_run)
+
+    def nearest(count: int) -> tuple[Column, Column]:
+        start = F.greatest(first, F.least(run - count // 2, last - count))
+        return start, F.least(last, start + count)
+
+    seeking = look_up(pages.where(has_text), hosts, "host")
+    votes, met, width = None, 0, wanted
+    while True:
+        within = seeking.withColumn("other_run", F.explode(F.sequence(*nearest(width))))
+        found = (
+            salted_join(within.where(~other_run.between(*nearest(met))), others, ["other_run"])
+            .select("node", "run", "other_run", vote)
+            .where(F.col("vote").isNotNull())
+        )
+        so_far = found if votes is None else found.union(votes.drop("rank"))
+        ranked = so_far.withColumn("rank", F.row_number().over(nearest_first))
+        votes = store(ranked.where(F.col("rank") <= wanted))
+        served = votes.where(F.col("rank") == wanted)
+        seeking = store(seeking.where(last - first > width).join(served, "node", "left_anti"))
+        if seeking.isEmpty():
+            return votes.groupBy("node").agg(F.collect_list("vote").alias("votes"))
+        met, width = width, width * _WIDENING
+
+
+def _are_near_copies(outlines: pa.Array, others: pa.Array) -> pa.Array:
+    pairs = ((page.as_py(), other.as_py()) for page, other in zip(outlines, others))
+    mutual = (
+        other is not None and _vote(page, other) is None and _vote(other, page) is None
+        for page, other in pairs
     )
-    return pa.array(flags, pa.list_(pa.bool_()))
-
-
-def _template_flags(
-    title: int, hashes: list, sizes: list, roles: list, nearby: list[dict], full_set: int
-) -> list[bool]:
-    """Which lines enough of the ``nearby`` pages share. The page itself counts as a copy."""
-    weights = [size * (role != FURNITURE) for size, role in zip(sizes, roles)]
-    votes, voters = [0] * len(hashes), 0
-    for other in nearby:
-        shared = common_subsequence(hashes, other["hashes"])
-        copy_share = _COPY_SHARE if other["title"] == title else 1
-        if sum(weights[line] for line in shared) < copy_share * sum(weights):
-            voters += 1
-            for line in shared:
-                votes[line] += 1
-    return [
-        count >= (full_set if role == PROSE else max(1, voters / 2))
-        for count, role in zip(votes, roles)
-    ]
+    return pa.array(mutual, pa.bool_())
+
+
+def _compare(outlines: pa.Array, others: pa.Array) -> pa.Array:
+    votes = (_vote(page.as_py(), other.as_py()) for page, other in zip(outlines, others))
+    return pa.array(votes, pa.list_(pa.bool_()))
+
+
+def _vote(page: dict, other: dict) -> list[bool] | None:
+    """Which lines of ``page`` the ``other`` shares, or None if it is a copy and has no say."""
+    weights = [size * (role != FURNITURE) for size, role in zip(page["sizes"], page["roles"])]
+    shared = set(common_subsequence(page["hashes"], other["hashes"]))
+    copy_share = _COPY_SHARE if other["title"] == page["title"] else 1
+    if sum(weights[line] for line in shared) >= copy_share * sum(weights):
+        return None
+    return [line in shared for line in range(len(weights))]
