@@ -83,6 +83,16 @@ def test_marked_prose_goes_only_if_a_full_set_of_neighbours_shares_it(spark):
     assert found[0] == "Text 0."
 
 
+def test_marked_prose_goes_from_small_hosts_if_at_least_two_neighbours_agree(spark):
+    rows, expected = [], []
+    for size in (2, 3, 4):
+        for number in range(size):
+            expected.append((len(rows), f"Text {number}." + "\nFollow us." * (size == 2)))
+            page = f"<article><p>Text {number}.<p>Follow us.</article>"
+            rows.append((len(rows), f"//of{size}.example/{number}", page))
+    assert_same_rows(extracted(spark, rows), expected)
+
+
 def test_every_page_in_a_long_run_of_copies_loses_the_template(spark):
     story = prose(1, 80)
     runs = {

@@ -5,7 +5,7 @@ the nearest pages in its host's order of URL paths that are not copies of it, an
 longest common subsequence are deleted. How many neighbours must share a line depends on the markup:
 
 - half of them, if the markup says nothing about the line;
-- a full set, all agreeing, if it marks the line as the article's prose, which may well quote a
+- all of them, and at least two, if it marks the line as the article's prose, which may well quote a
   sentence that some neighbours have too;
 - none, if it marks the line as a menu, advert, comment or the like. Those can differ on every
   page, where no comparison would find them.
@@ -148,7 +148,7 @@ def _shared_lines(outlines: DataFrame, reach: int) -> DataFrame:
     voters = F.size("votes")
 
     def is_template(role: Column, line: Column) -> Column:
-        needed = F.when(role == PROSE, 2 * reach).otherwise(voters / 2)
+        needed = F.when(role == PROSE, F.greatest(voters, F.lit(2))).otherwise(voters / 2)
         return F.size(F.filter("votes", lambda vote: vote[line])) >= needed
 
     template = (
