@@ -26,7 +26,7 @@ def surviving_words(rows):
                 paragraphs.append((shingles, {(doc_id, len(words) + at) for at in range(len(own))}))
             words += own
         for at in range(len(words) - 49):
-            if first_seen.setdefault(tuple(words[at : at + 50]), doc_id) != doc_id:
+            if first_seen.setdefault(tuple(words[at : at + 50]), (doc_id, at)) <= (doc_id, at - 50):
                 gone |= {(doc_id, place) for place in range(at, at + 50)}
     pairs = combinations(enumerate(shingles for shingles, _ in paragraphs), 2)
     links = [(i, j) for (i, a), (j, b) in pairs if 9 * len(a & b) >= 4 * (len(a) + len(b))]
@@ -105,6 +105,18 @@ def test_repeats_go_wherever_they_stand_and_odd_rows_stay(spark):
     )
 
 
+def test_runs_repeated_within_a_text_or_under_one_id_go(spark):
+    inner, tied, nameless, refrain = prose(30, 55), prose(31, 55), prose(32, 55), prose(33, 10)
+    rows = [(1, f"A {inner} b {inner} c"), (2, " ".join([refrain] * 30))]
+    for doc_id, passage in [(3, tied), (None, nameless)]:
+        rows += [(doc_id, f"{prose(seed, 30)} {passage}") for seed in (34, 35)]
+    result = remove_repeated_passages(documents(spark, rows))
+    removed = [(1, 55), (2, 250), (3, 0), (3, 55), (None, 0), (None, 55)]
+    assert_same_rows(result.select("doc_id", "n_removed_words"), removed)
+    texts = dict(rows_of(result, "doc_id", "text"))
+    assert (texts[1], texts[2]) == (f"A {inner} b c", " ".join([refrain] * 5))
+
+
 def test_bands_reach_their_recall_at_the_threshold_and_are_selective_below_it():
     values = np.random.default_rng(0).integers(0, 2**64, (4000, 100), np.uint64)
 

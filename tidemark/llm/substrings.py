@@ -6,10 +6,11 @@ paragraph stays.
 
 A passage that was pasted into the middle of a line, or that runs over several short lines, is no
 paragraph of its own. So an exact check follows, which removes every window of ``min_words`` words
-that an earlier document has. A window's anchor is the smallest hash among its phrases, and a run is
-a row of windows with one anchor. A run that an earlier document has goes whole. Single windows are
-compared only among the first occurrences of different runs with one anchor, which lie at the edges
-of shared passages. Equal windows always share their anchor, so none is missed.
+that occurs earlier, in whichever document, unless it overlaps its own first occurrence. A window's
+anchor is the smallest hash among its phrases, and a run is a row of windows with one anchor. A run
+that occurs earlier goes whole. Single windows are compared only among the first occurrences of
+different runs with one anchor, which lie at the edges of shared passages, and in runs long enough
+to repeat themselves. Equal windows always share their anchor, so none is missed.
 
 Words are split at white space and compared with A to Z lowered, through 64-bit hashes.
 """
@@ -21,7 +22,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.minhash import MinHash, collisions, verified_links
@@ -52,8 +53,8 @@ def remove_repeated_passages(
     The spans are the ``start`` and ``end``, in code points, of what was cut from the old text. A
     passage stays where it first occurs, by ``doc_id`` (null last), a hash of the text, and place.
     Texts of any length are searched whole; null, empty and unaffected ones come back as they are.
-    Rows with the same id take no windows from each other, and repeated rows are cut alike and come
-    back as often. No rows give none.
+    Repeats within one text, or among different texts with one id, go like any others. Repeated rows
+    are cut alike and come back as often. No rows give none.
     """
     edited = _edited(docs, method, min_words)
     return disclose(
@@ -105,41 +106,46 @@ def _find_repeats(docs: DataFrame, method: MinHash, min_words: int) -> DataFrame
             )
         )
         colliding = collisions(paragraphs)
-        runs = _shared_runs(sketches)
+        runs = _shared_runs(sketches, min_words)
         suspects = _suspects(paragraphs.join(colliding, "node", "left_semi"), runs)
         evidence = store(_evidence(texts, suspects, method, min_words))
 
         links = verified_links(colliding, evidence.select(F.inline("shingle_sets")), method)
         keepers = first_of_component(paragraphs, connected_components(links))
         led = look_up(occurrences.drop("bands"), keepers, "node")
+        windows = _repeats(evidence.select(*KEY, F.inline("windows")), "window", F.lit(min_words))
         place = [*KEY, "at", "size"]
         cuts = (
             led.where(F.struct(*KEY, "at") != F.col("first"))
             .select(place)
-            .union(runs.where(F.col("id") > F.col("first_id")).select(place))
-            .union(_later_windows(evidence).withColumn("size", F.lit(min_words)).select(place))
+            .union(runs.where("repeats").select(place))
+            .union(windows.withColumn("size", F.lit(min_words)).select(place))
         )
         gathered = cuts.groupBy(*KEY).agg(F.collect_set(F.struct("at", "size")).alias("cuts"))
         return store(gathered, keep=True)
 
 
-def _shared_runs(sketches: DataFrame) -> DataFrame:
-    """The runs whose anchor occurs under several ids.
+def _shared_runs(sketches: DataFrame, min_words: int) -> DataFrame:
+    """The runs whose anchor occurs more than once, and whether each ``repeats`` an earlier one.
 
-    Each has the ``first_id`` with an equal run, and is ``varied`` if its anchor has other runs too.
+    A run is ``varied`` if its anchor has other runs too, or if it has room for one window twice.
     """
     runs = sketches.select(*KEY, F.inline("runs"))
+    roomy = F.max(F.col("size") >= 2 * min_words)
     anchors = runs.groupBy("anchor").agg(
-        (F.min("id") < F.max("id")).alias("shared"), (F.min("run") < F.max("run")).alias("varied")
+        (roomy | (F.count("*") > 1)).alias("shared"),
+        (roomy | (F.min("run") < F.max("run"))).alias("varied"),
     )
     shared = store(look_up(runs, anchors.where("shared"), "anchor").drop("anchor", "shared"))
-    return store(look_up(shared, shared.groupBy("run").agg(F.min("id").alias("first_id")), "run"))
+    firsts = shared.groupBy("run").agg(F.min(F.struct(*KEY, "at")).alias("first"))
+    led = look_up(shared, firsts, "run")
+    return store(led.withColumn("repeats", _is_past_first(F.lit(min_words))).drop("first"))
 
 
 def _suspects(colliding: DataFrame, runs: DataFrame) -> DataFrame:
     """The documents to read again, with their colliding ``paragraphs`` and undecided ``runs``."""
     paragraph = F.struct("node", "first.at", "size").alias("paragraphs")
-    undecided = runs.where(F.col("varied") & (F.col("id") == F.col("first_id")))
+    undecided = runs.where(F.col("varied") & ~F.col("repeats"))
     return store(
         _by_document(
             colliding.select("first.id", "first.digest", paragraph),
@@ -155,11 +161,18 @@ def _evidence(texts: DataFrame, suspects: DataFrame, method: MinHash, min_words:
     return examined.select(*KEY, "found.*")
 
 
-def _later_windows(evidence: DataFrame) -> DataFrame:
-    windows = evidence.select(*KEY, F.inline("windows"))
-    ids = windows.groupBy("window").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-    shared = ids.where(F.col("first_id") < F.col("last_id")).drop("last_id")
-    return look_up(windows, shared, "window").where(F.col("id") > F.col("first_id"))
+def _repeats(occurrences: DataFrame, key: str, size: Column) -> DataFrame:
+    """The ``occurrences``, of ``size`` words, that lie past the first with the same ``key``."""
+    firsts = occurrences.groupBy(key).agg(
+        F.min(F.struct(*KEY, "at")).alias("first"), F.count("*").alias("copies")
+    )
+    shared = firsts.where(F.col("copies") > 1).drop("copies")
+    return look_up(occurrences, shared, key).where(_is_past_first(size))
+
+
+def _is_past_first(size: Column) -> Column:
+    """Whether a row is in a later document than ``first``, or at least ``size`` words after it."""
+    return F.struct(*KEY, (F.col("at") - size).alias("at")) >= F.col("first")
 
 
 def _by_document(one: DataFrame, other: DataFrame) -> DataFrame:
