@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+from collections import defaultdict
+from itertools import combinations, groupby
 
 import numpy as np
 import pytest
@@ -15,28 +16,50 @@ from tidemark.llm.queries import deduplicated_passages
 from tidemark.llm.substrings import remove_repeated_passages, without_repeated_passages
 
 
+def matching_firsts(lines):
+    """For each line of words, the first that a chain of similar lines connects it with."""
+    sets = [{tuple(own[at : at + 5]) for at in range(max(1, len(own) - 4))} for own in lines]
+    first_equal, holders = {}, defaultdict(list)
+    equals = [first_equal.setdefault(frozenset(own), number) for number, own in enumerate(sets)]
+    for number in first_equal.values():
+        for shingle in sets[number]:
+            holders[shingle].append(number)
+    pairs = {pair for numbers in holders.values() for pair in combinations(numbers, 2)}
+    links = [(i, j) for i, j in pairs if 5 * len(sets[i] & sets[j]) >= 4 * len(sets[i] | sets[j])]
+    firsts = smallest_reachable(len(lines), links)
+    return [firsts[number] for number in equals]
+
+
 def surviving_words(rows):
-    """By distinct id, the words that are neither in a later paragraph nor in a later window."""
-    paragraphs, first_seen, gone = [], {}, set()
+    """By distinct id, the words that are in no later paragraph, row of paragraphs or window."""
+    lines, places, first_seen, gone = [], [], {}, set()
     for doc_id, text in sorted(rows):
         words = []
-        for line in text.encode().lower().split(b"\n"):
-            if len(own := line.split()) >= 50:
-                shingles = {tuple(own[at : at + 5]) for at in range(len(own) - 4)}
-                paragraphs.append((shingles, {(doc_id, len(words) + at) for at in range(len(own))}))
+        for own in filter(None, map(bytes.split, text.encode().lower().split(b"\n"))):
+            lines.append(own)
+            places.append((doc_id, len(words), len(words) + len(own)))
             words += own
         for at in range(len(words) - 49):
             if first_seen.setdefault(tuple(words[at : at + 50]), (doc_id, at)) <= (doc_id, at - 50):
                 gone |= {(doc_id, place) for place in range(at, at + 50)}
-    pairs = combinations(enumerate(shingles for shingles, _ in paragraphs), 2)
-    links = [(i, j) for (i, a), (j, b) in pairs if 9 * len(a & b) >= 4 * (len(a) + len(b))]
-    for number, first in enumerate(smallest_reachable(len(paragraphs), links)):
-        if number != first:
-            gone |= paragraphs[number][1]
-    return {
-        doc_id: [word for at, word in enumerate(text.split()) if (doc_id, at) not in gone]
-        for doc_id, text in rows
-    }
+    firsts, first_ends = matching_firsts(lines), {}
+    for i, (doc_id, start, end) in enumerate(places):
+        if firsts[i] != i and end - start >= 50:
+            gone |= {(doc_id, place) for place in range(start, end)}
+        for j in range(i, len(lines)):
+            if places[j][0] != doc_id:
+                break
+            row, end = tuple(firsts[i : j + 1]), places[j][2]
+            sizes = [len(lines[first]) for first in row]
+            just_enough = sum(sizes) >= 50 > sum(sizes) - max(sizes[0], sizes[-1])
+            if just_enough and first_ends.setdefault(row, (doc_id, end)) <= (doc_id, start):
+                gone |= {(doc_id, place) for place in range(start, end)}
+    surviving = {doc_id: [] for doc_id, _ in rows}
+    for doc_id, text in rows:
+        for goes, stretch in groupby(enumerate(text.split()), lambda at: (doc_id, at[0]) in gone):
+            words = [word for _, word in stretch]
+            surviving[doc_id] += [] if goes and len(words) >= 50 else words
+    return surviving
 
 
 def assert_cut_as_by_brute_force(result, rows):
@@ -105,6 +128,20 @@ def test_repeats_go_wherever_they_stand_and_odd_rows_stay(spark):
     )
 
 
+def test_a_near_copy_of_several_short_paragraphs_goes_only_as_a_row_of_enough_words(spark):
+    one, two, three = prose(40, 20), prose(41, 28), prose(42, 20)
+    near, other = edited(two, 27), edited(two, 0)
+    kept = [
+        (1, f"A heading\n{one}\n{two}\n{three}\nThe end."),
+        (2, f"Too few:\n{one}\n{other}"),
+        (3, f"{three}\n{near}\n{one}"),
+        (4, f"{one}\nApart.\n{near}\nAgain.\n{three}"),
+    ]
+    copy = (5, f"Own.\nA heading\n{one}\n\n{near}\n{three}\nThe end.\nOwn too.")
+    result = remove_repeated_passages(documents(spark, [*kept, copy]))
+    assert_same_rows(result.select("doc_id", "text"), [*kept, (5, "Own.\nOwn too.")])
+
+
 def test_runs_repeated_within_a_text_or_under_one_id_go(spark):
     inner, tied, nameless, refrain = prose(30, 55), prose(31, 55), prose(32, 55), prose(33, 10)
     rows = [(1, f"A {inner} b {inner} c"), (2, " ".join([refrain] * 30))]

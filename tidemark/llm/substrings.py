@@ -1,10 +1,12 @@
 """Removing repeated passages from inside documents.
 
-A paragraph is a line of at least ``min_words`` words. Paragraphs are banded by MinHash, colliding
-ones are verified by their exact Jaccard index, and of each connected component only the first
-paragraph stays.
+A paragraph is a line with any words. Paragraphs are banded by MinHash, colliding ones are verified
+by their exact Jaccard index, and those of a connected component match. One that is shorter than a
+shingle matches only its equals. A paragraph of ``min_words`` words goes if it matches an earlier
+one. Shorter ones go where a row of paragraphs matches an earlier row one by one, and has
+``min_words`` words, both as it stands and as each of them first occurs.
 
-A passage that was pasted into the middle of a line, or that runs over several short lines, is no
+A passage that was pasted into the middle of a line, or that was broken into other lines, is no
 paragraph of its own. So an exact check follows, which removes every window of ``min_words`` words
 that occurs earlier, in whichever document, unless it overlaps its own first occurrence. A window's
 anchor is the smallest hash among its phrases, and a run is a row of windows with one anchor. A run
@@ -24,12 +26,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tidemark.llm.minhash import MinHash, collisions, verified_links
 from tidemark.llm.support.components import connected_components, first_of_component
 from tidemark.llm.support.tables import KEY, disclose, enclose, look_up, row_key, store
-from tidemark.llm.support.words import Words, ranges, running_total, slide
-from tidemark.llm.support.workers import lists, map_texts
+from tidemark.llm.support.words import Words, mix, ranges, running_total, slide
+from tidemark.llm.support.workers import lists, map_arrays, map_texts
 from tidemark.sources.scratch import temporary_steps
 
 MIN_WORDS = 50
@@ -41,6 +44,7 @@ _SKETCH = pa.struct({"paragraphs": pa.list_(_PARAGRAPH), "runs": pa.list_(_RUN)}
 _SHINGLE_SET = pa.struct({"node": pa.int64(), "shingles": _HASHES})
 _WINDOW = pa.struct({"window": pa.int64(), "at": pa.int32()})
 _EVIDENCE = pa.struct({"shingle_sets": pa.list_(_SHINGLE_SET), "windows": pa.list_(_WINDOW)})
+_PASSAGES = pa.list_(pa.struct({"passage": pa.int64(), "at": pa.int32(), "size": pa.int32()}))
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _EDIT = pa.struct({"text": pa.string(), "n_words": pa.int64(), "spans": _SPANS})
 
@@ -86,7 +90,8 @@ def _edited(docs: DataFrame, method: MinHash, min_words: int) -> DataFrame:
         raise ValueError("min_words must be at least the words of a shingle")
     marked = enclose(docs, *row_key()).join(_find_repeats(docs, method, min_words), KEY, "left")
     text = F.when(F.col("cuts").isNotNull(), F.col("row.text"))
-    return marked.select("row", map_texts(_cut, _EDIT, text, F.col("cuts")).alias("edit"))
+    edit = map_texts(partial(_cut, min_words=min_words), _EDIT, text, F.col("cuts"))
+    return marked.select("row", edit.alias("edit"))
 
 
 def _find_repeats(docs: DataFrame, method: MinHash, min_words: int) -> DataFrame:
@@ -99,7 +104,7 @@ def _find_repeats(docs: DataFrame, method: MinHash, min_words: int) -> DataFrame
         # Exact copies collapse here, so that only distinct paragraphs are banded.
         paragraphs = store(
             occurrences.groupBy("node").agg(
-                F.min(F.struct(*KEY, "at")).alias("first"),
+                F.min(F.struct(*KEY, "at", "size")).alias("first"),
                 F.count("*").alias("copies"),
                 F.first("size").alias("size"),
                 F.first("bands").alias("bands"),
@@ -113,11 +118,14 @@ def _find_repeats(docs: DataFrame, method: MinHash, min_words: int) -> DataFrame
         links = verified_links(colliding, evidence.select(F.inline("shingle_sets")), method)
         keepers = first_of_component(paragraphs, connected_components(links))
         led = look_up(occurrences.drop("bands"), keepers, "node")
-        windows = _repeats(evidence.select(*KEY, F.inline("windows")), "window", F.lit(min_words))
         place = [*KEY, "at", "size"]
+        later = store(led.where(F.struct(*place) != F.col("first")).drop("node"))
+        passages = _repeats(store(_passages(later, min_words)), "passage", F.col("first.size"))
+        windows = _repeats(evidence.select(*KEY, F.inline("windows")), "window", F.lit(min_words))
         cuts = (
-            led.where(F.struct(*KEY, "at") != F.col("first"))
+            later.where(F.col("size") >= min_words)
             .select(place)
+            .union(passages.select(place))
             .union(runs.where("repeats").select(place))
             .union(windows.withColumn("size", F.lit(min_words)).select(place))
         )
@@ -161,18 +169,61 @@ def _evidence(texts: DataFrame, suspects: DataFrame, method: MinHash, min_words:
     return examined.select(*KEY, "found.*")
 
 
-def _repeats(occurrences: DataFrame, key: str, size: Column) -> DataFrame:
-    """The ``occurrences``, of ``size`` words, that lie past the first with the same ``key``."""
-    firsts = occurrences.groupBy(key).agg(
-        F.min(F.struct(*KEY, "at")).alias("first"), F.count("*").alias("copies")
+def _passages(later: DataFrame, min_words: int) -> DataFrame:
+    """The rows of matched paragraphs that just reach ``min_words``, each with a ``passage`` hash.
+
+    ``later`` has the paragraphs that are not the ``first`` of their component.
+    """
+    matched = later.unionByName(later.select("first.*", "first").distinct())
+    component, weight = F.xxhash64("first").alias("component"), F.col("first.size").alias("weight")
+    line = F.struct("at", "size", component, weight)
+    documents = matched.groupBy(*KEY).agg(
+        F.sort_array(F.collect_set(line)).alias("lines"), F.sum("first.size").alias("n_words")
     )
+    found = map_arrays(partial(_chain, min_words=min_words), _PASSAGES, "lines")
+    chained = documents.where(F.col("n_words") >= min_words).select(*KEY, found.alias("found"))
+    return chained.select(*KEY, F.inline("found"))
+
+
+def _chain(documents: pa.Array, min_words: int) -> pa.ListArray:
+    """From each paragraph on, and up to each, the fewest adjacent ones with ``min_words`` words.
+
+    Together these cover every longer row. Each paragraph weighs as much as the first of its
+    component, so rows that match are divided alike.
+    """
+    at, size, component, weight = (field.to_numpy() for field in documents.flatten().flatten())
+    bounds = running_total(documents.value_lengths().to_numpy())
+    is_apart = np.ones(len(at), bool)
+    is_apart[1:] = at[1:] != (at + size)[:-1]
+    is_apart[bounds[:-1]] = True
+    row, total, lines = np.cumsum(is_apart), running_total(weight), np.arange(len(at))
+    onward = lines, np.searchsorted(total, total[:-1] + min_words) - 1
+    backward = np.searchsorted(total, total[1:] - min_words, "right") - 1, lines
+    ends = np.concatenate([onward, backward], axis=1)
+    ends = ends[:, (ends[0] >= 0) & (ends[1] < len(at))]
+    first, last = np.unique(ends[:, row[ends[0]] == row[ends[1]]], axis=1)
+    hashes = (xxh64_intdigest(component[i : j + 1].tobytes()) for i, j in zip(first, last))
+    passages = [
+        np.fromiter(hashes, np.uint64).view(np.int64),
+        at[first],
+        at[last] + size[last] - at[first],
+    ]
+    found = pa.StructArray.from_arrays(passages, fields=_PASSAGES.value_type)
+    return lists(found, np.searchsorted(first, bounds))
+
+
+def _repeats(occurrences: DataFrame, key: str, size: Column) -> DataFrame:
+    """The ``occurrences`` that lie past the ``size`` words of the first with the same ``key``."""
+    place = F.struct(*occurrences.drop(key).columns)
+    firsts = occurrences.groupBy(key).agg(F.min(place).alias("first"), F.count("*").alias("copies"))
     shared = firsts.where(F.col("copies") > 1).drop("copies")
     return look_up(occurrences, shared, key).where(_is_past_first(size))
 
 
 def _is_past_first(size: Column) -> Column:
     """Whether a row is in a later document than ``first``, or at least ``size`` words after it."""
-    return F.struct(*KEY, (F.col("at") - size).alias("at")) >= F.col("first")
+    end = F.struct("first.id", "first.digest", (F.col("first.at") + size).alias("at"))
+    return F.struct(*KEY, "at") >= end
 
 
 def _by_document(one: DataFrame, other: DataFrame) -> DataFrame:
@@ -203,18 +254,20 @@ def _sketch(texts: Sequence[bytes], method: MinHash, min_words: int) -> pa.Struc
     words = Words(texts)
     line_breaks = np.flatnonzero(np.frombuffer(words.data, np.uint8) == ord("\n"))
     lines = np.searchsorted(words.starts, line_breaks)
-    is_paragraph = np.diff(lines) >= min_words
+    is_paragraph = np.diff(lines) > 0
     firsts, sizes = lines[:-1][is_paragraph], np.diff(lines)[is_paragraph]
 
-    n_shingles = sizes - method.shingle_words + 1
-    shingles = words.grams(method.shingle_words)[ranges(firsts, n_shingles)]
+    banded = sizes >= method.shingle_words
+    n_shingles = sizes[banded] - method.shingle_words + 1
+    shingles = words.grams(method.shingle_words)[ranges(firsts[banded], n_shingles)]
     starts = running_total(n_shingles)[:-1]
     bands = method.band_keys(shingles, starts)
+    in_line = (np.arange(len(words)) - np.repeat(firsts, sizes)).view(np.uint64)
     paragraphs = [
-        np.add.reduceat(shingles, starts).view(np.int64),
+        np.add.reduceat(mix(words.hashes + in_line), firsts).view(np.int64),
         _places(words, firsts),
         sizes.astype(np.int32),
-        lists(bands.ravel(), np.arange(len(firsts) + 1) * bands.shape[1]),
+        lists(bands.ravel(), running_total(banded) * bands.shape[1]),
     ]
     found = [
         _by_text(words, firsts, pa.StructArray.from_arrays(paragraphs, fields=_PARAGRAPH)),
@@ -256,7 +309,7 @@ def _by_text(words: Words, numbers: np.ndarray, values: pa.Array | np.ndarray) -
     return lists(values, np.searchsorted(numbers, words.bounds))
 
 
-def _cut(texts: Sequence[bytes], cuts: pa.Array) -> list[tuple]:
+def _cut(texts: Sequence[bytes], cuts: pa.Array, min_words: int) -> list[tuple]:
     edits = [(None, 0, [])] * len(texts)
     words = Words(texts, keep_case=True)
     for row in np.flatnonzero(cuts.is_valid()):
@@ -266,6 +319,9 @@ def _cut(texts: Sequence[bytes], cuts: pa.Array) -> list[tuple]:
         np.add.at(depth, at, 1)
         np.subtract.at(depth, at + size, 1)
         goes = np.cumsum(depth) > 0
+        # A near copy can be shorter than the passage that it matches.
+        for first, after in np.flatnonzero(np.diff(goes, prepend=False)).reshape(-1, 2):
+            goes[first:after] = after - first >= min_words
         origin = words.text_starts[row]
         spans = _spans(texts[row], words.starts[own] - origin, words.ends[own] - origin, goes)
         text, spans = _delete(texts[row], spans)
