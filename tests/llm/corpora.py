@@ -85,6 +85,4 @@ def plain_ids(text: str | None, vocabulary: str = "byte_bpe_50k.json") -> list[i
 
 @cache
 def _tokenizer(vocabulary: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], vocabulary))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], vocabulary))

@@ -48,6 +48,13 @@ def test_cached_words_give_the_ids_of_the_whole_text(encoder, texts):
     assert encoder.encode([text.encode() for text in texts]) == list(map(packed, texts))
 
 
+def test_the_spelling_of_a_special_token_gets_its_id(encoder):
+    texts = ["Before it", "One <|endoftext|> two", "", "<|endoftext|>", "Just <|endoftext"]
+    found = encoder.encode([text.encode() for text in texts])
+    assert found == list(map(packed, texts))
+    assert np.frombuffer(found[3], "<u4").tolist() == [50256, 0]
+
+
 def test_a_full_cache_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokens, "_CACHE_SLOTS", 16)
     monkeypatch.setattr(tokens, "_CACHE_IDS", 3000)

@@ -7,9 +7,9 @@ much cheaper to store and shuffle than an array. :func:`as_array` unpacks such a
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property, partial
-from itertools import chain
+from itertools import chain, compress
 from pathlib import Path
 
 import numpy as np
@@ -36,7 +36,7 @@ class Encoder:
     """A ``tokenizers`` vocabulary file, and the id that ends each document.
 
     The file defaults to ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR``; executors need no
-    copy of it. The spelling of a special token inside a text is encoded as ordinary text.
+    copy of it. The spelling of a special token inside a text gets that token's id.
     """
 
     def __init__(self, path: str | None = None, end_id: int = 0) -> None:
@@ -56,9 +56,12 @@ class Encoder:
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The packed ids of each whole UTF-8 text, followed by the end id."""
-        ids, bounds = self._encode(texts)
+        # An added token changes how the text around it is split, so it cannot go word by word.
+        whole = [any(token in text for token in self._added_tokens) for text in texts]
+        plain = _packed(*_encode_plainly(self._tokenizer, list(compress(texts, whole))))
+        others = _packed(*self._encode([text for text, aside in zip(texts, whole) if not aside]))
         end = self.end_id.to_bytes(ID.itemsize, "little")
-        return [ids[start:stop].tobytes() + end for start, stop in zip(bounds, bounds[1:])]
+        return [next(plain if aside else others) + end for aside in whole]
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -67,9 +70,13 @@ class Encoder:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        tokenizer.encode_special_tokens = True
         return tokenizer
 
+    @cached_property
+    def _added_tokens(self) -> list[bytes]:
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        return [token.content.encode() for token in added]
+
     @cached_property
     def _encode(self):
         if _encodes_words_alone(self._tokenizer):
@@ -97,6 +104,10 @@ def _unpack(packed: Sequence[bytes]) -> pa.ListArray:
     return lists(np.frombuffer(b"".join(packed), "<i4"), bounds)
 
 
+def _packed(ids: np.ndarray, bounds: np.ndarray) -> Iterator[bytes]:
+    return (ids[start:stop].tobytes() for start, stop in zip(bounds, bounds[1:]))
+
+
 def _encode_plainly(tokenizer: Tokenizer, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in a row, and where those of each text start and end."""
     decoded = [text.decode(errors="replace") for text in texts]
@@ -107,6 +118,7 @@ def _encode_plainly(tokenizer: Tokenizer, texts: Sequence[bytes]) -> tuple[np.nd
 def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
     """Whether a space before a visible character always starts a token, whatever came before."""
     splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    added = tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
@@ -114,7 +126,7 @@ def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
         and not splitter.add_prefix_space
         and isinstance(model, models.BPE)
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
-        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+        and all(token.special and " " not in token.content for token in added)
         and None not in map(tokenizer.token_to_id, splitter.alphabet())
     )
 
