@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -17,6 +20,7 @@ from tidemark.fleet.gold.carried_readings import readings_from
 from tidemark.fleet.gold.pool import pool_utilisation
 from tidemark.fleet.quality.integrity import repaired_histories
 from tidemark.fleet.tables import ELECTRIC, read_table
+from tidemark.operators import skew
 from tidemark.operators.intervals import interval_defects, repair_intervals
 from tidemark.plans.run_reports import outstanding_dates
 
@@ -78,6 +82,71 @@ def test_a_second_star_refresh_leaves_old_months_alone_and_checks_the_mart(spark
         assert rows_of(star.read(name)) == rows_of(rebuilt.read(name))
 
 
+@pytest.fixture
+def after_silver(monkeypatch):
+    """Has a star schema run do something between its catch-up and its refresh."""
+    catch_up_silver = star_schema.catch_up_silver
+
+    def schedule(action):
+        def catch_up_and_act(*arguments):
+            loaded = catch_up_silver(*arguments)
+            action()
+            return loaded
+
+        monkeypatch.setattr(star_schema, "catch_up_silver", catch_up_and_act)
+
+    return schedule
+
+
+def test_a_star_refresh_neither_rereads_its_feeds_nor_counts_its_readings(
+    spark, fleet_of, path, after_silver, monkeypatch
+):
+    rows = [reading(day, at(day), km, at(day)) for day, km in [(1, 100), (2, None), (3, 250)]] * 2
+    rows += [reading(4, at(3), 300, at(4)), reading(5, at(4), 900, at(4), vehicle_code=None)]
+    data = fleet_of(bronze_vehicles=[line(1, vehicle_code="V")], bronze_odometer=rows)
+    counted_files, take_census = [], skew.take_census
+
+    def spoil_feeds():
+        # Made-up content that fails any scan, in files that look untouched.
+        for file in Path(data).glob("bronze_*.parquet"):
+            file.write_text("not Parquet")
+            os.utime(file, (1, 1))
+
+    def noted_census(table, *arguments):
+        counted_files.extend(table.inputFiles())
+        return take_census(table, *arguments)
+
+    after_silver(spoil_feeds)
+    monkeypatch.setattr(skew, "take_census", noted_census)
+    fact = star_schema.run_star_schema(spark, data, path, "2024-01-04").read(star_schema.FACT)
+    assert rows_of(fact, "snapshot_date", "nm_actual_km") == [
+        (at(day).date(), 200.0 if day == 3 else None) for day in (1, 2, 3, 4)
+    ]
+    assert counted_files and not [file for file in counted_files if "odometer_values" in file]
+
+
+def test_batches_that_come_during_the_catch_up_stop_the_star_refresh(
+    spark, fleet_of, path, tmp_path, after_silver
+):
+    first, later = (
+        fleet_of(bronze_expenses=[line(day, at(day))], bronze_pool=[line(day, at(day))])
+        for day in (1, 2)
+    )
+    data = shutil.copytree(first, tmp_path / "feeds", ignore=shutil.ignore_patterns("bronze_pool*"))
+    pool = data / "bronze_pool.parquet"
+    pool.mkdir()
+    shutil.copy2(f"{first}/bronze_pool.parquet", pool / "first.parquet")
+
+    def add_one_file_and_rewrite_another():
+        os.utime(shutil.copy(f"{later}/bronze_pool.parquet", pool / "later.parquet"), (1, 1))
+        shutil.copy(f"{later}/bronze_expenses.parquet", data)
+
+    after_silver(add_one_file_and_rewrite_another)
+    with pytest.raises(star_schema.FeedsBehindError, match=": expense_ledger, booking_snapshots$"):
+        star_schema.run_star_schema(spark, str(data), path, "2024-01-04")
+    assert Target(spark, f"{path}/{star_schema.STAR}").version == 0
+
+
 def test_the_log_of_a_job_reveals_the_model_that_lags(spark, path):
     def days(first, last):
         return spark.sql("SELECT explode(sequence(:a, :b)) AS day", {"a": first, "b": last})

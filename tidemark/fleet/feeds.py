@@ -13,7 +13,7 @@ from tidemark.functions.metadata import IS_CURRENT, VALID_FROM, VALID_TO, with_t
 from tidemark.functions.times import moment
 from tidemark.operators.batches import BATCH, calendar_of, time_value, with_neighbours
 from tidemark.operators.rows import all_present, latest_per
-from tidemark.operators.skew import broadcast_if_small, thin_hot_keys
+from tidemark.operators.skew import KeyCensus, broadcast_if_small, thin_hot_keys
 from tidemark.operators.spec import LoadSpec
 
 KEYLESS = LoadSpec(time_column=LOAD_TS, line_id=LINE_ID)
@@ -74,14 +74,17 @@ def latest_snapshot(rows: DataFrame, spec: LoadSpec) -> DataFrame:
     return last_rows(rows.where(F.col(LOAD_TS) == rows.agg(F.max(LOAD_TS)).scalar()), spec)
 
 
-def reading_distances(odometer: DataFrame) -> DataFrame:
-    """Per vehicle and reading date, the ``distance_km`` since the vehicle's previous reading."""
+def reading_distances(odometer: DataFrame, census: KeyCensus | None = None) -> DataFrame:
+    """Per vehicle and reading date, the ``distance_km`` since the vehicle's previous reading.
+
+    A ``census`` of the vehicle codes saves the pass that looks for hot ones.
+    """
     order = [LOAD_TS, LINE_ID]
     keyed = odometer.where(all_present(READINGS.key_columns))
     by_date = Window.partitionBy("vehicle_code").orderBy("reading_date", *order)
     is_final = ~F.lead("reading_date").over(by_date).eqNullSafe(F.col("reading_date"))
     readings = (
-        thin_hot_keys(keyed, ["vehicle_code"], "reading_date", order)
+        thin_hot_keys(keyed, ["vehicle_code"], "reading_date", order, census)
         .withColumn("is_final", is_final)
         .where(F.col("is_final") & F.col("odometer_km").isNotNull())
     )

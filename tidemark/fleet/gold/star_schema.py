@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.fleet.feeds import DEPARTMENTS, READINGS, VEHICLES, lines_once, reading_distances
 from tidemark.fleet.gold.daily_fact import GRAIN
 from tidemark.fleet.gold.dimensions import build_contract_dimension, build_vehicle_dimension
-from tidemark.fleet.gold.warehouse import SilverTable, catch_up_silver
+from tidemark.fleet.gold.warehouse import LoadedFiles, SilverTable, catch_up_silver
 from tidemark.fleet.quality.rules import fleet_checks
 from tidemark.fleet.silver.bookings import BOOKING_SNAPSHOTS
 from tidemark.fleet.silver.contracts import CONTRACT_HISTORY
@@ -30,6 +30,7 @@ from tidemark.functions.metadata import VALID_FROM, VALID_TO, first_valid_day, i
 from tidemark.functions.times import LOCAL_TIME, OPEN_END, execution_date, moment
 from tidemark.operators.batches import high_water_mark, time_value
 from tidemark.operators.rows import latest_per, union_all
+from tidemark.operators.skew import KeyCensus
 from tidemark.operators.spec import Projection
 from tidemark.operators.temporal import as_of_join
 from tidemark.plans.gate import run_checks
@@ -89,17 +90,19 @@ def refresh_star_schema(
     warehouse: str,
     log: RunLog,
     exec_date: str | date | None = None,
+    loaded: Mapping[str, LoadedFiles] | None = None,
 ) -> Target:
     """Bring the four dimensions and the fact, through ``exec_date``, up to date in one step.
 
     Readers see the old set or the new one, never a mixture. Nothing is built while a silver table
     is behind its feed. The fact's months before the earliest that has news are left alone.
+    Feeds that this run has ``loaded`` are searched for pending batches only if they have changed.
     """
     star, day = Target(spark, f"{warehouse}/{STAR}"), execution_date(exec_date)
     day = max(day, date.fromisoformat(star.progress)) if star.progress else day
     with log.stage(STAR, [day]), temporary_steps(spark):
         targets = {name: Target(spark, f"{warehouse}/{name}") for name in SILVER_TABLES}
-        _require_caught_up(spark, data_dir, targets)
+        _require_caught_up(spark, data_dir, targets, loaded or {})
         silver = {name: target.read() for name, target in targets.items()}
         silver[_MOVES] = read_table(spark, data_dir, _MOVES)
         dim_vehicle, segment_rows, since, last_move = concurrently(
@@ -141,8 +144,8 @@ def run_star_schema(
     """
     exec_date = execution_date(exec_date)
     log = RunLog(spark, f"{warehouse}/run_log", "fleet_star_schema")
-    catch_up_silver(spark, data_dir, warehouse, SILVER_TABLES, log)
-    star = refresh_star_schema(spark, data_dir, warehouse, log, exec_date)
+    loaded = catch_up_silver(spark, data_dir, warehouse, SILVER_TABLES, log)
+    star = refresh_star_schema(spark, data_dir, warehouse, log, exec_date, loaded)
 
     def published(name: str) -> DataFrame:
         return read_table(spark, data_dir, name) if name == _MOVES else star.read(name)
@@ -171,9 +174,16 @@ def star_schema_report(
     return report.select("check_name", "violations", "status")
 
 
-def _require_caught_up(spark: SparkSession, data_dir: str, targets: Mapping[str, Target]) -> None:
+def _require_caught_up(
+    spark: SparkSession,
+    data_dir: str,
+    targets: Mapping[str, Target],
+    loaded: Mapping[str, LoadedFiles],
+) -> None:
     def is_behind(name: str) -> bool:
         target, pending = targets[name], read_table(spark, data_dir, SILVER_TABLES[name].feed)
+        if name in loaded:
+            pending = loaded[name].left_to_load(pending)
         if target.progress is not None:
             pending = pending.where(F.col(LOAD_TS) > moment(target.progress))
         return not (target.has() and pending.isEmpty())
@@ -308,7 +318,9 @@ def _measures(silver: Mapping[str, DataFrame], first: Column) -> DataFrame:
         F.max("reading_date").alias("reading_date"),
         F.max_by("odometer_km", "reading_date").alias("odometer_km"),
     )
-    distances = reading_distances(union_all([readings.where(~is_earlier), preceding]))
+    # With one row per vehicle and date there is nothing to thin out, so vehicles need no counting.
+    uncounted = KeyCensus(F.hash("vehicle_code"), sizes={}, marks={})
+    distances = reading_distances(union_all([readings.where(~is_earlier), preceding]), uncounted)
     spent = lines_once(on(silver["expense_ledger"], "expense_ts"), *GRAIN, "litres", "amount_eur")
     booked = on(silver["booking_snapshots"], "booked_from").select(*GRAIN, "booked_from").distinct()
     return (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
@@ -14,6 +15,7 @@ from tidemark.fleet.quality.rules import MAX_ELECTRIC_KM, MAX_KM, is_lease_above
 from tidemark.fleet.silver.contracts import CONTRACT_HISTORY
 from tidemark.fleet.tables import ACTIVE, ELECTRIC, read_table
 from tidemark.functions.metadata import is_current
+from tidemark.functions.times import now
 from tidemark.operators.spec import require_choice
 from tidemark.plans.backfill import rebuild
 from tidemark.plans.catch_up import catch_up
@@ -35,6 +37,21 @@ class SilverTable(NamedTuple):
     load: Load
 
 
+class LoadedFiles(NamedTuple):
+    """The files of a feed that a catch-up has loaded in full, and when it listed them."""
+
+    paths: set[str]
+    listed_at: datetime
+
+    def left_to_load(self, feed: DataFrame) -> DataFrame:
+        """The rows that may be pending: all if a file is new, else those of rewritten files."""
+        if not self.paths.issuperset(feed.inputFiles()):
+            return feed
+        # Some stores keep whole seconds. Spark skips the older files without opening them.
+        since = self.listed_at.replace(microsecond=0)
+        return feed.where(F.col("_metadata.file_modification_time") >= since)
+
+
 _SILVER_TABLES = {
     "vehicle_versions": SilverTable("bronze_vehicles", Type2(VEHICLES)),
     "contract_history": SilverTable("bronze_contracts", CONTRACT_HISTORY),
@@ -47,15 +64,19 @@ def catch_up_silver(
     warehouse: str,
     tables: Mapping[str, SilverTable],
     log: RunLog,
-) -> None:
-    """Load the pending batches of several silver tables side by side."""
+) -> dict[str, LoadedFiles]:
+    """Load the pending batches of several silver tables side by side, and say from which files."""
 
-    def load(name: str, table: SilverTable) -> None:
+    def load(name: str, table: SilverTable) -> LoadedFiles:
+        listed_at = now()
         source = read_table(spark, data_dir, table.feed)
         catch_up(source, f"{warehouse}/{name}", table.load, log=log)
+        # A load by day stops at yesterday, so any of its files may still have pending rows.
+        return LoadedFiles(set() if table.load.spec.by_day else set(source.inputFiles()), listed_at)
 
     with log.stage(SILVER):
-        concurrently(spark, [partial(load, name, table) for name, table in tables.items()])
+        loaded = concurrently(spark, [partial(load, name, table) for name, table in tables.items()])
+    return dict(zip(tables, loaded))
 
 
 def build_contract_mart(contracts: DataFrame, vehicles: DataFrame) -> DataFrame:
