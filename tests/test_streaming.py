@@ -55,6 +55,22 @@ def twice(monkeypatch):
     return run
 
 
+@pytest.fixture
+def scanned_rows(spark, monkeypatch):
+    """Counts a row of a micro-batch each time a job reads it."""
+    counter = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: counter.add(1) or True, "boolean").asNondeterministic()
+
+    def drain_and_count(stream, checkpoint, apply):
+        arrivals.drain(stream, checkpoint, lambda rows: apply(rows.where(counted())))
+
+    for module in (tables, histories):
+        monkeypatch.setattr(module, "drain", drain_and_count)
+    return counter
+
+
+SNAPSHOTS = Type2(SPEC, Versioning(grain="instant", deletes=Deletes()))
+TOTALS_SCHEMA = "loaded timestamp_ntz, line_count int"
 FIRST = [(3, "a", "C", at(3)), (3, "a", "C", at(3)), (4, "b", "A", at(1)), (5, None, "A", at(1))]
 SECOND = [(3, "a", "C", at(3)), (9, "a", "B", at(2)), (6, "b", None, at(1))]
 
@@ -128,6 +144,44 @@ def test_a_snapshot_waits_until_it_is_whole_and_in_turn(spark, deliver, places,
     assert state() == (str(at(4)), {"a": at(4) - MILLISECOND, "b": at(3) - MILLISECOND})
 
 
+def test_whole_snapshots_take_one_pass_besides_their_catch_up(
+    spark, deliver, places, scanned_rows, monkeypatch
+):
+    def uncounted_catch_up(*arguments, **options):
+        before = scanned_rows.value
+        target = catch_up(*arguments, **options)
+        scanned_rows.value = before
+        return target
+
+    monkeypatch.setattr(histories, "catch_up", uncounted_catch_up)
+    totals = small_table(spark, [(at(1), 2), (at(3), 1), (at(4), 1)], TOTALS_SCHEMA)
+    stream = deliver(feed(spark, FIRST))
+    target = histories.keep_snapshot_history(stream, totals, *places, SNAPSHOTS)
+    assert (target.progress, rows_of(target.read("waiting"))) == (str(at(3)), [])
+    assert scanned_rows.value == len(FIRST)
+
+
+def test_odd_snapshot_lines_wait_or_are_set_aside_but_are_never_lost(spark, deliver, places):
+    totals = small_table(spark, [(at(1), 1), (at(2), 1), (None, 1)], TOTALS_SCHEMA)
+    unnumbered, undated = (None, "b", "A", at(2)), (7, "c", "A", None)
+
+    def run(*rows):
+        stream = deliver(feed(spark, rows))
+        target = histories.keep_snapshot_history(stream, totals, *places, SNAPSHOTS)
+        return target.progress, rows_of(target.read("waiting"))
+
+    assert run() == (None, [])
+    assert run((1, "a", "A", at(1)), unnumbered, undated, undated) == (str(at(1)), [unnumbered])
+    assert run((2, None, "A", at(2))) == (str(at(2)), [])
+    target = Target(spark, places[0])
+    assert rows_of(target.read(), "code", "meta_valid_to") == [("a", at(2) - MILLISECOND)]
+    assert rows_of(target.read("quarantine"), "reason", "rejected_rows") == [
+        ("late", 2),
+        ("null_key", 1),
+        ("null_line_id", 1),
+    ]
+
+
 def test_a_stream_never_wipes_a_history_that_batch_loads_have_filled(spark, deliver, places):
     loaded, load = story_feed(spark, ["AB", "A-"]), Type2(SPEC)
     catch_up(loaded, places[0], load)

stream_soft_delete: size up a micro-batch's snapshots in one pass

Symptom: Besides loading it, the snapshot stream read every micro-batch three times: to look for late lines, to count each snapshot's lines, and to write the lines that must wait, even if there were none.
Evidence: On 1.57M vehicle rows these jobs took 6 of the 15 scans of the cached micro-batches, and 18 of the 58 stages.
Fix: One pass gives a row per snapshot that says whether it is late, whole and has lines. The waiting table is written only if lines enter or leave it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 915 -> 815 s, shuffle 3.64 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 13.76 -> 9.47 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 369 -> 256 MB; at 6 GB of input CPU 3057 -> 2791 s, shuffle 22.05 -> 19.70 GB, spill 0.00 -> 0.00 GB, read 82.91 -> 57.15 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 772 -> 571 MB; with hot keys, at 1 GB of input CPU 937 -> 831 s, shuffle 4.62 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 14.11 -> 9.84 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 369 -> 294 MB.

@@ -13,7 +13,8 @@ from tidemark.operators.repair import find_revisions
 from tidemark.operators.rows import union_all
 from tidemark.operators.scd2 import build_history
 from tidemark.operators.screening import set_aside
-from tidemark.operators.spec import LoadSpec
+from tidemark.operators.skew import broadcast_if_small
+from tidemark.operators.spec import LINE, TIME, LoadSpec
 from tidemark.plans.catch_up import catch_up
 from tidemark.plans.loads import QUARANTINE, Type2
 from tidemark.sources.target import Target, Write, append, empty_table, partitions_of
@@ -83,22 +84,27 @@ def keep_snapshot_history(
 
     def apply(arrived: DataFrame) -> None:
         target = Target(spark, path)
-        late = arrived.where(~is_due(arrived, target))
-        writes = {}
-        if not late.isEmpty():
-            writes[QUARANTINE] = append(set_aside(spec.prepare(late), "late"))
-
-        stored = target.read(_WAITING)
-        waiting = stored.unionByName(arrived).where(is_due(arrived, target))
+        stored, due = target.read(_WAITING), is_due(arrived, target)
         announced = control_totals.where(is_due(control_totals, target)).select(
             spec.source_batch(control_totals).alias(BATCH), "line_count"
         )
-        if through := _last_whole_snapshot(waiting, announced, spec):
-            target = catch_up(waiting, path, load, through=through, expected=announced)
+        at_hand = stored.where(due).unionByName(arrived)
+        snapshots = _count_snapshots(at_hand, due, announced, spec)
+
+        writes = {}
+        if not snapshots.where("is_late").isEmpty():
+            writes[QUARANTINE] = append(set_aside(spec.prepare(arrived.where(~due)), "late"))
+        if through := _last_whole_snapshot(snapshots):
+            target = catch_up(at_hand.where(due), path, load, through=through, expected=announced)
 
         cleared = partitions_of(stored.where(~is_due(stored, target)), by_date)
-        rest = target.read(_WAITING, cleared).unionByName(arrived).where(is_due(arrived, target))
-        target.commit(waiting=Write(rest, by_date, replaces=cleared), **writes)
+        delivered = snapshots.select(F.col(TIME).alias(spec.time_column))
+        if not delivered.where(is_due(delivered, target)).isEmpty():
+            rest = target.read(_WAITING, cleared).unionByName(arrived)
+            writes[_WAITING] = Write(rest.where(is_due(rest, target)), by_date, replaces=cleared)
+        elif cleared:
+            writes[_WAITING] = Write(empty_table(spark, stored.schema), by_date, replaces=cleared)
+        target.commit(**writes)
 
     before = Target(spark, path)
     before.create(load.shape(lines).schema, load.layout)
@@ -114,13 +120,29 @@ def _by_batch_date(spec: LoadSpec) -> str:
     return f"date(`{spec.time_column}`)"
 
 
-def _last_whole_snapshot(waiting: DataFrame, announced: DataFrame, spec: LoadSpec) -> Moment | None:
-    """The snapshot before the first one that is unannounced or incomplete."""
-    arrived = waiting.groupBy(spec.source_batch(waiting).alias(BATCH)).agg(
-        F.count_distinct(spec.line_id).alias("arrived")
+def _count_snapshots(
+    lines: DataFrame, is_due: Column, announced: DataFrame, spec: LoadSpec
+) -> DataFrame:
+    """From one pass over ``lines``, a row for each snapshot with ``is_late`` and ``is_whole``.
+
+    ``TIME`` is that of its lines, and so null for a snapshot that has only been announced.
+    """
+    arrived = lines.select(
+        spec.source_batch(lines).alias(TIME),
+        F.when(is_due, F.col(spec.line_id)).alias(LINE),
+        (~is_due).alias("is_late"),
+    ).distinct()
+    snapshots = union_all([arrived.withColumn(BATCH, F.col(TIME)), announced]).groupBy(BATCH)
+    counted = snapshots.agg(
+        F.max(TIME).alias(TIME),
+        (F.count_if("is_late") > 0).alias("is_late"),
+        F.coalesce(F.count(LINE) >= F.max("line_count"), F.lit(False)).alias("is_whole"),
     )
-    is_whole = F.coalesce(F.max("arrived"), F.lit(0)) >= F.max("line_count")
-    snapshots = union_all([arrived, announced]).groupBy(BATCH)
-    checked = snapshots.agg(F.coalesce(is_whole, F.lit(False)).alias("is_whole"))
-    in_turn = checked.withColumn("is_due", F.min("is_whole").over(Window.orderBy(BATCH)))
+    return broadcast_if_small(counted)
+
+
+def _last_whole_snapshot(snapshots: DataFrame) -> Moment | None:
+    """The snapshot before the first one that is unannounced or incomplete."""
+    calendar = snapshots.where(~F.col("is_late")).coalesce(1)
+    in_turn = calendar.withColumn("is_due", F.min("is_whole").over(Window.orderBy(BATCH)))
     return high_water_mark(in_turn.where("is_due"), BATCH)
