@@ -13,6 +13,7 @@ from tests.support import OPEN, assert_same_rows, at, rows_of
 from tidemark import Deletes, LoadSpec, Projection, Versioning
 from tidemark.operators import scd2
 from tidemark.operators.batches import calendar_of, expect_daily
+from tidemark.operators.rows import union_all
 from tidemark.sources.scratch import materialize
 
 TIMES = [at(1), at(2), at(2, 18), at(3), at(5), at(6)]
@@ -77,6 +78,27 @@ def test_resuming_equals_replay(spark, mode):
     assert_equals_replay(history, told, MODES[mode])
 
 
+@pytest.mark.parametrize("mode", ["day", "reopen", "ignore_day_before", "guarded"])
+def test_rivals_copies_and_null_keys_are_reported_and_change_no_version(spark, mode):
+    told = stories("AB-", len(TIMES))
+    listed = story_feed(spark, told, TIMES)
+    others = listed.withColumns({"line": -1 - F.col("line"), "meta_row_hash": F.lit("Z")})
+    extra = {
+        "copy": listed.where("line % 3 = 0"),
+        "outranked": others.where("line % 2 = 0"),
+        "null_key": others.where("line % 10 = -1").withColumn("code", F.lit(None).cast("string")),
+    }
+    source, history, rejected = materialize(union_all([listed, *extra.values()])), None, []
+    for times in (TIMES[:2], TIMES[2:]):
+        batches = source.where(F.col("loaded").between(str(times[0]), str(times[-1])))
+        changes = scd2.pending_changes(history, batches, SPEC, MODES[mode], written_at=delayed)
+        history = materialize(changes.applied_to(history))
+        rejected.append(changes.rejected.select("line.line", "reason", "rejected_rows"))
+    assert_equals_replay(history, told, MODES[mode])
+    expected = [(line, why, 1) for why, rows in extra.items() for (line,) in rows_of(rows, "line")]
+    assert_same_rows(union_all(rejected), expected)
+
+
 @pytest.mark.parametrize("mode", MODES)
 def test_merging_batch_by_batch_equals_replay(spark, mode):
     told = stories("AB-", 5)

@@ -7,10 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.feeds import SPEC, feed
+from tests.feeds import SPEC, feed, stories, story_feed
 from tests.support import at, rows_of, settings
 from tidemark import ContentHistory, Deletes, Type1, Type2, Versioning, catch_up, merge_values
-from tidemark.operators import scd2
+from tidemark.operators import scd1, scd2
 from tidemark.operators.skew import take_census
 from tidemark.operators.spec import LoadSpec
 from tidemark.sources.readers import small_table
@@ -98,6 +98,24 @@ def test_a_catch_up_takes_three_passes_of_which_one_is_full_width(spark, path, k
     assert rows_of(target.read("quarantine").agg(F.sum("rejected_rows"))) == [(len(rows) - 128,)]
 
 
+def test_a_cached_source_is_sorted_once(spark):
+    rows = listing(1) + listing(2, changed=[5]) * 2
+    cached = materialize(feed(spark, rows)).persist()
+    source, hashes = counted(cached, "meta_row_hash")
+    with settings(spark, NO_BROADCASTS):
+        scd2.pending_changes(None, source, SPEC, LOADS["snapshots"].versioning)
+    cached.unpersist()
+    assert hashes.value == 2 * len(rows)
+
+
+def test_copies_of_unchanged_rows_are_reported_and_overwrite_nothing(spark):
+    source = materialize(story_feed(spark, stories("AB-", 4)))
+    once = scd1.pending_changes(None, source, SPEC, at(9))
+    twice = scd1.pending_changes(None, source.union(source), SPEC, at(9))
+    assert rows_of(twice.added) == rows_of(once.added)
+    assert rows_of(twice.rejected, "line.*") == rows_of(source)
+
+
 def test_a_load_leaves_no_step_tables(spark, path):
     scratch = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(scratch.glob("step-*"))

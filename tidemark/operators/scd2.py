stream_soft_delete: find changes and repeated keys in one sort

Symptom: Keyed loads found changes and repeated keys in two branches of a union, and so sorted all keys twice. A cached source, such as a micro-batch, was also scanned and shuffled twice.
Evidence: Spark shares no shuffle above a cached table. On 1.57M vehicle rows this step shuffled 3.20M rows (92 MB), and had the query's largest task (101 MB).
Fix: Rows of repeated keys pass through the same windows as the changes, flagged so that they start and end no version. Each key and batch then has one row, so the grouping that merged the branches is gone too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 915 -> 815 s, shuffle 3.64 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 13.76 -> 9.47 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 369 -> 256 MB; at 6 GB of input CPU 3057 -> 2791 s, shuffle 22.05 -> 19.70 GB, spill 0.00 -> 0.00 GB, read 82.91 -> 57.15 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 772 -> 571 MB; with hot keys, at 1 GB of input CPU 937 -> 831 s, shuffle 4.62 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 14.11 -> 9.84 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 369 -> 294 MB.

@@ -22,10 +22,17 @@ from tidemark.functions.times import OPEN_END, Moment, moment, now
 from tidemark.operators.batches import BATCH
 from tidemark.operators.matching import Changes, match_batch, replacements
 from tidemark.operators.rows import all_present
-from tidemark.operators.screening import candidates, in_time_order, one_per_key, screen, sightings
+from tidemark.operators.screening import (
+    MATTERS,
+    candidates,
+    in_time_order,
+    one_per_key,
+    screen,
+    sightings,
+)
 from tidemark.operators.skew import KeyCensus
 from tidemark.operators.spec import LINE, TIME, LoadSpec, Names, Versioning
-from tidemark.operators.versions import IS_REVISED, WriteTime, find_versions, write_time
+from tidemark.operators.versions import IS_REVISED, STARTS, WriteTime, find_versions, write_time
 from tidemark.sources.target import require_same_columns
 
 
@@ -99,9 +106,10 @@ def pending_changes(
         if census and not is_snapshot:
             current = current.where(census.may_include_row())
 
-    def new_and_ended(seen: DataFrame) -> DataFrame:
-        versions = find_versions(seen, spec, versioning, written_at or now(), calendar, current)
-        return versions.where(F.col(IS_REVISED) | F.col(TIME).isNotNull())
+    def new_and_ended(seen: DataFrame, keep: Column) -> DataFrame:
+        rows = find_versions(seen, spec, versioning, written_at or now(), calendar, current, keep)
+        is_written = F.col(IS_REVISED) | F.col(TIME).isNotNull()
+        return rows.withColumn(MATTERS, F.col(STARTS) & is_written)
 
     options = {"stored": current, "census": census, "keep_unhashed": is_snapshot}
     found = screen(prepared, spec, new_and_ended, metadata, **options)

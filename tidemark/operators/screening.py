@@ -20,6 +20,7 @@ from tidemark.sources.scratch import materialize
 
 SEEN_AGAIN = "_seen_again"
 REPEATS = "_repeats"
+MATTERS = "_matters"
 _CONTESTED = "_contested"
 
 
@@ -75,6 +76,12 @@ def in_time_order(spec: LoadSpec) -> WindowSpec:
     return Window.partitionBy(*spec.key_columns).orderBy(TIME)
 
 
+def next_sighting(condition: str, columns: Sequence[str], spec: LoadSpec) -> Column:
+    """A struct of ``columns`` from the key's next sighting that meets the SQL ``condition``."""
+    sighting = f"if({condition}, struct({', '.join(columns)}), NULL)"
+    return F.expr(f"lead({sighting}) IGNORE NULLS").over(in_time_order(spec))
+
+
 def one_per_key(rows: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:
     """The highest line of each key. A null key equals nothing, so each such line is kept once."""
     return latest_per(rows, [*keys, F.when(~all_present(keys), rank)], [rank])
@@ -102,7 +109,7 @@ def set_aside(rows: DataFrame, reason: str) -> DataFrame:
 def screen(
     rows: DataFrame,
     spec: LoadSpec,
-    decide: Callable[[DataFrame], DataFrame],
+    decide: Callable[[DataFrame, Column], DataFrame],
     decided: Sequence[str],
     *,
     stored: DataFrame | None = None,
@@ -111,9 +118,10 @@ def screen(
 ) -> Screened:
     """Choose the rows that a load stores, and find its :func:`rejected_lines`, in two passes.
 
-    The first sorts only keys and change markers: ``decide`` gets their :func:`sightings`, and
-    returns those that matter with the columns ``decided``. The second joins these decisions, and
-    the keys that repeat within a batch, back to the full rows.
+    The first sorts only keys and change markers: ``decide`` gets their :func:`sightings`, and a
+    condition for those whose key may repeat within its batch. It returns these and the ones that
+    matter, which have ``MATTERS`` set and the columns ``decided``. The second pass joins both kinds
+    back to the full rows.
     """
     keys = spec.key_columns
     census = census or take_census(rows, keys)[0]
@@ -122,16 +130,12 @@ def screen(
     seen = sightings(thin_hot_keys(usable, keys, spec.batch(), [TIME, LINE], census), spec, stored)
     hot = census.hot_keys()
     is_contested = F.col(_CONTESTED) | (hot.include_row() if hot else F.lit(False))
-    # Spark serves both sides from one shuffle only if their plans are equal up to it. So both keep
-    # every shuffled column, and the union's first side gets its names anew above the shuffle.
-    contested = seen.where(is_contested).drop(SEEN_AGAIN, REPEATS, _CONTESTED)
-    decisions = decide(seen).select(*narrow, F.struct(*decided).alias("_decision"))
-    both = materialize(union_all([decisions.toDF(*decisions.columns), contested]))
-
-    marks = (
-        both.where(F.col(TIME).isNotNull())
-        .groupBy(*keys, spec.batch().alias("_batch"))
-        .agg(F.max(spec.rank()).alias("_best"), F.any_value("_decision", True).alias("_decision"))
+    decision = F.when(F.col(MATTERS), F.struct(*decided)).alias("_decision")
+    wanted = decide(seen, is_contested).where(F.col(MATTERS) | is_contested)
+    both = materialize(wanted.select(*narrow, decision))
+
+    marks = both.where(F.col(TIME).isNotNull()).select(
+        *keys, spec.batch().alias("_batch"), spec.rank().alias("_best"), "_decision"
     )
     lines = materialize(_judged_lines(rows, spec, keep_unhashed, marks, census))
     is_decided = F.col("_decision").isNotNull()

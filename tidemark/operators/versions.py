@@ -17,11 +17,12 @@ from tidemark.functions.metadata import IS_CURRENT, VALID_FROM, VALID_TO, WRITTE
 from tidemark.functions.times import OPEN_END, Moment, moment, timestamp_type
 from tidemark.operators.batches import BATCH, IS_PARTIAL, with_neighbours
 from tidemark.operators.rows import union_all
-from tidemark.operators.screening import REPEATS, SEEN_AGAIN, in_time_order
+from tidemark.operators.screening import REPEATS, SEEN_AGAIN, in_time_order, next_sighting
 from tidemark.operators.skew import broadcast_if_small
 from tidemark.operators.spec import TIME, LoadSpec, Versioning
 
 MISSED = "_missed"
+STARTS = "_starts"
 IS_REVISED = "_is_revised"
 
 # When rows count as written: a fixed time, or a function of the batch time.
@@ -33,12 +34,20 @@ def write_time(written_at: WriteTime, batch_time: Column, dtype: str) -> Column:
     return written_at(batch_time).cast(dtype) if callable(written_at) else moment(written_at, dtype)
 
 
-def changes_only(seen: DataFrame, spec: LoadSpec) -> DataFrame:
-    """Of a key's sightings, keep the stored row and those that differ from the one before."""
+def changes_only(seen: DataFrame, spec: LoadSpec, keep: Column | bool = False) -> DataFrame:
+    """Of a key's sightings, keep the stored row and those that differ from the one before.
+
+    ``STARTS`` tells them from any others that the caller wants to ``keep``.
+    """
     marker = spec.change_marker(seen)
     starts = _starts_version(marker, F.lag(marker).over(in_time_order(spec)))
-    undecided = seen.where(F.col(REPEATS).isNull())
-    return undecided.withColumn("_starts", starts).where("_starts").drop("_starts")
+    undecided = seen.where(F.col(REPEATS).isNull() | keep)
+    return undecided.withColumn(STARTS, starts).where(F.col(STARTS) | keep)
+
+
+def next_start(spec: LoadSpec) -> Column:
+    """The time of the key's next sighting that starts a version."""
+    return next_sighting(STARTS, [TIME], spec)[TIME]
 
 
 def snapshot_steps(calendar: DataFrame) -> DataFrame:
@@ -52,16 +61,19 @@ def snapshot_steps(calendar: DataFrame) -> DataFrame:
     return broadcast_if_small(steps.toDF("_snapshot", "_previous", "_next"))
 
 
-def with_absences(seen: DataFrame, spec: LoadSpec, steps: DataFrame) -> DataFrame:
+def with_absences(
+    seen: DataFrame, spec: LoadSpec, steps: DataFrame, keep: Column | bool = False
+) -> DataFrame:
     """Add ``MISSED``: the next whole snapshot after a sighting, if that snapshot lacks the key.
 
     It follows from when the key is seen again, so keys are never paired with all snapshots.
-    Sightings that repeat the snapshot before and are not missed in the next one are dropped.
+    Sightings that repeat the snapshot before and are not missed in the next one are dropped, but
+    for those to ``keep``.
     """
     placed = seen.join(steps, spec.batch().eqNullSafe(F.col("_snapshot")), "left")
     marked = placed.withColumn(MISSED, _if_absent_from(F.col("_next")))
     is_uneventful = (F.col(REPEATS) == F.col("_previous")) & F.col(MISSED).isNull()
-    return marked.where(~is_uneventful.eqNullSafe(True)).drop(*steps.columns)
+    return marked.where(~is_uneventful.eqNullSafe(True) | keep).drop(*steps.columns)
 
 
 def find_versions(
@@ -71,6 +83,7 @@ def find_versions(
     written_at: WriteTime,
     calendar: DataFrame,
     current: DataFrame | None = None,
+    keep: Column | bool = False,
 ) -> DataFrame:
     """The sightings that start a version, with write time, bounds and current flag.
 
@@ -78,6 +91,8 @@ def find_versions(
         calendar: All the snapshots being applied; it is read for deletions only.
         current: The stored versions among ``seen``. They come back with their metadata brought
             up to date, and with ``IS_REVISED`` if that has changed.
+        keep: Sightings to return even if they start no version. Those lack ``STARTS``, and their
+            metadata means nothing.
     """
     dtype = timestamp_type(seen, TIME)
     unknown = [name for name in (WRITTEN_AT, VALID_FROM, VALID_TO) if name not in seen.columns]
@@ -88,10 +103,10 @@ def find_versions(
 
     deletes = versioning.deletes
     if deletes is None:
-        versions = changes_only(events, spec)
+        versions = changes_only(events, spec, keep)
     else:
         steps = snapshot_steps(calendar)
-        events = with_absences(events, spec, steps)
+        events = with_absences(events, spec, steps, keep)
         if deletes.on_return == "reopen":
             events = _every_absence_deletes(events, spec)
         elif deletes.guard == "none":
@@ -101,9 +116,9 @@ def find_versions(
             lookup = _first_snapshot_after_writes(steps, written_at, current, dtype)
             events = events.withColumn(WRITTEN_AT, written).join(lookup, WRITTEN_AT, "left")
             events = _first_deletion_is_final(events, spec, F.col("_deletable_from"))
-        versions = _attach_deletions(events, spec)
+        versions = _attach_deletions(events, spec, keep)
 
-    successor = F.lead(TIME).over(in_time_order(spec))
+    successor = next_start(spec)
     valid_to = F.when(_was_deleted(), F.col(VALID_TO))
     if deletes is not None:
         deleted_at = F.col("_deleted_at").cast(dtype)
@@ -169,21 +184,21 @@ def _every_absence_deletes(events: DataFrame, spec: LoadSpec) -> DataFrame:
     # The struct tells "nothing is open" (a null inside) from "this row says nothing" (null).
     leaves_open = F.when(gone | marker.isNotNull(), F.struct(F.when(~gone, marker).alias("marker")))
     starts = _starts_version(marker, _last_known(leaves_open, spec, through=-1)["marker"])
-    return events.withColumns({"_starts": starts, "_deleted_at": F.col(MISSED)})
+    return events.withColumns({STARTS: starts, "_deleted_at": F.col(MISSED)})
 
 
 def _first_deletion_is_final(
     events: DataFrame, spec: LoadSpec, deletable_from: Column | None = None
 ) -> DataFrame:
-    """Mark starts and deletions when a deleted key stays deleted, and drop its later rows.
+    """Mark starts and deletions when a deleted key stays deleted; its later rows get neither.
 
     ``deletable_from`` is the first snapshot that may delete a version, null meaning none.
     """
     marker = spec.change_marker(events)
     starts = _starts_version(marker, _last_known(marker, spec, through=-1))
-    events = events.withColumn("_starts", starts)
+    events = events.withColumn(STARTS, starts)
 
-    opened = F.when(F.col("_starts"), F.struct(F.lit(deletable_from).alias("earliest")))
+    opened = F.when(F.col(STARTS), F.struct(F.lit(deletable_from).alias("earliest")))
     version = _last_known(opened, spec, through=0)
     if deletable_from is None:
         deleted_at = F.when(version.isNotNull(), F.col(MISSED))
@@ -194,12 +209,17 @@ def _first_deletion_is_final(
 
     gone = F.when(F.col("_deleted_at").isNotNull() | _was_deleted(), True)
     events = events.withColumn("_gone", _last_known(gone, spec, through=-1))
-    return events.where(F.col("_gone").isNull())
+    counts = F.col("_gone").isNull()
+    return events.withColumns(
+        {STARTS: counts & F.col(STARTS), "_deleted_at": F.when(counts, F.col("_deleted_at"))}
+    )
 
 
-def _attach_deletions(events: DataFrame, spec: LoadSpec) -> DataFrame:
+def _attach_deletions(events: DataFrame, spec: LoadSpec, keep: Column | bool) -> DataFrame:
     """Move each deletion from the key's last sighting to the row that started that version."""
-    marked = events.where(F.col("_starts") | F.col("_deleted_at").isNotNull())
-    later = F.lead(F.when(~F.col("_starts"), F.col("_deleted_at"))).over(in_time_order(spec))
+    is_event = f"{STARTS} OR _deleted_at IS NOT NULL"
+    following = next_sighting(is_event, [STARTS, "_deleted_at"], spec)
+    marked = events.where(F.expr(is_event) | keep).withColumn("_following", following)
+    later = F.when(~F.col("_following")[STARTS], F.col("_following._deleted_at"))
     deleted_at = F.when(~_was_deleted(), F.coalesce("_deleted_at", later))
-    return marked.withColumn("_deleted_at", deleted_at).where("_starts")
+    return marked.withColumn("_deleted_at", deleted_at).where(F.col(STARTS) | keep)
