@@ -82,6 +82,30 @@ def test_a_ledger_holds_each_line_once(spark, deliver, places, twice):
     assert rows_of(ledger.read()) == sorted(set(FIRST + SECOND))
 
 
+def test_a_ledger_reads_numbered_lines_only_to_place_and_to_store_them(
+    spark, deliver, places, scanned_rows
+):
+    stream = deliver(feed(spark, FIRST))
+    tables.append_once(stream, *places, line_id="line", partition_by="to_date(loaded)")
+    assert scanned_rows.value == 2 * len(FIRST)
+
+
+@pytest.mark.parametrize("partition_by", ["to_date(loaded)", None])
+def test_a_ledger_keeps_undated_lines_and_sets_unnumbered_ones_aside(
+    spark, deliver, places, partition_by
+):
+    undated, unnumbered = (1, None, None, None), (None, "a", "A", at(1))
+
+    def run(*rows):
+        stream = deliver(feed(spark, rows))
+        return tables.append_once(stream, *places, line_id="line", partition_by=partition_by)
+
+    assert rows_of(run().read()) == []
+    assert not run(undated, undated).has("quarantine")
+    assert rows_of(run(unnumbered, unnumbered).read("quarantine")) == [unnumbered] * 2
+    assert rows_of(run(undated).read()) == [undated]
+
+
 def test_a_late_row_does_not_replace_a_newer_one(spark, deliver, places, twice):
     options = {"keys": ["code"], "order": ["loaded", "line"], "partition_by": "code"}
     tables.keep_latest(deliver(feed(spark, FIRST)), *places, **options)

@@ -15,7 +15,14 @@ from tidemark.operators.rows import all_present, latest_per
 from tidemark.operators.skew import spread_join
 from tidemark.plans.loads import QUARANTINE, Writes
 from tidemark.sources.scratch import materialize
-from tidemark.sources.target import ROWS, Target, append, partitions_of, require_partitioned_by_key
+from tidemark.sources.target import (
+    ROWS,
+    Partitions,
+    Target,
+    append,
+    partitions_of,
+    require_partitioned_by_key,
+)
 from tidemark.streaming.arrivals import drain
 
 _SEEN = "seen"
@@ -27,11 +34,14 @@ def append_once(
     """Append each line once. Its copies are equal, so they all fall into one partition."""
     target = Target(lines.sparkSession, path)
     target.create(lines.schema, partition_by)
+    # A line without an id shows as the null partition, so listing partitions also looks for those.
+    partition_if_numbered = partition_by and f"if(`{line_id}` IS NULL, NULL, {partition_by})"
 
     def apply(arrived: DataFrame) -> None:
-        touched = partitions_of(arrived, partition_by)
+        touched = partitions_of(arrived, partition_if_numbered)
         new = _unseen(arrived, target.stored(ROWS, touched), line_id)
-        target.commit(rows=append(new, partition_by, touched), **_unnumbered(arrived, line_id))
+        unnumbered = _unnumbered(arrived, line_id, touched)
+        target.commit(rows=append(new, partition_by, touched), **unnumbered)
 
     drain(lines, checkpoint, apply)
     return target
@@ -137,8 +147,13 @@ def _together(stored: DataFrame | None, arrived: DataFrame) -> DataFrame:
     return arrived if stored is None else stored.unionByName(arrived)
 
 
-def _unnumbered(arrived: DataFrame, line_id: str) -> Writes:
-    """Lines without an id cannot be counted once, so they go to the table ``quarantine``."""
+def _unnumbered(arrived: DataFrame, line_id: str, touched: Partitions = None) -> Writes:
+    """Lines without an id cannot be counted once, so they go to the table ``quarantine``.
+
+    ``touched`` spares the search; it must include the null partition if there are such lines.
+    """
+    if touched is not None and None not in touched:
+        return {}
     lines = arrived.where(~all_present([line_id]))
     return {} if lines.isEmpty() else {QUARANTINE: append(lines)}
 
